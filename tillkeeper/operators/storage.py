@@ -116,7 +116,7 @@ def layout_usage(
         .select(*LAYOUT, "layout_type")
         .distinct()
         .join(_uses(query_log, database).where(named), list(LAYOUT), "left")
-        .orderBy(*LAYOUT)
+        .orderBy(*LAYOUT, "layout_type")
     )
 
 
