@@ -83,8 +83,9 @@ def write_tables(spark: SparkSession, folder: Path, **tables: list[dict]) -> str
     """Write every input table: the given rows, completed with fillers, or none."""
     for name in INPUT_SCHEMAS:
         schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
-        rows = [_typed(FILLERS.get(name, {}) | row, pa.struct(schema)) for row in tables.pop(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        rows = [FILLERS.get(name, {}) | row for row in tables.pop(name, [])]
+        table = pa.Table.from_pylist([_typed(row, pa.struct(schema)) for row in rows], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 
@@ -201,12 +202,13 @@ class _Draw(random.Random):
 
     def person(self, number):
         def phone():
-            digits = str(self.randrange(400))
-            return dict(phone_number=self.mostly(self.one(digits, f"({digits})"), None, "0-00", "٣"))
+            written = self.one("{}", "({})").format(self.randrange(400))
+            return dict(phone_number=self.mostly(written, None, "0-00", "٣"))
 
         return dict(
             business_entity_id=number, person_type=self.one("SP", "SP", "IN", "sp"),
-            last_name=self.mostly(" Öz"), emails=self.some(self.email, 2), phones=self.some(phone, 2),
+            last_name=self.mostly(" Öz"), emails=self.some(self.email, 2),
+            phones=self.some(phone, 2),
             addresses=self.some(lambda: dict(address_id=self.mostly(number * 3), city="Town")),
             job_title=self.mostly("Rep"), territory_id=self.mostly(self.randint(1, 4)),
             sales_quota=self.mostly(self.money()),
@@ -271,14 +273,15 @@ class _Draw(random.Random):
             kind = self.mostly(self.one("seek", "scan", "lookup", "update"))
             return self.right() | dict(layout_name=self.layout_name(), access_kind=kind)
 
-        start = datetime.fromisoformat(self.one("2013-10-19 23:00", "2014-07-21 22:00", "1969-12-31"))
+        evening = self.one("2013-10-19 23:00", "2014-07-21 22:00", "1969-12-31 22:00")
+        delay = timedelta(minutes=10 * self.randrange(30), microseconds=self.one(0, 999))
         words = ("SELECT a", "'it''s'", "'", "12", "?", ",", " ", "\t\r\n", "t2", "𝄞", "\f")
         return dict(
             query_id=number, session_id=number % 5, is_user_process=self.mostly(True, False),
             login_name=self.mostly(self.one("user_1", self.choice(self.PRINCIPALS))),
-            start_time=start + timedelta(minutes=10 * self.randrange(30), microseconds=self.one(0, 999)),
+            start_time=datetime.fromisoformat(evening) + delay, cpu_ms=self.randrange(5000),
             command_type=self.one("SELECT", "select"), database_name=self.mostly("shop_main"),
-            cpu_ms=self.randrange(5000), blocked_by=self.one(None, number - 1, self.key(400), number - 1),
+            blocked_by=self.one(None, number - 1, self.key(400), number - 1),
             elapsed_ms=self.one(0, -5, 10_000, 10_001, 30_000, 30_001, 600_000, 93_600_000),
             sql_text=self.mostly("".join(self.choices(words, k=self.randrange(6)))),
             start_offset=self.mostly(self.randint(-2, 20)),

@@ -1,12 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
-import importlib
+import importlib.util
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillkeeper.sources.schemas import INPUT_SCHEMAS
@@ -22,6 +24,10 @@ CLUSTER_LIKE = {
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Outage(Exception):
+    """A failure that a test brings about on purpose."""
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
@@ -53,6 +59,35 @@ def lookup(frame: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of `explain("formatted")`."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def failing_once(owner: object, name: str, when: Callable = lambda *args: True) -> Iterator[None]:
+    """Make the first call of `owner.name` whose arguments meet `when` raise `Outage`."""
+    original, raised = getattr(owner, name), []
+
+    def stand_in(*args, **kwargs):
+        if not raised and when(*args):
+            raised.append(name)
+            raise Outage(name)
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stand_in):
+        yield
+    assert raised
+
+
+@contextmanager
+def stopped_in(owner: object, name: str, when: Callable = lambda *args: True) -> Iterator[None]:
+    """Expect the block to be stopped by a `failing_once` call."""
+    with failing_once(owner, name, when), pytest.raises(Outage):
+        yield
+
+
 def sql_of(plan: Callable) -> str | None:
     """The SQL that lies beside a plan, if it has any."""
     if importlib.util.find_spec(f"{plan.__module__}_sql") is None:

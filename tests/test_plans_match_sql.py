@@ -1,8 +1,11 @@
 """Every plan with SQL beside it returns exactly what that SQL does."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, sql_of
+from tests.support import CLUSTER_LIKE, assert_matches_sql, physical_plan, sql_of
 from tillkeeper.cli import all_plans
 
 PLANS = all_plans()
@@ -24,28 +27,46 @@ SORTED = {
     "role_members",
     "long_running_queries",
     "slow_query_shapes",
+    "quietest_upkeep_hours",
+    "head_blockers",
     "storage_usage",
     "layout_fragmentation",
     "layout_usage",
     "unused_layouts",
 }
 
-
-def check(spark, name, data_dir):
-    plan = PLANS[name]
-    assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir, ordered=name in SORTED)
+# The tables to run on, as the name of their fixture, with the session settings to use.
+CASES = {
+    "shop": ("small_dir", {}),
+    "odd_rows_as_on_a_cluster": ("odd_dir", CLUSTER_LIKE),
+    "empty": ("empty_dir", {}),
+}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_shop_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def check(spark, name, data_dir):
+    result = PLANS[name](spark, data_dir)
+    assert_matches_sql(result, sql_of(PLANS[name]), data_dir, ordered=name in SORTED)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_split_as_on_a_cluster(spark, odd_dir, cluster_like, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected checks, run side by side: on small tables each one leaves most cores idle."""
+    selected = [i.callspec.params for i in request.session.items if i.parent is request.node]
+    with ThreadPoolExecutor(5) as pool:
+        started = {}
+        for params in selected:
+            fixture, values = CASES[params["case"]]
+            session = spark.newSession()
+            for key, value in values.items():
+                session.conf.set(key, value)
+            arguments = session, params["name"], request.getfixturevalue(fixture)
+            started[params["name"], params["case"]] = pool.submit(check, *arguments)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_plan_matches_sql(checks, name, case):
+    checks[name, case].result()

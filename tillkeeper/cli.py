@@ -39,11 +39,11 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one plan, and show its result or write it to a new Parquet folder."""
     options = vars(_parser().parse_args(arguments))
-    plan, output, rows = all_plans()[options.pop("plan")], options.pop("output"), options.pop("show")
+    name, output, rows = map(options.pop, ("plan", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s", datefmt="%Y-%m-%d %H:%M:%S")
     logging.getLogger("tillkeeper").setLevel(logging.INFO)
 
-    result = plan(get_session(), **options)
+    result = all_plans()[name](get_session(), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillkeeper.operators import replay
 from tillkeeper.operators.integrity import compare_copy
-from tillkeeper.operators.rows import union_all
-from tillkeeper.session import in_parallel
+from tillkeeper.operators.rows import row_counts, union_all
 from tillkeeper.sources.schemas import TRACKED_TABLES
 from tillkeeper.sources.store import Store, replace
 
@@ -147,7 +146,7 @@ def _read_log_chain(
         backup = open_backup(spark, location, LOG)
         start, end = backup.notes["after"], backup.notes["mark"]
         if not _position(start) <= _position(mark) <= _position(end):
-            raise BackupError(f"{location} runs from {start} to {end}, but the tables are at {mark}")
+            raise BackupError(f"{location} runs from {start} to {end}; the tables are at {mark}")
         parts.append(replay.after_mark(backup.read(CHANGES), mark))
         mark = end
     return union_all(parts), mark
@@ -160,11 +159,10 @@ def _write_backup(
         raise BackupError(f"{backup.location} already holds a backup")
 
     def describe(copies: dict[str, DataFrame]) -> dict:
-        counts = in_parallel(backup.spark, lambda copy: copy.count(), copies.values())
         return details | {
             "name": backup.location.rstrip("/").rpartition("/")[2],
             "id": uuid.uuid4().hex,
-            "row_counts": dict(zip(copies, counts, strict=True)),
+            "row_counts": row_counts(**copies).first().asDict(),
         }
 
     backup.publish(*(replace(*table) for table in tables.items()), notes=describe)

@@ -1,8 +1,12 @@
 """Building blocks for jobs that add to a stored table at a cost that follows the batch."""
 
+import itertools
+import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillkeeper.operators.rows import not_yet_in, union_all
 from tillkeeper.sources.scratch import materialize
@@ -21,8 +25,8 @@ def unseen(store: Store, rows: DataFrame, keys: Sequence[str], *tables: str) ->
 
 
 def in_segments(rows: DataFrame, label: Column) -> DataFrame:
-    """Arrange rows for storing as one file per `label`. Each label must hold a bounded share."""
-    return rows.withColumn(SEGMENT, label.cast("string")).repartition(SEGMENT)
+    """Arrange rows for storing as one segment per `label`, in few files of bounded size."""
+    return rows.withColumn(SEGMENT, label.cast("string")).hint("rebalance", SEGMENT)
 
 
 def upsert(
@@ -40,3 +44,18 @@ def upsert(
         return replace(table, in_segments(merge(None), label))
     touched = [row[0] for row in batch.select(label.cast("string")).distinct().collect()]
     return replace(table, in_segments(merge(store.read(table, touched)), label), touched)
+
+
+def fold_appends(store: Store, table: str, fan_in: int = 16) -> None:
+    """Keep the number of segments small in a table that is appended to very often.
+
+    Every `fan_in` appends are merged into one segment, every `fan_in` of those into one, and so on.
+    The number of segments, and how often a row is rewritten, both grow only logarithmically.
+    """
+    for tier in itertools.count():
+        pattern = f"tier{tier}-.*" if tier else "[0-9a-f]{32}"
+        labels = [label for label in store.segments(table) if re.fullmatch(pattern, label)]
+        if len(labels) < fan_in:
+            return
+        merged = F.lit(f"tier{tier + 1}-{uuid.uuid4().hex}")
+        store.publish(replace(table, store.read(table, labels).withColumn(SEGMENT, merged), labels))

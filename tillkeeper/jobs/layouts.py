@@ -236,9 +236,8 @@ def _with_position(
     rows = store.read(layout.name, labels)
     if not rows.inputFiles():
         return rows.withColumns({"file": F.lit(""), "position": F.lit(0)})
-    return rows.select(
-        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position")
-    )
+    origin = F.col("_metadata")
+    return rows.withColumns({"file": origin["file_path"], "position": origin["row_index"]})
 
 
 def _with_segment(store: Store, layout: Layout, labels: Collection[str] | None = None) -> DataFrame:
@@ -260,7 +259,10 @@ def _key_ranges(store: Store, layout: Layout) -> DataFrame:
 
 
 def _fragmentation(ranges: DataFrame) -> Fragmentation:
-    bounds = [(_nulls_first(r.lowest), _nulls_first(r.highest), r[SEGMENT]) for r in ranges.collect()]
+    bounds = [
+        (_nulls_first(lowest), _nulls_first(highest), label)
+        for label, lowest, highest in ranges.collect()
+    ]
     runs: list[list[str]] = []
     reach = ()
     for lowest, highest, label in sorted(bounds):

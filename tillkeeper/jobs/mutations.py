@@ -32,18 +32,6 @@ REJECTED_SIGN_UPS = "rejected_customer_requests"
 PRICE_UPDATES = "price_updates"
 REJECTED_PRICES = "rejected_price_requests"
 
-ONBOARDED_COLUMNS = (
-    "request_id",
-    "customer_id",
-    "business_entity_id",
-    "address_id",
-    "account_number",
-    *onboarding.MAX_LENGTHS,
-    "state_province_id",
-    "address_type_id",
-    "phone_number_type_id",
-)
-
 
 @dataclass(frozen=True)
 class ArchiveRun:
@@ -81,7 +69,7 @@ def onboarding_writes(store: Store, requests: DataFrame, run_time: datetime) ->
     created = onboarding.with_account_columns(enrolled, run_time)
     inserts = _one_statement_each(created, F.col("position") + _last_seq(store), "modified_date")
     return [
-        append(ONBOARDED, enrolled.select(*ONBOARDED_COLUMNS)),
+        append(ONBOARDED, enrolled.select(store.read(ONBOARDED).columns)),
         append(REJECTED_SIGN_UPS, judged.where(~is_accepted)),
         append("persons", onboarding.new_persons(enrolled, run_time).to(persons.schema)),
         append(CUSTOMERS.name, created.select(accounts.columns)),
@@ -178,7 +166,7 @@ def archive_customers(
 
     reason = f"Inactive for over {months} months"
     entries = archival.archive_entries(
-        inactive, reason, user, run_time, _highest(store, ARCHIVE, "archive_id")
+        inactive, reason, user, run_time, _highest(store, {ARCHIVE: "archive_id"})
     )
     written = store.publish(
         append(ARCHIVE, entries),
@@ -255,8 +243,10 @@ def _customer_ids_ever_used(store: Store) -> DataFrame:
 
 
 def _last_seq(store: Store) -> int:
-    return _highest(store, CHANGE_LOG, "seq")
+    """A seq doubles as audit id, and the audit log may also hold rows from an outside feed."""
+    return _highest(store, {CHANGE_LOG: "seq", AUDIT_LOG: "audit_id"})
 
 
-def _highest(store: Store, table: str, column: str) -> int:
-    return (store.read(table).agg(F.max(column)).first()[0] or 0) if table in store else 0
+def _highest(store: Store, id_columns: dict[str, str]) -> int:
+    ids = [store.read(t).select(F.col(c).alias("id")) for t, c in id_columns.items() if t in store]
+    return (union_all(ids).agg(F.max("id")).first()[0] or 0) if ids else 0

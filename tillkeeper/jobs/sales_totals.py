@@ -26,8 +26,9 @@ def load_orders(store: Store, load_no: int, orders: DataFrame, lines: DataFrame)
     finished = store.notes.get(FINISHED_LOADS, [])
     if load_no in finished:
         return
+    load = F.lit(load_no)
     facts = with_line_totals(orders, lines).withColumns(
-        {"total_units_sold": F.col("units"), "first_load": F.lit(load_no), "last_load": F.lit(load_no)}
+        {"total_units_sold": F.col("units"), "first_load": load, "last_load": load}
     )
     extras = {"total_units_sold": F.sum, "first_load": F.min, "last_load": F.max}
     store.publish(

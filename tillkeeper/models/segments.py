@@ -28,7 +28,8 @@ def segment_customers(
         .select("customer_id", *MEASURES)
     )
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
-    means, spreads = history.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = (F.array(*map(statistic, logs)) for statistic in (F.avg, F.stddev_pop))
+    means, spreads = history.agg(*moments).first()
     if None in means:
         return history.withColumn("segment", F.lit(1))
 

@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillkeeper.functions.money import or_zero
 from tillkeeper.operators.changes import action_type, changes_to
 from tillkeeper.operators.graphs import shortest_paths
 from tillkeeper.operators.lookups import of_kind
-from tillkeeper.operators.rows import union_all
+from tillkeeper.operators.rows import small_table, union_all
 from tillkeeper.operators.skew import spread_join
 from tillkeeper.sources.schemas import TRACKED_TABLES
 
@@ -21,6 +22,18 @@ TABLE_PERMISSIONS = ("SELECT", "INSERT", "UPDATE", "DELETE")
 GRANT_CLASSES = ("DATABASE", "SCHEMA", "OBJECT_OR_COLUMN")
 RIGHT = ("schema_name", "table_name", "permission_name")
 
+# What each main role is meant to hold: permissions on a schema, a table, or with neither the
+# whole database.
+STANDARD_GRANTS = (
+    ("SalesRole", "Sales", None, TABLE_PERMISSIONS),
+    ("SalesRole", "Person", None, ("SELECT",)),
+    ("SalesRole", "Production", None, ("SELECT",)),
+    ("HRRole", "HumanResources", None, ("SELECT",)),
+    ("HRRole", "Person", "Person", ("SELECT",)),
+    ("HRRole", "Person", "EmailAddress", ("SELECT",)),
+    ("DBA_Role", None, None, ("CONTROL",)),
+)
+
 
 def role_members(principals: DataFrame, roles: Sequence[str] = MAIN_ROLES) -> DataFrame:
     """The users and roles that were added directly to the given roles."""
@@ -43,35 +56,69 @@ def role_permissions(principals: DataFrame, roles: Sequence[str] = MAIN_ROLES) -
 
 def granted_rights(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per principal_name, own grant (grant_no, from 1) and right that the grant gives."""
-    permission = F.col("permission_name")
-    implied = F.when(permission == "CONTROL", F.lit(list(TABLE_PERMISSIONS))).when(
-        permission.isin(*TABLE_PERMISSIONS), F.array(permission)
+    return _expand(_grants(principals), lookups, "principal_name", "grant_no")
+
+
+def effective_permissions(principals: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per user_name and right that the user holds."""
+    own = granted_rights(_of_type(principals, "USER"), lookups).drop("grant_no")
+    held = own.unionByName(_rights_through_roles(principals, lookups))
+    return held.withColumnRenamed("principal_name", "user_name").distinct()
+
+
+def policy_drift(principals: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each right that a main role has or should have, its status, and the role's member count."""
+    intended = small_table(
+        principals.sparkSession,
+        (
+            {
+                "role_name": role,
+                "class_desc": GRANT_CLASSES[bool(schema) + bool(table)],
+                **dict(zip(RIGHT, (schema, table, permission), strict=True)),
+            }
+            for role, schema, table, permissions in STANDARD_GRANTS
+            for permission in permissions
+        ),
+        ", ".join(f"{column} string" for column in ("role_name", "class_desc", *RIGHT)),
     )
-    grants = _grants(principals).select(
-        "principal_name", "grant_no", *_scope(), F.explode(implied).alias("permission_name")
+    standard = _expand(intended, lookups, "role_name").distinct().withColumn("meant", F.lit(True))
+    actual = _role_rights(principals, lookups).where(F.col("role_name").isin(*MAIN_ROLES))
+    members = role_members(principals).groupBy("role_name").count()
+    status = (
+        F.when(F.col("held").isNull(), "missing")
+        .when(F.col("meant").isNull(), "extra")
+        .otherwise("standard")
     )
-    covered = (
-        of_kind(lookups, "table")
-        .select(
-            F.col("scope_code").alias("schema_name"),
-            F.col("lookup_name").alias("table_name"),
-            F.explode(F.lit(list(GRANT_CLASSES))).alias("class_desc"),
-        )
-        .select(*_scope(), "schema_name", "table_name")
-    )
-    return spread_join(grants, covered, ["class_desc", "scope_schema", "scope_table"]).select(
-        "principal_name", "grant_no", *RIGHT
+    return (
+        standard.join(actual.withColumn("held", F.lit(True)), ["role_name", *RIGHT], "full")
+        .join(members, "role_name", "left")
+        .select("role_name", *RIGHT, status.alias("status"), or_zero("count").alias("members"))
     )
 
 
-def effective_permissions(principals: DataFrame, lookups: DataFrame) -> DataFrame:
-    """One row per user_name and right that the user holds."""
-    users = _of_type(principals, "USER")
-    own = granted_rights(users, lookups).select(F.col("principal_name").alias("user_name"), *RIGHT)
-    through_roles = spread_join(
-        _listed_memberships(users), _role_rights(principals, lookups), "role_name"
-    ).select(F.col("member_name").alias("user_name"), *RIGHT)
-    return own.unionByName(through_roles).distinct()
+def redundant_grants(principals: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Table grants that can all be revoked without anyone losing a right.
+
+    The reason is 'no_such_table', or 'held_through_role' if a user's roles give all that it does.
+    """
+    grant = ["principal_name", "grant_no"]
+    shared = _rights_through_roles(principals, lookups).withColumn("shared", F.lit(True))
+    needed = (
+        granted_rights(principals, lookups)
+        .join(shared, ["principal_name", *RIGHT], "left")
+        .groupBy(grant)
+        .agg(F.bool_or(F.col("shared").isNull()).alias("needed"))
+    )
+    reason = F.when(F.col("needed").isNull(), "no_such_table").when(
+        ~F.col("needed"), "held_through_role"
+    )
+    return (
+        _grants(principals)
+        .where(F.col("permission_name").isin("CONTROL", *TABLE_PERMISSIONS))
+        .join(needed, grant, "left")
+        .select(*grant, "class_desc", *RIGHT, "state_desc", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def logged_accesses(query_log: DataFrame) -> DataFrame:
@@ -246,6 +293,26 @@ def _grants(principals: DataFrame) -> DataFrame:
     )
 
 
+def _expand(grants: DataFrame, lookups: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns of each grant, with each right that it gives on a known table."""
+    permission = F.col("permission_name")
+    implied = F.when(permission == "CONTROL", F.lit(list(TABLE_PERMISSIONS))).when(
+        permission.isin(*TABLE_PERMISSIONS), F.array(permission)
+    )
+    scoped = grants.select(*kept, *_scope(), F.explode(implied).alias("permission_name"))
+    covered = (
+        of_kind(lookups, "table")
+        .select(
+            F.col("scope_code").alias("schema_name"),
+            F.col("lookup_name").alias("table_name"),
+            F.explode(F.lit(list(GRANT_CLASSES))).alias("class_desc"),
+        )
+        .select(*_scope(), "schema_name", "table_name")
+    )
+    scope = ["class_desc", "scope_schema", "scope_table"]
+    return spread_join(scoped, covered, scope).select(*kept, *RIGHT)
+
+
 def _scope() -> list[Column]:
     """What a grant of class_desc applies to, as a join key. Parts that do not matter are ''."""
     kind = F.col("class_desc")
@@ -261,6 +328,14 @@ def _role_rights(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     return rights.select(F.col("principal_name").alias("role_name"), *RIGHT).distinct()
 
 
+def _rights_through_roles(principals: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per user (principal_name), direct role and right of that role."""
+    memberships = _listed_memberships(_of_type(principals, "USER")).drop("member_type")
+    return spread_join(memberships, _role_rights(principals, lookups), "role_name").select(
+        F.col("member_name").alias("principal_name"), *RIGHT
+    )
+
+
 def _enclosing_roles(principals: DataFrame) -> DataFrame:
     """(role_name, outer_role, depth) for each role and all it lies in, itself at depth 0.
 

@@ -15,6 +15,7 @@ from tillkeeper.operators.workload import (
     running_statement,
     user_queries,
 )
+from tillkeeper.sources.scratch import materialize
 
 TABLE = ("schema_name", "table_name")
 
@@ -50,7 +51,7 @@ def recommend_layouts(query_log: DataFrame, files: DataFrame, database: str) ->
     which the log already shows seeks are left out, as are tables missing from the inventory.
     `table_writes` and `table_size_mb` show what one more copy would cost to keep.
     """
-    uses = _statement_uses(query_log, database)
+    uses = materialize(_statement_uses(query_log, database))
     kind = F.col("access_kind")
     keyed = _with_columns(uses.where(kind.isin("scan", "seek"))).where(F.col("sort_keys") != "")
     proposals = (
@@ -126,7 +127,8 @@ def _with_columns(uses: DataFrame) -> DataFrame:
         uses.withColumn("qualifiers", qualifiers)
         .withColumn("filters", filters)
         .withColumn("keys", keys)
-        .withColumns({"sort_keys": F.array_join("keys", ","), "extra_columns": F.sort_array(others)})
+        .withColumn("sort_keys", F.array_join("keys", ","))
+        .withColumn("extra_columns", F.sort_array(others))
     )
 
 

@@ -126,7 +126,7 @@ def recent_audit_rows(feed: DataFrame, count: int = 20) -> DataFrame:
     """The latest audit rows, latest first; ties go to the later commit."""
     audited = audited_changes(feed)
     # The latest times of `count` hash buckets belong to different changes, so nothing before the
-    # least of them can be among the latest. This spares the shuffle that drops copies from the feed.
+    # least of them can be among the latest. Only the rest is shuffled to drop copies.
     bucket_times = (
         audited.groupBy(F.pmod(F.xxhash64("audit_id"), F.lit(50 * count)))
         .agg(F.max("action_date_time").alias("latest"))

@@ -43,7 +43,7 @@ def row_image(table: TrackedTable, **values: Column) -> Column:
     """A feed image of the current row of `table`, with `values` in place of some columns."""
     fields = {name: F.col(name) for name in table.columns} | values
     return F.struct(
-        *(fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in IMAGE_FIELDS.items())
+        *(F.lit(fields.get(name)).cast(kind).alias(name) for name, kind in IMAGE_FIELDS.items())
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillkeeper.functions.dates import Period
-from tillkeeper.functions.text import match_key, phone_digits
+from tillkeeper.functions.text import is_blank, match_key, phone_digits
 from tillkeeper.operators.graphs import connected_components
 from tillkeeper.operators.sales import orders_in
 from tillkeeper.operators.skew import spread_join
@@ -89,7 +89,10 @@ def duplicate_persons(persons: DataFrame) -> DataFrame:
     Each holder of a contact is linked only to its lowest holder, so a switchboard number adds one
     link per person instead of one per pair. A cluster is named after its lowest id.
     """
-    emails = F.transform("emails", lambda e: F.concat(F.lit("@"), F.nullif(match_key(e), F.lit(""))))
+    # The prefix keeps an email made only of digits from matching a phone.
+    emails = F.transform(
+        "emails", lambda email: F.when(~is_blank(email), F.concat(F.lit("@"), match_key(email)))
+    )
     phones = F.transform("phones.phone_number", phone_digits)
     contacts = materialize(
         persons.select(

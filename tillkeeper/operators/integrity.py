@@ -30,7 +30,7 @@ class Unique:
             values = values.select(F.explode("bad_value").alias("bad_value"))
         if isinstance(values.schema[0].dataType, StringType):
             values = values.select(F.nullif(match_key("bad_value"), F.lit("")).alias("bad_value"))
-        return values.groupBy("bad_value").agg(F.count("bad_value").alias("count")).where("count > 1")
+        return values.dropna().groupBy("bad_value").count().where(F.col("count") > 1)
 
 
 @dataclass(frozen=True)
@@ -144,24 +144,16 @@ def order_total_problems(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
     """One row that sizes `copy` and counts the rows it has more or fewer times than `source`."""
-    sides = [
-        rows.select(F.struct(*source.columns).alias("row"), F.lit(is_copy).alias("is_copy"))
-        for rows, is_copy in ((source, False), (copy, True))
-    ]
-    in_copy = F.col("in_copy")
+    sides = [source.withColumn("_copy", F.lit(False)), copy.withColumn("_copy", F.lit(True))]
+    in_copy, in_source = F.col("_in_copy"), F.col("_in_source")
     return (
         union_all(sides)
-        .groupBy("row")
-        .agg(
-            F.count_if("is_copy").alias("in_copy"),
-            F.count_if(~F.col("is_copy")).alias("in_source"),
-        )
+        .groupBy(source.columns)
+        .agg(F.count_if("_copy").alias("_in_copy"), F.count_if(~F.col("_copy")).alias("_in_source"))
         .agg(
             or_zero(F.sum(in_copy)).alias("row_count"),
-            F.count_distinct(F.when(in_copy > 0, F.col("row")[copy.columns[0]])).alias(
-                "distinct_keys"
-            ),
+            F.count_distinct(F.when(in_copy > 0, F.col(copy.columns[0]))).alias("distinct_keys"),
             F.lit(len(copy.columns)).alias("column_count"),
-            or_zero(F.sum(F.abs(in_copy - F.col("in_source")))).alias("mismatched_rows"),
+            or_zero(F.sum(F.abs(in_copy - in_source))).alias("mismatched_rows"),
         )
     )

@@ -49,7 +49,8 @@ def resolve_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     return matched.select(
         *requests.columns,
         fault.alias("fault"),
-        *(F.when(fault.isNull(), F.col(c)).alias(c) for c in ("resolved_product_id", "stored_price")),
+        F.when(fault.isNull(), F.col("resolved_product_id")).alias("resolved_product_id"),
+        F.when(fault.isNull(), F.col("stored_price")).alias("stored_price"),
     ).distinct()
 
 

@@ -112,9 +112,8 @@ def log_breaks(snapshots: Mapping[TrackedTable, DataFrame], feed: DataFrame) ->
     Each one reveals a lost change, and `problem` says of which kind.
     """
     record = ["table_name", "record_id"]
-    changes = changes_to(feed, *snapshots).select(
-        "seq", *record, *(_masked(image, snapshots).alias(image) for image in ("old_row", "new_row"))
-    )
+    images = [_masked(image, list(snapshots)).alias(image) for image in ("old_row", "new_row")]
+    changes = changes_to(feed, *snapshots).select("seq", *record, *images)
     linked = scan_groups(changes.distinct(), record, ["seq"], before=previous("seq", "new_row"))
     stored = stack_records(snapshots).select(*record, F.struct(*IMAGE_FIELDS).alias("expected"))
     is_first = F.col("before").isNull()
@@ -193,11 +192,8 @@ def _own(image: str, table: TrackedTable) -> Column:
 
 def _masked(image: str, tables: Sequence[TrackedTable]) -> Column:
     """An image with null in every field that the change's own table lacks."""
-    fields = (
-        F.when(
-            F.col("table_name").isin([table.feed_name for table in tables if name in table.columns]),
-            F.col(image)[name],
-        ).alias(name)
-        for name in IMAGE_FIELDS
-    )
+    fields = []
+    for name in IMAGE_FIELDS:
+        owners = [table.feed_name for table in tables if name in table.columns]
+        fields.append(F.when(F.col("table_name").isin(owners), F.col(image)[name]).alias(name))
     return F.when(F.col(image).isNotNull(), F.struct(*fields))

@@ -27,6 +27,8 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], fields: str) -> Da
 
 def in_batches(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """Cut rows into at most `count` batches of about equal size and rising integer `key`."""
+    if count <= 1:
+        return [rows]
     shares = [number / count for number in range(1, count)]
     cuts = sorted({int(cut) for cut in rows.approxQuantile(key, shares, 0.01)})
     batches = []

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillkeeper.functions.dates import Period, moment, month_name
@@ -158,8 +158,7 @@ def top_products_by_territory(
     count: int = 10,
 ) -> DataFrame:
     """The products that sold most units in each year and territory; ties go to the lower id."""
-    dated = orders.select("sales_order_id", "customer_id", F.year("order_date").alias("sales_year"))
-    placed = with_customer_territory(dated, accounts, lookups).drop("customer_id")
+    placed = with_customer_territory(_by_year(orders), accounts, lookups).drop("customer_id")
     # Spark applies the limit on the rank before the window's shuffle, so no task ranks a territory.
     ranking = Window.partitionBy("sales_year", "territory_name").orderBy(
         F.desc("total_units_sold"), "product_id"
@@ -189,32 +188,40 @@ def category_rollup(
     """Units, revenue, orders and customers per year by subcategory, by category and overall."""
     names = ["category_name", "subcategory_name"]
     catalogue = with_categories(products, lookups).select("product_id", *names)
-    dated = orders.select("sales_order_id", "customer_id", F.year("order_date").alias("sales_year"))
     lines = lines.drop("unit_price")
     categorised = spread_join(lines, catalogue.fillna("Uncategorised"), "product_id")
-    grain = (
-        F.when(F.col("category_name").isNull(), "year")
-        .when(F.col("subcategory_name").isNull(), "category")
-        .otherwise("subcategory")
+    sold = spread_join(categorised, _by_year(orders), "sales_order_id", keys_like=lines)
+
+    # Distinct counts need every line at each grain; unlike a rollup, exploding keeps the rows
+    # partitioned by order. Amounts are added at the finest grain only, and rolled up at the end.
+    depth = F.col("depth")
+    kept_from = {"category_name": 1, "subcategory_name": 2, "order_qty": 2, "line_total": 2}
+    at_each_grain = sold.withColumn("depth", F.explode(F.lit([0, 1, 2]))).withColumns(
+        {column: F.when(depth >= least, F.col(column)) for column, least in kept_from.items()}
     )
-    # An order has one customer, so counting orders per customer and then counting customers gives
-    # both distinct counts without the copies of each row that Spark would otherwise make.
-    per_order = ["sales_year", "customer_id", "sales_order_id"]
-    totals = [F.sum(column).alias(column) for column in ("order_qty", "line_total")]
+    group = ["sales_year", "depth", *names]
+    amounts = [F.sum(column).alias(column) for column in ("order_qty", "line_total")]
+
+    def rolled_up(amount: str) -> Column:
+        totals = [F.sum(amount).over(Window.partitionBy("sales_year", *names[:n])) for n in (0, 1)]
+        return F.array(*totals, amount)[depth]
+
     return (
-        spread_join(categorised, dated, "sales_order_id", keys_like=lines)
-        .groupingSets([per_order + names[:depth] for depth in range(3)], *per_order, *names)
-        .agg(*totals)
-        .groupBy("sales_year", *names, "customer_id")
-        .agg(*totals, F.count("*").alias("orders"))
-        .groupBy("sales_year", grain.alias("grain"), *names)
-        .agg(
-            F.sum("order_qty").alias("total_units_sold"),
-            F.sum("line_total").alias("total_revenue"),
-            F.sum("orders").alias("total_orders"),
-            F.count("*").alias("unique_customers"),
+        at_each_grain.groupBy(*group, "customer_id", "sales_order_id")
+        .agg(*amounts)
+        .groupBy(*group, "customer_id")
+        .agg(*amounts, F.count("*").alias("orders"))
+        .groupBy(*group)
+        .agg(*amounts, F.sum("orders").alias("orders"), F.count("*").alias("customers"))
+        .select(
+            "sales_year",
+            F.lit(["year", "category", "subcategory"])[depth].alias("grain"),
+            *(F.coalesce(name, F.lit("All")).alias(name) for name in names),
+            rolled_up("order_qty").alias("total_units_sold"),
+            rolled_up("line_total").alias("total_revenue"),
+            F.col("orders").alias("total_orders"),
+            F.col("customers").alias("unique_customers"),
         )
-        .fillna("All", names)
     )
 
 
@@ -241,7 +248,11 @@ def product_search(
     )
 
 
-def _product_totals() -> list:
+def _by_year(orders: DataFrame) -> DataFrame:
+    return orders.select("sales_order_id", "customer_id", F.year("order_date").alias("sales_year"))
+
+
+def _product_totals() -> list[Column]:
     return [
         F.sum("order_qty").alias("total_units_sold"),
         F.sum("line_total").alias("total_revenue"),

@@ -31,9 +31,8 @@ def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
 
 def customers_by_period(sketches: DataFrame) -> DataFrame:
     """Orders and estimated customers per month, per year and overall, from the monthly sketches."""
-    periods = F.array(
-        month_label("sales_year", "sales_month"), F.format_string("%04d", "sales_year"), F.lit("all")
-    )
+    month, year = month_label("sales_year", "sales_month"), F.format_string("%04d", "sales_year")
+    periods = F.array(month, year, F.lit("all"))
     return (
         sketches.withColumn("sales_period", F.explode(periods))
         .groupBy("sales_period")

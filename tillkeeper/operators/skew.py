@@ -25,15 +25,21 @@ def spread_join(
 ) -> DataFrame:
     """`rows.join(other, on, how)` for inner, left, semi and anti joins where `rows` may be skewed.
 
-    If either side is within Spark's broadcast limit, this is the plain join. Otherwise the hot
-    keys of `rows` are found in a sample and spread over many tasks, each of which gets a copy of
-    the matching rows of `other`. The sample only steers the work; the result is always whole.
+    If either side is within Spark's broadcast limit, the large one is not shuffled. Otherwise the
+    hot keys of `rows` are found in a sample and spread over many tasks, each of which gets a copy
+    of the matching rows of `other`. The sample only steers the work; the result is always whole.
 
-    Pass `keys_like`, a cheaper table with the same keys, to avoid computing `rows` for the sample.
+    To avoid computing `rows` twice, pass `keys_like`: a cheaper table that has all of its keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = rows if keys_like is None else keys_like
-    if _fits_broadcast(other) or _fits_broadcast(probe):
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _result_bytes(other) <= limit:
+        return rows.join(other, keys, how)
+    if _result_bytes(probe) <= limit:
+        # Spark cannot broadcast the side whose rows a join preserves, but it can their keys.
+        if how != "inner" and _input_bytes(other) > limit:
+            other = other.join(probe.select(keys), keys, "left_semi")
         return rows.join(other, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
@@ -50,9 +56,15 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _result_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, by which Spark itself decides whether to broadcast."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` is computed from."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
 
 
 def _salts_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:

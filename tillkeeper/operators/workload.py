@@ -158,6 +158,26 @@ def peak_concurrency(query_log: DataFrame) -> DataFrame:
     )
 
 
+def quietest_hours(hourly: DataFrame) -> DataFrame:
+    """The 168 hours of the week by their load in `peak_concurrency`, lightest first."""
+    load = hourly.groupBy((F.weekday("hour_start") * 24 + F.hour("hour_start")).alias("id")).agg(
+        F.sum("running_queries").alias("running_queries"),
+        F.max("peak_concurrency").alias("peak_concurrency"),
+        F.sum("busy_ms").alias("busy_ms"),
+    )
+    return (
+        hourly.sparkSession.range(7 * 24)
+        .join(load, "id", "left")
+        .fillna(0)
+        .select(
+            (F.floor(F.col("id") / 24) + 1).cast("int").alias("iso_weekday"),
+            (F.col("id") % 24).cast("int").alias("hour_of_day"),
+            *load.columns[1:],
+        )
+        .orderBy("busy_ms", "iso_weekday", "hour_of_day")
+    )
+
+
 def blocking_chains(query_log: DataFrame) -> DataFrame:
     """For each blocked query, the query at the head of its chain, or that it is in a deadlock."""
     waits = query_log.select(F.col("query_id").alias("node"), F.col("blocked_by").alias("target"))
@@ -174,6 +194,23 @@ def blocking_chains(query_log: DataFrame) -> DataFrame:
     )
 
 
+def head_blockers(query_log: DataFrame) -> DataFrame:
+    """The queries at the head of waiting chains, by the run time of all they held up."""
+    waited = query_log.where(F.col("blocked_by").isNotNull()).select("query_id", "elapsed_ms")
+    return (
+        blocking_chains(query_log)
+        .where(~F.col("in_deadlock"))
+        .join(waited.distinct(), "query_id")
+        .groupBy("head_query_id", "head_login")
+        .agg(
+            F.count("*").alias("blocked_queries"),
+            F.max("depth").alias("longest_chain"),
+            F.sum("elapsed_ms").alias("blocked_elapsed_ms"),
+        )
+        .orderBy(F.desc("blocked_elapsed_ms"), "head_query_id")
+    )
+
+
 def _slowest(query_id: str, elapsed_ms: str) -> list[Column]:
     """Aggregates: the longest run time, and the lowest id that has it."""
     return [

@@ -9,7 +9,8 @@ from tillkeeper.functions.dates import Period
 from tillkeeper.functions.text import starts_with
 from tillkeeper.jobs import daily, mutations, price_batches
 from tillkeeper.operators import archival, onboarding, pricing
-from tillkeeper.operators.rows import in_batches
+from tillkeeper.operators.customers import contact_profiles
+from tillkeeper.operators.rows import in_batches, within_id_range
 from tillkeeper.plans import defaults
 from tillkeeper.sources.store import Store
 from tillkeeper.sources.tables import read_table, read_tables
@@ -32,6 +33,21 @@ def onboard_customers(
     return mutations.onboard_customers(Store(spark, store, data_dir), requests, run_time)
 
 
+def new_customer_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    run_time: datetime = defaults.RUN_TIME,
+) -> DataFrame:
+    """Onboard the sign-up requests, and read the new customers back from the stored tables."""
+    database = Store(spark, store, data_dir)
+    requests = read_table(spark, data_dir, "customer_requests")
+    added = mutations.onboard_customers(database, requests, run_time)
+    accounts = within_id_range(database.read("customer_accounts"), added, "customer_id")
+    persons = within_id_range(database.read("persons"), added, "business_entity_id")
+    return contact_profiles(accounts, persons)
+
+
 def validate_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price request's verdict, the product it names and the price it would replace."""
     judged = pricing.judge_requests(*read_tables(spark, data_dir, "price_requests", "products"))
@@ -98,6 +114,20 @@ def archive_threshold_impact(
     return archival.threshold_impact(accounts, orders, run_time, limits)
 
 
+def run_archival(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    months: int = 36,
+    preview: bool = True,
+    user: str = defaults.USER,
+    run_time: datetime = defaults.RUN_TIME,
+) -> DataFrame:
+    """Count the customers that archival archives and deletes; it acts only with preview off."""
+    database = Store(spark, store, data_dir)
+    return mutations.archive_customers(database, user, run_time, months, preview).counts()
+
+
 def archive_inactive_customers(
     spark: SparkSession,
     data_dir: str,

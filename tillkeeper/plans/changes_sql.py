@@ -84,6 +84,12 @@ SELECT request_id, highest + n AS customer_id,
 FROM numbered
 """
 
+NEW_CUSTOMER_PROFILES = f"""
+SELECT customer_id, first_name, last_name, email_address AS email, phone, address_line1, city,
+       postal_code
+FROM ({ONBOARD_CUSTOMERS})
+"""
+
 VALIDATE_PRICE_REQUESTS = f"""
 SELECT request_id, outcome, resolved_product_id, current_price FROM ({JUDGED_PRICES})
 """
@@ -108,7 +114,8 @@ GROUP BY product_id
 """
 
 SCALE_PRODUCT_PRICES = """
-SELECT * REPLACE (if(assigned, round(list_price * 1.20, 4), list_price)::DECIMAL(19,4) AS list_price)
+SELECT * REPLACE (
+    if(assigned, round(list_price * 1.20, 4), list_price)::DECIMAL(19,4) AS list_price)
 FROM (SELECT *, list_price AS old_list_price, lower(product_name) LIKE 'mountain%' AS assigned
       FROM products)
 """
@@ -154,6 +161,12 @@ ARCHIVE_THRESHOLD_IMPACT = " UNION ALL ".join(
     for months in (12, 24, 36, 48)
 )
 
+RUN_ARCHIVAL = f"""
+SELECT count(*) AS customers_archived, count(*) AS customers_deleted, 0::BIGINT AS archive_rows,
+       (SELECT count(*) FROM customer_accounts) AS customers_left
+FROM ({_INACTIVE})
+"""
+
 ARCHIVE_INACTIVE_CUSTOMERS = f"""
 SELECT row_number() OVER (ORDER BY customer_id) AS archive_id, customer_id, person_id, store_id,
        territory_id, account_number, 'tester' AS archived_by,

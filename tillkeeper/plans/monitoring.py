@@ -36,11 +36,21 @@ def peak_query_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.peak_concurrency(read_table(spark, data_dir, "query_log"))
 
 
+def quietest_upkeep_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the week from least to most busy, to choose when the weekly job runs."""
+    return workload.quietest_hours(peak_query_concurrency(spark, data_dir))
+
+
 def blocking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every blocked query with the query at the head of its chain, and the deadlocks."""
     return workload.blocking_chains(read_table(spark, data_dir, "query_log"))
 
 
+def head_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queries that held up most others, directly or down a chain."""
+    return workload.head_blockers(read_table(spark, data_dir, "query_log"))
+
+
 def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and used space of every file in the inventory, after their total."""
     return storage.file_usage(read_table(spark, data_dir, "layout_files"))

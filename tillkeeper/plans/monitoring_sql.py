@@ -71,6 +71,16 @@ FROM (SELECT *, (SELECT count(*) FROM pieces o
 GROUP BY hour_start
 """
 
+QUIETEST_UPKEEP_HOURS = f"""
+SELECT d::INT AS iso_weekday, h::INT AS hour_of_day,
+       coalesce(sum(running_queries), 0)::BIGINT AS running_queries,
+       coalesce(max(peak_concurrency), 0) AS peak_concurrency,
+       coalesce(sum(busy_ms), 0)::BIGINT AS busy_ms
+FROM (SELECT range // 24 + 1 AS d, range % 24 AS h FROM range(168))
+LEFT JOIN ({PEAK_QUERY_CONCURRENCY}) ON isodow(hour_start) = d AND hour(hour_start) = h
+GROUP BY 1, 2 ORDER BY 5, 1, 2
+"""
+
 BLOCKING_CHAINS = """
 WITH RECURSIVE queries AS (SELECT DISTINCT query_id, blocked_by, login_name FROM query_log),
 waits AS (SELECT query_id, blocked_by FROM queries WHERE blocked_by IS NOT NULL),
@@ -84,6 +94,13 @@ SELECT w.query_id, head AS head_query_id, depth, login_name AS head_login,
 FROM waits w LEFT JOIN traced USING (query_id) LEFT JOIN queries q ON q.query_id = head
 """
 
+HEAD_BLOCKERS = f"""
+SELECT head_query_id, head_login, count(*) AS blocked_queries, max(depth) AS longest_chain,
+       sum(elapsed_ms)::BIGINT AS blocked_elapsed_ms
+FROM ({BLOCKING_CHAINS}) JOIN (SELECT DISTINCT query_id, elapsed_ms FROM query_log) USING (query_id)
+WHERE NOT in_deadlock GROUP BY ALL ORDER BY blocked_elapsed_ms DESC, head_query_id
+"""
+
 STORAGE_USAGE = """
 SELECT * FROM (
     SELECT 'file' AS row_kind, file_id, file_name, file_path, file_type, 1 AS file_count,

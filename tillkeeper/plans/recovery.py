@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillkeeper.jobs import backups as backup_jobs
 from tillkeeper.operators import replay
 from tillkeeper.operators.changes import action_type
-from tillkeeper.operators.rows import union_all
+from tillkeeper.operators.rows import row_counts, union_all
 from tillkeeper.plans import defaults
 from tillkeeper.session import in_parallel
 from tillkeeper.sources.schemas import CUSTOMERS, PRODUCTS, TRACKED_TABLES, TrackedTable
@@ -72,6 +72,19 @@ def log_backup(
     )
 
 
+def restore_backups(
+    spark: SparkSession,
+    data_dir: str,
+    store: str,
+    differential: str | None = None,
+    logs: tuple[str, ...] = (),
+) -> DataFrame:
+    """Restore the full backup at `data_dir`, then a differential and logs; count the rows."""
+    target = Store(spark, store)
+    backup_jobs.restore(target, data_dir, differential, logs)
+    return row_counts(**{table: target.read(table) for table in target.tables})
+
+
 def restore_database(
     spark: SparkSession,
     data_dir: str,

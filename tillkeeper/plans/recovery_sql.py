@@ -32,8 +32,8 @@ def records_after(changes: str) -> str:
     return f"""
     SELECT table_name, record_id, image, seq AS last_seq FROM ({_STATES})
     WHERE seq IS NULL OR ({changes})
-    QUALIFY image IS NOT NULL
-        AND row_number() OVER (PARTITION BY table_name, record_id ORDER BY seq DESC NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY table_name, record_id ORDER BY seq DESC NULLS LAST) = 1
+        AND image IS NOT NULL"""
 
 
 def _mark(day: str) -> str:

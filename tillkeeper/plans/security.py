@@ -66,3 +66,13 @@ def role_membership_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def inherited_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rights that users gain only through roles nested inside their roles."""
     return access.inherited_permissions(*read_tables(spark, data_dir, "db_principals", "lookups"))
+
+
+def role_policy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rights of the main roles against their standard grants: standard, missing or extra."""
+    return access.policy_drift(*read_tables(spark, data_dir, "db_principals", "lookups"))
+
+
+def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants that name no known table or only repeat what a user's roles give."""
+    return access.redundant_grants(*read_tables(spark, data_dir, "db_principals", "lookups"))

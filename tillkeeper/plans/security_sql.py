@@ -7,12 +7,10 @@ _GRANTS = """
            unnest(permissions, recursive := true)
     FROM db_principals"""
 
-
-def _rights(grants: str) -> str:
-    return f"""
+_RIGHTS = f"""
     SELECT DISTINCT principal_name, grant_no, scope_code AS schema_name, lookup_name AS table_name,
            given AS permission_name
-    FROM ({grants}) g
+    FROM ({_GRANTS}) g
     JOIN lookups ON kind = 'table' AND CASE class_desc
         WHEN 'DATABASE' THEN true
         WHEN 'SCHEMA' THEN g.schema_name = scope_code
@@ -20,7 +18,6 @@ def _rights(grants: str) -> str:
     JOIN (SELECT unnest(['SELECT', 'INSERT', 'UPDATE', 'DELETE']) AS given)
       ON g.permission_name IN (given, 'CONTROL')"""
 
-
 _LINKS = """
     SELECT DISTINCT member_name, member_type, role_name
     FROM (SELECT principal_name AS member_name, principal_type AS member_type,
@@ -50,7 +47,7 @@ EFFECTIVE_PERMISSIONS = f"""
 SELECT DISTINCT user_name, schema_name, table_name, permission_name
 FROM (SELECT user_name, user_name AS principal_name FROM ({_USERS})
       UNION SELECT member_name, role_name FROM ({_LINKS}) WHERE member_type = 'USER')
-JOIN ({_rights(_GRANTS)}) USING (principal_name)
+JOIN ({_RIGHTS}) USING (principal_name)
 """
 
 CHECKED_ACCESSES = f"""
@@ -105,8 +102,51 @@ FROM (SELECT user_name, user_name AS principal_name, 0 AS depth FROM ({_USERS})
       UNION ALL
       SELECT member_name, role_name, depth FROM ({ROLE_MEMBERSHIP_CLOSURE})
       WHERE member_type = 'USER')
-JOIN ({_rights(_GRANTS)}) USING (principal_name)
+JOIN ({_RIGHTS}) USING (principal_name)
 QUALIFY depth >= 2 AND row_number() OVER (
     PARTITION BY user_name, schema_name, table_name, permission_name
     ORDER BY depth, principal_name) = 1
 """
+
+ROLE_POLICY_DRIFT = f"""
+WITH possible AS (
+    SELECT DISTINCT role_name, scope_code AS schema_name, lookup_name AS table_name, permission_name
+    FROM lookups, unnest(['SalesRole', 'HRRole', 'DBA_Role']) r(role_name),
+         unnest(['SELECT', 'INSERT', 'UPDATE', 'DELETE']) p(permission_name)
+    WHERE kind = 'table'),
+judged AS (
+    SELECT *,
+           coalesce(CASE role_name
+               WHEN 'DBA_Role' THEN true
+               WHEN 'SalesRole' THEN schema_name = 'Sales'
+                    OR permission_name = 'SELECT' AND schema_name IN ('Person', 'Production')
+               ELSE permission_name = 'SELECT' AND (schema_name = 'HumanResources'
+                    OR schema_name = 'Person' AND table_name IN ('Person', 'EmailAddress'))
+           END, false) AS meant,
+           EXISTS (SELECT * FROM ({_RIGHTS}) h JOIN db_principals USING (principal_name)
+                   WHERE principal_type = 'ROLE' AND principal_name = role_name
+                     AND h.schema_name IS NOT DISTINCT FROM p.schema_name
+                     AND h.table_name = p.table_name
+                     AND h.permission_name = p.permission_name) AS held
+    FROM possible p)
+SELECT * EXCLUDE (meant, held),
+       CASE WHEN NOT held THEN 'missing' WHEN NOT meant THEN 'extra' ELSE 'standard' END AS status,
+       (SELECT count(*) FROM ({_LINKS}) l WHERE l.role_name = j.role_name) AS members
+FROM judged j WHERE meant OR held
+"""
+
+REDUNDANT_GRANTS = f"""
+WITH rights AS ({_RIGHTS}),
+unshared AS (
+    SELECT * FROM rights o WHERE NOT EXISTS (
+        SELECT * FROM ({_LINKS}) JOIN rights r ON r.principal_name = role_name
+        WHERE member_type = 'USER' AND member_name = o.principal_name
+          AND r.schema_name IS NOT DISTINCT FROM o.schema_name AND r.table_name = o.table_name
+          AND r.permission_name = o.permission_name))
+SELECT * EXCLUDE (principal_type),
+       if(EXISTS (SELECT * FROM rights r
+                  WHERE r.principal_name = g.principal_name AND r.grant_no = g.grant_no),
+          'held_through_role', 'no_such_table') AS reason
+FROM ({_GRANTS}) g ANTI JOIN unshared USING (principal_name, grant_no)
+WHERE permission_name IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'CONTROL')
+"""

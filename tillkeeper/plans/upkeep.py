@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillkeeper.jobs import layouts, weekly
+from tillkeeper.jobs import layouts, runs, weekly
 from tillkeeper.operators import integrity, storage
 from tillkeeper.operators.changes import changes_to
 from tillkeeper.operators.rows import in_batches, union_all
@@ -88,3 +88,8 @@ def run_weekly_maintenance(
         f"{backups or scratch_folder(spark)}/weekly_full",
         run_time.date(),
     )
+
+
+def job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end and outcome of every step of the daily and weekly jobs on the store `data_dir`."""
+    return runs.step_history(Store(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Declared schemas. Nothing is inferred from the files."""
+"""The tables and their declared schemas. No type is inferred from the files."""
 
 from dataclasses import dataclass
 
@@ -70,7 +70,7 @@ INPUT_SCHEMAS = {
         max_key bigint""",
 }
 
-# Tables that jobs append to. They read as empty until the first run.
+# Tables that jobs build up over time. They read as empty until the first rows arrive.
 HISTORY_SCHEMAS = {
     "change_log": INPUT_SCHEMAS["change_feed"],
     "audit_log": """
@@ -83,6 +83,21 @@ HISTORY_SCHEMAS = {
         archive_id bigint, customer_id bigint, person_id bigint, store_id bigint,
         territory_id bigint, account_number string, archived_by string,
         archived_date timestamp_ntz, archive_reason string""",
+    "onboarded_customers": """
+        request_id bigint, customer_id bigint, business_entity_id bigint, address_id bigint,
+        account_number string, first_name string, last_name string, email_address string,
+        phone string, address_line1 string, city string, postal_code string,
+        state_province_id bigint, address_type_id bigint, phone_number_type_id bigint""",
+    "refused_accesses": """
+        query_id bigint, access_no int, login_name string, start_time timestamp_ntz,
+        schema_name string, table_name string, permission_name string""",
+    "hourly_query_load": """
+        hour_start timestamp_ntz, command_type string, query_count bigint, over_10_seconds bigint,
+        over_30_seconds bigint, total_cpu_ms bigint, max_elapsed_ms bigint,
+        slowest_query_id bigint""",
+    "territory_sales": """
+        sales_year int, sales_month int, territory_name string, total_orders bigint,
+        unique_customers bigint, total_revenue decimal(29,4)""",
 }
 
 SALES_TABLES = (
@@ -95,6 +110,11 @@ SALES_TABLES = (
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 @dataclass(frozen=True)
 class TrackedTable:
     """A table whose row changes appear in the change feed under `feed_name`."""

@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillkeeper.session import in_parallel
 from tillkeeper.sources import files
-from tillkeeper.sources.schemas import HISTORY_SCHEMAS, INPUT_SCHEMAS, SALES_TABLES
+from tillkeeper.sources.schemas import HISTORY_SCHEMAS, INPUT_SCHEMAS, SALES_TABLES, table_path
 from tillkeeper.sources.scratch import scratch_folder
-from tillkeeper.sources.tables import table_path
 
 # If rows have this column, each of its values becomes a segment with that label.
 SEGMENT = "segment"
-BASE_SEGMENT = "(base)"
 
 Notes = Mapping[str, Any]
 
@@ -36,6 +34,11 @@ class Write:
     rows: DataFrame
     supersedes: Collection[str] | None
 
+    @property
+    def is_append(self) -> bool:
+        """Whether all earlier rows stay."""
+        return self.supersedes is not None and not self.supersedes
+
 
 def replace(table: str, rows: DataFrame, segments: Collection[str] | None = None) -> Write:
     """Put `rows` in place of the whole table, or of just the given segments."""
@@ -108,6 +111,23 @@ class Store:
             self.version, self._tables, self.notes = self.version + 1, tables, state["notes"]
         return written
 
+    def unused_folders(self) -> list[str]:
+        """Folders left by superseded versions and stopped jobs, for a retention policy to remove.
+
+        Ask only while no job is writing, as its unpublished output is listed too.
+        """
+        used = {
+            "/".join(folder.split("/")[:3])
+            for entry in self._tables.values()
+            for folder in entry["segments"].values()
+        }
+        written = (
+            f"tables/{table}/{write_id}"
+            for table in files.list_names(self.spark, f"{self.location}/tables")
+            for write_id in files.list_names(self.spark, f"{self.location}/tables/{table}")
+        )
+        return [f"{self.location}/{folder}" for folder in written if folder not in used]
+
     def _write(self, write: Write) -> dict:
         write_id = uuid.uuid4().hex
         folder = f"tables/{write.table}/{write_id}"
@@ -128,7 +148,7 @@ class Store:
     def _locations(self, entry: dict) -> dict[str, str]:
         # The store's own folders are listed relative to it, so that it can be moved or copied.
         return {
-            label: folder if label == BASE_SEGMENT else f"{self.location}/{folder}"
+            label: f"{self.location}/{folder}" if folder.startswith("tables/") else folder
             for label, folder in entry["segments"].items()
         }
 
@@ -141,14 +161,13 @@ class Store:
         return self.spark.read.schema(entry["schema"]).parquet(*(stored[label] for label in wanted))
 
     def _base_tables(self, base_dir: str) -> dict[str, dict]:
-        base_dir = files.qualified(self.spark, base_dir)
-        return {
-            name: {
-                "schema": INPUT_SCHEMAS[name],
-                "segments": {BASE_SEGMENT: table_path(base_dir, name)},
-            }
-            for name in SALES_TABLES
-        }
+        base = Store(self.spark, files.qualified(self.spark, base_dir))
+        tables = {}
+        for name in SALES_TABLES:
+            whole = {"base": table_path(base.location, name)}
+            segments = base.segments(name) if name in base else whole
+            tables[name] = {"schema": INPUT_SCHEMAS[name], "segments": segments}
+        return tables
 
     def _version_file(self, version: int) -> str:
         return f"{self.location}/versions/{version:010d}.json"

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillkeeper.sources.schemas import INPUT_SCHEMAS, SALES_TABLES
+from tillkeeper.sources.schemas import INPUT_SCHEMAS, SALES_TABLES, table_path
+from tillkeeper.sources.store import Store
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -11,13 +12,13 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 OPTIONAL_COLUMNS = {"customer_requests": ("country_region",)}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema.
+
+    `data_dir` may also be a store or a backup, so that reports can run on what jobs have written.
+    """
+    if name in (store := Store(spark, data_dir)):
+        return store.read(name)
     table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
     if name in OPTIONAL_COLUMNS and table.inputFiles():
         stored = spark.read.parquet(table_path(data_dir, name)).columns
@@ -41,11 +42,13 @@ def stream_table(
     """Read an input table as a stream of its files, oldest first."""
     # A stream's path must be a folder or a pattern. A one-name pattern also admits a single file.
     pattern = table_path(data_dir, "{" + name + "}")
-    return (
+    stream = (
         spark.readStream.schema(INPUT_SCHEMAS[name])
         .option("maxBytesPerTrigger", max_bytes_per_batch)
         # By default Spark ignores files a week older than the newest; late files must count.
         .option("maxFileAge", "36500d")
         .parquet(pattern)
-        .select(read_table(spark, data_dir, name).columns)
     )
+    if name in OPTIONAL_COLUMNS:
+        return stream.select(read_table(spark, data_dir, name).columns)
+    return stream

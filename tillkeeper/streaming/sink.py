@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillkeeper.jobs.incremental import fold_appends
 from tillkeeper.sources.scratch import scratch_scope
 from tillkeeper.sources.store import Store, Write
 
@@ -25,9 +26,14 @@ def start(
     last_batch = f"last_batch_of_{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get(last_batch, -1):
-            with scratch_scope():
-                store.publish(*writes_for(batch), notes={last_batch: batch_id})
+        if batch_id <= store.notes.get(last_batch, -1):
+            return
+        with scratch_scope():
+            writes = writes_for(batch)
+            store.publish(*writes, notes={last_batch: batch_id})
+        for write in writes:
+            if write.is_append:
+                fold_appends(store, write.table)
 
     writer = stream.writeStream.foreachBatch(publish).option(
         "checkpointLocation", f"{store.location}/checkpoints/{name}"

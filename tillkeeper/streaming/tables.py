@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +50,8 @@ def keep_standby(
 
     def write_for(batch: DataFrame, table: TrackedTable) -> Write:
         changes = net_changes(batch, table)
-        return upsert(
-            store, _standby(table), changes, buckets[table], lambda old: _newest(old, changes, table)
-        )
+        merge = partial(_newest, changes=changes, table=table)
+        return upsert(store, _standby(table), changes, buckets[table], merge)
 
     return sink.start(
         "standby",
