@@ -31,6 +31,27 @@ def test_only_direct_roles_are_effective_and_nested_ones_are_revealed(spark, sho
     }
 
 
+def test_a_table_without_a_schema_is_the_same_table_in_every_grant(spark, shop):
+    data = shop(
+        lookups=[dict(lookup_id=1, kind="table", lookup_name="Loose")],
+        db_principals=[
+            dict(principal_name="ann", member_of=["team"], permissions=[grant("SELECT")]),
+            dict(principal_name="bob", member_of=["DBA_Role"], permissions=[grant("SELECT")]),
+            role("team", member_of=["DBA_Role"]),
+            role("DBA_Role", grant("SELECT"), grant("INSERT"), grant("UPDATE")),
+            role("HRRole", grant("DELETE")),
+        ],
+    )
+    inherited = security.inherited_permissions(spark, data)
+    drift = security.role_policy_drift(spark, data).where("status <> 'standard'")
+    assert lookup(inherited, "permission_name", "user_name") == {"INSERT": "ann", "UPDATE": "ann"}
+    assert tuples(security.redundant_grants(spark, data), "principal_name") == [("bob",)]
+    assert sorted(tuples(drift)) == [
+        ("DBA_Role", None, "Loose", "DELETE", "missing", 2),
+        ("HRRole", None, "Loose", "DELETE", "extra", 0),
+    ]
+
+
 def test_the_read_test_uses_only_a_roles_own_grants(spark, shop):
     data = shop(
         lookups=LOOKUPS,

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, database, failing_once, lookup, sql_of, tuples
-from tillkeeper.plans import changes_sql, streams
+from tillkeeper.plans import streams
+from tillkeeper.plans.changes_sql import VALIDATED_PRICES
 from tillkeeper.sources import files
 from tillkeeper.sources.store import Store
 from tillkeeper.sources.tables import read_table
@@ -114,7 +115,7 @@ def test_onboarding_never_repeats_an_email_or_changes_an_id(spark, odd_dir, tmp_
 def test_invalid_price_requests_are_kept_with_their_reason(spark, odd_dir, tmp_path):
     streams.stream_price_updates(spark, odd_dir, str(tmp_path))
     invalid = Store(spark, str(tmp_path)).read("invalid_price_requests")
-    expected = f"SELECT request_id, fault FROM ({changes_sql.JUDGED_PRICES}) WHERE fault NOT NULL"
+    expected = f"SELECT request_id, fault FROM ({VALIDATED_PRICES}) WHERE fault NOT NULL"
     assert_matches_sql(invalid.select("request_id", "fault"), expected, odd_dir)
 
 

@@ -41,7 +41,7 @@ def moved_by_more_than(old: Column, new: Column, share: Decimal) -> Column:
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
-    # Spark rounds a decimal quotient to fit 38 digits, and rounding that again can be off by one.
+    # A decimal quotient is rounded to fit 38 digits, and rounding that again can be off by one.
     # Taking the remainder off first leaves a quotient with exactly five places.
     remainder = F.try_mod(dividend, divisor * F.lit(Decimal("0.00001")))
     return F.round(F.try_divide(dividend - remainder, divisor), 4)

@@ -15,7 +15,7 @@ from tillkeeper.operators import replay
 from tillkeeper.operators.integrity import compare_copy
 from tillkeeper.operators.rows import row_counts, union_all
 from tillkeeper.sources.schemas import TRACKED_TABLES
-from tillkeeper.sources.store import Store, replace
+from tillkeeper.sources.store import Store, Written, replace
 
 FULL, DIFFERENTIAL, LOG = "full", "differential", "log"
 CHANGES = "changes"
@@ -158,7 +158,8 @@ def _write_backup(
     if backup.version and not overwrite:
         raise BackupError(f"{backup.location} already holds a backup")
 
-    def describe(copies: dict[str, DataFrame]) -> dict:
+    def describe(written: Written) -> dict:
+        copies = {name: written[name] for name in tables}
         return details | {
             "name": backup.location.rstrip("/").rpartition("/")[2],
             "id": uuid.uuid4().hex,

@@ -61,16 +61,16 @@ def onboarding_writes(store: Store, requests: DataFrame, run_time: datetime) ->
     """Everything that onboarding the requests adds to the store."""
     persons, accounts, lookups = map(store.read, ("persons", CUSTOMERS.name, "lookups"))
     fresh = unseen(store, requests, ["request_id"], ONBOARDED, REJECTED_SIGN_UPS)
-    judged = materialize(onboarding.judge_requests(fresh, persons, lookups))
+    validated = materialize(onboarding.validate_requests(fresh, persons, lookups))
     is_accepted = F.col("outcome") == onboarding.ACCEPTED
 
     highest = onboarding.highest_ids(_customer_ids_ever_used(store), persons)
-    enrolled = onboarding.enrol(judged.where(is_accepted), lookups, highest)
+    enrolled = onboarding.enrol(validated.where(is_accepted), lookups, highest)
     created = onboarding.with_account_columns(enrolled, run_time)
     inserts = _one_statement_each(created, F.col("position") + _last_seq(store), "modified_date")
     return [
         append(ONBOARDED, enrolled.select(store.read(ONBOARDED).columns)),
-        append(REJECTED_SIGN_UPS, judged.where(~is_accepted)),
+        append(REJECTED_SIGN_UPS, validated.where(~is_accepted)),
         append("persons", onboarding.new_persons(enrolled, run_time).to(persons.schema)),
         append(CUSTOMERS.name, created.select(accounts.columns)),
         *_trail(as_changes(inserts, CUSTOMERS, new_row=row_image(CUSTOMERS))),
@@ -81,9 +81,9 @@ def update_prices(store: Store, requests: DataFrame) -> DataFrame:
     """Apply the new valid requests in request_id order; return each with its old and new price."""
     products = store.read(PRODUCTS.name)
     fresh = unseen(store, requests, ["request_id"], PRICE_UPDATES, REJECTED_PRICES)
-    judged = materialize(pricing.judge_requests(fresh, products))
+    validated = materialize(pricing.validate_requests(fresh, products))
     is_accepted = F.col("outcome") == pricing.ACCEPTED
-    accepted = judged.where(is_accepted)
+    accepted = validated.where(is_accepted)
 
     steps = with_row_number(_price_steps(accepted, products), "seq", "request_id", _last_seq(store))
     updates = _one_statement_each(steps, F.col("seq"), "modified_date")
@@ -108,7 +108,7 @@ def update_prices(store: Store, requests: DataFrame) -> DataFrame:
     return store.publish(
         replace(PRODUCTS.name, pricing.reprice(products, accepted).drop("requests")),
         append(PRICE_UPDATES, report),
-        append(REJECTED_PRICES, judged.where(~is_accepted)),
+        append(REJECTED_PRICES, validated.where(~is_accepted)),
         *_trail(changes),
     )[PRICE_UPDATES]
 

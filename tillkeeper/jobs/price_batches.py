@@ -26,7 +26,8 @@ def merge_price_batch(store: Store, products: DataFrame, requests: DataFrame) ->
     else:
         table = store.read(MERGED_PRODUCTS)
 
-    accepted = pricing.judge_requests(requests, table).where(F.col("outcome") == pricing.ACCEPTED)
+    validated = pricing.validate_requests(requests, table)
+    accepted = validated.where(F.col("outcome") == pricing.ACCEPTED)
     merged = pricing.reprice(table, accepted).withColumn(
         "price_changes", F.col("price_changes") + F.col("requests")
     )

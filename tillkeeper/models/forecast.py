@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillkeeper.functions.dates import month_number
+from tillkeeper.functions.dates import Period, midnight, month_number, months_before
 from tillkeeper.functions.money import money_total, or_zero
 from tillkeeper.operators.lookups import territories
+from tillkeeper.operators.sales import orders_in
 
 TREND_MONTHS = 60
 # With less history than this, trend and season cannot be told apart, and the mean is safer.
@@ -24,8 +25,10 @@ def forecast_revenue(
     """
     origin = month_number(F.lit(first_month))
     step = F.col("step")
+    start = midnight(first_month.replace(day=1))
     revenue = (
-        orders.groupBy("customer_id", (month_number("order_date") - origin).alias("step"))
+        orders_in(orders, Period(months_before(start, TREND_MONTHS), months_before(start, -months)))
+        .groupBy("customer_id", (month_number("order_date") - origin).alias("step"))
         .agg(F.sum("total_due").alias("revenue"))
         .join(accounts, "customer_id")
         .groupBy("territory_id", "step")

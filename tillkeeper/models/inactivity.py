@@ -18,7 +18,7 @@ def inactivity_scores(
     """For each account with an order before `as_of`, the chance of none in the horizon after it.
 
     The model learns from the same question asked one horizon earlier, so no order from `as_of` on
-    affects a score. Those orders only fill went_inactive, against which the scores can be judged.
+    affects a score. Those orders only fill went_inactive, against which the scores can be checked.
     """
     earlier = _history(accounts, orders, months_before(as_of, horizon_months), horizon_months)
     examples = earlier.withColumns({"label": F.col("went_inactive"), "count": F.lit(1)})

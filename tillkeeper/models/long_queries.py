@@ -1,4 +1,4 @@
-"""Whether a query will run long, judged by what is known when it starts."""
+"""Whether a query will run long, validated by what is known when it starts."""
 
 from datetime import datetime
 

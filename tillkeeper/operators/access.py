@@ -6,7 +6,7 @@ Unless a function says otherwise, a user holds their own grants and those of the
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillkeeper.functions.money import or_zero
@@ -68,31 +68,21 @@ def effective_permissions(principals: DataFrame, lookups: DataFrame) -> DataFram
 
 def policy_drift(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each right that a main role has or should have, its status, and the role's member count."""
-    intended = small_table(
-        principals.sparkSession,
-        (
-            {
-                "role_name": role,
-                "class_desc": GRANT_CLASSES[bool(schema) + bool(table)],
-                **dict(zip(RIGHT, (schema, table, permission), strict=True)),
-            }
-            for role, schema, table, permissions in STANDARD_GRANTS
-            for permission in permissions
-        ),
-        ", ".join(f"{column} string" for column in ("role_name", "class_desc", *RIGHT)),
-    )
-    standard = _expand(intended, lookups, "role_name").distinct().withColumn("meant", F.lit(True))
+    standard = _expand(_standard_grants(principals.sparkSession), lookups, "role_name")
     actual = _role_rights(principals, lookups).where(F.col("role_name").isin(*MAIN_ROLES))
     members = role_members(principals).groupBy("role_name").count()
     status = (
-        F.when(F.col("held").isNull(), "missing")
-        .when(F.col("meant").isNull(), "extra")
-        .otherwise("standard")
+        F.when(F.bool_and("meant"), "missing")
+        .when(F.bool_or("meant"), "standard")
+        .otherwise("extra")
     )
     return (
-        standard.join(actual.withColumn("held", F.lit(True)), ["role_name", *RIGHT], "full")
+        standard.withColumn("meant", F.lit(True))
+        .unionByName(actual.withColumn("meant", F.lit(False)))
+        .groupBy("role_name", *RIGHT)
+        .agg(status.alias("status"))
         .join(members, "role_name", "left")
-        .select("role_name", *RIGHT, status.alias("status"), or_zero("count").alias("members"))
+        .select("role_name", *RIGHT, "status", or_zero("count").alias("members"))
     )
 
 
@@ -102,10 +92,15 @@ def redundant_grants(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     The reason is 'no_such_table', or 'held_through_role' if a user's roles give all that it does.
     """
     grant = ["principal_name", "grant_no"]
-    shared = _rights_through_roles(principals, lookups).withColumn("shared", F.lit(True))
+    # Structs compare null as equal to null, so a table without a schema matches itself.
+    right = F.struct(*RIGHT).alias("right")
+    shared = _rights_through_roles(principals, lookups).select(
+        "principal_name", right, F.lit(True).alias("shared")
+    )
     needed = (
         granted_rights(principals, lookups)
-        .join(shared, ["principal_name", *RIGHT], "left")
+        .select(*grant, right)
+        .join(shared, ["principal_name", "right"], "left")
         .groupBy(grant)
         .agg(F.bool_or(F.col("shared").isNull()).alias("needed"))
     )
@@ -254,13 +249,14 @@ def inherited_permissions(principals: DataFrame, lookups: DataFrame) -> DataFram
         .agg(F.min(giver).alias("giver"))
     )
     users = _of_type(principals, "USER")
-    own = granted_rights(users, lookups).withColumnRenamed("principal_name", "user_name")
+    own = granted_rights(users, lookups).select(
+        F.col("principal_name").alias("member_name"), *RIGHT, F.lit(True).alias("is_own")
+    )
     return (
-        spread_join(_listed_memberships(users), through_role, "role_name")
+        union_all([spread_join(_listed_memberships(users), through_role, "role_name"), own])
         .groupBy(F.col("member_name").alias("user_name"), *RIGHT)
-        .agg(F.min("giver").alias("giver"))
-        .where(F.col("giver.depth") >= 2)
-        .join(own, ["user_name", *RIGHT], "left_anti")
+        .agg(F.min("giver").alias("giver"), F.count("is_own").alias("own_grants"))
+        .where((F.col("giver.depth") >= 2) & (F.col("own_grants") == 0))
         .select("user_name", *RIGHT, "giver.*")
     )
 
@@ -293,6 +289,17 @@ def _grants(principals: DataFrame) -> DataFrame:
     )
 
 
+def _standard_grants(spark: SparkSession) -> DataFrame:
+    columns = ("role_name", "class_desc", *RIGHT)
+    grants = (
+        (role, GRANT_CLASSES[bool(schema) + bool(table)], schema, table, permission)
+        for role, schema, table, permissions in STANDARD_GRANTS
+        for permission in permissions
+    )
+    rows = (dict(zip(columns, grant, strict=True)) for grant in grants)
+    return small_table(spark, rows, ", ".join(f"{column} string" for column in columns))
+
+
 def _expand(grants: DataFrame, lookups: DataFrame, *kept: str) -> DataFrame:
     """The `kept` columns of each grant, with each right that it gives on a known table."""
     permission = F.col("permission_name")

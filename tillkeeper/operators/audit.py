@@ -1,6 +1,6 @@
 """Audit rows, alerts and activity reports, all derived from the change feed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -140,18 +140,21 @@ def recent_audit_rows(feed: DataFrame, count: int = 20) -> DataFrame:
     return audit_rows(audited).orderBy(F.desc("action_date_time"), F.desc("audit_id")).limit(count)
 
 
-def alerting_changes(feed: DataFrame) -> DataFrame:
-    """(statement_id, rule, action_ts) of each change that meets a rule. Works on streams too."""
-    rule = F.coalesce(
+def alerting_changes(feed: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
+    """(statement_id, rule, action_ts) of each change that meets a rule. Works on streams too.
+
+    `rule` is the position of the first one met; pass the same `rules` to `alerts`.
+    """
+    first_met = F.coalesce(
         *(
             F.when((F.col("table_name") == rule.table.feed_name) & rule.applies(), number)
-            for number, rule in enumerate(ALERT_RULES)
+            for number, rule in enumerate(rules)
         )
     )
-    return feed.select("statement_id", rule.alias("rule"), "action_ts").dropna(subset="rule")
+    return feed.select("statement_id", first_met.alias("rule"), "action_ts").dropna(subset="rule")
 
 
-def alerts(alerting: DataFrame) -> DataFrame:
+def alerts(alerting: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
     """One alert per statement and rule among the `alerting_changes`, at its earliest time."""
     rule = F.col("rule")
     return (
@@ -159,9 +162,9 @@ def alerts(alerting: DataFrame) -> DataFrame:
         .agg(F.min("action_ts").alias("alert_ts"))
         .select(
             "statement_id",
-            F.lit([r.table.feed_name for r in ALERT_RULES])[rule].alias("table_name"),
-            F.lit([r.subject for r in ALERT_RULES])[rule].alias("subject"),
-            F.lit([r.body for r in ALERT_RULES])[rule].alias("body"),
+            F.lit([r.table.feed_name for r in rules])[rule].alias("table_name"),
+            F.lit([r.subject for r in rules])[rule].alias("subject"),
+            F.lit([r.body for r in rules])[rule].alias("body"),
             "alert_ts",
         )
     )

@@ -37,7 +37,7 @@ class HighestIds:
     address_id: int = 0
 
 
-def judge_requests(requests: DataFrame, persons: DataFrame, lookups: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, persons: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add to each distinct request its state_province_id and outcome.
 
     The outcome is 'accepted' or the first check that the request fails, as if the requests were

@@ -54,7 +54,7 @@ def resolve_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def judge_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Add to each distinct request its outcome, resolved_product_id and current_price.
 
     The result is that of handling the requests one by one in request_id order: each meets the

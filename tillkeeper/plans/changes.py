@@ -19,7 +19,8 @@ from tillkeeper.sources.tables import read_table, read_tables
 def validate_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up request's verdict: accepted, or the first check it fails."""
     tables = read_tables(spark, data_dir, "customer_requests", "persons", "lookups")
-    return onboarding.judge_requests(*tables).select("request_id", "outcome", "state_province_id")
+    validated = onboarding.validate_requests(*tables)
+    return validated.select("request_id", "outcome", "state_province_id")
 
 
 def onboard_customers(
@@ -50,8 +51,9 @@ def new_customer_profiles(
 
 def validate_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price request's verdict, the product it names and the price it would replace."""
-    judged = pricing.judge_requests(*read_tables(spark, data_dir, "price_requests", "products"))
-    return judged.select("request_id", "outcome", "resolved_product_id", "current_price")
+    requests, products = read_tables(spark, data_dir, "price_requests", "products")
+    validated = pricing.validate_requests(requests, products)
+    return validated.select("request_id", "outcome", "resolved_product_id", "current_price")
 
 
 def update_product_prices(

@@ -2,7 +2,7 @@
 
 from tillkeeper.plans.shared_sql import folded
 
-JUDGED_SIGN_UPS = f"""
+VALIDATED_SIGN_UPS = f"""
     WITH checked AS (
         SELECT *, {folded("email_address")} AS email_key,
                (SELECT min(lookup_id) FROM lookups
@@ -31,7 +31,7 @@ JUDGED_SIGN_UPS = f"""
                 ELSE coalesce(late_fault, 'accepted') END AS outcome
     FROM faults"""
 
-JUDGED_PRICES = f"""
+VALIDATED_PRICES = f"""
     WITH found AS (
         SELECT *,
                CASE WHEN product_id IS NOT NULL
@@ -62,14 +62,14 @@ _INACTIVE = """
     GROUP BY ALL HAVING coalesce(max(order_date) < '2011-07-01', true)"""
 
 VALIDATE_CUSTOMER_REQUESTS = f"""
-SELECT request_id, outcome, state_province_id FROM ({JUDGED_SIGN_UPS})
+SELECT request_id, outcome, state_province_id FROM ({VALIDATED_SIGN_UPS})
 """
 
 ONBOARD_CUSTOMERS = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER (ORDER BY request_id) AS n,
            (SELECT coalesce(max(customer_id), 0) FROM customer_accounts) AS highest
-    FROM ({JUDGED_SIGN_UPS}) WHERE outcome = 'accepted')
+    FROM ({VALIDATED_SIGN_UPS}) WHERE outcome = 'accepted')
 SELECT request_id, highest + n AS customer_id,
        (SELECT coalesce(max(business_entity_id), 0) FROM persons) + n AS business_entity_id,
        (SELECT coalesce(max(a.address_id), 0) FROM persons, unnest(addresses) t(a)) + n
@@ -91,14 +91,14 @@ FROM ({ONBOARD_CUSTOMERS})
 """
 
 VALIDATE_PRICE_REQUESTS = f"""
-SELECT request_id, outcome, resolved_product_id, current_price FROM ({JUDGED_PRICES})
+SELECT request_id, outcome, resolved_product_id, current_price FROM ({VALIDATED_PRICES})
 """
 
 UPDATE_PRODUCT_PRICES = f"""
 SELECT request_id, product_id, product_name, current_price AS old_list_price,
        new_price AS new_list_price, requested_at AS modified_date,
        current_price > 0 AND 10 * abs(new_price - current_price) > current_price AS price_alert
-FROM ({JUDGED_PRICES}) JOIN products ON product_id = resolved_product_id
+FROM ({VALIDATED_PRICES}) JOIN products ON product_id = resolved_product_id
 WHERE outcome = 'accepted'
 """
 
@@ -127,7 +127,7 @@ FROM (SELECT product_id, product_name, list_price AS old_list_price,
              (SELECT coalesce(sum(order_qty), 0)::BIGINT
               FROM order_details d JOIN order_headers USING (sales_order_id)
               WHERE d.product_id = p.product_id AND year(order_date) = 2013) AS units_sold
-      FROM products p JOIN ({JUDGED_PRICES}) ON product_id = resolved_product_id
+      FROM products p JOIN ({VALIDATED_PRICES}) ON product_id = resolved_product_id
       GROUP BY 1, 2, 3)
 WHERE new_list_price <> old_list_price
 ORDER BY abs(revenue_change) DESC, product_id
@@ -175,7 +175,7 @@ FROM ({_INACTIVE})
 """
 
 RUN_DAILY_CHANGES = f"""
-WITH sign_ups AS ({JUDGED_SIGN_UPS}), prices AS ({JUDGED_PRICES}), inactive AS ({_INACTIVE}),
+WITH sign_ups AS ({VALIDATED_SIGN_UPS}), prices AS ({VALIDATED_PRICES}), inactive AS ({_INACTIVE}),
 joined AS (SELECT * FROM sign_ups WHERE outcome = 'accepted')
 SELECT table_name, detail, count(*) AS row_count FROM (
     SELECT 'customer_accounts' AS table_name, 'all' AS detail

@@ -114,7 +114,7 @@ WITH possible AS (
     FROM lookups, unnest(['SalesRole', 'HRRole', 'DBA_Role']) r(role_name),
          unnest(['SELECT', 'INSERT', 'UPDATE', 'DELETE']) p(permission_name)
     WHERE kind = 'table'),
-judged AS (
+marked AS (
     SELECT *,
            coalesce(CASE role_name
                WHEN 'DBA_Role' THEN true
@@ -132,7 +132,7 @@ judged AS (
 SELECT * EXCLUDE (meant, held),
        CASE WHEN NOT held THEN 'missing' WHEN NOT meant THEN 'extra' ELSE 'standard' END AS status,
        (SELECT count(*) FROM ({_LINKS}) l WHERE l.role_name = j.role_name) AS members
-FROM judged j WHERE meant OR held
+FROM marked j WHERE meant OR held
 """
 
 REDUNDANT_GRANTS = f"""

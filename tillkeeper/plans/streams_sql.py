@@ -1,7 +1,7 @@
 """What the tables of `streams` hold once all input has arrived, in DuckDB SQL."""
 
 from tillkeeper.plans.auditing_sql import ALERT_OUTBOX, AUDIT_LOG
-from tillkeeper.plans.changes_sql import JUDGED_PRICES, ONBOARD_CUSTOMERS
+from tillkeeper.plans.changes_sql import VALIDATED_PRICES, ONBOARD_CUSTOMERS
 from tillkeeper.plans.monitoring_sql import USER_QUERIES
 from tillkeeper.plans.recovery_sql import records_after
 from tillkeeper.plans.security_sql import CHECKED_ACCESSES
@@ -31,7 +31,7 @@ STREAM_PRICE_UPDATES = f"""
 SELECT product_id, product_name,
        coalesce(arg_max(new_price, request_id), any_value(list_price)) AS list_price,
        max(request_id) AS last_request_id, count(request_id) AS valid_requests
-FROM products LEFT JOIN ({JUDGED_PRICES}) ON product_id = resolved_product_id GROUP BY 1, 2
+FROM products LEFT JOIN ({VALIDATED_PRICES}) ON product_id = resolved_product_id GROUP BY 1, 2
 """
 
 # With several batches the emails are the same, but the request and id of each follow arrival.

@@ -64,14 +64,14 @@ GROUP BY sales_order_id, sub_total HAVING problem IS NOT NULL
 """
 
 PLAN_LAYOUT_UPKEEP = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, count(*) OVER layout AS files, count(*) FILTER (overlapping) OVER layout AS bad,
            overlapping OR lead(overlapping, 1, false) OVER (layout ORDER BY position) AS tangled
     FROM ({files_in_key_order(LAYOUT, "true")}) WINDOW layout AS (PARTITION BY {LAYOUT}))
 SELECT {LAYOUT}, {percent("bad", "files", 5)} AS fragmentation_pct,
        if(10 * bad >= 3 * files, 'REBUILD', 'REORGANIZE') AS upkeep_action,
        count(*) AS files_to_rewrite, sum(size_pages)::BIGINT AS pages_to_rewrite
-FROM judged WHERE 10 * bad > files AND (tangled OR 10 * bad >= 3 * files) GROUP BY ALL
+FROM marked WHERE 10 * bad > files AND (tangled OR 10 * bad >= 3 * files) GROUP BY ALL
 """
 
 BUILD_COVERING_LAYOUTS = " UNION ALL ".join(

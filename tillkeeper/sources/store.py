@@ -50,6 +50,16 @@ def append(table: str, rows: DataFrame) -> Write:
     return Write(table, rows, ())
 
 
+@dataclass(frozen=True)
+class Written:
+    """The rows that one `publish` wrote, by table name. Files are listed only when asked for."""
+
+    read: Callable[[str], DataFrame]
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.read(table)
+
+
 class Store:
     """The tables under `location`, or in a scratch folder if that is None.
 
@@ -92,18 +102,22 @@ class Store:
         return self._scan(self._tables[table], segments)
 
     def publish(
-        self, *writes: Write, notes: Notes | Callable[[dict[str, DataFrame]], Notes] | None = None
-    ) -> dict[str, DataFrame]:
+        self, *writes: Write, notes: Notes | Callable[[Written], Notes] | None = None
+    ) -> Written:
         """Carry out the writes and update the notes in one step. Returns the rows as written.
 
         If `notes` is a function, it gets these rows before anyone else can see them.
         """
-        entries = in_parallel(self.spark, self._write, writes)
-        written = {w.table: self._scan(entry) for w, entry in zip(writes, entries, strict=True)}
+        names = [write.table for write in writes]
+        if len(set(names)) < len(names):
+            raise ValueError(f"a table can be written only once at a time: {names}")
+        entries = dict(zip(names, in_parallel(self.spark, self._write, writes), strict=True))
+        written = Written(lambda table: self._scan(entries[table]))
         notes = notes(written) if callable(notes) else notes
         with self._lock:
             tables = dict(self._tables)
-            for write, entry in zip(writes, entries, strict=True):
+            for write in writes:
+                entry = entries[write.table]
                 kept = _kept_segments(tables.get(write.table), write.supersedes)
                 tables[write.table] = entry | {"segments": kept | entry["segments"]}
             state = {"tables": tables, "notes": self.notes | dict(notes or {})}
