@@ -87,7 +87,7 @@ def test_a_late_order_corrects_only_its_month(spark, shop):
     days = {1: "2013-01-05", 2: "2013-02-05", 3: "2013-02-06", 4: "2013-02-07"}
     data = shop(
         order_headers=[
-            dict(sales_order_id=n, order_date=day, customer_id=n % 2, total_due=10)
+            dict(sales_order_id=n, order_date=day, customer_id=n % 2, modified_date=f"2013-03-0{n}")
             for n, day in days.items()
         ],
         order_details=[dict(sales_order_id=n) for n in days],
@@ -96,8 +96,8 @@ def test_a_late_order_corrects_only_its_month(spark, shop):
     orders, lines = read_tables(spark, data, "order_headers", "order_details")
     sales_totals.load_orders(store, 1, orders.where("sales_order_id <= 2"), lines)
     january = store.segments("monthly_sales")["2013-01"]
-    for _ in range(2):
-        sales_totals.load_orders(store, 2, orders.where("sales_order_id > 2"), lines)
+    for load in ("sales_order_id = 3", "sales_order_id > 2", "sales_order_id > 2"):
+        sales_totals.load_orders(store, 2, orders.where(load), lines)
 
     columns = "sales_month", "total_orders", "unique_customers", "first_load", "last_load"
     assert lookup(store.read("monthly_sales"), *columns) == {1: (1, 1, 1, 1), 2: (3, 2, 1, 2)}

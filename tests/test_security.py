@@ -52,6 +52,24 @@ def test_a_table_without_a_schema_is_the_same_table_in_every_grant(spark, shop):
     ]
 
 
+def test_rights_stay_apart_for_any_number_of_tables_and_any_ids(spark, shop):
+    ids = [-(2**63), -1, *range(40), 2**63 - 1]
+    chosen = {-1: "DELETE", 15: "DELETE", 16: "SELECT", -(2**63): "UPDATE"}
+    reads = [dict(schema_name="s", table_name=str(n), permission_name="SELECT") for n in ids]
+    data = shop(
+        lookups=[dict(lookup_id=n, kind="table", lookup_name=str(n), scope_code="s") for n in ids],
+        db_principals=[
+            dict(principal_name="ann", member_of=["team"]),
+            role("team", *(grant(permission, "s", str(n)) for n, permission in chosen.items())),
+        ],
+        query_log=[dict(query_id=1, login_name="ann", accesses=reads)],
+    )
+    held = lookup(security.effective_permissions(spark, data), "table_name", "permission_name")
+    assert held == {str(n): permission for n, permission in chosen.items()}
+    assert tuples(security.check_access(spark, data).where("allowed"), "table_name") == [("16",)]
+    assert tuples(security.unused_permissions(spark, data))[0][:5] == ("ann", 4, 1, 3, 3)
+
+
 def test_the_read_test_uses_only_a_roles_own_grants(spark, shop):
     data = shop(
         lookups=LOOKUPS,

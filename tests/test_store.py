@@ -73,6 +73,14 @@ def test_a_store_can_be_copied_and_used_as_input(spark, tiny_dir, tmp_path):
     assert Store(spark, base_dir=copy).read("products").count() == products.count() + 1
 
 
+def test_a_store_in_use_can_take_on_the_sales_tables_later(spark, tiny_dir):
+    store = Store(spark)
+    store.publish(append("t", spark.range(1)))
+    with pytest.raises(LookupError, match="no table 'products'"):
+        store.read("products")
+    assert not Store(spark, store.location, tiny_dir).read("products").isEmpty()
+
+
 def test_folding_keeps_all_rows_in_few_segments(spark):
     store = Store(spark)
     for number in range(5):

@@ -84,6 +84,19 @@ def test_half_written_layouts_are_built_again_and_serve_the_reports(spark, odd_d
     assert "GreaterThanOrEqual(order_day,2013-01-01)" in physical_plan(by_date)
 
 
+def test_new_orders_extend_the_layouts_and_the_weekly_job_sorts_them_in(spark, shop, tmp_path):
+    orders = [dict(sales_order_id=n, customer_id=buyer) for n, buyer in enumerate([1, 9, 5])]
+    earlier, later = shop(order_headers=orders[:2]), shop(order_headers=orders)
+    folder = str(tmp_path)
+    layouts.build_missing(Store(spark, folder), read_sales_tables(spark, earlier))
+    assert tuples(upkeep.extend_order_layouts(spark, later, folder)) == [(1, 1, 1)]
+
+    report = upkeep.run_weekly_maintenance(spark, later, folder).where("step_name = 'upkeep'")
+    assert sorted(tuples(report, "subject", "amount")) == [("NONE", 0), ("REBUILD", 1)]
+    by_customer = Store(spark, folder).read(layouts.ORDERS_BY_CUSTOMER.name)
+    assert tuples(by_customer, "customer_id") == [(1,), (5,), (9,)]
+
+
 def test_merging_changes_rewrites_only_the_segments_they_touch(spark, shop):
     data = shop(
         products=[dict(product_id=n, product_name=name) for n, name in enumerate("bcdefghijk")],

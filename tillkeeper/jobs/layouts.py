@@ -6,12 +6,11 @@ only ever handled by Spark; what is collected here is one key range per segment.
 """
 
 import itertools
-import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillkeeper.functions.money import money_total, or_zero
@@ -22,9 +21,10 @@ from tillkeeper.operators.sales import ORDER_DAY
 from tillkeeper.operators.storage import REBUILD_FROM_PCT, REORGANIZE_ABOVE_PCT
 from tillkeeper.sources.schemas import TrackedTable
 from tillkeeper.sources.scratch import materialize
-from tillkeeper.sources.store import SEGMENT, Store, Write, replace
+from tillkeeper.sources.store import SEGMENT, Store, Write, append, replace
 
 TIMES_BUILT = "times_built"
+LABELS_PER_VERSION = 10**9
 
 
 @dataclass(frozen=True)
@@ -112,16 +112,25 @@ class Fragmentation:
 def build_missing(
     store: Store, tables: Mapping[str, DataFrame], layouts: Sequence[Layout] = COVERING_LAYOUTS
 ) -> None:
-    """Build the layouts that the store lacks. A half-written one was never published, so counts."""
+    """Build the layouts that the store lacks, which includes any left half-written."""
     missing = [layout for layout in layouts if layout.name not in store]
     if missing:
         built = store.notes.get(TIMES_BUILT, {})
         store.publish(
-            *(replace(m.name, _sorted(m.project(tables[m.table]), m)) for m in missing),
+            *(replace(m.name, _sorted(store, m, m.project(tables[m.table]))) for m in missing),
             notes={TIMES_BUILT: built | {m.name: built.get(m.name, 0) + 1 for m in missing}},
         )
 
 
+def append_new_rows(store: Store, layout: Layout, rows: DataFrame) -> DataFrame:
+    """Add the rows of the table that the layout lacks, and return them.
+
+    They form sorted segments of their own. Where these overlap older ones, `compact` merges them.
+    """
+    new = layout.project(rows).join(store.read(layout.name), layout.row_id, "left_anti")
+    return store.publish(append(layout.name, _sorted(store, layout, new)))[layout.name]
+
+
 def measure(store: Store, layout: Layout) -> Fragmentation:
     """Find which of the stored segments overlap."""
     return _fragmentation(_key_ranges(store, layout))
@@ -138,7 +147,7 @@ def compact(store: Store, layout: Layout) -> Fragmentation:
         tangled = [run for run in found.runs if len(run) > 1]
         runs = [found.labels] if found.action == "REBUILD" else tangled
         rows = _with_segment(store, layout, list(itertools.chain.from_iterable(runs)))
-        store.publish(_rewrite(layout, rows, runs))
+        store.publish(_rewrite(store, layout, rows, runs))
     return found
 
 
@@ -163,13 +172,14 @@ def merge_changes(store: Store, layout: Layout, feed: DataFrame, table: TrackedT
 
     runs = [list(run) for hit, run in itertools.groupby(labels, touched.__contains__) if hit]
     staying = _with_segment(store, layout, touched).join(changes, layout.row_id, "left_anti")
-    store.publish(_rewrite(layout, staying.unionByName(placed), runs), notes={merged_up_to: mark})
+    rewrite = _rewrite(store, layout, staying.unionByName(placed), runs)
+    store.publish(rewrite, notes={merged_up_to: mark})
 
 
 def inspect(store: Store, layout: Layout, amount: str) -> DataFrame:
     """Read a layout back: its size, the sum of `amount`, and the rows that are out of order."""
     key = F.col("key")
-    rows = _with_position(store, layout).withColumn("key", F.struct(*layout.keys))
+    rows = _with_origin(store, layout).withColumn("key", F.struct(*layout.keys))
     descends = key < F.lag(key).over(Window.partitionBy("file").orderBy("position"))
     files = (
         rows.withColumn("descends", descends)
@@ -197,10 +207,12 @@ def inspect(store: Store, layout: Layout, amount: str) -> DataFrame:
     )
 
 
-def _sorted(rows: DataFrame, layout: Layout) -> DataFrame:
+def _sorted(store: Store, layout: Layout, rows: DataFrame) -> DataFrame:
     """Cut rows into sorted segments. No segment mixes two values of `run`, if rows have it."""
     run = ["run"] if "run" in rows.columns else []
-    label = F.concat_ws("-", *run, F.spark_partition_id(), F.lit(uuid.uuid4().hex[:8]))
+    # Run and partition both rise along the sort order, so their sum differs for every segment.
+    first_label = F.lit((store.version + 1) * LABELS_PER_VERSION).cast("long")
+    label = sum(map(F.col, run), first_label + F.spark_partition_id())
     # With the row id in the ranges, a key that holds many rows is spread over many segments.
     return (
         rows.repartitionByRange(*run, *layout.keys, layout.row_id)
@@ -221,40 +233,44 @@ def _place(arrivals: DataFrame, layout: Layout, ranges: DataFrame, first_label:
     )
 
 
-def _rewrite(layout: Layout, rows: DataFrame, runs: Sequence[Sequence[str]]) -> Write:
+def _rewrite(store: Store, layout: Layout, rows: DataFrame, runs: Sequence[Sequence[str]]) -> Write:
     """Put `rows` in place of the segments in `runs`, so that none spans a segment between runs."""
     members = [{SEGMENT: label, "run": number} for number, run in enumerate(runs) for label in run]
     if len(runs) > 1:
         run_of_segment = small_table(rows.sparkSession, members, f"{SEGMENT} string, run int")
         rows = rows.join(F.broadcast(run_of_segment), SEGMENT)
-    return replace(layout.name, _sorted(rows.drop(SEGMENT), layout), [m[SEGMENT] for m in members])
+    superseded = [member[SEGMENT] for member in members]
+    return replace(layout.name, _sorted(store, layout, rows.drop(SEGMENT)), superseded)
 
 
-def _with_position(
-    store: Store, layout: Layout, labels: Collection[str] | None = None
-) -> DataFrame:
+def _with_origin(store: Store, layout: Layout, labels: Collection[str] | None = None) -> DataFrame:
+    """Add each row's file `path`, its `position` there, and a `file` number that sorts cheaply."""
     rows = store.read(layout.name, labels)
+    path, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     if not rows.inputFiles():
-        return rows.withColumns({"file": F.lit(""), "position": F.lit(0)})
-    origin = F.col("_metadata")
-    return rows.withColumns({"file": origin["file_path"], "position": origin["row_index"]})
+        path, position = F.lit(""), F.lit(0)
+    return rows.withColumns({"path": path, "position": position, "file": F.xxhash64(path)})
 
 
 def _with_segment(store: Store, layout: Layout, labels: Collection[str] | None = None) -> DataFrame:
-    folder = F.substring_index(F.substring_index("file", "/", -2), "/", 1)
-    return (
-        _with_position(store, layout, labels)
-        .withColumn(SEGMENT, F.substring_index(folder, "=", -1))
-        .drop("file", "position")
-    )
+    rows = _with_origin(store, layout, labels)
+    return rows.withColumn(SEGMENT, _segment_of(F.col("path"))).drop("path", "position", "file")
+
+
+def _segment_of(path: Column) -> Column:
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.substring_index(folder, "=", -1)
 
 
 def _key_ranges(store: Store, layout: Layout) -> DataFrame:
     key = F.struct(*layout.keys)
     return (
-        _with_segment(store, layout)
-        .groupBy(SEGMENT)
-        .agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        _with_origin(store, layout)
+        .withColumn("path", F.when(F.col("position") == 0, F.col("path")))
+        .groupBy("file")
+        .agg(F.max("path").alias("path"), F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        .groupBy(_segment_of(F.col("path")).alias(SEGMENT))
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     )
 
 

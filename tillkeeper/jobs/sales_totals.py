@@ -5,11 +5,12 @@ for its months, so distinct customers can be added up like any other count.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillkeeper.functions.dates import month_label
+from tillkeeper.functions.dates import moment, month_label
 from tillkeeper.functions.money import money_total
 from tillkeeper.jobs.incremental import upsert
 from tillkeeper.operators.sales import with_line_totals, with_sales_month
@@ -17,14 +18,21 @@ from tillkeeper.sources.scratch import materialize
 from tillkeeper.sources.store import Store, Write, append
 
 MONTHLY_SALES = "monthly_sales"
-FINISHED_LOADS = "finished_sales_loads"
+LOADED_UP_TO = "orders_loaded_up_to"
 MONTH = ("sales_year", "sales_month")
 
 
 def load_orders(store: Store, load_no: int, orders: DataFrame, lines: DataFrame) -> None:
-    """Add one load's orders with lines to the monthly sales. A finished load is skipped."""
-    finished = store.notes.get(FINISHED_LOADS, [])
-    if load_no in finished:
+    """Add one load's orders with lines to the monthly sales.
+
+    Loads must come in order of entry. The last entry time is published with the totals and orders
+    up to it are skipped, so a load that comes again adds only what it has gained since.
+    """
+    entered = F.col("modified_date")
+    if (done := store.notes.get(LOADED_UP_TO)) is not None:
+        orders = orders.where(entered > moment(datetime.fromisoformat(done)))
+    newest = orders.agg(F.max(entered).cast("string")).first()[0]
+    if newest is None and MONTHLY_SALES in store:
         return
     load = F.lit(load_no)
     facts = with_line_totals(orders, lines).withColumns(
@@ -33,7 +41,7 @@ def load_orders(store: Store, load_no: int, orders: DataFrame, lines: DataFrame)
     extras = {"total_units_sold": F.sum, "first_load": F.min, "last_load": F.max}
     store.publish(
         *monthly_total_writes(store, MONTHLY_SALES, facts, extras=extras),
-        notes={FINISHED_LOADS: [*finished, load_no]},
+        notes={LOADED_UP_TO: newest},
     )
 
 

@@ -6,21 +6,32 @@ Unless a function says otherwise, a user holds their own grants and those of the
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillkeeper.functions.money import or_zero
 from tillkeeper.operators.changes import action_type, changes_to
 from tillkeeper.operators.graphs import shortest_paths
-from tillkeeper.operators.lookups import of_kind
+from tillkeeper.operators.rights import (
+    GRANT_CLASSES,
+    RIGHT,
+    SELECT_BITS,
+    TABLE_PERMISSIONS,
+    expand_grants,
+    granted_rights,
+    listed_memberships,
+    mask_has_bit,
+    numbered_rights,
+    of_type,
+    own_grants,
+    user_masks,
+    with_allowed,
+)
 from tillkeeper.operators.rows import small_table, union_all
 from tillkeeper.operators.skew import spread_join
 from tillkeeper.sources.schemas import TRACKED_TABLES
 
 MAIN_ROLES = ("SalesRole", "HRRole", "DBA_Role")
-TABLE_PERMISSIONS = ("SELECT", "INSERT", "UPDATE", "DELETE")
-GRANT_CLASSES = ("DATABASE", "SCHEMA", "OBJECT_OR_COLUMN")
-RIGHT = ("schema_name", "table_name", "permission_name")
 
 # What each main role is meant to hold: permissions on a schema, a table, or with neither the
 # whole database.
@@ -38,7 +49,7 @@ STANDARD_GRANTS = (
 def role_members(principals: DataFrame, roles: Sequence[str] = MAIN_ROLES) -> DataFrame:
     """The users and roles that were added directly to the given roles."""
     return (
-        _listed_memberships(principals)
+        listed_memberships(principals)
         .where(F.col("role_name").isin(*roles))
         .join(F.broadcast(_named_roles(principals, roles).select("role_name")), "role_name")
         .orderBy("role_name", "member_name")
@@ -54,21 +65,15 @@ def role_permissions(principals: DataFrame, roles: Sequence[str] = MAIN_ROLES) -
     )
 
 
-def granted_rights(principals: DataFrame, lookups: DataFrame) -> DataFrame:
-    """One row per principal_name, own grant (grant_no, from 1) and right that the grant gives."""
-    return _expand(_grants(principals), lookups, "principal_name", "grant_no")
-
-
 def effective_permissions(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per user_name and right that the user holds."""
-    own = granted_rights(_of_type(principals, "USER"), lookups).drop("grant_no")
-    held = own.unionByName(_rights_through_roles(principals, lookups))
-    return held.withColumnRenamed("principal_name", "user_name").distinct()
+    rights = spread_join(user_masks(principals, lookups), numbered_rights(lookups), "word")
+    return rights.where(mask_has_bit()).select("user_name", *RIGHT)
 
 
 def policy_drift(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each right that a main role has or should have, its status, and the role's member count."""
-    standard = _expand(_standard_grants(principals.sparkSession), lookups, "role_name")
+    standard = expand_grants(_standard_grants(principals.sparkSession), lookups, "role_name")
     actual = _role_rights(principals, lookups).where(F.col("role_name").isin(*MAIN_ROLES))
     members = role_members(principals).groupBy("role_name").count()
     status = (
@@ -77,7 +82,7 @@ def policy_drift(principals: DataFrame, lookups: DataFrame) -> DataFrame:
         .otherwise("extra")
     )
     return (
-        standard.withColumn("meant", F.lit(True))
+        standard.select("role_name", *RIGHT, F.lit(True).alias("meant"))
         .unionByName(actual.withColumn("meant", F.lit(False)))
         .groupBy("role_name", *RIGHT)
         .agg(status.alias("status"))
@@ -92,23 +97,18 @@ def redundant_grants(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     The reason is 'no_such_table', or 'held_through_role' if a user's roles give all that it does.
     """
     grant = ["principal_name", "grant_no"]
-    # Structs compare null as equal to null, so a table without a schema matches itself.
-    right = F.struct(*RIGHT).alias("right")
-    shared = _rights_through_roles(principals, lookups).select(
-        "principal_name", right, F.lit(True).alias("shared")
-    )
+    shared = user_masks(principals, lookups, with_own=False).toDF("principal_name", "word", "mask")
     needed = (
         granted_rights(principals, lookups)
-        .select(*grant, right)
-        .join(shared, ["principal_name", "right"], "left")
+        .join(shared, ["principal_name", "word"], "left")
         .groupBy(grant)
-        .agg(F.bool_or(F.col("shared").isNull()).alias("needed"))
+        .agg(F.bool_or(~mask_has_bit()).alias("needed"))
     )
     reason = F.when(F.col("needed").isNull(), "no_such_table").when(
         ~F.col("needed"), "held_through_role"
     )
     return (
-        _grants(principals)
+        own_grants(principals)
         .where(F.col("permission_name").isin("CONTROL", *TABLE_PERMISSIONS))
         .join(needed, grant, "left")
         .select(*grant, "class_desc", *RIGHT, "state_desc", reason.alias("reason"))
@@ -124,27 +124,15 @@ def logged_accesses(query_log: DataFrame) -> DataFrame:
     )
 
 
-def check_accesses(accesses: DataFrame, permissions: DataFrame) -> DataFrame:
-    """Mark the distinct `logged_accesses` as `allowed` or not under `effective_permissions`."""
-    held = permissions.withColumnRenamed("user_name", "login_name").withColumn("held", F.lit(True))
-    return (
-        spread_join(accesses, held, ["login_name", *RIGHT], "left")
-        .select(*accesses.columns, F.col("held").isNotNull().alias("allowed"))
-        .distinct()
-    )
+def check_accesses(accesses: DataFrame, masks: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Mark the distinct `logged_accesses` as `allowed` or not under the `user_masks`."""
+    return with_allowed(accesses, "login_name", masks, lookups).distinct()
 
 
 def unauthorized_changes(feed: DataFrame, principals: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per login, table and kind of change: the changes made without the matching right."""
     group = ["action_user", "table_name", "action_type"]
-    tracked = [tuple(table.feed_name.split(".")) for table in TRACKED_TABLES]
-    held = (
-        effective_permissions(principals, lookups)
-        .where(F.col("table_name").isin([table for _, table in tracked]))
-        .select("user_name", F.concat("schema_name", F.lit("."), "table_name"), "permission_name")
-        .toDF(*group)
-    )
-    return (
+    tally = (
         changes_to(feed, *TRACKED_TABLES)
         .withColumn("action_type", action_type())
         .select("seq", *group, "statement_id", "action_ts")
@@ -156,35 +144,46 @@ def unauthorized_changes(feed: DataFrame, principals: DataFrame, lookups: DataFr
             F.min("action_ts").alias("first_ts"),
             F.max("action_ts").alias("last_ts"),
         )
-        .join(held, group, "left_anti")
     )
+    tracked = F.concat("scope_code", F.lit("."), "lookup_name").isin(
+        [table.feed_name for table in TRACKED_TABLES]
+    )
+    held = effective_permissions(principals, lookups.where(tracked)).select(
+        "user_name", F.concat("schema_name", F.lit("."), "table_name"), "permission_name"
+    )
+    return tally.join(held.toDF(*group), group, "left_anti")
 
 
 def unused_permissions(
     principals: DataFrame, lookups: DataFrame, query_log: DataFrame
 ) -> DataFrame:
     """Per user: how many of their rights the log shows in use, and how many it does not."""
+    holder = ["user_name", "word"]
     uses = (
-        logged_accesses(query_log)
-        .groupBy(F.col("login_name").alias("user_name"), *RIGHT)
+        spread_join(logged_accesses(query_log), numbered_rights(lookups), RIGHT)
+        .groupBy(F.col("login_name").alias("user_name"), "word", "bit")
         .agg(F.max("start_time").alias("last_used"))
     )
-    unused = F.col("last_used").isNull()
+    held, used = F.col("mask"), or_zero("used").bitwiseAND(F.col("mask"))
+    unused = held.bitwiseXOR(used)
     tally = (
-        effective_permissions(principals, lookups)
-        .join(uses, ["user_name", *RIGHT], "left")
+        user_masks(principals, lookups)
+        .join(uses, holder, "left")
+        .groupBy(*holder, "mask")
+        .agg(
+            F.bit_or("bit").alias("used"),
+            F.max(F.when(mask_has_bit(), F.col("last_used"))).alias("last_used"),
+        )
         .groupBy("user_name")
         .agg(
-            F.count("*").alias("rights_held"),
-            F.count("last_used").alias("rights_used"),
-            F.count_if(unused).alias("rights_unused"),
-            F.count_if(unused & (F.col("permission_name") != "SELECT")).alias(
-                "unused_write_rights"
-            ),
+            F.sum(F.bit_count(held)).alias("rights_held"),
+            F.sum(F.bit_count(used)).alias("rights_used"),
+            F.sum(F.bit_count(unused)).alias("rights_unused"),
+            F.sum(F.bit_count(unused.bitwiseAND(~SELECT_BITS))).alias("unused_write_rights"),
             F.max("last_used").alias("last_used"),
         )
     )
-    users = _of_type(principals, "USER").select(F.col("principal_name").alias("user_name"))
+    users = of_type(principals, "USER").select(F.col("principal_name").alias("user_name"))
     return users.join(tally, "user_name", "left").fillna(0)
 
 
@@ -230,7 +229,7 @@ def role_read_test(
 def membership_closure(principals: DataFrame) -> DataFrame:
     """Every role that a user or role belongs to through any chain, and the fewest links to it."""
     return (
-        spread_join(_listed_memberships(principals), _enclosing_roles(principals), "role_name")
+        spread_join(listed_memberships(principals), _enclosing_roles(principals), "role_name")
         .where(F.col("member_name") != F.col("outer_role"))
         .groupBy("member_name", F.col("outer_role").alias("role_name"), "member_type")
         .agg((F.min("depth") + 1).alias("depth"))
@@ -248,12 +247,12 @@ def inherited_permissions(principals: DataFrame, lookups: DataFrame) -> DataFram
         .groupBy("role_name", *RIGHT)
         .agg(F.min(giver).alias("giver"))
     )
-    users = _of_type(principals, "USER")
+    users = of_type(principals, "USER")
     own = granted_rights(users, lookups).select(
         F.col("principal_name").alias("member_name"), *RIGHT, F.lit(True).alias("is_own")
     )
     return (
-        union_all([spread_join(_listed_memberships(users), through_role, "role_name"), own])
+        union_all([spread_join(listed_memberships(users), through_role, "role_name"), own])
         .groupBy(F.col("member_name").alias("user_name"), *RIGHT)
         .agg(F.min("giver").alias("giver"), F.count("is_own").alias("own_grants"))
         .where((F.col("giver.depth") >= 2) & (F.col("own_grants") == 0))
@@ -261,12 +260,8 @@ def inherited_permissions(principals: DataFrame, lookups: DataFrame) -> DataFram
     )
 
 
-def _of_type(principals: DataFrame, principal_type: str) -> DataFrame:
-    return principals.where(F.col("principal_type") == principal_type)
-
-
 def _roles(principals: DataFrame) -> DataFrame:
-    return _of_type(principals, "ROLE").withColumnRenamed("principal_name", "role_name")
+    return of_type(principals, "ROLE").withColumnRenamed("principal_name", "role_name")
 
 
 def _named_roles(principals: DataFrame, roles: Sequence[str]) -> DataFrame:
@@ -274,21 +269,6 @@ def _named_roles(principals: DataFrame, roles: Sequence[str]) -> DataFrame:
     return _roles(principals).where(F.col("role_name").isin(*roles))
 
 
-def _listed_memberships(principals: DataFrame) -> DataFrame:
-    """The distinct member_of entries, whether or not they name a role."""
-    return principals.select(
-        F.explode(F.array_distinct("member_of")).alias("role_name"),
-        F.col("principal_name").alias("member_name"),
-        F.col("principal_type").alias("member_type"),
-    )
-
-
-def _grants(principals: DataFrame) -> DataFrame:
-    return principals.select("principal_name", F.posexplode("permissions")).select(
-        "principal_name", (F.col("pos") + 1).alias("grant_no"), "col.*"
-    )
-
-
 def _standard_grants(spark: SparkSession) -> DataFrame:
     columns = ("role_name", "class_desc", *RIGHT)
     grants = (
@@ -300,56 +280,18 @@ def _standard_grants(spark: SparkSession) -> DataFrame:
     return small_table(spark, rows, ", ".join(f"{column} string" for column in columns))
 
 
-def _expand(grants: DataFrame, lookups: DataFrame, *kept: str) -> DataFrame:
-    """The `kept` columns of each grant, with each right that it gives on a known table."""
-    permission = F.col("permission_name")
-    implied = F.when(permission == "CONTROL", F.lit(list(TABLE_PERMISSIONS))).when(
-        permission.isin(*TABLE_PERMISSIONS), F.array(permission)
-    )
-    scoped = grants.select(*kept, *_scope(), F.explode(implied).alias("permission_name"))
-    covered = (
-        of_kind(lookups, "table")
-        .select(
-            F.col("scope_code").alias("schema_name"),
-            F.col("lookup_name").alias("table_name"),
-            F.explode(F.lit(list(GRANT_CLASSES))).alias("class_desc"),
-        )
-        .select(*_scope(), "schema_name", "table_name")
-    )
-    scope = ["class_desc", "scope_schema", "scope_table"]
-    return spread_join(scoped, covered, scope).select(*kept, *RIGHT)
-
-
-def _scope() -> list[Column]:
-    """What a grant of class_desc applies to, as a join key. Parts that do not matter are ''."""
-    kind = F.col("class_desc")
-    return [
-        kind,
-        F.when(kind != "DATABASE", F.col("schema_name")).otherwise("").alias("scope_schema"),
-        F.when(kind == "OBJECT_OR_COLUMN", F.col("table_name")).otherwise("").alias("scope_table"),
-    ]
-
-
 def _role_rights(principals: DataFrame, lookups: DataFrame) -> DataFrame:
-    rights = granted_rights(_of_type(principals, "ROLE"), lookups)
+    rights = granted_rights(of_type(principals, "ROLE"), lookups)
     return rights.select(F.col("principal_name").alias("role_name"), *RIGHT).distinct()
 
 
-def _rights_through_roles(principals: DataFrame, lookups: DataFrame) -> DataFrame:
-    """One row per user (principal_name), direct role and right of that role."""
-    memberships = _listed_memberships(_of_type(principals, "USER")).drop("member_type")
-    return spread_join(memberships, _role_rights(principals, lookups), "role_name").select(
-        F.col("member_name").alias("principal_name"), *RIGHT
-    )
-
-
 def _enclosing_roles(principals: DataFrame) -> DataFrame:
     """(role_name, outer_role, depth) for each role and all it lies in, itself at depth 0.
 
     Users are never links in a chain, so only the much smaller graph of roles is searched.
     """
     names = _roles(principals).select("role_name")
-    nested = spread_join(_listed_memberships(_of_type(principals, "ROLE")), names, "role_name")
+    nested = spread_join(listed_memberships(of_type(principals, "ROLE")), names, "role_name")
     paths = shortest_paths(nested.select("member_name", "role_name").toDF("node", "target"))
     itself = names.withColumns({"outer_role": F.col("role_name"), "depth": F.lit(0)})
     return itself.unionByName(paths.toDF("role_name", "outer_role", "depth"))

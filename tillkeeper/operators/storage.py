@@ -45,23 +45,25 @@ def file_usage(files: DataFrame) -> DataFrame:
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, non-empty files and megabytes of each file-based table, and their total."""
-    stored = union_all(
-        rows.select(F.lit(name).alias("table_name"), "_metadata.file_path", "_metadata.file_size")
+    opens_file = F.col("_metadata.row_index") == 0
+    sizes = union_all(
+        rows.select(F.when(opens_file, F.col("_metadata.file_size")).alias("bytes")).agg(
+            F.lit([name, "total"]).alias("counts_for"),
+            F.count("*").alias("rows"),
+            F.count("bytes").alias("files"),
+            F.sum("bytes").alias("bytes"),
+        )
         for name, rows in tables.items()
     )
-    sizes = (
-        stored.groupBy("table_name", "file_path", "file_size")
-        .count()
-        .rollup("table_name")
+    return (
+        sizes.withColumn("table_name", F.explode("counts_for"))
+        .groupBy("table_name")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("file_count"),
-            (F.sum("file_size") / BYTES_PER_MB).alias("size_mb"),
+            F.sum("rows").alias("row_count"),
+            F.sum("files").alias("file_count"),
+            (or_zero(F.sum("bytes")) / BYTES_PER_MB).alias("size_mb"),
         )
-        .fillna("total")
     )
-    names = stored.sparkSession.tvf.explode(F.lit([*tables, "total"])).toDF("table_name")
-    return names.join(sizes, "table_name", "left").fillna(0)
 
 
 def fragmented_layouts(

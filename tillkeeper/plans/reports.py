@@ -147,7 +147,8 @@ def refresh_monthly_sales(
 ) -> DataFrame:
     """Keep a stored monthly sales table current load by load, correcting months with late orders.
 
-    Each load holds the orders entered before its end; a last one holds the rest.
+    Each load holds the orders entered before its end; a last one holds the rest, and on later runs
+    takes in the orders entered since.
     """
     target = Store(spark, store)
     orders, lines = read_tables(spark, data_dir, "order_headers", "order_details")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillkeeper.operators import access
+from tillkeeper.operators.rights import user_masks
 from tillkeeper.operators.salespeople import is_employee, is_salesperson
 from tillkeeper.sources.tables import read_table, read_tables
 
@@ -29,7 +30,8 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged table access, marked as allowed or not under the grants of its login."""
     accesses = access.logged_accesses(read_table(spark, data_dir, "query_log")).drop("start_time")
-    return access.check_accesses(accesses, effective_permissions(spark, data_dir))
+    principals, lookups = read_tables(spark, data_dir, "db_principals", "lookups")
+    return access.check_accesses(accesses, user_masks(principals, lookups), lookups)
 
 
 def role_read_test(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillkeeper.jobs import layouts, runs, weekly
 from tillkeeper.operators import integrity, storage
 from tillkeeper.operators.changes import changes_to
-from tillkeeper.operators.rows import in_batches, union_all
+from tillkeeper.operators.rows import in_batches, row_counts, union_all
 from tillkeeper.operators.sales import search_products
 from tillkeeper.plans import defaults
 from tillkeeper.session import in_parallel
@@ -55,6 +55,17 @@ def build_covering_layouts(
     return union_all(in_parallel(spark, inspect, layouts.COVERING_LAYOUTS))
 
 
+def extend_order_layouts(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Add the orders entered since the covering layouts were built; count them per layout."""
+    target, orders = Store(spark, store), read_table(spark, data_dir, "order_headers")
+    added = {
+        layout.name: layouts.append_new_rows(target, layout, orders)
+        for layout in layouts.COVERING_LAYOUTS
+        if layout.table == "order_headers"
+    }
+    return row_counts(**added)
+
+
 def refresh_product_layout(
     spark: SparkSession,
     data_dir: str,

@@ -2,8 +2,8 @@
 
 Spark writes each batch of rows to a new folder. A numbered JSON file then lists the folders, or
 *segments*, that make up every table. Readers follow the newest list, so they never see the output
-of a job that stopped midway. Nothing is overwritten or deleted. One application at a time may
-write to a store; a second one fails when it tries to publish.
+of a job that stopped midway. Nothing is overwritten or deleted. A store has one writer at a
+time; a second one fails when it tries to publish.
 """
 
 import json
@@ -21,7 +21,7 @@ from tillkeeper.sources.schemas import HISTORY_SCHEMAS, INPUT_SCHEMAS, SALES_TAB
 from tillkeeper.sources.scratch import scratch_folder
 
 # If rows have this column, each of its values becomes a segment with that label.
-SEGMENT = "segment"
+SEGMENT = "store_segment"
 
 Notes = Mapping[str, Any]
 
@@ -63,7 +63,7 @@ class Written:
 class Store:
     """The tables under `location`, or in a scratch folder if that is None.
 
-    A new store with a `base_dir` starts out with the sales tables of that folder. It points at
+    Sales tables that the store does not have yet are taken from `base_dir`. The store points at
     their files instead of copying them, and never changes them.
     """
 
@@ -76,11 +76,10 @@ class Store:
         names = files.list_names(spark, f"{self.location}/versions")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
+        state = {"tables": {}, "notes": {}}
         if self.version:
             state = json.loads(files.read_text(spark, self._version_file(self.version)))
-        else:
-            state = {"tables": self._base_tables(base_dir) if base_dir else {}, "notes": {}}
-        self._tables: dict[str, dict] = state["tables"]
+        self._tables = (self._base_tables(base_dir) if base_dir else {}) | state["tables"]
         self.notes: dict[str, Any] = state["notes"]
 
     def __contains__(self, table: str) -> bool:
@@ -97,9 +96,11 @@ class Store:
 
     def read(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its segments, as published now; later changes do not show."""
-        if table not in self and table in HISTORY_SCHEMAS:
+        if table in self:
+            return self._scan(self._tables[table], segments)
+        if table in HISTORY_SCHEMAS:
             return self._scan({"schema": HISTORY_SCHEMAS[table], "segments": {}})
-        return self._scan(self._tables[table], segments)
+        raise LookupError(f"the store at {self.location} has no table {table!r}")
 
     def publish(
         self, *writes: Write, notes: Notes | Callable[[Written], Notes] | None = None

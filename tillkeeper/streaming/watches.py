@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillkeeper.jobs import auditing
 from tillkeeper.jobs.incremental import unseen, upsert
 from tillkeeper.operators import access, audit, workload
+from tillkeeper.operators.rights import user_masks
 from tillkeeper.sources.scratch import materialize
 from tillkeeper.sources.store import Store, Write, append
 from tillkeeper.streaming import sink
@@ -42,10 +43,11 @@ def flag_refused_accesses(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each logged access that no grant allows. Grants are read when the stream starts."""
-    permissions = materialize(access.effective_permissions(principals, lookups))
+    masks = materialize(user_masks(principals, lookups))
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        refused = access.check_accesses(batch, permissions).where(~F.col("allowed")).drop("allowed")
+        checked = access.check_accesses(batch, masks, lookups)
+        refused = checked.where(~F.col("allowed")).drop("allowed")
         new = unseen(store, refused, ["query_id", "access_no"], REFUSED_ACCESSES)
         return [append(REFUSED_ACCESSES, new)]
 
