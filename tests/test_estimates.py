@@ -109,6 +109,27 @@ def test_inactivity_scores_rank_well_and_ignore_later_orders(spark, small_dir):
     assert sorted(tuples(blind)) == sorted(zip(scored.customer_id, scores, [True] * len(scores)))
 
 
+def test_inactivity_is_learned_from_a_planted_pattern(spark, shop):
+    # Each year brings one-time buyers, who ordered just as recently as the regulars.
+    years = range(2010, 2015)
+    regulars = [(n, f"{year}-0{month}-01") for n in range(20) for year in years for month in (2, 6)]
+    passers_by = [(100 * year + n, f"{year}-06-01") for n in range(10) for year in years]
+    at_the_cutoff = [(-1, "2013-06-30 23:59:59.999999"), (-1, "2014-07-01"), (-2, "2013-07-01")]
+    bought = regulars + passers_by + at_the_cutoff
+    data = shop(
+        customer_accounts=[dict(customer_id=buyer) for buyer in [*dict(bought), 999]],
+        order_headers=[
+            dict(sales_order_id=number, customer_id=buyer, order_date=day)
+            for number, (buyer, day) in enumerate([*bought, (404, "2012-01-01")])
+        ],
+    )
+    result = estimates.predict_customer_inactivity(spark, data)
+    scored = lookup(result, *result.columns)
+    assert scored.pop(-1)[1] is True
+    assert scored.keys() == {buyer for buyer, day in regulars + passers_by if day < "2013-07"}
+    assert all((score > 0.5) == left == (buyer > 20) for buyer, (score, left) in scored.items())
+
+
 def test_the_forecast_beats_last_years_mean_and_ignores_later_orders(spark, medium_dir):
     result = estimates.forecast_monthly_sales(spark, medium_dir)
     rows = as_pandas(result)
@@ -166,6 +187,20 @@ def test_long_query_scores_beat_the_scan_rule_without_seeing_outcomes(spark, sma
     assert lookup(blind, "query_id", "long_score") == dict(zip(scored.query_id, scored.long_score))
 
 
+def test_a_slow_table_is_learned_and_unseen_or_null_values_still_score(spark, shop):
+    def query(table, day, elapsed_ms=1):
+        accesses = table and [dict(table_name=table, access_kind="scan"), None]
+        return dict(accesses=accesses, start_time=f"2014-07-{day}", elapsed_ms=elapsed_ms)
+
+    recent = [query(table, 22) for table in ("Large", "Small", "New", None)]
+    past = [query("Large", 21, 30_001), query("Small", 21, 30_000)] * 30
+    log = [row | dict(query_id=number) for number, row in enumerate(recent + past)]
+    result = estimates.predict_long_running_queries(spark, shop(query_log=log * 2))
+    large, small, *unknown = (score for _, score, _ in sorted(tuples(result)))
+    assert small < 0.1 < min(unknown) <= max(unknown) < 0.9 < large
+    assert len(unknown) == 2
+
+
 def test_segments_are_compact_and_ordered_by_spend(spark, small_dir):
     rows = as_pandas(estimates.segment_customers(spark, small_dir))
     points = np.log1p(rows[["recency_days", "number_of_orders", "total_spent"]].astype(float))

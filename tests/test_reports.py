@@ -72,7 +72,7 @@ def test_people_are_linked_through_emails_and_phones_but_not_across_them(spark,
     assert sorted(tuples(clusters)) == [(3, 3, 3), (4, 3, 3), (5, 3, 3)]
 
 
-def test_a_dated_report_scans_only_the_lines_and_columns_it_needs(spark, tiny_dir):
+def test_a_dated_report_scans_only_the_lines_and_columns_it_needs(spark, tiny_dir, cluster_like):
     plan = physical_plan(reports.monthly_sales_report(spark, tiny_dir))
     assert "ReadSchema: struct<sales_order_id:bigint,order_qty:int>" in plan
     assert "GreaterThanOrEqual(sales_order_id," in plan

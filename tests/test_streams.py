@@ -1,6 +1,7 @@
 """Streams end in the batch result however their rows arrive, and through stops and restarts."""
 
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,8 +14,8 @@ from tillkeeper.plans import streams
 from tillkeeper.plans.changes_sql import VALIDATED_PRICES
 from tillkeeper.sources import files
 from tillkeeper.sources.store import Store
-from tillkeeper.sources.tables import read_table
-from tillkeeper.streaming import sink, tables
+from tillkeeper.sources.tables import read_table, stream_table
+from tillkeeper.streaming import sink, tables, watches
 
 SOURCES = {
     streams.stream_audit: "change_feed",
@@ -39,17 +40,14 @@ class Delivery:
         self._parts = [rows.take(list(range(part, len(rows), parts))) for part in range(parts)]
 
     def next_part(self):
-        pq.write_table(self._parts.pop(), self._inbox / f"part-{len(self._parts)}.parquet")
+        draft = self._inbox / ".draft"
+        pq.write_table(self._parts.pop(), draft)
+        draft.rename(self._inbox / f"part-{len(self._parts)}.parquet")
 
     def run(self, spark, plan):
         return plan(spark, self.data_dir, self.store)
 
 
-@pytest.fixture(autouse=True)
-def small_buckets(monkeypatch):
-    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 25)
-
-
 def deliver_with_outages(spark, delivery, plan):
     """Deliver both parts. The stream stops once just after it has published the second."""
     publish = Store.publish
@@ -86,6 +84,21 @@ def test_a_batch_stopped_before_publishing_is_done_again(spark, odd_dir, tmp_pat
     assert len(Store(spark, delivery.store).segments("audit_log")) == 1
 
 
+def test_a_running_stream_takes_in_files_as_they_come(spark, odd_dir, tmp_path):
+    delivery = Delivery(odd_dir, "change_feed", tmp_path)
+    store, feed = Store(spark), stream_table(spark, delivery.data_dir, "change_feed")
+    query = watches.audit_changes(feed, store, every="200 milliseconds")
+    try:
+        for version in (1, 2):
+            delivery.next_part()
+            deadline = time.monotonic() + 120
+            while store.version < version and time.monotonic() < deadline:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(store.read("audit_log"), sql_of(streams.stream_audit), odd_dir)
+
+
 def test_a_statement_that_arrives_in_parts_raises_each_alert_once(spark, odd_dir, tmp_path):
     plan, delivery = streams.stream_alerts, Delivery(odd_dir, "change_feed", tmp_path)
     _, result = deliver_with_outages(spark, delivery, plan)
@@ -130,4 +143,4 @@ def test_a_late_change_rewrites_one_bucket_and_revives_nothing(spark, shop, tmp_
         standby = delivery.run(spark, streams.stream_standby_replica)
         segments.append(set(Store(spark, delivery.store).segments("standby_products").values()))
     assert sorted(tuples(standby, "record_id")) == [(n,) for n in range(100) if n != 1]
-    assert (len(segments[1]), len(segments[1] - segments[0])) == (5, 1)
+    assert (len(segments[1]), len(segments[1] - segments[0])) == (tables.MIN_BUCKETS, 1)

@@ -11,7 +11,7 @@ from tillkeeper.functions.money import average, money_total
 from tillkeeper.functions.text import starts_with
 from tillkeeper.operators.lookups import with_categories, with_customer_territory
 from tillkeeper.operators.rows import within_id_range
-from tillkeeper.operators.skew import spread_join
+from tillkeeper.operators.skew import has_small_input, spread_join
 
 # Parquet cannot skip row groups on a zone-less timestamp, so sorted copies also carry its date.
 ORDER_DAY = "order_day"
@@ -38,15 +38,13 @@ def orders_in(orders: DataFrame, period: Period) -> DataFrame:
 def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that belong to the given orders."""
     ids = orders.select("sales_order_id")
-    return spread_join(
-        within_id_range(lines, ids, "sales_order_id"), ids, "sales_order_id", "left_semi"
-    )
+    return spread_join(_lines_near(orders, lines), ids, "sales_order_id", "left_semi")
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each order's line_count and units. Orders without lines drop out."""
     per_order = (
-        within_id_range(lines, orders, "sales_order_id")
+        _lines_near(orders, lines)
         .groupBy("sales_order_id")
         .agg(F.count("*").alias("line_count"), F.sum("order_qty").alias("units"))
     )
@@ -248,6 +246,11 @@ def product_search(
     )
 
 
+def _lines_near(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Skip the lines of other periods, unless reading them is cheaper than finding the range."""
+    return lines if has_small_input(lines) else within_id_range(lines, orders, "sales_order_id")
+
+
 def _by_year(orders: DataFrame) -> DataFrame:
     return orders.select("sales_order_id", "customer_id", F.year("order_date").alias("sales_year"))
 

@@ -33,12 +33,11 @@ def spread_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = rows if keys_like is None else keys_like
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _result_bytes(other) <= limit:
+    if _fits_broadcast(other):
         return rows.join(other, keys, how)
-    if _result_bytes(probe) <= limit:
+    if _fits_broadcast(probe) or has_small_input(probe):
         # Spark cannot broadcast the side whose rows a join preserves, but it can their keys.
-        if how != "inner" and _input_bytes(other) > limit:
+        if how != "inner" and not has_small_input(other):
             other = other.join(probe.select(keys), keys, "left_semi")
         return rows.join(other, keys, how)
 
@@ -56,15 +55,21 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _result_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, by which Spark itself decides whether to broadcast."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all the tables that `rows` is computed from are within the broadcast limit."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    return size <= _broadcast_limit(rows)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` is computed from."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The optimizer's own test for broadcasting a side of a join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salts_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:

@@ -28,6 +28,7 @@ TERRITORY_SALES = "territory_sales"
 
 # Keyed tables are hashed into buckets of about this size; a batch rewrites only those it hits.
 ROWS_PER_BUCKET = 250_000
+MIN_BUCKETS = 8
 
 
 def keep_standby(
@@ -136,7 +137,7 @@ def _standby(table: TrackedTable) -> str:
 def _bucketed(store: Store, table: str, first_rows: DataFrame, key: str) -> Column:
     """The bucket of a row in a keyed table, which is created from `first_rows` if absent."""
     note = f"buckets_of_{table}"
-    count = store.notes[note] if table in store else first_rows.count() // ROWS_PER_BUCKET + 1
+    count = store.notes.get(note) or max(first_rows.count() // ROWS_PER_BUCKET, MIN_BUCKETS)
     bucket = F.pmod(F.xxhash64(key), F.lit(count))
     if table not in store:
         store.publish(replace(table, in_segments(first_rows, bucket)), notes={note: count})
