@@ -27,14 +27,14 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most `max_rows` distinct (label, text) rows, about equally many of each label.
+def balanced_sample(rows: DataFrame, label: str, item: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` distinct rows of `label` and `item`, about equally many of each label.
 
-    Rows are drawn by the hash of their text, so the sample does not depend on the partitioning
-    and a large group of copies counts once. Rows with a null label or text are never drawn.
+    Rows are drawn by the hash of their item, so the sample does not depend on the partitioning
+    and a large group of copies counts once. Rows with a null label or item are never drawn.
     """
-    rows = rows.select(F.col(label).alias("label"), "text").where(F.col("label").isNotNull())
-    sizes = dict(rows.groupBy("label").count().orderBy("count", "label").take(MAX_CLASSES + 1))
+    rows = rows.select(label, item).where(F.col(label).isNotNull())
+    sizes = dict(rows.groupBy(label).count().orderBy("count", label).take(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
     if not sizes:
@@ -46,7 +46,7 @@ def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
         share = min(size, left / (len(sizes) - done))
         rates.append(share / size)
         left -= share
-    rate = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))[F.col("label")]
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    drawn = rows.where(F.col("text").isNotNull() & (draw < rate)).distinct()
-    return drawn.orderBy(F.hash("text"), "label", "text").limit(max_rows)
+    rate = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))[F.col(label)]
+    draw = F.pmod(F.xxhash64(item), F.lit(2**52)) / 2**52
+    drawn = rows.where(F.col(item).isNotNull() & (draw < rate)).distinct()
+    return drawn.orderBy(F.hash(item), label, item).limit(max_rows)

@@ -95,13 +95,13 @@ def train(
     learned too. Executors reduce every example to at most `BUCKETS` numbers before it is fetched.
     """
     sample = annotate(
-        balanced_sample(docs, "lang", max_documents),
+        balanced_sample(docs, "lang", "text", max_documents),
         _training_profiles,
         "buckets array<array<short>>, shares array<array<float>>",
-        ["label"],
+        ["lang"],
         **_CHUNK,
     ).toArrow()
-    labels = np.repeat(np.array(sample["label"].to_pylist(), object), 2)
+    labels = np.repeat(np.array(sample["lang"].to_pylist(), object), 2)
     examples = [
         (buckets.values.to_numpy(), shares.values.to_numpy())
         for row in zip(sample["buckets"], sample["shares"])

@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillkeeper.llm import language, licenses, lines, quality, simhash
+from tillkeeper.llm import (
+    decontamination,
+    language,
+    licenses,
+    lines,
+    pieces,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
 from tillkeeper.llm.corpus import in_fold, read_corpus_table
-from tillkeeper.sources.scratch import materialize
+from tillkeeper.llm.piece_model import PieceModel
+from tillkeeper.llm.warc_reader import read_records
+from tillkeeper.sources.scratch import materialize, scratch_folder
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +51,43 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is contaminated, and the benchmark items that it holds."""
+    items = decontamination.split_items(read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.find_leaks(read_corpus_table(spark, data_dir, "documents"), items)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
+    """Write all pages to WARC files, and describe each page as it reads back from them.
+
+    The files go to the new folder `archives`, or else to one that ends with the application.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    manifest = warc.write_pages(pages, archives or scratch_folder(spark))
+    return warc.pages_of(read_records(manifest)).drop("payload")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id among its near-duplicates."""
     groups = simhash.near_duplicates(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A fifth is `held_out` of training, to measure it."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return toxicity.score(docs, toxicity.train(docs, labels), ["doc_id", "held_out"])
+
+
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licences that it states and their strictest terms."""
     return licenses.scan(read_corpus_table(spark, data_dir, "documents"))
+
+
+def tokenize_documents(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Per document, its SentencePiece ids and whether they decode to its text."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pieces.encode(docs, PieceModel.load(model_file))
