@@ -35,7 +35,8 @@ FAMILIES = {
 
 BUCKET_BITS = 14
 BUCKETS = 2**BUCKET_BITS
-LONGEST_GRAM = PADDING
+# The padding keeps the n-grams of neighbouring texts apart.
+LONGEST_GRAM = len(PADDING) + 1
 EPOCHS = 8
 ERROR_COST = 2.0
 # A text that lies exactly on a machine's margin gets a confidence of 0.98 from it.
@@ -142,7 +143,7 @@ def _profiles(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its n-gram buckets: a vector of length one."""
     points, offsets = folded_points(texts)
     letters = points * IS_LETTER.take(points)
-    count = len(points) - LONGEST_GRAM
+    count = len(points) - len(PADDING)
     row_base = np.repeat(np.arange(len(texts), dtype=np.uint32) << BUCKET_BITS, np.diff(offsets))
     grams = np.zeros(count, np.uint32)
     cells = np.empty((LONGEST_GRAM, count), np.intp)

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tillkeeper.llm.arrays import GOLDEN, mix, offsets_of
 
-PADDING = 4
+PADDING = "   "
 
 _CHARACTERS = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
 IS_LETTER = np.strings.isalpha(_CHARACTERS)
@@ -23,9 +23,9 @@ def code_points(text: str) -> np.ndarray:
 def folded_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The case-folded code points of all texts end to end, and the offsets of the texts.
 
-    Each text has a space before it and `PADDING` after it. A null text counts as empty.
+    Each text has `PADDING` on both sides. A null text counts as empty.
     """
-    padded = [f" {(text or '').casefold()}{' ' * PADDING}" for text in texts.to_pylist()]
+    padded = [PADDING + (text or "").casefold() + PADDING for text in texts.to_pylist()]
     return code_points("".join(padded)), offsets_of([len(text) for text in padded])
 
 
