@@ -32,11 +32,11 @@ class _Blocks(NamedTuple):
 class Bm25Index:
     """An index of non-empty items, given as word hashes end to end with the items' offsets.
 
-    An item's threshold is the score that its weakest `run_words` consecutive words give it. A
-    query that holds so many consecutive words of an item, or all of a shorter one, must find it.
+    `run_sizes` has a number of words for each item, and the item's threshold is the score of its
+    weakest run of that size. So a query that holds any such run is sure to find the item.
     """
 
-    def __init__(self, hashes: np.ndarray, offsets: np.ndarray, run_words: int):
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray, run_sizes: np.ndarray):
         lengths = np.diff(offsets)
         self.n_items = len(lengths)
         vocabulary, word_terms = np.unique(hashes, return_inverse=True)
@@ -52,7 +52,7 @@ class Bm25Index:
         rarity = np.log1p((self.n_items - holders + 0.5) / (holders + 0.5))
         damping = K1 * (1 - B + B * lengths[self.items] / lengths.mean())
         scores = rarity * frequency * (K1 + 1) / (frequency + damping)
-        self.thresholds = _weakest_runs(word_postings, scores, offsets, run_words)
+        self.thresholds = _weakest_runs(word_postings, scores, offsets, run_sizes)
         self.shares = scores / self.thresholds[self.items]
 
         self.levels: list[_Blocks] = []
@@ -119,20 +119,18 @@ class Bm25Index:
 
 
 def _weakest_runs(
-    word_postings: np.ndarray, scores: np.ndarray, offsets: np.ndarray, run_words: int
+    word_postings: np.ndarray, scores: np.ndarray, offsets: np.ndarray, run_sizes: np.ndarray
 ) -> np.ndarray:
-    """Per item, the lowest total score of the distinct terms of `run_words` consecutive words."""
+    """Per item, the lowest total score of the distinct terms in a run of the given size."""
     positions = np.arange(len(word_postings))
     order = np.argsort(word_postings, kind="stable")
     again = np.diff(word_postings[order]) == 0
     last_seen = np.full(len(positions), -1)
     last_seen[order[1:][again]] = order[:-1][again]
 
-    starts, stops = (np.repeat(ends, np.diff(offsets)) for ends in (offsets[:-1], offsets[1:]))
-    totals = np.zeros(len(positions))
-    for step in range(run_words):
+    stops, sizes = (np.repeat(values, np.diff(offsets)) for values in (offsets[1:], run_sizes))
+    totals = np.where(positions + sizes <= stops, 0.0, np.inf)
+    for step in range(run_sizes.max()):
         word = np.minimum(positions + step, stops - 1)
-        counts = (positions + step < stops) & (last_seen[word] < positions)
-        totals += scores[word_postings[word]] * counts
-    is_whole = (positions + run_words <= stops) | (positions == starts)
-    return np.minimum.reduceat(np.where(is_whole, totals, np.inf), offsets[:-1])
+        totals += scores[word_postings[word]] * ((step < sizes) & (last_seen[word] < positions))
+    return np.minimum.reduceat(totals, offsets[:-1])

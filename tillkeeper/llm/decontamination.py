@@ -70,8 +70,8 @@ def find_leaks(
     once. Repeated documents and null ids give a row each. An empty benchmark leaves all clean, no
     documents give no rows, and columns outside `keep` are ignored.
     """
-    if excerpt_words < GRAM_WORDS:
-        raise ValueError(f"excerpt_words must be at least {GRAM_WORDS}")
+    if excerpt_words < GRAM_WORDS or not 0 < min_overlap <= 1:
+        raise ValueError(f"excerpt_words must be at least {GRAM_WORDS}, and min_overlap a share")
     parts = (F.make_valid_utf8(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")) + 8)).first()[0]
@@ -106,7 +106,9 @@ class _LeakFinder:
         self.hashes = parts.hashes()[usable[parts.rows // 2]]
         self.offsets = offsets_of(part_sizes[usable].sum(axis=1))
         self.grams = gram_hashes(self.hashes, GRAM_WORDS)
-        self.index = Bm25Index(self.hashes, self.offsets, excerpt_words) if usable.any() else None
+        # The least that can make a leak: an excerpt, or the overlapping share of a short item.
+        run_sizes = np.ceil(min_overlap * np.diff(self.offsets)).astype(int).clip(1, excerpt_words)
+        self.index = Bm25Index(self.hashes, self.offsets, run_sizes) if usable.any() else None
 
     def __call__(self, chunk: pa.RecordBatch) -> list[list]:
         leaks: list[list] = [[] for _ in range(len(chunk))]
