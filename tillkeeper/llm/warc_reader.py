@@ -120,6 +120,9 @@ def _candidates(path: str, size: int, start: int, stop: int) -> list[tuple]:
             for offset in (start + match.start() for match in matches)
             if (record := read_record(stream, offset, size, compressed, with_block=False))
         ]
+    if start == 0 and 0 not in dict(links):
+        # A file that is damaged from its first byte must still be visited, to be reported.
+        links = [(0, size)]
     if not links:
         return []
     offsets, successors = np.array(links).T
