@@ -90,7 +90,7 @@ http://mozilla.org/MPL/2.0/."""
 # The parts of a one-line notice, such as "This work is licensed under the MIT License".
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
-_ARTICLES = ("", "the", "a", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 # The GNU licences: short name, full name and version.
 _GNU = (
@@ -143,5 +143,5 @@ def known_texts() -> list[KnownText]:
         known += wordings(f"{short}-{version}.0-or-later", "copyleft", names, header)
     for short, name, terms in _CREATIVE_COMMONS:
         names = [f"CC {short} 4.0", f"Creative Commons {name} 4.0 International License"]
-        known += wordings(f"CC-{short}-4.0", terms, names)
+        known += wordings(f"CC-{short}-4.0", terms, [*names, f"a {names[-1]}"])
     return known
