@@ -82,10 +82,9 @@ def _add_cost(cost: Column, edge: Column, model: PieceModel) -> Column:
 
 
 def _spell_out_unknown(ids: Column, model: PieceModel) -> Column:
-    """Replace unknown characters by the pieces of their bytes, or each run of them by one id."""
+    """Replace unknown characters by the pieces of their bytes, or else by the unknown id."""
     if model.first_byte_id is None:
-        runs = F.filter(ids, lambda token, at: (token >= 0) | (at == 0) | (F.get(ids, at - 1) >= 0))
-        return F.transform(runs, lambda token: F.when(token >= 0, token).otherwise(model.unknown_id))
+        return F.transform(ids, lambda token: F.when(token >= 0, token).otherwise(model.unknown_id))
 
     def spelled(token: Column) -> Column:
         in_hex = F.regexp_extract_all(F.hex(F.substring("word", -token, F.lit(1))), F.lit(".."), 0)

@@ -91,6 +91,14 @@ class PieceModel:
         words = pa.StringArray.from_buffers(len(cuts) - 1, byte_cuts, pa.py_buffer(data))
         return words, np.searchsorted(cuts, text_starts)
 
+    def join(self, word_ids: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArray:
+        """The ids of each text from those of its words. A run of unknown characters has one id."""
+        ids, offsets = word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[word_offsets]
+        unknown = np.flatnonzero(ids == self.unknown_id)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        offsets = (offsets - np.searchsorted(repeats, offsets)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, repeats))
+
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for. Null and foreign ids count as unknown."""
         ids = token_ids.flatten().fill_null(self.unknown_id).to_numpy()

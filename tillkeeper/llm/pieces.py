@@ -63,8 +63,8 @@ def encode(
             distinct, codes = _dictionary(words)
             ids = _look_up(distinct, f"{lexicons}/region={region}")
             for chunk, word_offsets in zip(chunks, offsets):
-                by_word, codes = ids.take(codes[: word_offsets[-1]]), codes[word_offsets[-1] :]
-                tokens = pa.ListArray.from_arrays(by_word.offsets.take(word_offsets), by_word.values)
+                own, codes = codes[: word_offsets[-1]], codes[word_offsets[-1] :]
+                tokens = model.join(ids.take(own), word_offsets)
                 texts = chunk["text"].fill_null("").cast(pa.large_binary())
                 same = pc.equal(model.decode(tokens), texts)
                 yield build(chunk["kept"], tokens, pc.list_value_length(tokens), same)
