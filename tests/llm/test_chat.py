@@ -48,7 +48,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
         moves = model.transitions[[-1, *path[:-1]], path]
         return moves.sum() + model.emissions[np.c_[list(path)], symbols].sum()
 
-    assert tuple(model.likeliest_states(symbols)) == max(product(range(8), repeat=4), key=likelihood)
+    likeliest = max(product(range(8), repeat=4), key=likelihood)
+    assert tuple(model.likeliest_states(symbols)) == likeliest
 
 
 def test_a_trained_model_recovers_turns_without_markers(spark):
@@ -58,7 +59,8 @@ def test_a_trained_model_recovers_turns_without_markers(spark):
         (f"User: {question}{one}{answer}{other}{question}Bot: {answer}"[:-1], turns)
         for one, other in product(["", "Bot: "], ["", "User: "])
     ]
-    rows = rows * 10 + [(None, None), ("x", [None]), ("x", turns), ("x", [dict(role="?", n_lines=1)])]
+    rows *= 10
+    rows += [(None, None), ("x", [None]), ("x", turns), ("x", [dict(role="?", n_lines=1)])]
     model = chat.train(table(spark, LABELLED, rows))
     parsed = chat.parse(f"User: {question}{answer}{question}{answer}{question}", model)
     assert [role for role, _ in parsed] == ["user", "assistant", "user", "assistant", "user"]

@@ -60,7 +60,8 @@ def test_an_excerpt_is_found_at_every_position_and_one_word_less_is_not(spark):
         for size in (12, 13)
         for at in range(45)
     ]
-    items = table(spark, ITEMS, [(1, " ".join(item), None)] + [(n, prose(n, 30), "") for n in (3, 4)])
+    others = [(n, prose(n, 30), "") for n in (3, 4)]
+    items = table(spark, ITEMS, [(1, " ".join(item), None), *others])
     found = decontamination.find_leaks(documents(spark, rows), items)
     assert lookup(found, "doc_id", "contaminated") == {n: n >= 1300 for n, _ in rows}
     assert "Exchange" not in physical_plan(found)
@@ -68,7 +69,8 @@ def test_an_excerpt_is_found_at_every_position_and_one_word_less_is_not(spark):
 
 @pytest.mark.parametrize("max_index_bytes", [10_000, 90])
 def test_question_and_answer_must_both_overlap(spark, max_index_bytes):
-    items = [(1, QUESTION, ANSWER)] * 2 + [(2, None, None), (3, "the old", "mill"), (None, "", "a b c d e")]
+    items = [(1, QUESTION, ANSWER)] * 2
+    items += [(2, None, None), (3, "the old", "mill"), (None, "", "a b c d e")]
     texts = {
         1: f"Q: {QUESTION.upper()}\nA: {ANSWER}!",
         2: f"{QUESTION} Nobody knows.",
@@ -120,4 +122,5 @@ def test_the_query_finds_the_documents_that_share_thirteen_words_with_an_item(sp
         for doc_id, found in runs("documents", "doc_id")
     }
     assert any(expected.values())
-    assert lookup(queries.find_benchmark_leaks(spark, small_dir), "doc_id", "leaks.item_id") == expected
+    found = queries.find_benchmark_leaks(spark, small_dir)
+    assert lookup(found, "doc_id", "leaks.item_id") == expected

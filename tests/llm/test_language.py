@@ -26,7 +26,8 @@ def model(spark):
 
 
 def test_close_relatives_are_parted_within_their_family(spark, model):
-    assert [family.languages for family in model.families] == [("da", "sv"), ("es", "it", "pt"), ("xx",)]
+    families = [("da", "sv"), ("es", "it", "pt"), ("xx",)]
+    assert [family.languages for family in model.families] == families
     assert [len(family.pair_weights) for family in model.families] == [1, 3, 0]
     unseen = [prose(99, 40, parts).upper() for parts in SYLLABLES.values()]
     found = language.identify(documents(spark, enumerate(unseen)), model)

@@ -29,12 +29,22 @@ def test_what_is_normalised_away_and_what_is_not(spark):
     cases = [
         (f"MIT Licence\r\nCopyright (c) 2020 Ann Ash\r\n{restyled}", ["MIT"], "permissive", True),
         (textwrap.indent(f"© Bo Lee, Inc.{mit}", " * "), ["MIT"], "permissive", True),
-        (f"Copyright 1999 Bo. All rights reserved.{bulleted}", ["BSD-3-Clause", RESERVED], "permissive", True),
+        (
+            f"Copyright 1999 Bo. All rights reserved.{bulleted}",
+            ["BSD-3-Clause", RESERVED],
+            "permissive",
+            True,
+        ),
         (f"{prose(1, 50_000)}{mit}\n\n{prose(2, 50)}", ["MIT"], "permissive", False),
         (mit.replace("free of charge", "for a fee"), [], "unknown", False),
         ("It is not licensed under the MIT License.", [], "unknown", False),
         ("Licensed under the Apache License, Version 3.0.", [], "unknown", False),
-        ("Text\nReleased under the MIT license\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "non_commercial", False),
+        (
+            "Text\nReleased under the MIT license\nLicensed under CC BY-NC 4.0.",
+            ["CC-BY-NC-4.0", "MIT"],
+            "non_commercial",
+            False,
+        ),
         ("Text\n(c) 2021 Ann Ash. All rights reserved.", [RESERVED], "reserved", False),
     ]
     found = licenses.scan(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]))
@@ -42,7 +52,7 @@ def test_what_is_normalised_away_and_what_is_not(spark):
 
 
 def test_odd_rows_and_an_own_catalogue(spark):
-    known = [KnownText("Own", "copyleft", "The same row, twice!"), KnownText("Blank", "copyleft", "")]
+    known = [KnownText("Own", "copyleft", "The same row, twice!"), KnownText("No", "copyleft", "")]
     found = licenses.scan(documents(spark, odd_rows()), known)
     assert lookup(found, "doc_id", "licenses") == {
         doc_id: ["Own"] * (doc_id == 2**63 - 1) for doc_id, _ in odd_rows()

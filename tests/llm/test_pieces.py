@@ -31,7 +31,8 @@ def unigram_file(scores):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        score_and_kind = b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        return field(1, field(1, text.encode()) + score_and_kind)
 
     entries = [piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items())]
     return b"".join(entries) + field(2, b"\x18\x01") + field(3, field(1, b"identity"))
@@ -42,7 +43,8 @@ def assert_encodes_like_the_library(spark, content, rows):
     found = tuples(pieces.encode(documents(spark, rows), PieceModel(content)))
     expected = [(doc_id, library.encode(text or ""), text or "") for doc_id, text in rows]
     assert Counter((doc_id, tuple(ids), *rest) for doc_id, ids, *rest in found) == Counter(
-        (doc_id, tuple(ids), len(ids), library.decode(ids) == text) for doc_id, ids, text in expected
+        (doc_id, tuple(ids), len(ids), library.decode(ids) == text)
+        for doc_id, ids, text in expected
     )
 
 
@@ -74,7 +76,8 @@ def test_decoding_odd_ids(spark, content, model):
     library = SentencePieceProcessor(model_proto=content)
     word = library["▁the"]
     lists = [None, [], [1, word, word, 2], [word, None, -1, 10**12], [word, library["<0xC3>"]]]
-    decoded = pieces.decode(table(spark, "doc_id long, token_ids array<long>", enumerate(lists)), model)
+    tokens = table(spark, "doc_id long, token_ids array<long>", enumerate(lists))
+    decoded = pieces.decode(tokens, model)
     assert tuples(decoded, "text") == [("",), ("",), ("the the",), ("the" + " ⁇ " * 3,), ("the�",)]
 
 

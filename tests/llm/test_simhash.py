@@ -36,14 +36,15 @@ def distance(one, other):
 
 
 @pytest.mark.parametrize(("budget", "max_pair_rows"), [(3, 10_000), (3, 60), (0, 10), (6, 10_000)])
-def test_the_trie_join_connects_what_comparing_all_pairs_does(spark, monkeypatch, budget, max_pair_rows):
+def test_the_trie_join_connects_what_all_pairs_do(spark, monkeypatch, budget, max_pair_rows):
     monkeypatch.setattr(hamming, "PAIRS_PER_STEP", 500)
     draw, prints = random.Random(budget), [0, 2**64 - 1, 2**63]
     for _ in range(250):
         flips = draw.sample(range(64), draw.choice([1, 3, 4, 7, 30]))
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flips))
     # A crowd under one node, which Spark has to split.
-    prints += [(0xABCD << 48) | (draw.getrandbits(14) << 34) | draw.getrandbits(3) << 15 for _ in range(150)]
+    for _ in range(150):
+        prints.append(0xABCD << 48 | draw.getrandbits(14) << 34 | draw.getrandbits(3) << 15)
     signed = {(value + 2**63) % 2**64 - 2**63 for value in prints}
 
     fingerprints = table(spark, "fingerprint long", [(value,) for value in signed])
@@ -71,7 +72,7 @@ def test_odd_rows(spark):
 
 def test_one_shingle_is_its_own_hash_and_a_tie_gives_zero(spark):
     prints = simhash.fingerprints(documents(spark, [(1, " A\tÉ "), (2, "a b c d")]))
-    hashes = spark.range(1).select(*(F.xxhash64(F.lit(s)) for s in ("a É", "a b c", "b c d"))).first()
+    hashes = spark.sql("SELECT xxhash64('a É'), xxhash64('a b c'), xxhash64('b c d')").first()
     assert lookup(prints, "doc_id", "fingerprint") == {1: hashes[0], 2: hashes[1] & hashes[2]}
 
 

@@ -20,7 +20,8 @@ def remark(number, is_toxic):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [*((n, remark(n, n % 2)) for n in range(100, 300)), *odd_rows()])
-    labels = [(n, n % 2) for n in range(100, 300)] + [(100, 0), (None, 1), (-1, 0), (0, None), (7, 5)]
+    labels = [(n, n % 2) for n in range(100, 300)]
+    labels += [(100, 0), (None, 1), (-1, 0), (0, None), (7, 5)]
     return toxicity.train(docs, table(spark, LABELS, labels))
 
 

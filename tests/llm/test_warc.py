@@ -54,7 +54,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path, compress):
 def test_records_inside_payloads_are_rejected(spark, tmp_path, compress, piece_bytes):
     draw, nested = random.Random(3), resource("<nested>", b"inner", compress)
     # Without its closing lines, a forged record ends exactly where the true one around it does.
-    blocks = [b"x" * draw.randrange(90) + nested * draw.randrange(12) + nested[:-4] for _ in range(12)]
+    blocks = [b"x" * 7 * n + nested * draw.randrange(12) + nested[:-4] for n in range(12)]
     records = [resource(f"<{n}>", block, compress) for n, block in enumerate(blocks)]
     (tmp_path / "nested.warc").write_bytes(b"".join(records))
     (tmp_path / "empty.warc").touch()

@@ -62,7 +62,8 @@ class Bm25Index:
             starts = run_starts(terms, self.items // width)
             place = self.items[starts] // width % BLOCK_SIZE
             children = np.append(np.searchsorted(below, starts), len(below))
-            self.levels.insert(0, _Blocks(place, np.maximum.reduceat(self.shares, starts), children))
+            highest = np.maximum.reduceat(self.shares, starts)
+            self.levels.insert(0, _Blocks(place, highest, children))
             below = starts
 
     def terms_of(self, hashes: np.ndarray) -> np.ndarray:
@@ -115,7 +116,8 @@ class Bm25Index:
             yield queries[firsts[hits]], pivots[hits], shares[hits] * self.thresholds[pivots[hits]]
 
             at += on_pivot
-            cursors, highest = np.array([queries, lanes, at, stops])[:, at < stops], highest[at < stops]
+            goes_on = at < stops
+            cursors, highest = np.array([queries, lanes, at, stops])[:, goes_on], highest[goes_on]
 
 
 def _weakest_runs(

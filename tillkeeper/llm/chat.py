@@ -2,7 +2,7 @@
 
 Speaker markers cannot simply be believed: they are missing, quoted, or name a person and not a
 role. So each line is an observation of a hidden Markov model, whose states say which role speaks
-and whether the line opens the turn, and Viterbi finds the likeliest reading of the whole transcript.
+and whether the line opens the turn. Viterbi finds the likeliest reading of the whole transcript.
 """
 
 import re

@@ -147,16 +147,17 @@ class _LeakFinder:
     def _sharing_a_gram(
         self, words: Words, hashes: np.ndarray, rows: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
-        """Which (text, item) pairs have five consecutive words in common; the others cannot leak."""
+        """Which (text, item) pairs share five consecutive words; the others cannot leak."""
         sizes = np.diff(self.offsets)[items] - GRAM_WORDS + 1
         hits = np.repeat(np.arange(len(items)), sizes)
-        wanted = self.grams[ranges(self.offsets[items], sizes)] * GOLDEN + rows[hits].view(np.uint64)
+        item_grams = self.grams[ranges(self.offsets[items], sizes)]
+        wanted = item_grams * GOLDEN + rows[hits].view(np.uint64)
         grams = gram_hashes(hashes, GRAM_WORDS)
         present = grams * GOLDEN + words.rows[: len(grams)].view(np.uint64)
         return sorted_distinct(hits[_are_in(wanted, present)])
 
     def _compare(self, text: np.ndarray, item: int) -> tuple[float, float, bool]:
-        """The overlap of a text with an item's question and answer, and whether it has an excerpt."""
+        """A text's overlap with an item's question and answer, and whether it has an excerpt."""
         whole = self.hashes[self.offsets[item] : self.offsets[item + 1]]
         question, answer = np.split(whole, [self.question_sizes[item]])
         has_excerpt = bool(_runs_found(whole, text, self.excerpt_words).any())

@@ -43,14 +43,19 @@ def near_links(
         raise ValueError("max_distance must be from 0 to 63, and max_pair_rows at least 2")
     depth = 64 // (max_distance + 1)
     rotations = [_rotated(F.col("fingerprint"), trie * depth) for trie in range(max_distance + 1)]
-    members = fingerprints.select("fingerprint", F.posexplode(F.array(rotations)).alias("trie", "key"))
-    members = members.withColumns({"depth": F.lit(depth), "left": _path(depth), "right": _path(depth)})
+    keys = F.posexplode(F.array(rotations)).alias("trie", "key")
+    members = fingerprints.select("fingerprint", keys).withColumns(
+        {"depth": F.lit(depth), "left": _path(depth), "right": _path(depth)}
+    )
 
     settled = []
     while True:
         large = materialize(
             members.groupBy(_PAIR)
-            .agg(F.count("*").alias("rows"), (F.min(_path(depth)) < F.max(_path(depth))).alias("both"))
+            .agg(
+                F.count("*").alias("rows"),
+                (F.min(_path(depth)) < F.max(_path(depth))).alias("both"),
+            )
             .where(F.col("rows") > max_pair_rows)
         )
         if large.isEmpty():
@@ -96,7 +101,7 @@ def _child_pairs(members: DataFrame, depth: int, deeper: int, max_distance: int)
         for branch in range(2 ** (deeper - depth))
     ]
     own, partner = _path(deeper), F.col("partner")
-    pair = {"depth": F.lit(deeper), "left": F.least(own, partner), "right": F.greatest(own, partner)}
+    pair = dict(depth=F.lit(deeper), left=F.least(own, partner), right=F.greatest(own, partner))
     return (
         members.withColumn("partner", F.explode(F.array(descendants)))
         .where(F.bit_count(own.bitwiseXOR(partner)) <= max_distance)

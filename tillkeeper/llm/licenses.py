@@ -87,7 +87,8 @@ def scan(docs: DataFrame, known: Sequence[KnownText] | None = None) -> DataFrame
 
 def _digest(wordings: set[str]) -> Column:
     """The SHA-256 of `wording`; null if no known text has its length."""
-    return F.when(_has_known_length(F.col("wording"), wordings), F.sha2("wording", 256)).alias("digest")
+    could_be_known = _has_known_length(F.col("wording"), wordings)
+    return F.when(could_be_known, F.sha2("wording", 256)).alias("digest")
 
 
 def _has_known_length(wording: Column, wordings: set[str]) -> Column:
@@ -114,7 +115,8 @@ def _stretches(text: Column, wordings: set[str]) -> Column:
         growing = F.when(opens, F.array_append(runs.growing, "")).otherwise(runs.growing)
         fitting = F.filter(growing, lambda run: F.length(run) + F.length(paragraph) <= longest)
         grown = F.transform(fitting, lambda run: F.concat(run, paragraph))
-        return F.struct(grown.alias("growing"), F.array_union(runs.found, possible(grown)).alias("found"))
+        found = F.array_union(runs.found, possible(grown))
+        return F.struct(grown.alias("growing"), found.alias("found"))
 
     runs = F.aggregate(
         F.transform(F.split(text, "\n\n"), _unbroken),

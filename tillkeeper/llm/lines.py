@@ -122,7 +122,8 @@ class _Shard:
         """Whether each document loses its line with the given key."""
         slots = self.function.slots(keys)
         is_known = (slots >= 0) & (self.fingerprints[slots] == keys[:, 1])
-        owns = np.asarray(doc_ids.is_valid()) & (self.owners[slots] == doc_ids.fill_null(0).to_numpy())
+        has_id = np.asarray(doc_ids.is_valid())
+        owns = has_id & (self.owners[slots] == doc_ids.fill_null(0).to_numpy())
         return is_known & (self.counts[slots] >= min_documents) & ~owns
 
 
@@ -153,7 +154,7 @@ def _probe_in_place(
 def _probe_at_shards(
     docs: DataFrame, index: LineIndex, min_documents: int, keep: list[str]
 ) -> DataFrame:
-    """Every shard is copied once per `PROBES_PER_TASK` probes that it expects, hot lines included."""
+    """A shard is copied once per `PROBES_PER_TASK` probes that it expects, hot lines included."""
 
     def probe(probes: pa.Table, shard: pa.Table) -> pa.Table:
         doc_ids = probes["doc_id"].combine_chunks()
@@ -162,7 +163,8 @@ def _probe_at_shards(
 
     expected = F.col("occurrences") + index.n_keys / index.n_shards
     copies = F.ceil(expected / PROBES_PER_TASK).alias("copies")
-    probes = _probes(docs, index.min_chars).withColumn("shard", F.pmod("hash", F.lit(index.n_shards)))
+    shard_of_line = F.pmod("hash", F.lit(index.n_shards))
+    probes = _probes(docs, index.min_chars).withColumn("shard", shard_of_line)
     probes = spread_join(probes, index.shards.select("shard", copies), "shard")
     probes = probes.withColumn("copy", F.pmod(F.xxhash64("doc_id", "text_hash", "line"), "copies"))
     shards = index.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
@@ -178,7 +180,9 @@ def _probe_at_shards(
     document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash())
     rows = docs.select(document.alias("document"), F.struct(*keep).alias("row"), text.alias("text"))
     marked = spread_join(rows, dropped, "document", "left").select(
-        "row", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
+        "row",
+        F.split("text", "\n").alias("lines"),
+        F.coalesce("dropped", F.array()).alias("dropped"),
     )
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return marked.select(

@@ -34,7 +34,8 @@ def segment(words: DataFrame, model: PieceModel, by: Sequence[str] = ()) -> Data
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     start, size = F.col("start"), F.col("size")
     edges = (
-        words.select("word", *by, F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+        words.select("word", *by)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
         .withColumn("rest", F.substring("word", start + 1, F.lit(longest)))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("rest"))))
         .withColumn("piece", F.left("rest", size))

@@ -32,7 +32,8 @@ class PieceModel:
         processor = SentencePieceProcessor(model_proto=content)
         trainer, normalizer = _settings(content, _TRAINER), _settings(content, _NORMALIZER)
         kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        if kind not in (_UNIGRAM, _BPE) or _USER_SYMBOLS in trainer or trainer.get(_SPACE_AS_SUFFIX):
+        has_extras = _USER_SYMBOLS in trainer or trainer.get(_SPACE_AS_SUFFIX)
+        if kind not in (_UNIGRAM, _BPE) or has_extras:
             raise ValueError("need a unigram or BPE model without user symbols or space suffixes")
         if len(processor) > MAX_PIECES:
             raise ValueError(f"the model has more than {MAX_PIECES} pieces")
@@ -82,7 +83,8 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
         extra = (np.diff(cuts) - 1) // MAX_WORD_CHARS
         if extra.any():
-            is_cut[cuts[:-1].repeat(extra) + MAX_WORD_CHARS * ranges(np.ones_like(extra), extra)] = True
+            steps = ranges(np.ones_like(extra), extra)
+            is_cut[cuts[:-1].repeat(extra) + MAX_WORD_CHARS * steps] = True
             cuts = np.flatnonzero(is_cut)
 
         data = (whole + " ").encode()
@@ -108,7 +110,8 @@ class PieceModel:
         joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary()))
         if not self._prefix:
             return joined
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+        unprefixed = pc.binary_replace_slice(joined, 0, 1, "")
+        return pc.if_else(pc.starts_with(joined, self._prefix), unprefixed, joined)
 
     def _normalize(self, texts: pa.Array) -> list[str]:
         plain = [text or "" for text in texts.to_pylist()]

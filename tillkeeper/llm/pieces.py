@@ -124,7 +124,8 @@ def _write_lexicons(rows: DataFrame, model: PieceModel, n_regions: int) -> str:
         .distinct()
         .sortWithinPartitions("word")
     )
-    lexicons = segment(words, model, ["task"]).withColumn("region", F.expr(f"task DIV {per_region}"))
+    region = F.expr(f"task DIV {per_region}")
+    lexicons = segment(words, model, ["task"]).withColumn("region", region)
     folder = qualified(spark, f"{scratch_folder(spark)}/lexicons")
     lexicons.drop("task").write.partitionBy("region").parquet(folder)
     return folder

@@ -50,7 +50,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"), lines.alias("lines"))
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    parts = F.struct(words.alias("words"), lines.alias("lines"))
     # Filters are not pushed through a generator, so a later filter cannot repeat the measuring.
     measures = F.transform(F.array(parts), lambda part: _measures(text, part.words, part.lines))
     bits = sum(F.expr(test).cast("long") * rule_mask([rule]) for rule, test in RULES.items())

@@ -43,7 +43,7 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 8
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence, values: np.ndarray) -> np.ndarray:
+    def fit(self, examples: Sequence, labels: Sequence[int], values: np.ndarray) -> np.ndarray:
         """The weight of each feature. An example lists those it has, each at its fixed value."""
         z, n = np.zeros(len(values)), np.zeros(len(values))
         shuffler = np.random.default_rng(0)
@@ -66,7 +66,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What each bucket adds to the log odds of a text that has it. All other buckets add nothing."""
+    """What each bucket adds to the log odds of a text that has it. Other buckets add nothing."""
 
     weights: pd.Series
 

@@ -75,7 +75,7 @@ def read_records(
 
 
 def _reachable_entries(candidates: DataFrame, longest_chain: int) -> DataFrame:
-    """The first true record of each piece. A candidate's `jump` is where its chain leaves its piece.
+    """The first true record of each piece. A `jump` is where a candidate's chain leaves its piece.
 
     After k steps every jump spans 2^k pieces, and the first 2^k entries of each file are reached.
     """
@@ -90,7 +90,8 @@ def _reachable_entries(candidates: DataFrame, longest_chain: int) -> DataFrame:
         nodes = materialize(
             nodes.join(hit, place, "left")
             .join(onward, ["path", "jump"], "left")
-            .withColumns({"is_reached": F.coalesce("is_hit", "is_reached"), "jump": F.col("further")})
+            .withColumn("is_reached", F.coalesce("is_hit", "is_reached"))
+            .withColumn("jump", F.col("further"))
             .drop("is_hit", "further")
         )
     return nodes.where("is_reached")
