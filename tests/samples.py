@@ -48,6 +48,9 @@ FILLERS = {
         file_name="f", file_path="/f", file_type="ROWS", schema_name="Sales", table_name="Customer",
         layout_name="PK", layout_type="CLUSTERED", is_disabled=False, size_pages=128,
     ),
+    "layout_definitions": dict(
+        schema_name="Sales", table_name="Customer", layout_type="NONCLUSTERED", is_disabled=False
+    ),
 }
 
 LOOKUPS = [
@@ -115,6 +118,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "db_principals": [draw.principal(name) for name in _Draw.PRINCIPALS],
         "query_log": draw.with_copies([draw.query(number) for number in range(-5, 400)]),
         "layout_files": [draw.file(number) for number in range(900)],
+        "layout_definitions": [draw.definition(number) for number in range(60)],
     }
 
 
@@ -301,3 +305,14 @@ class _Draw(random.Random):
             record_count=None if table == "Other" else self.mostly(3),
             max_key=self.mostly((low or 0) + width),
         )
+
+    def definition(self, number):
+        def columns():
+            return self.some(lambda: self.one("a", "A", "b", "c"), 2)
+
+        return dict(
+            layout_id=number, table_name=self.one("Customer", "Product", "Other", None),
+            layout_name=self.layout_name(), is_disabled=self.mostly(False, True),
+            layout_type=self.mostly("NONCLUSTERED", "CLUSTERED", "HEAP"), key_columns=columns(),
+            extra_columns=columns(),
+        )

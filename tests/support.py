@@ -1,17 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
 import importlib.util
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-
-from tillkeeper.sources.schemas import INPUT_SCHEMAS
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # With these, small tables take the paths of large ones: nothing fits the broadcast limit and
 # every shuffle keeps its partitions. The zone has daylight saving, which must change no result.
@@ -21,6 +22,44 @@ CLUSTER_LIKE = {
     "spark.sql.session.timeZone": "America/Sao_Paulo",
 }
 
+_YEAR = dict(start=date(2013, 1, 1), end=date(2013, 12, 31))
+_CLOSING = dict(run_time=datetime(2014, 7, 1))
+_TESTER = _CLOSING | dict(user="tester")
+_WEEK_ENDS = (datetime(2014, 7, 8), datetime(2014, 7, 15), datetime(2014, 7, 22))
+
+# The arguments that the plans' SQL takes for granted. They suit the samples, which end in 2014.
+SQL_ARGUMENTS = {
+    "monthly_sales_report": _YEAR,
+    "top_products_report": _YEAR,
+    "salesperson_performance": _YEAR,
+    "orders_in_range": _YEAR,
+    "year_to_date_sales": dict(run_time=datetime(2014, 6, 16, 9, 30)),
+    "salesperson_quota_progress": dict(year=2013),
+    "salesperson_revenue": dict(since=date(2012, 1, 1)),
+    "measure_layout_gain": dict(year=2013, since=date(2012, 1, 1)),
+    "refresh_monthly_sales": dict(load_ends=(datetime(2013, 7, 1), datetime(2014, 1, 1))),
+    "onboard_customers": _CLOSING,
+    "new_customer_profiles": _CLOSING,
+    "inactive_customers_preview": _CLOSING,
+    "archive_threshold_impact": _CLOSING,
+    "archival_counts": _CLOSING,
+    "archive_inactive_customers": _TESTER | dict(preview=False),
+    "scale_product_prices": _TESTER
+    | dict(condition="startswith(lower(product_name), 'mountain')", factor=Decimal("1.20")),
+    "repricing_revenue_impact": dict(year=2013),
+    "run_daily_changes": _TESTER,
+    "full_backup": dict(name="full_20140701"),
+    "differential_backup": dict(taken_at=_WEEK_ENDS[1]),
+    "log_backup": dict(taken_at=_WEEK_ENDS),
+    "restore_database": dict(differential_at=_WEEK_ENDS[1]),
+    "restore_differential": dict(taken_at=_WEEK_ENDS[:2]),
+    "point_in_time_restore": dict(moment=datetime(2014, 7, 17)),
+    "predict_customer_inactivity": dict(as_of=datetime(2013, 7, 1)),
+    "forecast_monthly_sales": dict(first_month=date(2014, 1, 1)),
+    "predict_long_running_queries": dict(train_before=_WEEK_ENDS[2]),
+    "segment_customers": _CLOSING,
+}
+
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -65,6 +104,31 @@ def physical_plan(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """Record, by session, the physical plan of everything that is written as Parquet meanwhile."""
+    plans, parquet = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans[writer._spark].append(physical_plan(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that on exit holds the rows shuffled or written by each stage run inside."""
+    context = spark.sparkContext._jsc.sc()
+    first, moved = context.dagScheduler().nextStageId(), []
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+
+
 @contextmanager
 def failing_once(owner: object, name: str, when: Callable = lambda *args: True) -> Iterator[None]:
     """Make the first call of `owner.name` whose arguments meet `when` raise `Outage`."""
@@ -88,6 +152,11 @@ def stopped_in(owner: object, name: str, when: Callable = lambda *args: True) ->
         yield
 
 
+def in_2014(plan: Callable) -> Callable:
+    """The plan with its `SQL_ARGUMENTS` in place of the clock and the login."""
+    return partial(plan, **SQL_ARGUMENTS.get(plan.__name__, {}))
+
+
 def sql_of(plan: Callable) -> str | None:
     """The SQL that lies beside a plan, if it has any."""
     if importlib.util.find_spec(f"{plan.__module__}_sql") is None:
@@ -98,11 +167,9 @@ def sql_of(plan: Callable) -> str | None:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -1,8 +1,9 @@
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
-from tests.samples import CUSTOMER
+from tests.samples import CUSTOMER, PRODUCT
 from tests.support import bag, lookup, tuples
-from tillkeeper.plans import auditing
+from tillkeeper.plans import auditing, changes, streams
 from tillkeeper.sources.store import Store
 
 
@@ -51,7 +52,35 @@ def test_the_audit_log_grows_and_is_replaced_only_when_asked(spark, shop, tmp_pa
     assert logged() == [(1,), (2,), (3,), (4,)]
 
     auditing.audit_product_changes(spark, monday, str(tmp_path), start_over=True)
-    assert logged() == [(2,)]
+    assert logged() == [(2,), (3,)]
+
+
+def test_the_feed_streams_and_own_changes_share_a_log_and_an_outbox(spark, shop, tmp_path):
+    feed = [price(10, 20) | dict(seq=n, statement_id=n) for n in (2, 1, 3, 4)]
+    requests = [dict(request_id=n, product_id=1, new_price=100 * n) for n in (1, 2, 3)]
+    own, folder = shop(products=[dict(product_id=1)], price_requests=requests), str(tmp_path)
+
+    def audit(arrived, *plans, **options):
+        for plan in plans:
+            assert plan(spark, shop(change_feed=arrived), folder, **options).count() == len(arrived)
+
+    audit(feed[:1], auditing.audit_product_changes, auditing.alert_outbox)
+    changes.update_product_prices(spark, own, folder)
+    audit(feed[:3], streams.stream_audit, streams.stream_alerts)
+    changes.scale_product_prices(spark, own, folder, condition="true", factor=2, user="ops")
+    audit(feed, auditing.audit_product_changes, auditing.alert_outbox)
+
+    trail = lookup(auditing.audit_trail(spark, folder), "audit_id", "origin", "source_no")
+    numbers = {"feed": (1, 2, 3, 4), "request": (1, 2, 3), "statement": (1,)}
+    assert sorted(trail.values()) == [(origin, n) for origin in numbers for n in numbers[origin]]
+    assert Store(spark, folder).read("alert_outbox").count() == len(trail)
+    assert tuples(auditing.recent_audit(spark, folder, 2), "action_user", "source_no") == [
+        ("ops", 1),
+        ("clerk", 4),
+    ]
+
+    audit(feed[:1], auditing.audit_product_changes, start_over=True)
+    assert auditing.audit_trail(spark, folder).count() == 5
 
 
 def test_copies_do_not_crowd_others_out_of_the_recent_audit(spark, shop):
@@ -72,3 +101,61 @@ def test_a_product_that_returns_at_its_old_price_starts_a_new_period(spark, shop
         2: (10, 3, 4),
         3: (12, 4, None),
     }
+
+
+def test_statements_are_classed_by_the_images_they_left(spark, shop):
+    feed = [
+        dict(seq=1, statement_id=1, record_id=1, new_row={}),
+        dict(seq=2, statement_id=1, record_id=1, old_row={}, action_ts="2014-07-01"),
+        dict(seq=3, statement_id=2, new_row={}, updated_columns=["b", None, "Z", "b"]),
+        dict(seq=4, statement_id=2, table_name=CUSTOMER),
+    ]
+    first, second = datetime(2014, 7, 1), datetime(2014, 7, 2)
+    assert sorted(tuples(auditing.classify_statements(spark, shop(change_feed=feed * 2)))) == [
+        (1, PRODUCT, "UPDATE", 1, 1, 1, first, ""),
+        (2, PRODUCT, "INSERT", 1, 0, 1, second, "Z,b"),
+        (2, CUSTOMER, "DELETE", 0, 0, 1, second, ""),
+    ]
+
+
+def test_the_review_lists_each_large_move_with_its_sales(spark, shop):
+    moves = [price(100, 110), price(100, "110.01"), price(0, 50), price(3, 1) | dict(record_id=2)]
+    data = shop(
+        change_feed=[move | dict(seq=n) for n, move in enumerate(moves)] * 2,
+        order_details=[dict(sales_order_id=1, order_qty=4)] * 2,
+    )
+    review = auditing.price_alert_review(spark, data)
+    assert lookup(review, "seq", "product_id", "change_pct", "units_sold") == {
+        1: (1, Decimal("10.01"), 8),
+        3: (2, Decimal("-66.67"), 0),
+    }
+
+
+def test_assigned_columns_are_told_from_changed_ones(spark, shop):
+    update = dict(
+        seq=1,
+        table_name=CUSTOMER,
+        updated_columns=["person_id", "territory_id"],
+        old_row=dict(person_id=7, account_number="AC"),
+        new_row=dict(person_id=7, store_id=3, account_number="AC"),
+    )
+    insert = dict(seq=2, table_name=CUSTOMER, new_row=dict(store_id=1))
+    found = auditing.customer_column_changes(spark, shop(change_feed=[update, update, insert]))
+    assert lookup(found, "column_name", "old_value", "new_value", "assigned", "changed") == {
+        "person_id": ("7", "7", True, False),
+        "store_id": (None, "3", False, True),
+        "territory_id": (None, None, True, False),
+    }
+
+
+def test_activity_is_counted_per_day_user_and_table(spark, shop):
+    feed = [
+        dict(seq=1, statement_id=1, record_id=1, new_row={}),
+        dict(seq=2, statement_id=2, record_id=1, old_row={}, new_row={}),
+        dict(seq=3, statement_id=2, record_id=2, old_row={}, new_row={}),
+        dict(seq=4, statement_id=2, record_id=2, action_ts="2014-07-01 23:59:59.999999"),
+    ]
+    assert sorted(tuples(auditing.audit_activity_by_user(spark, shop(change_feed=feed * 2)))) == [
+        (date(2014, 7, 1), "clerk", PRODUCT, 0, 0, 1, 1, 1, 1),
+        (date(2014, 7, 2), "clerk", PRODUCT, 1, 2, 0, 2, 2, 2),
+    ]

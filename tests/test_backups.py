@@ -2,13 +2,25 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, sql_of, stopped_in, tuples
+from tests.samples import CUSTOMER, DAY, FILLERS, LOOKUPS
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    in_2014,
+    lookup,
+    sql_of,
+    stopped_in,
+    tuples,
+    written_plans,
+)
 from tillkeeper.jobs import backups
+from tillkeeper.jobs.incremental import fold_appends
 from tillkeeper.operators.integrity import compare_copy
-from tillkeeper.plans import recovery
+from tillkeeper.plans import changes, recovery
 from tillkeeper.sources import files
-from tillkeeper.sources.store import Store
-from tillkeeper.sources.tables import read_table, read_tables
+from tillkeeper.sources.database import Database
+from tillkeeper.sources.store import Store, append, replace
+from tillkeeper.sources.tables import read_table
 
 
 @pytest.fixture
@@ -16,23 +28,30 @@ def repriced(spark, shop):
     """One product, and a feed in which change n sets its price to n."""
     feed = [dict(seq=n, new_row=dict(list_price=n)) for n in range(1, 7)]
     data = shop(products=[dict(product_id=1)], change_feed=feed)
-    return read_tables(spark, data, "products", "change_feed")
+    return Database(spark, data)
+
+
+def holding(spark, **tables):
+    """A live database of these tables."""
+    store = Store(spark)
+    store.publish(*(replace(*table) for table in tables.items()))
+    return Database(spark, store.location)
 
 
 def test_a_backup_counts_only_when_complete_and_is_replaced_only_when_asked(spark, tmp_path):
     location = str(tmp_path / "nightly")
     with stopped_in(files, "create_text"):
-        backups.back_up_full(spark, location, {"t": spark.range(1)})
+        backups.back_up_full(holding(spark, t=spark.range(1)), location)
     with pytest.raises(backups.BackupError, match="no complete full backup"):
         backups.open_backup(spark, location, "full")
 
-    backups.back_up_full(spark, location, {"t": spark.range(2), "u": spark.range(0)})
+    backups.back_up_full(holding(spark, t=spark.range(2), u=spark.range(0)), location)
     with pytest.raises(backups.BackupError, match="already holds"):
-        backups.back_up_full(spark, location, {"t": spark.range(3)})
+        backups.back_up_full(holding(spark, t=spark.range(3)), location)
     notes = backups.open_backup(spark, location, "full").notes
     assert (notes["name"], notes["row_counts"]) == ("nightly", {"t": 2, "u": 0})
 
-    backups.back_up_full(spark, location, {"t": spark.range(3)}, overwrite=True)
+    backups.back_up_full(holding(spark, t=spark.range(3)), location, overwrite=True)
     target = Store(spark)
     backups.restore(target, location)
     assert (target.tables, target.read("t").count()) == (["t"], 3)
@@ -46,11 +65,10 @@ def test_comparing_a_copy_notices_lost_repeats_and_moved_nulls(spark):
 
 
 def test_logs_must_follow_on(spark, repriced, tmp_path):
-    products, feed = repriced
-    full = backups.back_up_full(spark, f"{tmp_path}/full", {"products": products}).location
-    first, second, third = (
-        backups.export_log(str(tmp_path), number, feed, 2 * number).location for number in (1, 2, 3)
-    )
+    chain = [backups.back_up_full(repriced, f"{tmp_path}/full")]
+    for mark in (2, 4, 6):
+        chain.append(backups.back_up_log(repriced, chain[-1], f"{tmp_path}/log_{mark}", mark))
+    full, first, second, third = (backup.location for backup in chain)
     target = Store(spark)
     for logs in ([second], [first, third], [first, second, first], [full]):
         with pytest.raises(backups.BackupError):
@@ -62,11 +80,10 @@ def test_logs_must_follow_on(spark, repriced, tmp_path):
 
 
 def test_a_differential_fits_only_its_own_full_backup(spark, repriced, tmp_path):
-    tables = {"products": repriced[0]}
-    full = backups.back_up_full(spark, f"{tmp_path}/full", tables)
-    differential = backups.back_up_differential(full, f"{tmp_path}/diff", tables, mark=3)
+    full = backups.back_up_full(repriced, f"{tmp_path}/full")
+    differential = backups.back_up_differential(repriced, full, f"{tmp_path}/diff", mark=3)
     assert (differential.notes["full_name"], differential.notes["mark"]) == ("full", 3)
-    backups.back_up_full(spark, full.location, tables, overwrite=True)
+    backups.back_up_full(repriced, full.location, overwrite=True)
     with pytest.raises(backups.BackupError, match="not taken against"):
         backups.restore(Store(spark), full.location, differential.location)
 
@@ -74,8 +91,8 @@ def test_a_differential_fits_only_its_own_full_backup(spark, repriced, tmp_path)
 def test_a_stopped_export_is_redone_without_gaps_or_repeats(spark, odd_dir, tmp_path):
     export = recovery.log_backup
     with stopped_in(files, "create_text", lambda _, path, text: "log_000002" in path):
-        export(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(export(spark, odd_dir, str(tmp_path)), sql_of(export), odd_dir)
+        in_2014(export)(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(in_2014(export)(spark, odd_dir, str(tmp_path)), sql_of(export), odd_dir)
 
     first = backups.open_backup(spark, f"{tmp_path}/log_000001", "log")
     whole = read_table(spark, odd_dir, "change_feed").where(f"seq <= {first.notes['mark']}")
@@ -95,5 +112,143 @@ def test_a_stopped_restore_is_run_again_from_any_differential(spark, odd_dir, tm
 def test_recovery_to_a_moment_stops_by_commit_order(spark, shop):
     days = {1: "2014-07-16", 2: "2014-07-17", 3: "2014-07-15"}
     feed = [dict(seq=n, action_ts=day, new_row=dict(list_price=n)) for n, day in days.items()]
-    recovered = recovery.point_in_time_restore(spark, shop(change_feed=feed))
+    recovered = in_2014(recovery.point_in_time_restore)(spark, shop(change_feed=feed))
     assert tuples(recovered, "product_id", "list_price", "last_seq") == [(1, 1, 1)]
+
+
+def test_later_log_backups_take_in_newer_late_and_repeated_changes(spark, shop, tmp_path):
+    def exported(*seqs):
+        data = shop(change_feed=[dict(seq=n, action_ts=datetime(2014, 7, n)) for n in seqs])
+        listed = recovery.log_backup(spark, data, str(tmp_path), (datetime(2014, 7, 4),))
+        return lookup(listed, "seq", "export_no")
+
+    assert exported(3, 6) == {3: 1, 6: 2}
+    grown = {1: 1, 3: 1, 5: 2, 6: 2, 8: 3}
+    assert exported(3, 6, 8, 5, 1, 1, 6) == grown
+    assert exported(8, 9) == grown | {9: 4}
+    assert exported(8, 9) == grown | {9: 4}
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_differential_holds_net_changes_and_joins_no_whole_table(spark, shop, tmp_path):
+    stored = FILLERS["products"]
+    dearer = stored | dict(list_price=11)
+    steps = [(1, dearer), (1, stored), (2, dearer), (3, None), (8, stored), (8, None), (9, stored)]
+    feed = [dict(seq=n, record_id=key, new_row=row) for n, (key, row) in enumerate(steps)]
+    too_late = dict(seq=20, record_id=4, action_ts="2014-07-15")
+    data = shop(products=[dict(product_id=n) for n in (1, 2, 3, 4)], change_feed=[*feed, too_late])
+
+    recovery.full_backup(spark, data, str(tmp_path), "sunday", verify=False)
+    with written_plans() as plans:
+        differing = in_2014(recovery.differential_backup)(spark, data, str(tmp_path))
+    assert lookup(differing, "record_id", "change_kind", "list_price") == {
+        2: ("changed", 11),
+        3: ("removed", None),
+        9: ("added", 10),
+    }
+    assert "FullOuter" not in "".join(plans[spark])
+
+    full, differential = sorted(map(str, tmp_path.iterdir()))
+    recovery.restore_backups(spark, full, f"{tmp_path}/restored", differential)
+    restored = read_table(spark, f"{tmp_path}/restored", "products")
+    assert lookup(restored, "product_id", "list_price") == {1: 10, 2: 11, 4: 10, 9: 10}
+
+
+def test_a_restore_needs_only_the_last_differential(spark, shop):
+    steps = [(1, "07-02", 5), (2, "07-03", None), (1, "07-09", 6), (3, "07-14", 7), (1, "07-15", 8)]
+    feed = [
+        dict(seq=n, table_name=CUSTOMER, record_id=key, action_ts=f"2014-{day}")
+        | dict(new_row=store and dict(store_id=store))
+        for n, (key, day, store) in enumerate(steps)
+    ]
+    data = shop(customer_accounts=[dict(customer_id=n) for n in (0, 1, 2)], change_feed=feed)
+    restored = in_2014(recovery.restore_differential)(spark, data)
+    assert lookup(restored, "customer_id", "store_id") == {0: None, 1: 6, 3: 7}
+
+
+def test_a_full_backup_of_other_files_is_retaken_or_compared_whole(spark, shop, tmp_path):
+    earlier, grown = (shop(products=[dict(product_id=n) for n in range(size)]) for size in (1, 3))
+    recovery.full_backup(spark, earlier, str(tmp_path), "old", verify=False)
+    assert recovery.restore_database(spark, grown, str(tmp_path)).count() == 3
+    differing = recovery.differential_backup(spark, grown, str(tmp_path), full_name="old")
+    assert lookup(differing, "record_id", "change_kind") == {1: "added", 2: "added"}
+
+
+def test_a_chain_of_backups_restores_a_store_that_its_jobs_changed(spark, shop, tmp_path):
+    data = shop(
+        lookups=LOOKUPS,
+        products=[dict(product_id=n) for n in (1, 2)],
+        customer_accounts=[dict(customer_id=1)],
+        order_headers=[dict(sales_order_id=1)],
+        # A made-up address.
+        customer_requests=[dict(request_id=1, email_address="a@x.y")],
+    )
+    live, folder, copy = (f"{tmp_path}/{name}" for name in ("live", "backups", "copy"))
+    changes.scale_product_prices(spark, data, live, condition="true", factor=2)
+    recovery.full_backup(spark, live, folder, "full", verify=False)
+    changes.archive_inactive_customers(spark, data, live, preview=False)
+    recovery.log_backup(spark, live, folder)
+    changes.scale_product_prices(spark, data, live, condition="product_id = 2", factor=3)
+    differing = recovery.differential_backup(spark, live, folder)
+    assert lookup(differing, "record_id", "change_kind") == {1: "removed", 2: "changed"}
+    changes.onboard_customers(spark, data, live)
+    exported = recovery.log_backup(spark, live, folder)
+    assert lookup(exported, "seq", "export_no") == {3: 1, 4: 2, 5: 2}
+
+    full, differential, *logs = sorted(map(str, (tmp_path / "backups").iterdir()))
+    recovery.restore_backups(spark, full, copy, differential, logs[1:])
+    mismatches = lookup(recovery.verify_copy(spark, live, copy), "table_name", "mismatched_rows")
+    assert mismatches == dict.fromkeys(Store(spark, live).tables, 0)
+    assert recovery.verify_change_log(spark, copy).isEmpty()
+    assert tuples(recovery.undelete_customers(spark, copy), "customer_id") == [(1,)]
+    with pytest.raises(backups.BackupError, match="another database"):
+        recovery.log_backup(spark, copy, folder)
+
+
+def test_logs_follow_tables_whose_segments_are_added_and_folded(spark, tmp_path):
+    store = holding(spark, t=spark.range(1)).store
+    full = backups.back_up_full(Database(spark, store.location), f"{tmp_path}/full")
+    for number in (1, 2, 3):
+        store.publish(append("t", spark.range(number, number + 1)))
+        fold_appends(store, "t", fan_in=3)
+        exports = backups.export_log(Database(spark, store.location), str(tmp_path))
+    logs, restored = [export.location for export in exports], Store(spark)
+    with pytest.raises(backups.BackupError, match="missing from the chain"):
+        backups.restore(restored, full.location, logs=logs[2:])
+
+    backups.restore(restored, full.location, logs=logs[:1])
+    with pytest.raises(backups.BackupError, match="differs"):
+        backups.check_equal(restored, Database(spark, store.location))
+    backups.restore(restored, full.location, logs=logs)
+    assert sorted(tuples(restored.read("t"))) == [(0,), (1,), (2,), (3,)]
+
+
+def test_each_kind_of_lost_change_is_found(spark, shop):
+    stored = FILLERS["products"]
+    dearer = stored | dict(list_price=11)
+    steps = [(1, stored, dearer), (1, stored, dearer), (2, None, stored), (3, stored, None)]
+    feed = [
+        dict(seq=n, record_id=key, old_row=old, new_row=new)
+        for n, (key, old, new) in enumerate(steps)
+    ]
+    data = shop(products=[dict(product_id=n) for n in (1, 2)], change_feed=feed * 2)
+    assert lookup(recovery.verify_change_log(spark, data), "seq", "previous_seq", "problem") == {
+        1: (0, "missing_update"),
+        2: (None, "missing_delete"),
+        3: (None, "missing_insert"),
+    }
+
+
+def test_only_customers_who_stay_deleted_and_have_orders_are_recovered(spark, shop):
+    image = dict(store_id=4, modified_date=DAY)
+    steps = [(1, image, None), (2, image, None), (2, None, image), (3, image, None)]
+    data = shop(
+        change_feed=[
+            dict(seq=n, table_name=CUSTOMER, record_id=key, old_row=old, new_row=new)
+            for n, (key, old, new) in enumerate(steps)
+        ],
+        order_headers=[dict(sales_order_id=n, customer_id=n % 2 + 1) for n in range(3)],
+    )
+    assert tuples(recovery.undelete_customers(spark, data)) == [
+        (1, None, 4, None, None, None, DAY, "clerk", datetime(2014, 7, 2), 2)
+    ]

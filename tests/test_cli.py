@@ -10,7 +10,7 @@ from tillkeeper.sources.store import Store
 
 def test_options_reach_the_plan_and_the_result_is_written(spark, tiny_dir, tmp_path):
     output = str(tmp_path / "report")
-    options = ["--start", "2012-02-01", "--end", "None", "--run-time", "2012-03-31 08:00"]
+    options = ["--start", "2012-02-01", "--run-time", "2012-03-31 08:00"]
     cli.main(["monthly_sales_report", tiny_dir, *options, "--output", output])
     months = tuples(spark.read.parquet(output), "sales_year", "sales_month")
     assert sorted(months) == [(2012, 2), (2012, 3)]
@@ -45,10 +45,16 @@ def test_backups_taken_earlier_can_be_restored(spark, tiny_dir, tmp_path):
 
 def test_archival_acts_only_with_the_preview_turned_off(spark, tiny_dir, tmp_path):
     for flags, version in (([], 0), (["--no-preview"], 1)):
-        cli.main(["run_archival", tiny_dir, "--store", str(tmp_path), *flags])
+        cli.main(["archive_inactive_customers", tiny_dir, "--store", str(tmp_path), *flags])
         assert Store(spark, str(tmp_path)).version == version
 
 
+def test_a_backup_needs_a_destination(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["full_backup", "data"])
+    assert "required: --backups" in capsys.readouterr().err
+
+
 def test_a_bad_value_is_reported(capsys):
     with pytest.raises(SystemExit):
         cli.main(["product_search", "data", "--min-price", "cheap"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import LOOKUPS
-from tests.support import database, lookup, tuples
+from tests.support import database, in_2014, lookup, tuples
 from tillkeeper.models import forecast, inactivity, long_queries
 from tillkeeper.plans import estimates, monitoring, security
 from tillkeeper.sources.tables import read_table, read_tables
@@ -49,7 +49,7 @@ def area_under_curve(scores, outcomes):
 
 @pytest.mark.parametrize("plan", WITHOUT_SQL)
 def test_odd_rows_give_whole_results_and_no_rows_give_none(spark, odd_dir, empty_dir, plan):
-    odd, empty = plan(spark, odd_dir), plan(spark, empty_dir)
+    odd, empty = in_2014(plan)(spark, odd_dir), in_2014(plan)(spark, empty_dir)
     assert not as_pandas(odd).isna().any(axis=None)
     assert (empty.dtypes, tuples(empty)) == (odd.dtypes, [])
 
@@ -90,7 +90,7 @@ def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_inactivity_scores_rank_well_and_ignore_later_orders(spark, small_dir):
-    scored = as_pandas(estimates.predict_customer_inactivity(spark, small_dir))
+    scored = as_pandas(in_2014(estimates.predict_customer_inactivity)(spark, small_dir))
     scores, outcomes = scored.inactivity_score, scored.went_inactive
     silence = exact(
         small_dir,
@@ -123,7 +123,7 @@ def test_inactivity_is_learned_from_a_planted_pattern(spark, shop):
             for number, (buyer, day) in enumerate([*bought, (404, "2012-01-01")])
         ],
     )
-    result = estimates.predict_customer_inactivity(spark, data)
+    result = in_2014(estimates.predict_customer_inactivity)(spark, data)
     scored = lookup(result, *result.columns)
     assert scored.pop(-1)[1] is True
     assert scored.keys() == {buyer for buyer, day in regulars + passers_by if day < "2013-07"}
@@ -131,7 +131,7 @@ def test_inactivity_is_learned_from_a_planted_pattern(spark, shop):
 
 
 def test_the_forecast_beats_last_years_mean_and_ignores_later_orders(spark, medium_dir):
-    result = estimates.forecast_monthly_sales(spark, medium_dir)
+    result = in_2014(estimates.forecast_monthly_sales)(spark, medium_dir)
     rows = as_pandas(result)
     actual = rows.actual_revenue.astype(float)
     means = exact(
@@ -162,15 +162,28 @@ def test_the_forecast_continues_a_trend_and_never_falls_below_zero(spark, shop):
     ]
     accounts = [dict(customer_id=territory, territory_id=territory) for territory in revenue]
     data = shop(lookups=LOOKUPS, order_headers=orders, customer_accounts=accounts)
-    rows = tuples(estimates.forecast_monthly_sales(spark, data))
+    rows = tuples(in_2014(estimates.forecast_monthly_sales)(spark, data))
     assert len(rows) == 18
     for territory, year, month, predicted, actual in rows:
         expected = revenue.get(territory, lambda n: 0)(35 + month)
         assert (year, predicted, actual) == (2014, pytest.approx(expected, abs=0.01), expected)
 
 
+def test_the_forecast_learns_from_orders_of_any_age(spark, shop):
+    data = shop(
+        lookups=LOOKUPS[:1],
+        customer_accounts=[dict(customer_id=1, territory_id=1)],
+        order_headers=[
+            dict(sales_order_id=n, order_date=f"{1990 + n // 12}-{n % 12 + 1:02}-09", total_due=100)
+            for n in range(0, 220)
+        ],
+    )
+    rows = estimates.forecast_monthly_sales(spark, data, date(2014, 1, 1))
+    assert all(0 < predicted < 100 for (predicted,) in tuples(rows, "forecast_revenue"))
+
+
 def test_long_query_scores_beat_the_scan_rule_without_seeing_outcomes(spark, small_dir):
-    scored = as_pandas(estimates.predict_long_running_queries(spark, small_dir))
+    scored = as_pandas(in_2014(estimates.predict_long_running_queries)(spark, small_dir))
     scans = exact(
         small_dir,
         """SELECT query_id, coalesce('scan' IN [a.access_kind FOR a IN accesses], false)::INT
@@ -195,14 +208,14 @@ def test_a_slow_table_is_learned_and_unseen_or_null_values_still_score(spark, sh
     recent = [query(table, 22) for table in ("Large", "Small", "New", None)]
     past = [query("Large", 21, 30_001), query("Small", 21, 30_000)] * 30
     log = [row | dict(query_id=number) for number, row in enumerate(recent + past)]
-    result = estimates.predict_long_running_queries(spark, shop(query_log=log * 2))
+    result = in_2014(estimates.predict_long_running_queries)(spark, shop(query_log=log * 2))
     large, small, *unknown = (score for _, score, _ in sorted(tuples(result)))
     assert small < 0.1 < min(unknown) <= max(unknown) < 0.9 < large
     assert len(unknown) == 2
 
 
 def test_segments_are_compact_and_ordered_by_spend(spark, small_dir):
-    rows = as_pandas(estimates.segment_customers(spark, small_dir))
+    rows = as_pandas(in_2014(estimates.segment_customers)(spark, small_dir))
     points = np.log1p(rows[["recency_days", "number_of_orders", "total_spent"]].astype(float))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(rows.segment).mean()
@@ -219,7 +232,7 @@ def test_equal_customers_share_a_segment(spark, shop):
         customer_accounts=[dict(customer_id=n) for n in range(4)],
         order_headers=[dict(sales_order_id=n, customer_id=n, total_due=-3) for n in (0, 1, 2, 9)],
     )
-    found = estimates.segment_customers(spark, data)
+    found = in_2014(estimates.segment_customers)(spark, data)
     assert sorted(tuples(found)) == [(n, 422, 1, -3, 1) for n in range(3)]
 
 

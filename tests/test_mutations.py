@@ -1,5 +1,6 @@
 """What onboarding, repricing, deletion and archival leave in a store. All people are made up."""
 
+import getpass
 import uuid
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -10,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import LOOKUPS
-from tests.support import assert_matches_sql, bag, lookup, sql_of, stopped_in, tuples
+from tests.support import assert_matches_sql, bag, in_2014, lookup, sql_of, stopped_in, tuples
 from tillkeeper.jobs import mutations
+from tillkeeper.jobs.auditing import OWN_AUDIT_IDS_AFTER
 from tillkeeper.operators import replay
 from tillkeeper.plans import changes, upkeep
 from tillkeeper.sources import files
@@ -177,21 +179,22 @@ def test_archival_previews_by_default_and_purges_every_archived_id(spark, shop):
     second = mutations.archive_customers(store, "ops", NOW, months=48, preview=False)
     assert tuples(first.counts().union(second.counts())) == [(2, 2, 2, 1), (1, 2, 3, 1)]
     assert lookup(second.archive, "archive_id", "customer_id") == {1: 2, 2: 3, 3: 3}
-    assert sorted(tuples(store.read("audit_log"), "audit_id")) == [(1,), (2,), (3,), (4,)]
+    statements = lookup(store.read("audit_log"), "audit_id", "source_no")
+    assert [statements[OWN_AUDIT_IDS_AFTER + seq] for seq in (1, 2, 3, 4)] == [1, 1, 2, 2]
     assert (store.read("alert_outbox").count(), store.read("order_headers").count()) == (2, 2)
 
 
 @pytest.mark.parametrize("arguments", [dict(months=0), dict(months=None), dict(preview=None)])
 def test_archival_refuses_bad_arguments(spark, empty_dir, arguments):
     with pytest.raises(ValueError):
-        changes.run_archival(spark, empty_dir, **arguments)
+        changes.archive_inactive_customers(spark, empty_dir, **arguments)
 
 
 def test_a_resumed_daily_job_leaves_a_log_that_replays_to_its_tables(spark, odd_dir, tmp_path):
     run, folder = changes.run_daily_changes, str(tmp_path)
     with stopped_in(mutations, "update_prices"):
-        run(spark, odd_dir, folder)
-    assert_matches_sql(run(spark, odd_dir, folder), sql_of(run), odd_dir)
+        in_2014(run)(spark, odd_dir, folder)
+    assert_matches_sql(in_2014(run)(spark, odd_dir, folder), sql_of(run), odd_dir)
     assert tuples(upkeep.job_history(spark, folder), "step_name", "outcome") == [
         ("onboarding", "succeeded"),
         ("repricing", "failed"),
@@ -205,3 +208,61 @@ def test_a_resumed_daily_job_leaves_a_log_that_replays_to_its_tables(spark, odd_
     for table, rows in snapshots.items():
         replayed = replay.replay(rows, store.read("change_log"), table).drop("last_seq")
         assert bag(replayed) == bag(store.read(table.name))
+
+
+def test_a_name_that_two_products_share_is_ambiguous(spark, shop):
+    data = shop(
+        products=[
+            dict(product_id=n, product_name=name) for n, name in enumerate(["Cap", "CAP ", " Cap"])
+        ],
+        price_requests=[
+            dict(request_id=1, product_name="cap", new_price=5),
+            dict(request_id=2, product_name=" cap", new_price=5),
+            dict(request_id=3, product_name="cap", new_price=5, product_id=1),
+            dict(request_id=4, product_name=" cap", new_price=5, product_id=9),
+        ],
+    )
+    assert sorted(tuples(changes.validate_price_requests(spark, data))) == [
+        (1, "ambiguous_name", None, None),
+        (2, "accepted", 2, 10),
+        (3, "accepted", 1, 10),
+        (4, "product_not_found", None, None),
+    ]
+
+
+def test_late_price_requests_are_applied_or_stored_as_superseded(spark, shop, tmp_path):
+    products = [dict(product_id=n) for n in (1, 2, 3)]
+    requests = [
+        dict(request_id=n, product_id=product, new_price=100 + n)
+        for n, product in ((5, 1), (2, 2), (3, 1), (8, 3))
+    ]
+    for arrived in (requests[:1], requests, requests):
+        data = shop(products=products, price_requests=arrived)
+        merged = changes.merge_price_batches(spark, data, str(tmp_path), batches=1)
+    assert lookup(merged, "product_id", "list_price") == {1: 105, 2: 102, 3: 108}
+    handled = Store(spark, str(tmp_path)).read("merged_price_requests")
+    outcomes = lookup(handled, "request_id", "outcome")
+    assert outcomes == {2: "accepted", 3: "superseded", 5: "accepted", 8: "accepted"}
+
+
+def test_a_second_daily_run_handles_the_requests_that_came_since(spark, shop, tmp_path):
+    prices = [dict(request_id=n, product_id=n, new_price=n) for n in (2, 1, 3)]
+    tables = dict(lookups=LOOKUPS, products=[dict(product_id=n) for n in (1, 2, 3)])
+    sign_up = dict(request_id=1, email_address="a@x.y")
+    changes.run_daily_changes(spark, shop(price_requests=prices[:1], **tables), str(tmp_path))
+    later = shop(price_requests=prices, customer_requests=[sign_up], **tables)
+    changes.run_daily_changes(spark, later, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    assert lookup(store.read("products"), "product_id", "list_price") == {1: 1, 2: 2, 3: 3}
+    assert (store.read("customer_accounts").count(), store.read("audit_log").count()) == (1, 4)
+
+
+def test_scaling_takes_any_condition_and_records_the_login_and_the_clock(spark, shop, tmp_path):
+    data, started = shop(products=[dict(product_id=n) for n in (706, 707)]), datetime.now()
+    scaled = changes.scale_product_prices(
+        spark, data, str(tmp_path), condition="product_id = 707", factor=Decimal("1.2")
+    )
+    assert lookup(scaled, "product_id", "list_price") == {706: 10, 707: 12}
+    (audited,) = Store(spark, str(tmp_path)).read("audit_log").collect()
+    assert audited.action_user == getpass.getuser()
+    assert started <= audited.action_date_time <= datetime.now()

@@ -5,7 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import CLUSTER_LIKE, assert_matches_sql, physical_plan, sql_of
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_matches_sql,
+    in_2014,
+    physical_plan,
+    sql_of,
+    written_plans,
+)
 from tillkeeper.cli import all_plans
 
 PLANS = all_plans()
@@ -43,24 +50,25 @@ CASES = {
 }
 
 
-def check(spark, name, data_dir):
-    result = PLANS[name](spark, data_dir)
+def check(spark, name, data_dir, written):
+    result = in_2014(PLANS[name])(spark, data_dir)
     assert_matches_sql(result, sql_of(PLANS[name]), data_dir, ordered=name in SORTED)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    for plan in (physical_plan(result), *written.pop(spark, [])):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """The selected checks, run side by side: on small tables each one leaves most cores idle."""
     selected = [i.callspec.params for i in request.session.items if i.parent is request.node]
-    with ThreadPoolExecutor(5) as pool:
+    with written_plans() as written, ThreadPoolExecutor(5) as pool:
         started = {}
         for params in selected:
             fixture, values = CASES[params["case"]]
             session = spark.newSession()
             for key, value in values.items():
                 session.conf.set(key, value)
-            arguments = session, params["name"], request.getfixturevalue(fixture)
+            arguments = session, params["name"], request.getfixturevalue(fixture), written
             started[params["name"], params["case"]] = pool.submit(check, *arguments)
         yield started
         pool.shutdown(cancel_futures=True)

@@ -5,7 +5,15 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_matches_sql, lookup, physical_plan, sql_of, stopped_in, tuples
+from tests.support import (
+    assert_matches_sql,
+    in_2014,
+    lookup,
+    physical_plan,
+    sql_of,
+    stopped_in,
+    tuples,
+)
 from tillkeeper.jobs import sales_totals
 from tillkeeper.plans import reports
 from tillkeeper.sources.store import Store
@@ -25,9 +33,9 @@ def test_amounts_count_per_line_or_per_order(spark, shop):
         order_details=[dict(sales_order_id=order) for order in (1, 1, 1, 2, 4, 99)],
     )
     columns = "month_name", "total_orders", "total_revenue", "avg_order_value"
-    by_line = reports.monthly_sales_report(spark, data)
-    by_order = reports.monthly_sales_report(spark, data, grain="order")
-    this_year = reports.monthly_sales_report(spark, data, None, None, datetime(2014, 1, 1, 0, 5))
+    by_line = in_2014(reports.monthly_sales_report)(spark, data)
+    by_order = in_2014(reports.monthly_sales_report)(spark, data, grain="order")
+    this_year = reports.monthly_sales_report(spark, data, run_time=datetime(2014, 1, 1, 0, 5))
     assert tuples(by_line, *columns) == [("December", 2, 350, Decimal("87.5"))]
     assert tuples(by_order, *columns) == [("December", 2, 150, 75)]
     assert tuples(this_year, *columns) == [("January", 1, 9, 9)]
@@ -39,6 +47,14 @@ def test_a_start_after_the_end_is_refused(spark, empty_dir, report):
         report(spark, empty_dir, start=date(2013, 5, 2), end=date(2013, 5, 1))
 
 
+@pytest.mark.parametrize("report", DATED)
+def test_omitted_dates_follow_the_run_time(spark, tiny_dir, report):
+    run_time, first = datetime(2014, 3, 16, 9), date(2014, 1, 1)
+    stated = tuples(report(spark, tiny_dir, first, run_time.date()))
+    assert stated == tuples(report(spark, tiny_dir, run_time=run_time)) != []
+    assert stated == tuples(report(spark, tiny_dir, first, run_time=run_time))
+
+
 def test_salespeople_share_ranks_and_may_lack_orders_or_quota(spark, shop):
     data = shop(
         persons=[
@@ -47,7 +63,7 @@ def test_salespeople_share_ranks_and_may_lack_orders_or_quota(spark, shop):
         ],
         order_headers=[dict(sales_order_id=n, sales_person_id=n, total_due=100) for n in (0, 1)],
     )
-    report = reports.salesperson_performance(spark, data)
+    report = in_2014(reports.salesperson_performance)(spark, data)
     assert tuples(report, "sales_rank", "quota_attainment_pct", "avg_order_value") == [
         (1, Decimal("33.33"), 100),
         (1, None, 100),
@@ -73,7 +89,7 @@ def test_people_are_linked_through_emails_and_phones_but_not_across_them(spark,
 
 
 def test_a_dated_report_scans_only_the_lines_and_columns_it_needs(spark, tiny_dir, cluster_like):
-    plan = physical_plan(reports.monthly_sales_report(spark, tiny_dir))
+    plan = physical_plan(in_2014(reports.monthly_sales_report)(spark, tiny_dir))
     assert "ReadSchema: struct<sales_order_id:bigint,order_qty:int>" in plan
     assert "GreaterThanOrEqual(sales_order_id," in plan
     assert "GreaterThanOrEqual(order_date," in plan
@@ -107,6 +123,21 @@ def test_a_late_order_corrects_only_its_month(spark, shop):
 def test_a_stopped_refresh_goes_on_with_the_unfinished_load(spark, tiny_dir, tmp_path):
     refresh = reports.refresh_monthly_sales
     with stopped_in(Store, "publish", lambda store, *_: store.version == 1):
-        refresh(spark, tiny_dir, str(tmp_path))
-    assert_matches_sql(refresh(spark, tiny_dir, str(tmp_path)), sql_of(refresh), tiny_dir)
+        in_2014(refresh)(spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(in_2014(refresh)(spark, tiny_dir, str(tmp_path)), sql_of(refresh), tiny_dir)
     assert Store(spark, str(tmp_path)).version == 3
+
+
+def test_a_later_refresh_counts_newer_late_and_tied_orders_once(spark, shop, tmp_path):
+    entered = {5: "2013-06-01", 6: "2013-06-01", 2: "2013-05-20", 9: "2013-07-01", 7: "2013-06-01"}
+    orders = [
+        dict(sales_order_id=n, customer_id=n % 2, total_due=n, modified_date=day)
+        for n, day in entered.items()
+    ]
+    lines = [dict(sales_order_id=n) for n in entered]
+    monday = shop(order_headers=[orders[0], orders[-1]], order_details=lines[:1])
+    tuesday = shop(order_headers=orders, order_details=lines)
+    totals = "total_orders", "unique_customers", "total_revenue"
+    for data, expected in ((monday, (1, 1, 5)), (tuesday, (5, 2, 29)), (tuesday, (5, 2, 29))):
+        refreshed = reports.refresh_monthly_sales(spark, data, str(tmp_path))
+        assert tuples(refreshed, *totals) == [expected]

@@ -9,13 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, database, failing_once, lookup, sql_of, tuples
+from tests.samples import LOOKUPS
+from tests.support import (
+    assert_matches_sql,
+    database,
+    failing_once,
+    lookup,
+    rows_moved,
+    settings,
+    sql_of,
+    tuples,
+)
+from tillkeeper.jobs.auditing import from_feed
 from tillkeeper.plans import streams
 from tillkeeper.plans.changes_sql import VALIDATED_PRICES
 from tillkeeper.sources import files
 from tillkeeper.sources.store import Store
 from tillkeeper.sources.tables import read_table, stream_table
-from tillkeeper.streaming import sink, tables, watches
+from tillkeeper.streaming import sink, watches
 
 SOURCES = {
     streams.stream_audit: "change_feed",
@@ -96,7 +107,7 @@ def test_a_running_stream_takes_in_files_as_they_come(spark, odd_dir, tmp_path):
                 query.processAllAvailable()
     finally:
         query.stop()
-    assert_matches_sql(store.read("audit_log"), sql_of(streams.stream_audit), odd_dir)
+    assert_matches_sql(from_feed(store, "audit_log"), sql_of(streams.stream_audit), odd_dir)
 
 
 def test_a_statement_that_arrives_in_parts_raises_each_alert_once(spark, odd_dir, tmp_path):
@@ -132,15 +143,45 @@ def test_invalid_price_requests_are_kept_with_their_reason(spark, odd_dir, tmp_p
     assert_matches_sql(invalid.select("request_id", "fault"), expected, odd_dir)
 
 
-def test_a_late_change_rewrites_one_bucket_and_revives_nothing(spark, shop, tmp_path):
+def test_a_late_change_revives_nothing(spark, shop, tmp_path):
     data = shop(
         products=[dict(product_id=n) for n in range(100)],
         change_feed=[dict(seq=1, new_row=dict(list_price=5)), dict(seq=2)],
     )
-    delivery, segments = Delivery(data, "change_feed", tmp_path), []
+    delivery = Delivery(data, "change_feed", tmp_path)
     for _ in range(2):
         delivery.next_part()
         standby = delivery.run(spark, streams.stream_standby_replica)
-        segments.append(set(Store(spark, delivery.store).segments("standby_products").values()))
     assert sorted(tuples(standby, "record_id")) == [(n,) for n in range(100) if n != 1]
-    assert (len(segments[1]), len(segments[1] - segments[0])) == (tables.MIN_BUCKETS, 1)
+
+
+@pytest.mark.parametrize(
+    ("plan", "source", "changed"),
+    [
+        (streams.stream_standby_replica, "change_feed", "list_price = 7"),
+        (streams.stream_price_updates, "price_requests", "list_price = 7"),
+        (streams.stream_customer_onboarding, "customer_requests", "customer_id >= 20000"),
+    ],
+)
+def test_a_small_batch_neither_rewrites_nor_shuffles_the_table(
+    spark, shop, tmp_path, plan, source, changed
+):
+    many, few = range(20_000), range(6)
+    # Made-up addresses.
+    data = shop(
+        lookups=LOOKUPS,
+        products=[dict(product_id=n, product_name=f"Bell {n}") for n in many],
+        persons=[dict(business_entity_id=n, emails=[f"{n}@x.example"]) for n in many],
+        customer_accounts=[dict(customer_id=n) for n in many],
+        change_feed=[dict(seq=n, record_id=n, new_row=dict(list_price=7)) for n in few],
+        price_requests=[dict(request_id=n, product_name=f"bell {n}", new_price=7) for n in few],
+        customer_requests=[dict(request_id=n, email_address=f"{n}@y.example") for n in few],
+    )
+    delivery = Delivery(data, source, tmp_path)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        for _ in range(2):
+            delivery.next_part()
+            with rows_moved(spark) as moved:
+                result = delivery.run(spark, plan)
+    assert 0 < max(moved) < 100
+    assert result.where(changed).count() == len(few)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_matches_sql,
     bag,
+    database,
     failing_once,
+    in_2014,
+    lookup,
     physical_plan,
     sql_of,
     stopped_in,
@@ -18,6 +21,7 @@ from tests.support import (
 from tillkeeper.jobs import backups, layouts, weekly
 from tillkeeper.plans import reports, upkeep
 from tillkeeper.sources import files
+from tillkeeper.sources.database import Database
 from tillkeeper.sources.schemas import PRODUCTS
 from tillkeeper.sources.store import SEGMENT, Store, replace
 from tillkeeper.sources.tables import read_sales_tables, read_tables
@@ -77,11 +81,38 @@ def test_half_written_layouts_are_built_again_and_serve_the_reports(spark, odd_d
     assert store.version == 1
 
     for report in TUNED_REPORTS:
-        result = report(spark, odd_dir, layout_store=store.location)
+        result = in_2014(report)(spark, odd_dir, layout_store=store.location)
         assert any("/tables/IX_" in path for path in result.inputFiles())
         assert_matches_sql(result, sql_of(report), odd_dir, ordered=True)
-    by_date = reports.orders_in_range(spark, odd_dir, layout_store=store.location)
+    by_date = in_2014(reports.orders_in_range)(spark, odd_dir, layout_store=store.location)
     assert "GreaterThanOrEqual(order_day,2013-01-01)" in physical_plan(by_date)
+    by_name = reports.product_search(spark, odd_dir, layout_store=store.location)
+    assert "StringStartsWith(lower_name,mountain)" in physical_plan(by_name)
+
+
+def test_reports_read_little_more_of_their_layouts_than_they_need(spark, medium_dir, tmp_path):
+    gain = in_2014(reports.measure_layout_gain)(spark, medium_dir, str(tmp_path))
+    measured = lookup(gain, "report_name", "report_rows", "report_total", "table_rows", "rows_read")
+    first_keys = [
+        ("total_due", "year(order_date) = 2013", "order_headers"),
+        ("list_price", "product_name ILIKE 'mountain%'", "products"),
+        ("total_revenue", "sales_person_id IS NOT NULL", "order_headers"),
+        ("total_spent", "true", "order_headers"),
+    ]
+    for report, (amount, qualifies, table) in zip(TUNED_REPORTS, first_keys, strict=True):
+        totals = f"SELECT count(*), sum({amount}) FROM ({sql_of(report)})"
+        sizes = f"SELECT count(*), count(*) FILTER ({qualifies}) FROM {table}"
+        *expected, needed = database(medium_dir).execute(f"FROM ({totals}), ({sizes})").fetchone()
+        listed, total, table_rows, rows_read = measured[report.__name__]
+        assert [listed, total, table_rows] == expected
+        assert listed <= rows_read <= min(table_rows, needed + table_rows / 4)
+        written = Store(spark, str(tmp_path)).read(report.__name__)
+        assert_matches_sql(written, sql_of(report), medium_dir)
+
+
+def test_empty_layouts_are_measured_as_zero(spark, empty_dir):
+    gain = reports.measure_layout_gain(spark, empty_dir)
+    assert tuples(gain.drop("report_name")) == [(0, 0, 0, 0)] * 4
 
 
 def test_new_orders_extend_the_layouts_and_the_weekly_job_sorts_them_in(spark, shop, tmp_path):
@@ -95,6 +126,7 @@ def test_new_orders_extend_the_layouts_and_the_weekly_job_sorts_them_in(spark, s
     assert sorted(tuples(report, "subject", "amount")) == [("NONE", 0), ("REBUILD", 1)]
     by_customer = Store(spark, folder).read(layouts.ORDERS_BY_CUSTOMER.name)
     assert tuples(by_customer, "customer_id") == [(1,), (5,), (9,)]
+    assert bag(upkeep.run_weekly_maintenance(spark, later, folder)) >= bag(report)
 
 
 def test_merging_changes_rewrites_only_the_segments_they_touch(spark, shop):
@@ -119,18 +151,31 @@ def test_merging_changes_rewrites_only_the_segments_they_touch(spark, shop):
     assert tuples(layouts.inspect(store, layout, "list_price"), "misplaced_rows") == [(0,)]
 
 
+def test_a_later_refresh_applies_late_changes_but_none_over_a_newer_one(spark, shop, tmp_path):
+    products = [dict(product_id=n, product_name="Mountain", list_price=200) for n in (1, 2, 3, 4)]
+    feed = [
+        dict(seq=seq, record_id=key)
+        | dict(new_row=price and dict(product_name="Mountain", list_price=price))
+        for seq, key, price in ((5, 1, 500), (6, 2, None), (1, 1, 101), (2, 2, 102), (3, 3, 300))
+    ]
+    for arrived in (feed[:2], [*feed, dict(seq=9, record_id=4)]):
+        data = shop(products=products, change_feed=arrived)
+        found = upkeep.refresh_product_layout(spark, data, str(tmp_path), batches=1)
+    assert lookup(found, "product_id", "list_price") == {1: 500, 3: 300}
+
+
 def test_the_weekly_job_retries_resumes_and_keeps_the_last_good_backup(spark, shop, tmp_path):
     data = shop(
         order_headers=[dict(sales_order_id=1, customer_id=404)],
         order_details=[dict(sales_order_id=1)] * 2,
     )
-    store, tables = stored_segments(spark, [1, 7]), read_sales_tables(spark, data)
+    store, tables = stored_segments(spark, [1, 7]), Database(spark, data)
     location = str(tmp_path / "weekly")
-    backups.back_up_full(spark, location, {"last_week": spark.range(1)})
+    backups.back_up_full(Database(spark, data, ["order_headers"]), location)
 
     with failing_once(weekly, "compact"), stopped_in(backups, "row_counts"):
         weekly.run_weekly_maintenance(store, tables, [BY_KEY], location, date(2014, 7, 1))
-    assert backups.open_backup(spark, location, "full").notes["row_counts"] == {"last_week": 1}
+    assert backups.open_backup(spark, location, "full").notes["row_counts"] == {"order_headers": 1}
 
     reopened = Store(spark, store.location)
     report = weekly.run_weekly_maintenance(reopened, tables, [BY_KEY], location, date(2014, 7, 2))

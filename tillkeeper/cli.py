@@ -25,6 +25,9 @@ from tillkeeper.session import get_session
 
 MODULES = (reports, changes, auditing, security, recovery, monitoring, upkeep, streams, estimates)
 
+# A backup in a scratch folder would be gone when the command ends.
+ALWAYS_REQUIRED = {"backups"}
+
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by name."""
@@ -72,7 +75,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     option = {"type": _reader(kind, type(None) in others)}
     if Ellipsis in others:
         option["nargs"] = "+"
-    if parameter.default is parameter.empty:
+    if parameter.default is parameter.empty or parameter.name in ALWAYS_REQUIRED:
         return option | {"required": True}
     shown = " ".join(map(str, parameter.default)) if Ellipsis in others else parameter.default
     return option | {"default": parameter.default, "help": f"default: {shown}"}

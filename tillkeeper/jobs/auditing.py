@@ -1,37 +1,88 @@
-"""Keeping the stored audit log and alert outbox. Alerts are rows; no mail is sent."""
+"""Keeping the stored audit log and alert outbox. Alerts are rows; no mail is sent.
+
+Both tables are shared by the shipped change feed and the store's own changes, whose numbers have
+nothing to do with each other. So every row names its `origin`, and repeats are told within it.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillkeeper.jobs.incremental import unseen
 from tillkeeper.operators import audit
+from tillkeeper.operators.changes import changes_to
+from tillkeeper.operators.rows import not_yet_in
+from tillkeeper.sources.schemas import TrackedTable
+from tillkeeper.sources.scratch import materialize, scratch_scope
 from tillkeeper.sources.store import Store, Write, append, replace
 
 AUDIT_LOG = "audit_log"
 ALERT_OUTBOX = "alert_outbox"
 
+# The origins. A row's `source_no` is its seq, request_id or statement number there.
+FEED, PRICE_REQUEST, SIGN_UP, STATEMENT = "feed", "request", "sign_up", "statement"
+
+# A feed row's audit id is its seq. The store's own changes count on from far above any seq.
+OWN_AUDIT_IDS_AFTER = 8 * 10**15
+
+
+def from_feed(store: Store, table: str) -> DataFrame:
+    """The rows that the change feed put into the audit log or the outbox."""
+    return store.read(table).where(F.col("origin") == FEED).drop("origin", "source_no")
+
 
 def new_audit_rows(store: Store, audited: DataFrame) -> Write:
-    """The write that adds those `audited_changes` that the audit log lacks."""
-    return append(AUDIT_LOG, audit.audit_rows(unseen(store, audited, ["audit_id"], AUDIT_LOG)))
+    """The write that adds those `audited_changes` of the feed that the audit log lacks."""
+    return append(AUDIT_LOG, _feed_audit_rows(_lacking(store, AUDIT_LOG, audited, ["audit_id"])))
 
 
 def new_alerts(store: Store, alerting: DataFrame) -> Write:
-    """The write that adds those alerts for the `alerting_changes` that the outbox lacks."""
-    raised = audit.alerts(alerting)
-    return append(ALERT_OUTBOX, unseen(store, raised, ["statement_id", "subject"], ALERT_OUTBOX))
+    """The write that adds those alerts for the feed's `alerting_changes` that the outbox lacks."""
+    raised = _lacking(store, ALERT_OUTBOX, audit.alerts(alerting), ["statement_id", "subject"])
+    return append(ALERT_OUTBOX, raised.withColumn("origin", F.lit(FEED)))
+
 
+def own_trail(changes: DataFrame, origin: str) -> list[Write]:
+    """The audit rows and alerts for new changes of the store's own, which have a `source_no`."""
+    rows = audit.described(audit.audited_changes(changes, "source_no"))
+    rows = rows.withColumn("audit_id", F.col("audit_id") + OWN_AUDIT_IDS_AFTER)
+    stamp = F.lit(origin).alias("origin")
+    return [
+        append(AUDIT_LOG, rows.select(*rows.drop("source_no").columns, stamp, "source_no")),
+        append(ALERT_OUTBOX, audit.alerts(audit.alerting_changes(changes)).select("*", stamp)),
+    ]
 
-def write_audit_log(store: Store, feed: DataFrame, start_over: bool = False) -> DataFrame:
-    """Audit the feed and return the whole audit log. Earlier rows stay unless `start_over`."""
-    audited = audit.audited_changes(feed)
+
+@scratch_scope()
+def write_audit_log(
+    store: Store, feed: DataFrame, *tables: TrackedTable, start_over: bool = False
+) -> DataFrame:
+    """Audit the feed's changes to the tables, and return all such rows of the audit log.
+
+    `start_over` drops the earlier ones first. Rows of other tables and origins always stay.
+    """
+    audited = audit.audited_changes(changes_to(feed, *tables))
     if start_over:
-        store.publish(replace(AUDIT_LOG, audit.audit_rows(audited)))
+        names = [table.feed_name for table in tables]
+        is_redone = (F.col("origin") == FEED) & F.col("table_name").isin(names)
+        others = store.read(AUDIT_LOG).where(~is_redone)
+        store.publish(replace(AUDIT_LOG, others.unionByName(_feed_audit_rows(audited))))
     else:
         store.publish(new_audit_rows(store, audited))
-    return store.read(AUDIT_LOG)
+    return changes_to(from_feed(store, AUDIT_LOG), *tables)
 
 
+@scratch_scope()
 def write_alerts(store: Store, feed: DataFrame) -> DataFrame:
-    """Raise the feed's alerts and return the whole outbox."""
+    """Raise the feed's alerts, and return all that it has raised so far."""
     store.publish(new_alerts(store, audit.alerting_changes(feed)))
-    return store.read(ALERT_OUTBOX)
+    return from_feed(store, ALERT_OUTBOX)
+
+
+def _feed_audit_rows(audited: DataFrame) -> DataFrame:
+    origin = {"origin": F.lit(FEED), "source_no": F.col("audit_id")}
+    return audit.audit_rows(audited).withColumns(origin)
+
+
+def _lacking(store: Store, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    if table not in store:
+        return rows
+    return not_yet_in(materialize(rows.distinct()), from_feed(store, table), keys)

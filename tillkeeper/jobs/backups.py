@@ -1,12 +1,18 @@
-"""Full, differential and log backups, and restores from them.
+"""Full, differential and log backups of a database, and restores from them.
 
 Each backup is a store of its own, whose notes say what it holds and what it follows on from. The
 notes are published after the last table, so an unfinished backup cannot be opened. A *mark* is the
 seq of the last change that a backup includes; None means before all changes.
+
+Customers and products are backed up by record, with the help of the change log. Of every other
+table, such as the archive and the audit log, a backup holds the segments that are new since the
+backup it follows, and lists the ids of all.
 """
 
+import itertools
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +20,16 @@ from pyspark.sql import functions as F
 from tillkeeper.operators import replay
 from tillkeeper.operators.integrity import compare_copy
 from tillkeeper.operators.rows import row_counts, union_all
-from tillkeeper.sources.schemas import TRACKED_TABLES
-from tillkeeper.sources.store import Store, Written, replace
+from tillkeeper.sources import files
+from tillkeeper.sources.database import Database
+from tillkeeper.sources.schemas import CHANGE_LOG, TRACKED_TABLES
+from tillkeeper.sources.store import SEGMENT, Store, Written, append, replace
 
 FULL, DIFFERENTIAL, LOG = "full", "differential", "log"
 CHANGES = "changes"
 
+_TRACKED = {table.name: table for table in TRACKED_TABLES}
+
 
 class BackupError(Exception):
     """A backup is missing, would be replaced unasked, or does not follow on from the one before."""
@@ -33,78 +43,116 @@ def open_backup(spark: SparkSession, location: str, kind: str) -> Store:
     return backup
 
 
-def back_up_full(
-    spark: SparkSession,
-    location: str,
-    tables: Mapping[str, DataFrame],
-    mark: int | None = None,
-    overwrite: bool = False,
-) -> Store:
-    """Copy the tables, which hold all changes up to `mark`, and record their row counts."""
-    return _write_backup(Store(spark, location), tables, overwrite, kind=FULL, mark=mark)
+def latest_full(database: Database, folder: str) -> Store | None:
+    """The newest full backup in the folder that was taken of this database, if there is one.
+
+    For input tables that means of the very files that they consist of now.
+    """
+    current = {} if database.is_live else database.segment_ids()
+    names = files.list_names(database.spark, folder)
+    stored = (Store(database.spark, f"{folder}/{name}") for name in names)
+    fitting = [
+        backup
+        for backup in stored
+        if (backup.notes.get("kind"), backup.notes.get("database")) == (FULL, database.identity)
+        and all(name in backup for name in _TRACKED.keys() & database.table_names)
+        and all(backup.notes["segments"].get(name) == ids for name, ids in current.items())
+    ]
+    return max(fitting, key=lambda backup: backup.notes["finished_at"], default=None)
+
+
+def back_up_full(database: Database, location: str, overwrite: bool = False) -> Store:
+    """Copy all tables, and record their row counts."""
+    segments = database.segment_ids()
+    return _write(database, location, {}, segments, overwrite, kind=FULL, mark=database.mark())
 
 
 def back_up_differential(
-    full: Store,
-    location: str,
-    tables: Mapping[str, DataFrame],
-    mark: int | None,
-    overwrite: bool = False,
+    database: Database, full: Store, location: str, mark: int | None, overwrite: bool = False
 ) -> Store:
     """Store how the tables, as of `mark`, differ from their copies in the full backup.
 
-    A table's first column must be its key. Each differential stands alone beside its full backup.
+    Only the records that the log names are compared. A snapshot table whose files were replaced
+    since has changed without a log, and is compared whole.
     """
-    differences = {
-        name: replay.difference(full.read(name), rows, rows.columns[0])
-        for name, rows in tables.items()
-    }
-    return _write_backup(
-        Store(full.spark, location),
-        differences,
-        overwrite,
-        kind=DIFFERENTIAL,
-        mark=mark,
-        full_name=full.notes["name"],
-        full_id=full.notes["id"],
+    _check_same_database(full, database.identity)
+    changes = replay.up_to_mark(replay.after_mark(database.log(), full.notes["mark"]), mark)
+    current, differences = database.segment_ids(), {}
+    for name in _TRACKED.keys() & database.table_names:
+        table, copy = _TRACKED[name], full.read(name)
+        if database.is_live or current[name] == full.notes["segments"][name]:
+            differences[name] = replay.net_difference(copy, changes, table)
+        else:
+            later = replay.replay(database.store.read(name), changes, table).drop("last_seq")
+            differences[name] = replay.difference(copy, later, table.key)
+    details = {"mark": mark, "full_name": full.notes["name"], "full_id": full.notes["id"]}
+    segments = _new_segments(database, full, skip=list(_TRACKED))
+    return _write(
+        database, location, differences, segments, overwrite, kind=DIFFERENTIAL, **details
     )
 
 
 def back_up_log(
-    location: str, feed: DataFrame, after: int | None, mark: int | None, overwrite: bool = False
+    database: Database,
+    previous: Store | None,
+    location: str,
+    mark: int | None,
+    overwrite: bool = False,
+    **details,
 ) -> Store:
-    """Store every change after seq `after` and up to `mark`, once each and with whole images."""
-    changes = replay.up_to_mark(replay.after_mark(feed, after), mark).distinct()
-    reached = max(after, mark, key=_position)
-    backup = Store(feed.sparkSession, location)
-    return _write_backup(backup, {CHANGES: changes}, overwrite, kind=LOG, after=after, mark=reached)
-
-
-def export_log(folder: str, export_no: int, feed: DataFrame, mark: int | None) -> Store:
-    """Write the numbered instalment of the log, which starts at the stored mark of the one before.
-
-    A complete instalment is left as it is; one that stopped midway is written again.
+    """Store every change after the `previous` backup and up to `mark`, once, with whole images."""
+    if previous is not None:
+        _check_same_database(previous, database.identity)
+    after = None if previous is None else previous.notes["mark"]
+    changes = replay.up_to_mark(replay.after_mark(database.log(), after), mark).distinct()
+    logged = [*_TRACKED, CHANGE_LOG] if database.is_live else database.table_names
+    details |= {"kind": LOG, "after": after, "mark": max(after, mark, key=_position)}
+    segments = _new_segments(database, previous, skip=logged)
+    return _write(database, location, {CHANGES: changes}, segments, overwrite, **details)
+
+
+def export_log(database: Database, folder: str, moments: Sequence[datetime] = ()) -> list[Store]:
+    """Bring the folder's numbered log backups up to date, and return them all.
+
+    Each moment that has no export yet gets one, up to the last change made before it, and a final
+    one takes whatever is new. A change that arrived after the export of its seq range is added to
+    that export. So after any run, every change is in exactly one export.
     """
-    spark = feed.sparkSession
-    export = Store(spark, _export_location(folder, export_no))
-    if export.version:
-        return export
-    after = None
-    if export_no > 1:
-        after = open_backup(spark, _export_location(folder, export_no - 1), LOG).notes["mark"]
-    return back_up_log(export.location, feed, after, mark)
-
-
-def verify_backup(backup: Store, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Read a full backup back and compare every table with its source, value by value."""
+    locations = (f"{folder}/log_{number:06d}" for number in itertools.count(1))
+    stores = (Store(database.spark, location) for location in locations)
+    exports = list(itertools.takewhile(lambda export: export.version, stores))
+    if exports:
+        _check_same_database(exports[-1], database.identity)
+        _add_late_changes(exports, database.log())
+
+    moments = [*moments, None]
+    for moment, mark in zip(moments, replay.marks_before(database.log(), moments)):
+        label = moment and moment.isoformat()
+        is_done = label in (export.notes["moment"] for export in exports)
+        if is_done and (moment or not _is_behind(exports[-1], database, mark)):
+            continue
+        first = latest_full(database, folder) if database.is_live and not exports else None
+        location = f"{folder}/log_{len(exports) + 1:06d}"
+        previous = exports[-1] if exports else first
+        exports.append(back_up_log(database, previous, location, mark, moment=label))
+    return exports
+
+
+def compare_tables(copy: Store, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Read a full backup or a restored database, and compare it with its source value by value."""
     return union_all(
-        compare_copy(source, backup.read(name)).select(
-            F.lit(backup.notes["name"]).alias("backup_name"), F.lit(name).alias("table_name"), "*"
-        )
+        compare_copy(source, copy.read(name)).select(F.lit(name).alias("table_name"), "*")
         for name, source in tables.items()
     )
 
 
+def check_equal(copy: Store, database: Database) -> None:
+    """Fail unless the copy has exactly the rows of every table of the database."""
+    compared = compare_tables(copy, database.tables()).where("mismatched_rows > 0")
+    if differing := [row.table_name for row in compared.select("table_name").collect()]:
+        raise BackupError(f"{copy.location} differs from the database in {sorted(differing)}")
+
+
 def restore(
     target: Store, full: str, differential: str | None = None, logs: Sequence[str] = ()
 ) -> None:
@@ -114,64 +162,145 @@ def restore(
     step is done. A restore that stopped is simply run again.
     """
     base = open_backup(target.spark, full, FULL)
-    tables, mark = _contents(base), base.notes["mark"]
+    chain, mark = [base], base.notes["mark"]
+    tables = {name: base.read(name) for name in _TRACKED if name in base.notes["segments"]}
 
     if differential is not None:
-        changed = open_backup(target.spark, differential, DIFFERENTIAL)
+        chain.append(changed := open_backup(target.spark, differential, DIFFERENTIAL))
         if changed.notes["full_id"] != base.notes["id"]:
             raise BackupError(f"{differential} was not taken against the full backup now at {full}")
-        for name, differing in _contents(changed).items():
-            tables[name] = replay.apply_difference(tables[name], differing, differing.columns[0])
+        tables = {
+            name: replay.apply_difference(rows, changed.read(name), _TRACKED[name].key)
+            for name, rows in tables.items()
+            if name in changed.notes["row_counts"]
+        }
         mark = changed.notes["mark"]
 
-    if logs:
-        feed, mark = _read_log_chain(target.spark, logs, mark)
-        for table in TRACKED_TABLES:
-            if table.name in tables:
-                tables[table.name] = replay.replay(tables[table.name], feed, table).drop("last_seq")
-
-    target.publish(*(replace(*table) for table in tables.items()), notes={"restored_to": mark})
-
-
-def _contents(backup: Store) -> dict[str, DataFrame]:
-    return {name: backup.read(name) for name in backup.notes["row_counts"]}
-
-
-def _read_log_chain(
-    spark: SparkSession, locations: Sequence[str], mark: int | None
-) -> tuple[DataFrame, int | None]:
-    """The changes after `mark` in consecutive log backups, and the mark that they lead to."""
-    parts = []
-    for location in locations:
-        backup = open_backup(spark, location, LOG)
-        start, end = backup.notes["after"], backup.notes["mark"]
+    exports, end = _open_logs(base, logs, mark)
+    tables |= _assemble_segments([*chain, *exports])
+    if exports:
+        # Changes up to `mark` are replayed too. That alters nothing, unless one arrived late.
+        feed = union_all(export.read(CHANGES) for export in exports)
+        for name in _TRACKED.keys() & tables:
+            tables[name] = replay.replay(tables[name], feed, _TRACKED[name]).drop("last_seq")
+        if base.notes["database"] is not None:
+            earlier = tables.get(CHANGE_LOG, feed.limit(0))
+            tables[CHANGE_LOG] = earlier.unionByName(replay.after_mark(feed, mark))
+
+    target.publish(*(replace(*table) for table in tables.items()), notes={"restored_to": end})
+
+
+def _open_logs(
+    full: Store, locations: Sequence[str], mark: int | None
+) -> tuple[list[Store], int | None]:
+    """Log backups that follow on from `mark` and from each other, and the mark they lead to."""
+    exports = [open_backup(full.spark, location, LOG) for location in locations]
+    for export in exports:
+        _check_same_database(export, full.notes["database"])
+        start, end = export.notes["after"], export.notes["mark"]
         if not _position(start) <= _position(mark) <= _position(end):
-            raise BackupError(f"{location} runs from {start} to {end}; the tables are at {mark}")
-        parts.append(replay.after_mark(backup.read(CHANGES), mark))
+            raise BackupError(f"{export.location} runs from {start} to {end}, not on from {mark}")
         mark = end
-    return union_all(parts), mark
+    return exports, mark
 
 
-def _write_backup(
-    backup: Store, tables: Mapping[str, DataFrame], overwrite: bool, **details
+def _assemble_segments(chain: Sequence[Store]) -> dict[str, DataFrame]:
+    """The tables without a log, each as the last backup that covers it lists it."""
+    wanted = {
+        name: backup.notes["segments"][name]
+        for backup in sorted(chain, key=lambda backup: backup.notes["database_version"])
+        for name in backup.notes["held"].keys() - _TRACKED.keys()
+    }
+    tables = {}
+    for name, ids in wanted.items():
+        parts, missing = [], set(ids)
+        for backup in (backup for backup in chain if name in backup.notes["row_counts"]):
+            held = set(backup.notes["held"][name])
+            parts.append(backup.read(name, None if held <= missing else held & missing))
+            missing -= held
+        if missing:
+            raise BackupError(f"a backup with rows of {name} is missing from the chain")
+        tables[name] = union_all(parts)
+    return tables
+
+
+def _add_late_changes(exports: Sequence[Store], feed: DataFrame) -> None:
+    stored = union_all(export.read(CHANGES).select("seq") for export in exports)
+    covered = replay.after_mark(feed, exports[0].notes["after"])
+    covered = replay.up_to_mark(covered, exports[-1].notes["mark"])
+    late = covered.select("seq").distinct().join(stored, "seq", "left_anti")
+    reached = (F.count_if(F.col("seq") <= F.lit(export.notes["mark"])) for export in exports)
+    totals = itertools.pairwise([0, *late.agg(*reached).first()])
+    for export, (before, total) in zip(exports, totals):
+        if total > before:
+            own = replay.after_mark(feed, export.notes["after"])
+            own = replay.up_to_mark(own, export.notes["mark"]).join(late, "seq", "left_semi")
+            counts = dict(export.notes["row_counts"])
+            counts[CHANGES] += total - before
+            export.publish(append(CHANGES, own.distinct()), notes={"row_counts": counts})
+
+
+def _is_behind(export: Store, database: Database, mark: int | None) -> bool:
+    has_new_rows = database.store.version > export.notes["database_version"]
+    return has_new_rows or _position(mark) > _position(export.notes["mark"])
+
+
+def _new_segments(
+    database: Database, since: Store | None, skip: Sequence[str]
+) -> dict[str, list[str] | None]:
+    """Per table, the ids of the segments that `since` does not list; None if nothing is new."""
+    known = {} if since is None else since.notes["segments"]
+    return {
+        name: sorted(set(ids) - set(known[name])) or None if name in known else ids
+        for name, ids in database.segment_ids().items()
+        if name not in skip
+    }
+
+
+def _write(
+    database: Database,
+    location: str,
+    records: Mapping[str, DataFrame],
+    segments: Mapping[str, list[str] | None],
+    overwrite: bool,
+    **details,
 ) -> Store:
+    backup = Store(database.spark, location)
     if backup.version and not overwrite:
-        raise BackupError(f"{backup.location} already holds a backup")
+        raise BackupError(f"{location} already holds a backup")
+    copied = {name: ids for name, ids in segments.items() if ids is not None}
+    tables = {name: _read_segments(database.store, name, ids) for name, ids in copied.items()}
+    tables |= records
+    details |= {
+        "name": location.rstrip("/").rpartition("/")[2],
+        "id": uuid.uuid4().hex,
+        "database": database.identity,
+        "database_version": database.store.version,
+        "segments": database.segment_ids(),
+        "held": segments,
+    }
 
     def describe(written: Written) -> dict:
-        copies = {name: written[name] for name in tables}
-        return details | {
-            "name": backup.location.rstrip("/").rpartition("/")[2],
-            "id": uuid.uuid4().hex,
-            "row_counts": row_counts(**copies).first().asDict(),
-        }
+        counts = row_counts(**{name: written[name] for name in tables}).first().asDict()
+        return details | {"row_counts": counts, "finished_at": datetime.now(UTC).isoformat()}
 
     backup.publish(*(replace(*table) for table in tables.items()), notes=describe)
     return backup
 
 
-def _export_location(folder: str, export_no: int) -> str:
-    return f"{folder}/log_{export_no:06d}"
+def _read_segments(store: Store, table: str, ids: Sequence[str]) -> DataFrame:
+    """The rows of some segments. Several are labelled by id, so that a restore can pick."""
+    labels = store.segment_ids(table)
+    if len(ids) <= 1 or table in _TRACKED:
+        return store.read(table, [labels[segment] for segment in ids])
+    return union_all(
+        store.read(table, [labels[segment]]).withColumn(SEGMENT, F.lit(segment)) for segment in ids
+    )
+
+
+def _check_same_database(backup: Store, identity: str | None) -> None:
+    if backup.notes["database"] != identity:
+        raise BackupError(f"{backup.location} is a backup of another database")
 
 
 def _position(mark: int | None) -> float:

@@ -1,6 +1,8 @@
 """The daily job: onboarding, repricing and archival, in turn, on one store."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 from tillkeeper.functions.dates import moment, months_before
 from tillkeeper.jobs import mutations
 from tillkeeper.jobs.auditing import ALERT_OUTBOX, AUDIT_LOG
+from tillkeeper.jobs.incremental import unseen
 from tillkeeper.jobs.runs import run_step
 from tillkeeper.operators.archival import check_months
 from tillkeeper.operators.changes import action_type, changes_to
 from tillkeeper.operators.rows import union_all
-from tillkeeper.sources.schemas import CUSTOMERS, PRODUCTS
+from tillkeeper.sources.schemas import CHANGE_LOG, CUSTOMERS, PRODUCTS
 from tillkeeper.sources.store import Store
 
 
@@ -24,8 +27,9 @@ def run_daily_changes(
     run_time: datetime,
     months: int = 36,
 ) -> None:
-    """Run the day's steps. Called again for the same day, it does only those left unfinished.
+    """Run the day's steps in turn.
 
+    Called again for the same day, it does those left unfinished and those that have new requests.
     An account that never ordered counts as inactive, which would remove each new customer on the
     day they join. Accounts created within the last `months` are therefore spared.
     """
@@ -41,8 +45,13 @@ def run_daily_changes(
         newcomers = _created_since(store, months_before(run_time, months))
         mutations.archive_customers(store, user, run_time, months, preview=False, spare=newcomers)
 
-    for step in (onboarding, repricing, archival):
-        run_step(store, f"daily {run_time.date()}", step.__name__, step)
+    def has_new(requests: DataFrame, handled: tuple[str, ...]) -> Callable[[], bool]:
+        return lambda: not unseen(store, requests, ["request_id"], *handled).isEmpty()
+
+    step = partial(run_step, store, f"daily {run_time.date()}")
+    step("onboarding", onboarding, is_due_again=has_new(sign_ups, mutations.HANDLED_SIGN_UPS))
+    step("repricing", repricing, is_due_again=has_new(price_requests, mutations.HANDLED_PRICES))
+    step("archival", archival)
 
 
 def store_summary(store: Store) -> DataFrame:
@@ -71,7 +80,7 @@ def store_summary(store: Store) -> DataFrame:
 
 def _created_since(store: Store, since: datetime) -> DataFrame:
     return (
-        changes_to(store.read(mutations.CHANGE_LOG), CUSTOMERS)
+        changes_to(store.read(CHANGE_LOG), CUSTOMERS)
         .where((action_type() == "INSERT") & (F.col("action_ts") >= moment(since)))
         .select(F.col("record_id").alias("customer_id"))
     )

@@ -3,14 +3,86 @@
 import itertools
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillkeeper.operators.rows import not_yet_in, union_all
 from tillkeeper.sources.scratch import materialize
-from tillkeeper.sources.store import SEGMENT, Store, Write, replace
+from tillkeeper.sources.store import SEGMENT, Store, Write, append, replace
+
+# A keyed table is rewritten once its pending changes amount to this share of it.
+FOLD_AT_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per `key` that is changed by appending to a second table.
+
+    `combine` lists the aggregates that make one row of a key's stored row and its pending changes.
+    """
+
+    name: str
+    key: str
+    combine: Sequence[Column]
+
+    def create(self, store: Store, rows: DataFrame) -> None:
+        """Store the first rows, unless the table exists."""
+        if self.name not in store:
+            self._rewrite(store, rows)
+
+    def change(self, rows: DataFrame) -> Write:
+        """The write that adds changes. It neither reads nor rewrites the table."""
+        return append(self._pending, rows)
+
+    def read(self, store: Store) -> DataFrame:
+        """The current rows. Only those with pending changes are grouped."""
+        rows, pending = store.read(self.name), store.read(self._pending)
+        keys = pending.select(self.key).distinct()
+        versions = union_all([rows.join(keys, self.key, "left_semi"), pending])
+        changed = versions.groupBy(self.key).agg(*self.combine)
+        return rows.join(keys, self.key, "left_anti").unionByName(changed)
+
+    def fold_if_due(self, store: Store) -> None:
+        """Fold many pending changes in. Per change, that rewrites a constant number of rows."""
+        if store.read(self._pending).count() > FOLD_AT_SHARE * store.notes[f"rows_of_{self.name}"]:
+            self._rewrite(store, self.read(store))
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.name}_pending"
+
+    def _rewrite(self, store: Store, rows: DataFrame) -> None:
+        store.publish(
+            replace(self.name, rows),
+            replace(self._pending, rows.limit(0)),
+            notes=lambda written: {f"rows_of_{self.name}": written[self.name].count()},
+        )
+
+
+def highest_ever(store: Store, counter: str, ids: Mapping[str, Sequence[Column]]) -> dict[str, int]:
+    """The highest value that each named id has had in the given tables; absent if it had none.
+
+    The answer is noted with the segments it covers, and published with the store's next change. So
+    a later call for the same `counter` reads only the segments written since, by whichever job.
+    """
+    noted = store.notes.get(counter, {"highest": {}, "covers": []})
+    segments = {table: store.segment_ids(table) for table in ids if table in store}
+    covered, highest = set(noted["covers"]), dict(noted["highest"])
+    unread = [
+        store.read(table, labels).select(*ids[table])
+        for table, by_id in segments.items()
+        if (labels := [label for segment, label in by_id.items() if segment not in covered])
+    ]
+    if unread:
+        rows = union_all(unread)
+        for name, value in zip(rows.columns, rows.agg(*map(F.max, rows.columns)).first()):
+            if value is not None:
+                highest[name] = max(value, highest.get(name, value))
+    store.notes[counter] = {"highest": highest, "covers": list(itertools.chain(*segments.values()))}
+    return highest
 
 
 def unseen(store: Store, rows: DataFrame, keys: Sequence[str], *tables: str) -> DataFrame:
@@ -39,6 +111,7 @@ def upsert(
     """Rewrite only the segments of `table` into which `batch` falls.
 
     `merge` gets their present rows, or None if there is no table yet, and returns their new rows.
+    The labels are fetched, so they must be few whatever the data: days or months, for example.
     """
     if table not in store:
         return replace(table, in_segments(merge(None), label))

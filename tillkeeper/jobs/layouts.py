@@ -1,11 +1,10 @@
 """Sorted, narrow copies of tables that do the work of indexes, and their upkeep.
 
 A layout is a store table whose segments each hold a stretch of the sort key, so a filter on that
-key skips most files. A segment *overlaps* if it starts below the end of an earlier one. Rows are
-only ever handled by Spark; what is collected here is one key range per segment.
+key skips most files. A segment *overlaps* if it starts below the end of an earlier one. Rows and
+key ranges stay in Spark. Only the labels of rewritten segments are fetched, for the store's list.
 """
 
-import itertools
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
@@ -14,17 +13,22 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillkeeper.functions.money import money_total, or_zero
-from tillkeeper.operators.ordered import max_before, previous, scan_groups
-from tillkeeper.operators.replay import after_mark, net_changes
-from tillkeeper.operators.rows import small_table, union_all
-from tillkeeper.operators.sales import ORDER_DAY
+from tillkeeper.operators.ordered import following, max_before, previous, scan_groups, sum_before
+from tillkeeper.operators.replay import net_changes
+from tillkeeper.operators.rows import union_all
+from tillkeeper.operators.sales import LOWER_NAME, ORDER_DAY
+from tillkeeper.operators.skew import spread_join
 from tillkeeper.operators.storage import REBUILD_FROM_PCT, REORGANIZE_ABOVE_PCT
 from tillkeeper.sources.schemas import TrackedTable
-from tillkeeper.sources.scratch import materialize
+from tillkeeper.sources.scratch import materialize, scratch_scope
 from tillkeeper.sources.store import SEGMENT, Store, Write, append, replace
 
 TIMES_BUILT = "times_built"
 LABELS_PER_VERSION = 10**9
+# Small pages let a filter on the sort key skip rows within a file, too.
+PARQUET_OPTIONS = {"parquet.page.row.count.limit": 256}
+
+_KEY_ORDER = ["lowest", "highest", SEGMENT]
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,8 @@ class Layout:
         kept = rows.select(*dict.fromkeys([self.row_id, *self.keys, *self.extra]))
         if "order_date" in self.keys:
             return kept.withColumn(ORDER_DAY, F.col("order_date").cast("date"))
+        if "product_name" in self.keys:
+            return kept.withColumn(LOWER_NAME, F.lower("product_name"))
         return kept
 
 
@@ -79,32 +85,23 @@ COVERING_LAYOUTS = (ORDERS_BY_DATE, ORDERS_BY_SALESPERSON, ORDERS_BY_CUSTOMER, P
 
 @dataclass(frozen=True)
 class Fragmentation:
-    """A layout's segments in key order, cut into runs: a segment and those overlapping it."""
-
-    runs: list[list[str]]
+    """How many segments a layout has, and how many of them overlap."""
 
-    @property
-    def labels(self) -> list[str]:
-        """All segments, in order of lowest and then highest key."""
-        return list(itertools.chain.from_iterable(self.runs))
-
-    @property
-    def overlapping(self) -> int:
-        """How many segments overlap."""
-        return len(self.labels) - len(self.runs)
+    segments: int
+    overlapping: int
 
     @property
     def percent(self) -> Decimal:
         """The share of overlapping segments, to two places."""
-        exact = Decimal(100 * self.overlapping) / max(len(self.labels), 1)
+        exact = Decimal(100 * self.overlapping) / max(self.segments, 1)
         return exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
     @property
     def action(self) -> str:
         """'REBUILD', 'REORGANIZE' or 'NONE', by the exact share."""
-        if 100 * self.overlapping <= REORGANIZE_ABOVE_PCT * len(self.labels):
+        if 100 * self.overlapping <= REORGANIZE_ABOVE_PCT * self.segments:
             return "NONE"
-        if 100 * self.overlapping < REBUILD_FROM_PCT * len(self.labels):
+        if 100 * self.overlapping < REBUILD_FROM_PCT * self.segments:
             return "REORGANIZE"
         return "REBUILD"
 
@@ -117,7 +114,7 @@ def build_missing(
     if missing:
         built = store.notes.get(TIMES_BUILT, {})
         store.publish(
-            *(replace(m.name, _sorted(store, m, m.project(tables[m.table]))) for m in missing),
+            *(_rebuild(store, m, m.project(tables[m.table])) for m in missing),
             notes={TIMES_BUILT: built | {m.name: built.get(m.name, 0) + 1 for m in missing}},
         )
 
@@ -128,52 +125,72 @@ def append_new_rows(store: Store, layout: Layout, rows: DataFrame) -> DataFrame:
     They form sorted segments of their own. Where these overlap older ones, `compact` merges them.
     """
     new = layout.project(rows).join(store.read(layout.name), layout.row_id, "left_anti")
-    return store.publish(append(layout.name, _sorted(store, layout, new)))[layout.name]
+    added = append(layout.name, _sorted(store, layout, new), **PARQUET_OPTIONS)
+    return store.publish(added)[layout.name]
 
 
+@scratch_scope()
 def measure(store: Store, layout: Layout) -> Fragmentation:
     """Find which of the stored segments overlap."""
-    return _fragmentation(_key_ranges(store, layout))
+    return _fragmentation(_overlaps(store, layout))
 
 
+@scratch_scope()
 def compact(store: Store, layout: Layout) -> Fragmentation:
     """Carry out the upkeep that the layout needs, and return how it was found.
 
     A rebuild sorts all rows anew. A reorganisation sorts each run of overlapping segments and
     leaves the others in place. Readers see the old segments until the new ones are complete.
     """
-    found = measure(store, layout)
-    if found.action != "NONE":
-        tangled = [run for run in found.runs if len(run) > 1]
-        runs = [found.labels] if found.action == "REBUILD" else tangled
-        rows = _with_segment(store, layout, list(itertools.chain.from_iterable(runs)))
-        store.publish(_rewrite(store, layout, rows, runs))
+    ranges = _overlaps(store, layout)
+    found = _fragmentation(ranges)
+    if found.action == "REBUILD":
+        store.publish(_rebuild(store, layout, store.read(layout.name)))
+    elif found.action == "REORGANIZE":
+        runs, labels = _runs(ranges, F.col("is_tangled"), starts_run=~F.col("overlaps"))
+        store.publish(_rewrite(store, layout, _with_segment(store, layout, labels), runs, labels))
     return found
 
 
+@scratch_scope()
 def merge_changes(store: Store, layout: Layout, feed: DataFrame, table: TrackedTable) -> None:
-    """Apply the next batch of the change feed to a layout of `table`, keeping it sorted.
+    """Apply a batch of the change feed to a layout of `table`, keeping it sorted.
 
-    Only segments that hold an outdated row, or whose stretch gains a row, are rewritten. Batches
-    must come in rising seq; changes up to the last one merged are skipped.
+    Only segments that hold an outdated row, or whose stretch gains a row, are rewritten. The last
+    seq of every changed record is stored beside the layout, so changes may come late or again.
     """
-    merged_up_to = f"mark_of_{layout.name}"
-    changes = materialize(net_changes(after_mark(feed, store.notes.get(merged_up_to)), table))
-    mark = changes.agg(F.max("last_seq")).first()[0]
-    if mark is None:
+    key, versions = layout.row_id, f"{layout.name}_versions"
+    changes = materialize(net_changes(feed, table))
+    if versions in store:
+        known = store.read(versions).join(changes.select(key), key, "left_semi")
+        known = known.groupBy(key).agg(F.max("last_seq").alias("merged_seq"))
+        is_newer = F.coalesce(F.col("last_seq") > F.col("merged_seq"), F.lit(True))
+        changes = materialize(changes.join(known, key, "left").where(is_newer))
+    if changes.isEmpty():
         return
 
-    ranges = materialize(_key_ranges(store, layout))
-    labels = _fragmentation(ranges).labels or ["first"]
-    placed = _place(layout.project(changes.where(~F.col("is_removed"))), layout, ranges, labels[0])
-    outdated = _with_segment(store, layout).join(changes, layout.row_id, "left_semi")
-    affected = placed.select(SEGMENT).union(outdated.select(SEGMENT)).distinct()
-    touched = {row[SEGMENT] for row in affected.collect()}
-
-    runs = [list(run) for hit, run in itertools.groupby(labels, touched.__contains__) if hit]
-    staying = _with_segment(store, layout, touched).join(changes, layout.row_id, "left_anti")
-    rewrite = _rewrite(store, layout, staying.unionByName(placed), runs)
-    store.publish(rewrite, notes={merged_up_to: mark})
+    arrivals = layout.project(changes.where(~F.col("is_removed")))
+    outdated = changes.select(key, F.lit(True).alias("is_touched"))
+    marked = _with_origin(store, layout).join(outdated, key, "left")
+    ranges = materialize(_key_ranges(marked, layout, "is_touched"))
+    if ranges.isEmpty():
+        rewrite = _rebuild(store, layout, arrivals)
+    else:
+        placed = materialize(_place(arrivals, layout, ranges))
+        gaining = placed.select(SEGMENT, F.lit(True).alias("gains")).distinct()
+        is_touched = F.coalesce("is_touched", "gains", F.lit(False))
+        runs, labels = _runs(ranges.join(gaining, SEGMENT, "left"), is_touched, ~is_touched)
+        staying = _with_segment(store, layout, labels).join(outdated, key, "left_anti")
+        rewrite = _rewrite(store, layout, staying.unionByName(placed), runs, labels)
+    store.publish(rewrite, append(versions, changes.select(key, "last_seq")))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a filtered read of stored rows, and count those that Parquet could not skip."""
+    execution = rows.select(F.lit(1))._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
 def inspect(store: Store, layout: Layout, amount: str) -> DataFrame:
@@ -222,9 +239,10 @@ def _sorted(store: Store, layout: Layout, rows: DataFrame) -> DataFrame:
     )
 
 
-def _place(arrivals: DataFrame, layout: Layout, ranges: DataFrame, first_label: str) -> DataFrame:
-    """Label each new row with the last segment that starts at or below its key."""
-    starts = ranges.select("lowest.*", F.struct("lowest", "highest", SEGMENT).alias("start"))
+def _place(arrivals: DataFrame, layout: Layout, ranges: DataFrame) -> DataFrame:
+    """Label each new row with the last segment that starts at or below its key, or the first."""
+    first_label = ranges.orderBy(_KEY_ORDER).select(SEGMENT).first()[0]
+    starts = ranges.select("lowest.*", F.struct(*_KEY_ORDER).alias("start"))
     order = [*layout.keys, layout.row_id]
     return (
         scan_groups(union_all([arrivals, starts]), [], order, home=max_before(F.col("start")))
@@ -233,14 +251,25 @@ def _place(arrivals: DataFrame, layout: Layout, ranges: DataFrame, first_label:
     )
 
 
-def _rewrite(store: Store, layout: Layout, rows: DataFrame, runs: Sequence[Sequence[str]]) -> Write:
+def _rebuild(store: Store, layout: Layout, rows: DataFrame) -> Write:
+    return replace(layout.name, _sorted(store, layout, rows), **PARQUET_OPTIONS)
+
+
+def _runs(ranges: DataFrame, is_chosen: Column, starts_run: Column) -> tuple[DataFrame, list[str]]:
+    """The chosen segments with a `run` number that rises along the keys, and their labels."""
+    starts = starts_run.cast("long")
+    numbered = scan_groups(ranges, [], _KEY_ORDER, earlier=sum_before(starts))
+    run = (F.col("earlier") + starts).alias("run")
+    runs = materialize(numbered.where(is_chosen).select(SEGMENT, run))
+    return runs, [row[SEGMENT] for row in runs.select(SEGMENT).collect()]
+
+
+def _rewrite(
+    store: Store, layout: Layout, rows: DataFrame, runs: DataFrame, labels: Sequence[str]
+) -> Write:
     """Put `rows` in place of the segments in `runs`, so that none spans a segment between runs."""
-    members = [{SEGMENT: label, "run": number} for number, run in enumerate(runs) for label in run]
-    if len(runs) > 1:
-        run_of_segment = small_table(rows.sparkSession, members, f"{SEGMENT} string, run int")
-        rows = rows.join(F.broadcast(run_of_segment), SEGMENT)
-    superseded = [member[SEGMENT] for member in members]
-    return replace(layout.name, _sorted(store, layout, rows.drop(SEGMENT)), superseded)
+    in_runs = spread_join(rows, runs, SEGMENT).drop(SEGMENT)
+    return replace(layout.name, _sorted(store, layout, in_runs), labels, **PARQUET_OPTIONS)
 
 
 def _with_origin(store: Store, layout: Layout, labels: Collection[str] | None = None) -> DataFrame:
@@ -262,32 +291,28 @@ def _segment_of(path: Column) -> Column:
     return F.substring_index(folder, "=", -1)
 
 
-def _key_ranges(store: Store, layout: Layout) -> DataFrame:
-    key = F.struct(*layout.keys)
+def _key_ranges(rows: DataFrame, layout: Layout, *flags: str) -> DataFrame:
+    """Per segment of `_with_origin` rows: its key range, and which flags any of its rows has."""
+    key, raised = F.struct(*layout.keys), [F.max(flag).alias(flag) for flag in flags]
+    path = F.max(F.when(F.col("position") == 0, F.col("path"))).alias("path")
     return (
-        _with_origin(store, layout)
-        .withColumn("path", F.when(F.col("position") == 0, F.col("path")))
-        .groupBy("file")
-        .agg(F.max("path").alias("path"), F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        rows.groupBy("file")
+        .agg(path, F.min(key).alias("lowest"), F.max(key).alias("highest"), *raised)
         .groupBy(_segment_of(F.col("path")).alias(SEGMENT))
-        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), *raised)
+    )
+
+
+def _overlaps(store: Store, layout: Layout) -> DataFrame:
+    """The key ranges, with whether each `overlaps`, and `is_tangled` if it or the next one does."""
+    ranges = materialize(_key_ranges(_with_origin(store, layout), layout))
+    neighbours = {"reach": max_before(F.col("highest")), "next": following("lowest")}
+    overlaps = F.coalesce(F.col("lowest") < F.col("reach"), F.lit(False))
+    next_overlaps = F.col("next.lowest") < F.greatest("reach", "highest")
+    return scan_groups(ranges, [], _KEY_ORDER, **neighbours).select(
+        *_KEY_ORDER, overlaps.alias("overlaps"), (overlaps | next_overlaps).alias("is_tangled")
     )
 
 
 def _fragmentation(ranges: DataFrame) -> Fragmentation:
-    bounds = [
-        (_nulls_first(lowest), _nulls_first(highest), label)
-        for label, lowest, highest in ranges.collect()
-    ]
-    runs: list[list[str]] = []
-    reach = ()
-    for lowest, highest, label in sorted(bounds):
-        if lowest >= reach:
-            runs.append([])
-        runs[-1].append(label)
-        reach = max(reach, highest)
-    return Fragmentation(runs)
-
-
-def _nulls_first(key: Row) -> tuple:
-    return tuple((value is not None, value) for value in key)
+    return Fragmentation(*ranges.agg(F.count("*"), F.count_if("overlaps")).first())

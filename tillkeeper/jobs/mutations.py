@@ -12,25 +12,28 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillkeeper.jobs.auditing import ALERT_OUTBOX, AUDIT_LOG
-from tillkeeper.jobs.incremental import unseen
+from tillkeeper.jobs import auditing
+from tillkeeper.jobs.incremental import highest_ever, unseen
 from tillkeeper.operators import archival, audit, onboarding, pricing
-from tillkeeper.operators.changes import as_changes, changes_to, in_one_statement, row_image
+from tillkeeper.operators.changes import as_changes, in_one_statement, row_image
 from tillkeeper.operators.ordered import previous, scan_groups, with_row_number
 from tillkeeper.operators.rows import row_counts, union_all
 from tillkeeper.operators.skew import spread_join
-from tillkeeper.sources.schemas import CUSTOMERS, PRODUCTS
-from tillkeeper.sources.scratch import materialize
-from tillkeeper.sources.store import Store, Write, append, replace
+from tillkeeper.sources.schemas import CHANGE_LOG, CUSTOMERS, PRODUCTS, TrackedTable
+from tillkeeper.sources.scratch import materialize, scratch_scope
+from tillkeeper.sources.store import Store, Write, Written, append, replace
 
 log = logging.getLogger(__name__)
 
-CHANGE_LOG = "change_log"
 ARCHIVE = "customer_archive"
 ONBOARDED = "onboarded_customers"
 REJECTED_SIGN_UPS = "rejected_customer_requests"
 PRICE_UPDATES = "price_updates"
 REJECTED_PRICES = "rejected_price_requests"
+HANDLED_SIGN_UPS = (ONBOARDED, REJECTED_SIGN_UPS)
+HANDLED_PRICES = (PRICE_UPDATES, REJECTED_PRICES)
+
+_LAST_STATEMENT = "last_statement_no"
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,7 @@ class ArchiveRun:
         )
 
 
+@scratch_scope()
 def onboard_customers(store: Store, requests: DataFrame, run_time: datetime) -> DataFrame:
     """Create a person and an account for each acceptable new request, and return these requests."""
     return store.publish(*onboarding_writes(store, requests, run_time))[ONBOARDED]
@@ -60,12 +64,11 @@ def onboard_customers(store: Store, requests: DataFrame, run_time: datetime) ->
 def onboarding_writes(store: Store, requests: DataFrame, run_time: datetime) -> list[Write]:
     """Everything that onboarding the requests adds to the store."""
     persons, accounts, lookups = map(store.read, ("persons", CUSTOMERS.name, "lookups"))
-    fresh = unseen(store, requests, ["request_id"], ONBOARDED, REJECTED_SIGN_UPS)
+    fresh = unseen(store, requests, ["request_id"], *HANDLED_SIGN_UPS)
     validated = materialize(onboarding.validate_requests(fresh, persons, lookups))
     is_accepted = F.col("outcome") == onboarding.ACCEPTED
 
-    highest = onboarding.highest_ids(_customer_ids_ever_used(store), persons)
-    enrolled = onboarding.enrol(validated.where(is_accepted), lookups, highest)
+    enrolled = onboarding.enrol(validated.where(is_accepted), lookups, _highest_ids(store))
     created = onboarding.with_account_columns(enrolled, run_time)
     inserts = _one_statement_each(created, F.col("position") + _last_seq(store), "modified_date")
     return [
@@ -73,14 +76,15 @@ def onboarding_writes(store: Store, requests: DataFrame, run_time: datetime) ->
         append(REJECTED_SIGN_UPS, validated.where(~is_accepted)),
         append("persons", onboarding.new_persons(enrolled, run_time).to(persons.schema)),
         append(CUSTOMERS.name, created.select(accounts.columns)),
-        *_trail(as_changes(inserts, CUSTOMERS, new_row=row_image(CUSTOMERS))),
+        *_trail(as_changes(inserts, CUSTOMERS, new_row=row_image(CUSTOMERS)), auditing.SIGN_UP),
     ]
 
 
+@scratch_scope()
 def update_prices(store: Store, requests: DataFrame) -> DataFrame:
     """Apply the new valid requests in request_id order; return each with its old and new price."""
     products = store.read(PRODUCTS.name)
-    fresh = unseen(store, requests, ["request_id"], PRICE_UPDATES, REJECTED_PRICES)
+    fresh = unseen(store, requests, ["request_id"], *HANDLED_PRICES)
     validated = materialize(pricing.validate_requests(fresh, products))
     is_accepted = F.col("outcome") == pricing.ACCEPTED
     accepted = validated.where(is_accepted)
@@ -109,10 +113,11 @@ def update_prices(store: Store, requests: DataFrame) -> DataFrame:
         replace(PRODUCTS.name, pricing.reprice(products, accepted).drop("requests")),
         append(PRICE_UPDATES, report),
         append(REJECTED_PRICES, validated.where(~is_accepted)),
-        *_trail(changes),
+        *_trail(changes, auditing.PRICE_REQUEST),
     )[PRICE_UPDATES]
 
 
+@scratch_scope()
 def scale_prices(
     store: Store, condition: Column, factor: Decimal, user: str, run_time: datetime
 ) -> DataFrame:
@@ -123,22 +128,23 @@ def scale_prices(
     products = store.read(PRODUCTS.name)
     scaled = pricing.scale_prices(products, condition, Decimal(str(factor)))
     changes = as_changes(
-        in_one_statement(scaled.where("assigned"), PRODUCTS, user, run_time, _last_seq(store)),
+        _next_statement(store, scaled.where("assigned"), PRODUCTS, user, run_time),
         PRODUCTS,
         row_image(PRODUCTS, list_price=F.col("old_list_price")),
         row_image(PRODUCTS),
         assigned=["list_price"],
     )
-    store.publish(replace(PRODUCTS.name, scaled.select(products.columns)), *_trail(changes))
+    _publish_statement(store, changes, replace(PRODUCTS.name, scaled.select(products.columns)))
     return scaled
 
 
+@scratch_scope()
 def delete_customers(store: Store, keys: DataFrame, user: str, run_time: datetime) -> DataFrame:
     """Delete the accounts with a customer_id in `keys` in one statement; their orders stay.
 
     Repeated and unknown keys do no harm. Returns the audit rows written.
     """
-    return store.publish(*_deletion_writes(store, keys, user, run_time))[AUDIT_LOG]
+    return _delete(store, keys, user, run_time)[auditing.AUDIT_LOG]
 
 
 def archive_customers(
@@ -164,14 +170,10 @@ def archive_customers(
         doomed = accounts.join(_customer_ids(archive, inactive), "customer_id", "left_semi")
         return ArchiveRun(_customer_ids(inactive), _customer_ids(doomed), archive, accounts)
 
-    reason = f"Inactive for over {months} months"
-    entries = archival.archive_entries(
-        inactive, reason, user, run_time, _highest(store, {ARCHIVE: "archive_id"})
-    )
-    written = store.publish(
-        append(ARCHIVE, entries),
-        *_deletion_writes(store, _customer_ids(archive, entries), user, run_time),
-    )
+    with scratch_scope():
+        entries = archive_entries(store, inactive, user, run_time, months)
+        archived_ids = _customer_ids(archive, entries)
+        written = _delete(store, archived_ids, user, run_time, append(ARCHIVE, entries))
     run = ArchiveRun(
         _customer_ids(written[ARCHIVE]),
         written[CHANGE_LOG].select(F.col("record_id").alias("customer_id")),
@@ -183,14 +185,41 @@ def archive_customers(
     return run
 
 
-def _deletion_writes(store: Store, keys: DataFrame, user: str, run_time: datetime) -> list[Write]:
+def archive_entries(
+    store: Store, accounts: DataFrame, user: str, run_time: datetime, months: int
+) -> DataFrame:
+    """The rows that archiving the accounts adds to the store's archive."""
+    highest = highest_ever(store, "archive_counter", {ARCHIVE: [F.col("archive_id")]})
+    reason = f"Inactive for over {months} months"
+    return archival.archive_entries(accounts, reason, user, run_time, highest.get("archive_id", 0))
+
+
+def statements_run(store: Store) -> int:
+    """How many scalings, deletions and archivals the store has seen, also ones that hit no row."""
+    number = F.when(F.col("origin") == auditing.STATEMENT, F.col("source_no")).alias("number")
+    audited = highest_ever(store, "statement_counter", {auditing.AUDIT_LOG: [number]})
+    return max(audited.get("number", 0), store.notes.get(_LAST_STATEMENT, 0))
+
+
+def _delete(store: Store, keys: DataFrame, user: str, run_time: datetime, *also: Write) -> Written:
     accounts, ids = store.read(CUSTOMERS.name), keys.select("customer_id").distinct()
     doomed = accounts.join(ids, "customer_id", "left_semi")
-    statement = in_one_statement(doomed, CUSTOMERS, user, run_time, _last_seq(store))
-    return [
-        replace(CUSTOMERS.name, accounts.join(statement, "customer_id", "left_anti")),
-        *_trail(as_changes(statement, CUSTOMERS, old_row=row_image(CUSTOMERS))),
-    ]
+    statement = _next_statement(store, doomed, CUSTOMERS, user, run_time)
+    changes = as_changes(statement, CUSTOMERS, old_row=row_image(CUSTOMERS))
+    survivors = accounts.join(statement, "customer_id", "left_anti")
+    return _publish_statement(store, changes, replace(CUSTOMERS.name, survivors), *also)
+
+
+def _next_statement(
+    store: Store, rows: DataFrame, table: TrackedTable, user: str, run_time: datetime
+) -> DataFrame:
+    stamped = in_one_statement(rows, table, user, run_time, _last_seq(store))
+    return stamped.withColumn("source_no", F.lit(statements_run(store) + 1).cast("long"))
+
+
+def _publish_statement(store: Store, changes: DataFrame, *writes: Write) -> Written:
+    notes = {_LAST_STATEMENT: statements_run(store) + 1}
+    return store.publish(*writes, *_trail(changes, auditing.STATEMENT), notes=notes)
 
 
 def _price_steps(accepted: DataFrame, products: DataFrame) -> DataFrame:
@@ -203,9 +232,9 @@ def _price_steps(accepted: DataFrame, products: DataFrame) -> DataFrame:
         F.col("resolved_product_id").alias("product_id"),
         F.col("current_price").alias("old_list_price"),
     )
-    stored = spread_join(requests, products, "product_id")
+    steps = scan_groups(requests, ["product_id"], ["request_id"], before=previous("requested_at"))
     return (
-        scan_groups(stored, ["product_id"], ["request_id"], before=previous("requested_at"))
+        spread_join(steps, products, "product_id", keys_like=requests)
         .withColumn("old_modified_date", F.coalesce("before.requested_at", "modified_date"))
         .drop("before", "list_price", "modified_date")
         .withColumnsRenamed({"new_price": "list_price", "requested_at": "modified_date"})
@@ -217,36 +246,34 @@ def _one_statement_each(requests: DataFrame, seq: Column, time_column: str) -> D
         {
             "seq": seq,
             "statement_id": seq,
+            "source_no": F.col("request_id"),
             "action_user": F.col("requested_by"),
             "action_ts": F.col(time_column),
         }
     )
 
 
-def _trail(changes: DataFrame) -> list[Write]:
+def _trail(changes: DataFrame, origin: str) -> list[Write]:
     """The writes that record freshly numbered changes."""
-    return [
-        append(CHANGE_LOG, changes),
-        append(AUDIT_LOG, audit.described(audit.audited_changes(changes))),
-        append(ALERT_OUTBOX, audit.alerts(audit.alerting_changes(changes))),
-    ]
+    return [append(CHANGE_LOG, changes.drop("source_no")), *auditing.own_trail(changes, origin)]
 
 
 def _customer_ids(*tables: DataFrame) -> DataFrame:
     return union_all(table.select("customer_id") for table in tables)
 
 
-def _customer_ids_ever_used(store: Store) -> DataFrame:
+def _highest_ids(store: Store) -> onboarding.HighestIds:
     """Includes deleted ids: a new customer must not inherit their orders or archive rows."""
-    logged = changes_to(store.read(CHANGE_LOG), CUSTOMERS).select("record_id")
-    return _customer_ids(store.read(CUSTOMERS.name), store.read(ARCHIVE)).union(logged)
+    logged = F.when(F.col("table_name") == CUSTOMERS.feed_name, F.col("record_id"))
+    address = F.array_max("addresses.address_id").alias("address_id")
+    ids = {
+        CUSTOMERS.name: [F.col("customer_id")],
+        ARCHIVE: [F.col("customer_id")],
+        CHANGE_LOG: [logged.alias("customer_id")],
+        "persons": [F.col("business_entity_id"), address],
+    }
+    return onboarding.HighestIds(**highest_ever(store, "id_counters", ids))
 
 
 def _last_seq(store: Store) -> int:
-    """A seq doubles as audit id, and the audit log may also hold rows from an outside feed."""
-    return _highest(store, {CHANGE_LOG: "seq", AUDIT_LOG: "audit_id"})
-
-
-def _highest(store: Store, id_columns: dict[str, str]) -> int:
-    ids = [store.read(t).select(F.col(c).alias("id")) for t, c in id_columns.items() if t in store]
-    return (union_all(ids).agg(F.max("id")).first()[0] or 0) if ids else 0
+    return highest_ever(store, "seq_counter", {CHANGE_LOG: [F.col("seq")]}).get("seq", 0)

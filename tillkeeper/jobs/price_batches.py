@@ -1,34 +1,53 @@
-"""Merging ordered batches of price requests into a stored product table."""
+"""Merging batches of price requests into a stored product table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillkeeper.jobs.incremental import unseen
 from tillkeeper.operators import pricing
-from tillkeeper.sources.store import Store, replace
+from tillkeeper.operators.skew import spread_join
+from tillkeeper.sources.scratch import materialize, scratch_scope
+from tillkeeper.sources.store import Store, append, replace
 
 MERGED_PRODUCTS = "merged_products"
-LAST_MERGED = "last_merged_request_id"
+MERGED_REQUESTS = "merged_price_requests"
+SUPERSEDED = "superseded"
 
 
+@scratch_scope()
 def merge_price_batch(store: Store, products: DataFrame, requests: DataFrame) -> None:
     """Merge the next batch into the table that the previous one left, at first `products`.
 
-    Batches must come in rising request_id. The highest merged id is published with the table, so a
-    batch that comes again changes nothing and a stopped job goes on with the first unfinished one.
+    Every request is stored with its outcome, so one that comes again changes nothing. A late one
+    is applied like any other, unless its product already has a valid request with a higher id;
+    then its outcome is 'superseded'. Either way, prices end as if all had come in order.
     """
-    if (done := store.notes.get(LAST_MERGED)) is not None:
-        requests = requests.where(F.col("request_id") > done)
-    newest = requests.agg(F.max("request_id")).first()[0]
+    fresh = unseen(store, requests, ["request_id"], MERGED_REQUESTS)
     if MERGED_PRODUCTS not in store:
         table = products.withColumn("price_changes", F.lit(0).cast("long"))
-    elif newest is None:
+        resolved = pricing.resolve_requests(fresh, table)
+    elif fresh.isEmpty():
         return
     else:
         table = store.read(MERGED_PRODUCTS)
+        resolved = _mark_superseded(store, materialize(pricing.resolve_requests(fresh, table)))
 
-    validated = pricing.validate_requests(requests, table)
-    accepted = validated.where(F.col("outcome") == pricing.ACCEPTED)
-    merged = pricing.reprice(table, accepted).withColumn(
-        "price_changes", F.col("price_changes") + F.col("requests")
+    validated = materialize(pricing.judge_in_order(resolved))
+    merged = pricing.reprice(table, validated.where(F.col("outcome") == pricing.ACCEPTED))
+    merged = merged.withColumn("price_changes", F.col("price_changes") + F.col("requests"))
+    store.publish(
+        replace(MERGED_PRODUCTS, merged.drop("requests")), append(MERGED_REQUESTS, validated)
     )
-    store.publish(replace(MERGED_PRODUCTS, merged.drop("requests")), notes={LAST_MERGED: newest})
+
+
+def _mark_superseded(store: Store, resolved: DataFrame) -> DataFrame:
+    lowest = resolved.agg(F.min("request_id")).first()[0]
+    later = (
+        store.read(MERGED_REQUESTS)
+        .where(F.col("request_id") > lowest)
+        .groupBy("resolved_product_id")
+        .agg(F.max("request_id").alias("latest"))
+    )
+    fault = F.when(F.col("request_id") < F.col("latest"), SUPERSEDED).otherwise(F.col("fault"))
+    joined = spread_join(resolved, later, "resolved_product_id", "left")
+    return joined.withColumn("fault", fault).select(resolved.columns)

@@ -20,17 +20,24 @@ STEP_LOG_FIELDS = (
 
 
 def run_step(
-    store: Store, run_id: str, step_name: str, action: Callable[[], Any], retries: int = 0
+    store: Store,
+    run_id: str,
+    step_name: str,
+    action: Callable[[], Any],
+    retries: int = 0,
+    is_due_again: Callable[[], bool] = lambda: False,
 ) -> Any:
-    """Do a step unless this run has finished it already, and return its result either way.
+    """Do a step unless this run has finished it and it is not due again; return its result.
 
     Every attempt is recorded in the store with its start, end and outcome. The result must fit in
     JSON. A step can stop after its work but before its record, so it must be safe to repeat.
     """
     step = {"run_id": run_id, "step_name": step_name}
-    for entry in store.notes.get(STEP_LOG, []):
-        if step.items() <= entry.items() and entry["outcome"] == "succeeded":
-            return entry["result"]
+    success = step | {"outcome": "succeeded"}
+    attempts = store.notes.get(STEP_LOG, [])
+    finished = [entry for entry in attempts if success.items() <= entry.items()]
+    if finished and not is_due_again():
+        return finished[-1]["result"]
     for _ in range(retries):
         try:
             return _attempt(store, step, action)

@@ -5,43 +5,41 @@ for its months, so distinct customers can be added up like any other count.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillkeeper.functions.dates import moment, month_label
+from tillkeeper.functions.dates import month_label
 from tillkeeper.functions.money import money_total
-from tillkeeper.jobs.incremental import upsert
+from tillkeeper.jobs.incremental import unseen, upsert
 from tillkeeper.operators.sales import with_line_totals, with_sales_month
-from tillkeeper.sources.scratch import materialize
+from tillkeeper.sources.scratch import materialize, scratch_scope
 from tillkeeper.sources.store import Store, Write, append
 
 MONTHLY_SALES = "monthly_sales"
-LOADED_UP_TO = "orders_loaded_up_to"
+LOADED_ORDERS = "loaded_orders"
 MONTH = ("sales_year", "sales_month")
 
 
+@scratch_scope()
 def load_orders(store: Store, load_no: int, orders: DataFrame, lines: DataFrame) -> None:
     """Add one load's orders with lines to the monthly sales.
 
-    Loads must come in order of entry. The last entry time is published with the totals and orders
-    up to it are skipped, so a load that comes again adds only what it has gained since.
+    The ids of counted orders are published with the totals. A load that comes again therefore adds
+    exactly the orders it has gained, whenever they were entered. Lines must come all at once.
     """
-    entered = F.col("modified_date")
-    if (done := store.notes.get(LOADED_UP_TO)) is not None:
-        orders = orders.where(entered > moment(datetime.fromisoformat(done)))
-    newest = orders.agg(F.max(entered).cast("string")).first()[0]
-    if newest is None and MONTHLY_SALES in store:
-        return
+    sales = orders.select("sales_order_id", "order_date", "customer_id", "total_due")
+    fresh = unseen(store, sales, ["sales_order_id"], LOADED_ORDERS)
     load = F.lit(load_no)
-    facts = with_line_totals(orders, lines).withColumns(
+    facts = materialize(with_line_totals(fresh, lines)).withColumns(
         {"total_units_sold": F.col("units"), "first_load": load, "last_load": load}
     )
+    if MONTHLY_SALES in store and facts.isEmpty():
+        return
     extras = {"total_units_sold": F.sum, "first_load": F.min, "last_load": F.max}
     store.publish(
         *monthly_total_writes(store, MONTHLY_SALES, facts, extras=extras),
-        notes={LOADED_UP_TO: newest},
+        append(LOADED_ORDERS, facts.select("sales_order_id")),
     )
 
 

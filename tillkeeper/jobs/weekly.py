@@ -1,6 +1,6 @@
 """The weekly job: integrity check, layout upkeep and a full backup."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from tillkeeper.jobs.runs import run_step
 from tillkeeper.operators import integrity
 from tillkeeper.operators.rows import row_counts, small_table, union_all
 from tillkeeper.session import in_parallel
+from tillkeeper.sources.database import Database
 from tillkeeper.sources.store import Store, replace
 
 VIOLATIONS = "integrity_violations"
@@ -25,7 +26,7 @@ CHECKS = {
 
 def run_weekly_maintenance(
     store: Store,
-    tables: Mapping[str, DataFrame],
+    database: Database,
     layouts: Sequence[Layout],
     backup_location: str,
     run_day: date,
@@ -36,7 +37,7 @@ def run_weekly_maintenance(
     takes the place of last week's only when it is complete. Called again in the same week, the job
     does only the steps left unfinished. Returns (step_no, step_name, subject, amount).
     """
-    spark, run_id = store.spark, f"weekly {run_day:%G-W%V}"
+    spark, tables, run_id = store.spark, database.tables(), f"weekly {run_day:%G-W%V}"
 
     def check() -> None:
         store.publish(replace(VIOLATIONS, integrity.violations(tables, list(CHECKS.values()))))
@@ -46,19 +47,23 @@ def run_weekly_maintenance(
         return [{"subject": state.action, "amount": state.overlapping} for state in found]
 
     def back_up() -> None:
-        backups.back_up_full(spark, backup_location, tables, overwrite=True)
+        backups.back_up_full(database, backup_location, overwrite=True)
+
+    def lacks_backup() -> bool:
+        return not Store(spark, backup_location).version
 
     run_step(store, run_id, "integrity", check, retries=1)
     upkeep = run_step(store, run_id, "upkeep", keep_up, retries=1)
-    run_step(store, run_id, "backup", back_up)
+    run_step(store, run_id, "backup", back_up, is_due_again=lacks_backup)
 
     backup = backups.open_backup(spark, backup_location, backups.FULL)
+    copies = {name: backup.read(name) for name in backup.notes["row_counts"]}
     steps = {
         "integrity": _offending_rows(store.read(VIOLATIONS)),
         "upkeep": small_table(spark, upkeep, "subject string, amount bigint")
         .groupBy("subject")
         .agg(F.sum("amount").alias("amount")),
-        "backup": _as_subjects(row_counts(**{name: backup.read(name) for name in tables})),
+        "backup": _as_subjects(row_counts(**copies)),
     }
     return union_all(
         rows.select(F.lit(number).alias("step_no"), F.lit(name).alias("step_name"), "*")

@@ -5,14 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillkeeper.functions.dates import Period, midnight, month_number, months_before
+from tillkeeper.functions.dates import month_number
 from tillkeeper.functions.money import money_total, or_zero
 from tillkeeper.operators.lookups import territories
-from tillkeeper.operators.sales import orders_in
-
-TREND_MONTHS = 60
-# With less history than this, trend and season cannot be told apart, and the mean is safer.
-MIN_MONTHS_FOR_TREND = 18
+from tillkeeper.sources.scratch import materialize
 
 
 def forecast_revenue(
@@ -20,25 +16,26 @@ def forecast_revenue(
 ) -> DataFrame:
     """Each territory's forecast for `months` from `first_month` on, beside its actual revenue.
 
-    Only the five years before `first_month` shape the forecast, from the territory's first sale in
-    them. The season is pooled because a single territory's months are too noisy to show it.
+    All orders before `first_month` shape the forecast, from the territory's first sale on. The
+    season is pooled because a single territory's months are too noisy to show it.
     """
     origin = month_number(F.lit(first_month))
     step = F.col("step")
-    start = midnight(first_month.replace(day=1))
-    revenue = (
-        orders_in(orders, Period(months_before(start, TREND_MONTHS), months_before(start, -months)))
-        .groupBy("customer_id", (month_number("order_date") - origin).alias("step"))
+    revenue = materialize(
+        orders.groupBy("customer_id", (month_number("order_date") - origin).alias("step"))
         .agg(F.sum("total_due").alias("revenue"))
         .join(accounts, "customer_id")
         .groupBy("territory_id", "step")
         .agg(money_total("revenue").alias("revenue"))
     )
     # From here on there is one row per territory and month, however many orders there are.
-    has_sold = F.count("revenue").over(Window.partitionBy("territory_id").orderBy("step")) > 0
+    first_sales = revenue.groupBy("territory_id").agg(F.min("step").alias("first_step"))
+    has_sold = step >= F.col("first_step")
     series = (
         territories(lookups)
-        .withColumn("step", F.explode(F.sequence(F.lit(-TREND_MONTHS), F.lit(months - 1))))
+        .join(first_sales, "territory_id", "left")
+        .withColumn("steps", F.sequence(F.least("first_step", F.lit(0)), F.lit(months - 1)))
+        .withColumn("step", F.explode("steps"))
         .join(revenue, ["territory_id", "step"], "left")
         .withColumns(
             {
@@ -67,11 +64,16 @@ def forecast_revenue(
 
 
 def _trend(value: Column) -> Column:
-    """The territory's least-squares line through the non-null values, at the row's month."""
+    """The territory's line through the non-null values, at the row's month.
+
+    The least-squares slope is shrunk by t² / (1 + t²), where t is its t statistic. Short or noisy
+    histories thus tend to their mean, and a clear trend is kept whole.
+    """
     territory, step = Window.partitionBy("territory_id"), F.col("step")
-    line = (
-        F.regr_intercept(value, step).over(territory)
-        + F.regr_slope(value, step).over(territory) * step
+    mean, centre, slope, explained, count = (
+        statistic(value, step).over(territory)
+        for statistic in (F.regr_avgy, F.regr_avgx, F.regr_slope, F.regr_r2, F.regr_count)
     )
-    enough = F.count(value).over(territory) >= MIN_MONTHS_FOR_TREND
-    return F.when(enough, line).otherwise(F.avg(value).over(territory))
+    evidence = (count - 2) * explained
+    shrunk = or_zero(slope * F.try_divide(evidence, evidence + 1 - explained))
+    return mean + shrunk * (step - centre)

@@ -54,13 +54,16 @@ def recommend_layouts(query_log: DataFrame, files: DataFrame, database: str) ->
     uses = materialize(_statement_uses(query_log, database))
     kind = F.col("access_kind")
     keyed = _with_columns(uses.where(kind.isin("scan", "seek"))).where(F.col("sort_keys") != "")
+    # A statement is spread over one row per column, and its amounts stay on the first of them.
+    is_first = or_zero("place") == 0
+    amounts = ("queries", "long_queries", "elapsed_ms", "logical_reads")
     proposals = (
         keyed.where(kind == "scan")
+        .select("*", F.posexplode_outer("extra_columns").alias("place", "extra_column"))
+        .withColumns({amount: F.when(is_first, F.col(amount)) for amount in amounts})
         .groupBy(*TABLE, "sort_keys")
         .agg(
-            F.array_join(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set("extra_columns")))), ","
-            ).alias("extra_columns"),
+            F.array_join(F.sort_array(F.collect_set("extra_column")), ",").alias("extra_columns"),
             F.sum("queries").alias("scanning_queries"),
             F.sum("long_queries").alias("long_queries"),
             F.sum("elapsed_ms").alias("total_elapsed_ms"),

@@ -89,7 +89,7 @@ ALERT_RULES = (
 )
 
 
-def audited_changes(feed: DataFrame) -> DataFrame:
+def audited_changes(feed: DataFrame, *extra: str) -> DataFrame:
     """What the audit log needs of each customer or product change. Works on streams too."""
     return changes_to(feed, *TRACKED_TABLES).select(
         F.col("seq").alias("audit_id"),
@@ -98,6 +98,7 @@ def audited_changes(feed: DataFrame) -> DataFrame:
         "record_id",
         "action_user",
         F.col("action_ts").alias("action_date_time"),
+        *extra,
     )
 
 
@@ -140,6 +141,19 @@ def recent_audit_rows(feed: DataFrame, count: int = 20) -> DataFrame:
     return audit_rows(audited).orderBy(F.desc("action_date_time"), F.desc("audit_id")).limit(count)
 
 
+def latest_entries(audit_log: DataFrame, count: int = 20) -> DataFrame:
+    """The latest rows of a stored audit log, latest first; ties go by origin, then last first."""
+    order = F.desc("action_date_time"), "origin", F.desc("source_no"), F.desc("audit_id")
+    return audit_log.orderBy(*order).limit(count)
+
+
+def with_recent_rank(audit_log: DataFrame, count: int = 20) -> DataFrame:
+    """Number the `latest_entries` from 1 in `recent_rank`, which is null for all other rows."""
+    latest = [row.audit_id for row in latest_entries(audit_log, count).collect()]
+    rank = F.array_position(F.lit(latest).cast("array<long>"), F.col("audit_id"))
+    return audit_log.withColumn("recent_rank", F.nullif(rank, F.lit(0)).cast("int"))
+
+
 def alerting_changes(feed: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
     """(statement_id, rule, action_ts) of each change that meets a rule. Works on streams too.
 

@@ -54,9 +54,9 @@ def as_changes(
     new_row: Column | None = None,
     assigned: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn rows of `table` into feed rows.
+    """Turn rows of `table` into feed rows, followed by the `source_no` that asked for each.
 
-    Beside the table's key, `rows` needs seq, statement_id, action_user and action_ts.
+    Beside that and the table's key, `rows` needs seq, statement_id, action_user and action_ts.
     """
     return rows.select(
         "seq",
@@ -68,6 +68,7 @@ def as_changes(
         F.lit(list(assigned) or None).cast("array<string>").alias("updated_columns"),
         F.lit(old_row).cast(IMAGE).alias("old_row"),
         F.lit(new_row).cast(IMAGE).alias("new_row"),
+        "source_no",
     )
 
 

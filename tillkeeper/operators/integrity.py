@@ -1,20 +1,28 @@
 """Checks of keys, required values, links and stored totals. They report and never repair."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from tillkeeper.functions.money import or_zero
 from tillkeeper.functions.text import match_key
-from tillkeeper.operators.lookups import of_kind
 from tillkeeper.operators.rows import union_all
 
 Tables = Mapping[str, DataFrame]
 
 
+class Evidence(NamedTuple):
+    """A value, or list of values, of each row of a table: suspects, or ids that clear suspects."""
+
+    table: str
+    value: Column
+    clears: bool = False
+
+
 @dataclass(frozen=True)
 class Unique:
     """No value, or list entry, occurs twice. Text ignores case and trailing spaces."""
@@ -22,15 +30,16 @@ class Unique:
     table: str
     column: str
     violation = "duplicate"
+    tolerated = 1
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        """(bad_value, count) of each repeated value; null and blank ones are skipped."""
-        values = tables[self.table].select(F.col(self.column).alias("bad_value"))
-        if isinstance(values.schema[0].dataType, ArrayType):
-            values = values.select(F.explode("bad_value").alias("bad_value"))
-        if isinstance(values.schema[0].dataType, StringType):
-            values = values.select(F.nullif(match_key("bad_value"), F.lit("")).alias("bad_value"))
-        return values.dropna().groupBy("bad_value").count().where(F.col("count") > 1)
+    def evidence(self, tables: Tables) -> Iterator[Evidence]:
+        """All values; null and blank ones are skipped."""
+        kind, value = tables[self.table].schema[self.column].dataType, F.col(self.column)
+        if isinstance(kind, StringType):
+            value = _text_key(value)
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
+            value = F.transform(value, _text_key)
+        yield Evidence(self.table, value)
 
 
 @dataclass(frozen=True)
@@ -41,13 +50,12 @@ class Required:
     column: str
     unless: str | None = None
     violation = "missing"
+    tolerated = 0
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        """(bad_value, count) with the id of each row that lacks the value."""
-        rows = tables[self.table].where(F.col(self.column).isNull())
-        if self.unless:
-            rows = rows.where(F.col(self.unless).isNull())
-        return rows.groupBy(F.col(rows.columns[0]).alias("bad_value")).count()
+    def evidence(self, tables: Tables) -> Iterator[Evidence]:
+        """The id of each row that lacks the value."""
+        lacks = F.col(self.column).isNull() & F.col(self.unless or self.column).isNull()
+        yield Evidence(self.table, F.when(lacks, F.col(tables[self.table].columns[0])))
 
 
 @dataclass(frozen=True)
@@ -59,17 +67,13 @@ class ForeignKey:
     parent: str
     kind: str | None = None
     violation = "orphan"
+    tolerated = 0
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        """(bad_value, count) of each unknown id. Counting first keeps hot ids out of the join."""
-        parent = of_kind(tables[self.parent], self.kind) if self.kind else tables[self.parent]
-        return (
-            tables[self.table]
-            .where(F.col(self.column).isNotNull())
-            .groupBy(F.col(self.column).alias("bad_value"))
-            .count()
-            .join(parent.select(F.col(parent.columns[0]).alias("bad_value")), "bad_value", "anti")
-        )
+    def evidence(self, tables: Tables) -> Iterator[Evidence]:
+        """All values, and the ids that they may have."""
+        yield Evidence(self.table, F.col(self.column))
+        counts = F.col("kind") == self.kind if self.kind else F.lit(True)
+        yield Evidence(self.parent, F.when(counts, F.col(tables[self.parent].columns[0])), True)
 
 
 Constraint = Unique | Required | ForeignKey
@@ -102,15 +106,32 @@ def subject_of(constraint: Constraint) -> str:
 
 
 def violations(tables: Tables, constraints: Sequence[Constraint] = SALES_CONSTRAINTS) -> DataFrame:
-    """One row per constraint and offending value. A table's first column is its id."""
-    return union_all(
-        constraint.offenders(tables).select(
-            F.lit(constraint.violation).alias("violation"),
-            F.lit(subject_of(constraint)).alias("subject"),
-            F.col("bad_value").cast("string"),
-            F.col("count").alias("occurrences"),
+    """One row per constraint and offending value. A table's first column is its id.
+
+    Each table is read once, for all constraints, and one aggregation settles them all. It counts
+    before it shuffles, so a hot id does no harm.
+    """
+    by_table: dict[str, list[tuple[int, Evidence]]] = {}
+    for number, constraint in enumerate(constraints):
+        for evidence in constraint.evidence(tables):
+            by_table.setdefault(evidence.table, []).append((number, evidence))
+
+    def of_constraint(values: list) -> Column:
+        return F.lit(values)[F.col("constraint")]
+
+    return (
+        union_all(_stacked(tables[name], evidence) for name, evidence in by_table.items())
+        .where(F.col("id").isNotNull() | F.col("text").isNotNull())
+        .groupBy("constraint", "id", "text")
+        .agg(F.count("*").alias("occurrences"), F.bool_or("clears").alias("is_cleared"))
+        .where(~F.col("is_cleared"))
+        .where(F.col("occurrences") > of_constraint([c.tolerated for c in constraints]))
+        .select(
+            of_constraint([c.violation for c in constraints]).alias("violation"),
+            of_constraint([subject_of(c) for c in constraints]).alias("subject"),
+            F.coalesce("text", F.col("id").cast("string")).alias("bad_value"),
+            "occurrences",
         )
-        for constraint in constraints
     )
 
 
@@ -157,3 +178,30 @@ def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
             or_zero(F.sum(F.abs(in_copy - in_source))).alias("mismatched_rows"),
         )
     )
+
+
+def _text_key(text: Column) -> Column:
+    return F.when(match_key(text) != "", match_key(text))
+
+
+def _stacked(rows: DataFrame, evidence: Sequence[tuple[int, Evidence]]) -> DataFrame:
+    """(constraint, id, text, clears) for every value. Whole numbers are not turned into text."""
+
+    def entry(number: int, value: Column, kind: object, clears: bool) -> Column:
+        is_id = isinstance(kind, IntegralType)
+        return F.struct(
+            F.lit(number).alias("constraint"),
+            F.lit(value if is_id else None).cast("long").alias("id"),
+            F.lit(None if is_id else value).cast("string").alias("text"),
+            F.lit(clears).alias("clears"),
+        )
+
+    singles, lists = [], []
+    fields = rows.select(*(value for _, (_, value, _) in evidence)).schema
+    for (number, (_, value, clears)), kind in zip(evidence, (field.dataType for field in fields)):
+        if isinstance(kind, ArrayType):
+            entries = F.transform(value, lambda item: entry(number, item, kind.elementType, clears))
+            lists.append(F.coalesce(entries, F.array()))
+        else:
+            singles.append(entry(number, value, kind, clears))
+    return rows.select(F.inline(F.concat(F.array(*singles), *lists)))

@@ -1,5 +1,6 @@
 """Checking sign-up requests and turning the accepted ones into persons and accounts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -37,8 +38,10 @@ class HighestIds:
     address_id: int = 0
 
 
-def validate_requests(requests: DataFrame, persons: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add to each distinct request its state_province_id and outcome.
+def validate_requests(
+    requests: DataFrame, persons: DataFrame, lookups: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct request, or just its `keep` columns, with outcome and state_province_id.
 
     The outcome is 'accepted' or the first check that the request fails, as if the requests were
     handled one by one in request_id order: an email belongs to the first request accepted with it.
@@ -53,27 +56,14 @@ def validate_requests(requests: DataFrame, persons: DataFrame, lookups: DataFram
         }
     )
     located = spread_join(keyed, _states(lookups), ["state_key", "country_key"], "left")
-    claimed = spread_join(located, _email_owners(located, persons), "email_key", "left", keyed)
+    owners = _email_owners(located, _taken_emails(keyed, persons))
+    claimed = spread_join(located, owners, "email_key", "left", keyed)
     is_duplicate = F.col("is_taken") | (F.col("first_request_id") < F.col("request_id"))
     return claimed.select(
-        *requests.columns, _outcome(is_duplicate).alias("outcome"), "state_province_id"
+        *(keep or requests.columns), _outcome(is_duplicate).alias("outcome"), "state_province_id"
     ).distinct()
 
 
-def highest_ids(customer_ids: DataFrame, persons: DataFrame) -> HighestIds:
-    """The highest customer, person and address ids in the tables; 0 where there is none."""
-    ids = union_all(
-        [
-            customer_ids.select("customer_id"),
-            persons.select(
-                "business_entity_id", F.array_max("addresses.address_id").alias("address_id")
-            ),
-        ]
-    )
-    highest = ids.agg(*(F.max(column).alias(column) for column in ids.columns)).fillna(0)
-    return HighestIds(**highest.first().asDict())
-
-
 def enrol(accepted: DataFrame, lookups: DataFrame, highest: HighestIds) -> DataFrame:
     """Give the n-th accepted request, by request_id, the n-th new ids and its contact types.
 
@@ -159,11 +149,16 @@ def _states(lookups: DataFrame) -> DataFrame:
     )
 
 
-def _email_owners(requests: DataFrame, persons: DataFrame) -> DataFrame:
-    """Per email: whether a person has it, and the first request that would otherwise get it."""
-    taken = persons.select(F.explode("emails").alias("email")).select(
+def _taken_emails(requests: DataFrame, persons: DataFrame) -> DataFrame:
+    """The requested emails that persons have. A small batch thus never shuffles all emails."""
+    emails = persons.select(F.explode("emails").alias("email")).select(
         match_key("email").alias("email_key"), F.lit(True).alias("is_taken")
     )
+    return spread_join(emails, requests.select("email_key").distinct(), "email_key", "left_semi")
+
+
+def _email_owners(requests: DataFrame, taken: DataFrame) -> DataFrame:
+    """Per email: whether a person has it, and the first request that would otherwise get it."""
     sound = requests.where(_outcome(F.lit(False)) == ACCEPTED).select("email_key", "request_id")
     return (
         union_all([taken, sound])

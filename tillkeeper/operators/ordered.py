@@ -129,8 +129,6 @@ def _carry_in(
     measures: Mapping[str, Running],
 ) -> DataFrame:
     """Complete the per-slice results in `local` with those of the group's other slices."""
-    if len(sliced.inputFiles()) <= 1:
-        return local
     group = F.struct(_ALL, *keys)
     grouped = sliced.withColumn(_GROUP, group)
     openers = grouped.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)

@@ -27,13 +27,14 @@ def resolve_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
         F.col("product_id").alias("resolved_product_id"),
         F.col("list_price").alias("stored_price"),
     )
-    found_by_name = found.groupBy("name_key").agg(
+    has_id = F.col("product_id").isNotNull()
+    named = requests.where(~has_id).withColumn("name_key", match_key("product_name"))
+    asked_for = spread_join(found, named.select("name_key").distinct(), "name_key", "left_semi")
+    found_by_name = asked_for.groupBy("name_key").agg(
         F.min("resolved_product_id").alias("resolved_product_id"),
         F.min("stored_price").alias("stored_price"),
         F.count("*").alias("matches"),
     )
-    has_id = F.col("product_id").isNotNull()
-    named = requests.where(~has_id).withColumn("name_key", match_key("product_name"))
     matched = union_all(
         [
             spread_join(requests.where(has_id), found.drop("name_key"), "product_id", "left"),
@@ -60,16 +61,18 @@ def validate_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     The result is that of handling the requests one by one in request_id order: each meets the
     price that the previous valid one left, and is refused if it would not change it.
     """
+    return judge_in_order(resolve_requests(requests, products))
+
+
+def judge_in_order(resolved: DataFrame) -> DataFrame:
+    """The second half of `validate_requests`, for the result of `resolve_requests`."""
     in_order = scan_groups(
-        resolve_requests(requests, products),
-        ["resolved_product_id"],
-        ["request_id"],
-        before=previous("new_price"),
+        resolved, ["resolved_product_id"], ["request_id"], before=previous("new_price")
     )
     current = F.when(F.col("fault").isNull(), F.coalesce("before.new_price", "stored_price"))
     verdict = F.when(F.col("new_price") == current, "unchanged_price").otherwise(ACCEPTED)
     return in_order.select(
-        *requests.columns,
+        *resolved.drop("fault", "resolved_product_id", "stored_price").columns,
         F.coalesce("fault", verdict).alias("outcome"),
         "resolved_product_id",
         current.alias("current_price"),

@@ -65,23 +65,31 @@ def replay(rows: DataFrame, feed: DataFrame, table: TrackedTable) -> DataFrame:
     return apply_changes(rows, net_changes(feed, table), table.key)
 
 
+def rewind(rows: DataFrame, feed: DataFrame, table: TrackedTable) -> DataFrame:
+    """The table before the changes in `feed`, all of which `rows` must hold."""
+    backwards = feed.withColumns({"seq": F.bitwise_not("seq"), "new_row": F.col("old_row")})
+    return replay(rows, backwards, table).drop("last_seq")
+
+
 def difference(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The rows 'added', 'changed' or 'removed' (change_kind) between two states of a table.
 
     Other columns hold the later values. Values are compared, not hashes, and null equals null.
     """
     values = F.struct(*(column for column in before.columns if column != key))
-    kind = (
-        F.when(F.col("before").isNull(), "added")
-        .when(F.col("after").isNull(), "removed")
-        .otherwise("changed")
-    )
-    return (
-        before.select(key, values.alias("before"))
-        .join(after.select(key, values.alias("after")), key, "full")
-        .where(~F.equal_null("before", "after"))
-        .select(key, kind.alias("change_kind"), "after.*")
-    )
+    earlier = before.select(key, values.alias("before"))
+    later = after.select(key, values.alias("after"))
+    return _differing(earlier.join(later, key, "full"), key)
+
+
+def net_difference(rows: DataFrame, feed: DataFrame, table: TrackedTable) -> DataFrame:
+    """The `difference` that replaying `feed` would make. Only the records it names are compared."""
+    values = F.struct(*table.columns)
+    named = changes_to(feed, table).select(F.col("record_id").alias(table.key)).distinct()
+    earlier = rows.join(named, table.key, "left_semi").select(table.key, values.alias("before"))
+    after = F.when(~F.col("is_removed"), values).alias("after")
+    later = net_changes(feed, table).select(table.key, after)
+    return _differing(later.join(earlier, table.key, "left"), table.key)
 
 
 def apply_difference(rows: DataFrame, differing: DataFrame, key: str) -> DataFrame:
@@ -184,6 +192,16 @@ def deleted_customers_with_orders(feed: DataFrame, orders: DataFrame) -> DataFra
     )
 
 
+def _differing(states: DataFrame, key: str) -> DataFrame:
+    kind = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("after").isNull(), "removed")
+        .otherwise("changed")
+    )
+    differs = ~F.equal_null("before", "after")
+    return states.where(differs).select(key, kind.alias("change_kind"), "after.*")
+
+
 def _own(image: str, table: TrackedTable) -> Column:
     """An image cut down to the table's own columns; a null image stays null."""
     fields = (f"{image}.{column}" for column in table.columns)

@@ -11,10 +11,12 @@ from tillkeeper.functions.money import average, money_total
 from tillkeeper.functions.text import starts_with
 from tillkeeper.operators.lookups import with_categories, with_customer_territory
 from tillkeeper.operators.rows import within_id_range
-from tillkeeper.operators.skew import has_small_input, spread_join
+from tillkeeper.operators.skew import spread_join
 
 # Parquet cannot skip row groups on a zone-less timestamp, so sorted copies also carry its date.
 ORDER_DAY = "order_day"
+# Nor can it skip on a name that is first put in lower case, so they carry that form too.
+LOWER_NAME = "lower_name"
 
 # The report's money columns, and the order amounts that they add up.
 MONTHLY_TOTALS = {
@@ -38,13 +40,14 @@ def orders_in(orders: DataFrame, period: Period) -> DataFrame:
 def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that belong to the given orders."""
     ids = orders.select("sales_order_id")
-    return spread_join(_lines_near(orders, lines), ids, "sales_order_id", "left_semi")
+    nearby = within_id_range(lines, ids, "sales_order_id")
+    return spread_join(nearby, ids, "sales_order_id", "left_semi")
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each order's line_count and units. Orders without lines drop out."""
     per_order = (
-        _lines_near(orders, lines)
+        within_id_range(lines, orders, "sales_order_id")
         .groupBy("sales_order_id")
         .agg(F.count("*").alias("line_count"), F.sum("order_qty").alias("units"))
     )
@@ -225,7 +228,10 @@ def category_rollup(
 
 def search_products(products: DataFrame, prefix: str, min_price: Decimal) -> DataFrame:
     """Products whose name starts with `prefix`, ignoring case, and that cost over `min_price`."""
-    return products.where((F.col("list_price") > min_price) & starts_with("product_name", prefix))
+    matches = starts_with("product_name", prefix)
+    if LOWER_NAME in products.columns:
+        matches = F.col(LOWER_NAME).startswith(F.lower(F.lit(prefix)))
+    return products.where((F.col("list_price") > min_price) & matches).drop(LOWER_NAME)
 
 
 def product_search(
@@ -246,11 +252,6 @@ def product_search(
     )
 
 
-def _lines_near(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Skip the lines of other periods, unless reading them is cheaper than finding the range."""
-    return lines if has_small_input(lines) else within_id_range(lines, orders, "sales_order_id")
-
-
 def _by_year(orders: DataFrame) -> DataFrame:
     return orders.select("sales_order_id", "customer_id", F.year("order_date").alias("sales_year"))
 

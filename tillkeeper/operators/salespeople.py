@@ -36,7 +36,7 @@ def performance(
     The range defaults to the run year so far. People without orders stay, and ties share a rank.
     """
     sales = (
-        _assisted(orders, Period.of_days(start, end, run_time))
+        assisted_orders(orders, Period.of_days(start, end, run_time))
         .groupBy("sales_person_id")
         .agg(
             F.count("*").alias("orders"),
@@ -69,7 +69,7 @@ def performance(
 def revenue_since(persons: DataFrame, orders: DataFrame, since: date) -> DataFrame:
     """Orders and revenue of each salesperson who sold since a day, beside their stored figures."""
     sales = (
-        _assisted(orders, Period(midnight(since)))
+        assisted_orders(orders, Period(midnight(since)))
         .groupBy(F.col("sales_person_id").alias("business_entity_id"))
         .agg(F.count("*").alias("total_orders"), F.sum("total_due").alias("total_revenue"))
     )
@@ -85,7 +85,7 @@ def revenue_since(persons: DataFrame, orders: DataFrame, since: date) -> DataFra
 def quota_progress(persons: DataFrame, orders: DataFrame, year: int) -> DataFrame:
     """Twelve rows per employed salesperson: the month's sales, the running total and its rank."""
     sales = (
-        _assisted(orders, Period.of_year(year))
+        assisted_orders(orders, Period.of_year(year))
         .groupBy("sales_person_id", F.month("order_date").alias("sales_month"))
         .agg(F.sum("total_due").alias("sales"))
     )
@@ -106,7 +106,7 @@ def quota_progress(persons: DataFrame, orders: DataFrame, year: int) -> DataFram
     return with_rank(progress, "sales_rank", "sales_to_date", "sales_person_id", ["sales_month"])
 
 
-def _assisted(orders: DataFrame, period: Period) -> DataFrame:
+def assisted_orders(orders: DataFrame, period: Period) -> DataFrame:
     """The period's orders, without the online ones that no salesperson took."""
     return orders_in(orders, period).where(F.col("sales_person_id").isNotNull())
 

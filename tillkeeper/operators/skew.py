@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 500
 SALTS_PER_PARTITION = 8
 
 
@@ -35,9 +34,9 @@ def spread_join(
     probe = rows if keys_like is None else keys_like
     if _fits_broadcast(other):
         return rows.join(other, keys, how)
-    if _fits_broadcast(probe) or has_small_input(probe):
+    if _fits_broadcast(probe) or _has_small_input(probe):
         # Spark cannot broadcast the side whose rows a join preserves, but it can their keys.
-        if how != "inner" and not has_small_input(other):
+        if how != "inner" and not _has_small_input(other):
             other = other.join(probe.select(keys), keys, "left_semi")
         return rows.join(other, keys, how)
 
@@ -55,7 +54,7 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def has_small_input(rows: DataFrame) -> bool:
+def _has_small_input(rows: DataFrame) -> bool:
     """Whether all the tables that `rows` is computed from are within the broadcast limit."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
@@ -73,7 +72,10 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 
 def _salts_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """How many ways to split each key, by its hash, that would fill half a partition or more."""
+    """How many ways to split each key, by its hash, that would fill half a partition or more.
+
+    At most two keys per partition can be that large, which bounds what is fetched.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = dict(
         rows.sample(SAMPLE_FRACTION, seed=0)
@@ -81,7 +83,7 @@ def _salts_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(2 * partitions + 1)
     )
     total = counts.pop(None, 0)
     return {

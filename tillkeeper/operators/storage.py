@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillkeeper.functions.money import or_zero, percentage
 from tillkeeper.operators.ordered import following, max_before, scan_groups
 from tillkeeper.operators.rows import union_all
-from tillkeeper.operators.workload import DASHBOARD_SECONDS, long_running_queries
+from tillkeeper.operators.workload import DASHBOARD_SECONDS, slow_queries
 
 LAYOUT = ("schema_name", "table_name", "layout_name")
 READ_KINDS = ("seek", "scan", "lookup")
@@ -117,29 +117,55 @@ def layout_usage(
         files.where(named)
         .select(*LAYOUT, "layout_type")
         .distinct()
-        .join(_uses(query_log, database).where(named), list(LAYOUT), "left")
+        .join(_uses(query_log, database, named), list(LAYOUT), "left")
         .orderBy(*LAYOUT, "layout_type")
     )
 
 
 def unused_layouts(files: DataFrame, query_log: DataFrame, database: str) -> DataFrame:
     """Secondary layouts that no logged query read, with their cost in writes and space."""
-    reads = sum(F.col(f"user_{kind}s") for kind in READ_KINDS)
     return (
         files.where(F.col("layout_type") == "NONCLUSTERED")
         .groupBy(*LAYOUT)
         .agg(F.count("*").alias("file_count"), *_space())
         .join(_uses(query_log, database), list(LAYOUT), "left")
-        .where(or_zero(reads) == 0)
+        .where(_reads() == 0)
         .select(*LAYOUT, or_zero("user_updates").alias("user_updates"), "file_count", "size_mb")
         .orderBy(F.desc("size_mb"), *LAYOUT)
     )
 
 
+def redundant_layouts(
+    definitions: DataFrame, files: DataFrame, query_log: DataFrame, database: str
+) -> DataFrame:
+    """Secondary layouts that another enabled layout of their table makes needless, with their cost.
+
+    The reason is 'clustered_key' if the keys begin with the whole clustered key. It is 'covered' if
+    the other's keys begin with these and it holds the extra columns too. Of two layouts that cover
+    each other, the one with the lower id stays. Column names ignore case.
+    """
+    sizes = files.groupBy(*LAYOUT).agg(*_space())
+    return (
+        _redundancy(definitions)
+        .join(sizes, list(LAYOUT), "left")
+        .join(_uses(query_log, database), list(LAYOUT), "left")
+        .select(
+            "layout_id",
+            *LAYOUT,
+            "reason",
+            or_zero("size_mb").alias("size_mb"),
+            _reads().alias("user_reads"),
+            or_zero("user_updates").alias("user_updates"),
+        )
+    )
+
+
 def health_report(query_log: DataFrame, files: DataFrame) -> DataFrame:
     """Long queries, sizes and fragmented layouts as (section, subject, metric, metric_value)."""
-    slow = long_running_queries(query_log, DASHBOARD_SECONDS).select(
-        F.col("query_id").cast("string").alias("subject"), "elapsed_seconds"
+    slow = (
+        slow_queries(query_log, DASHBOARD_SECONDS)
+        .groupBy(F.col("query_id").cast("string").alias("subject"))
+        .agg((F.max("elapsed_ms") / 1000).alias("elapsed_seconds"))
     )
     sizes = files.groupBy(F.col("file_type").alias("subject")).agg(*_space())
     labelled = files.withColumn("subject", F.array_join(F.array(*LAYOUT), ".", ""))
@@ -155,6 +181,39 @@ def health_report(query_log: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _redundancy(definitions: DataFrame) -> DataFrame:
+    """Layouts meet only where the keys of one equal the first keys of the other."""
+
+    def names(column: str) -> Column:
+        return F.transform(F.array_compact(F.coalesce(column, F.array())), lambda n: F.lower(n))
+
+    def covers(one: Column, other: Column) -> Column:
+        lacking = F.array_except(other.extras, F.concat(one.keys, one.extras))
+        return ~one.is_disabled & ((one.layout_type == "CLUSTERED") | (F.size(lacking) == 0))
+
+    columns = names("key_columns").alias("keys"), names("extra_columns").alias("extras")
+    layout = F.struct("layout_id", *LAYOUT, "layout_type", "is_disabled", *columns)
+    short, long = F.col("short"), F.col("long")
+    keyed = definitions.select(*LAYOUT[:2], layout.alias("short")).where(F.size(short.keys) > 0)
+    beginnings = F.transform(long.keys, lambda _, place: F.slice(long.keys, 1, place + 1))
+    longer = keyed.withColumnRenamed("short", "long").withColumn("keys", F.explode(beginnings))
+    pairs = keyed.withColumn("keys", short.keys).join(longer, [*LAYOUT[:2], "keys"])
+
+    is_mutual = (short.keys == long.keys) & covers(short, long)
+    is_covered = covers(long, short) & (~is_mutual | (long.layout_id < short.layout_id))
+    is_clustered_key = (short.layout_type == "CLUSTERED") & ~short.is_disabled
+    reasons = [
+        pairs.where(is_clustered_key).select("long.*", F.lit("clustered_key").alias("reason")),
+        pairs.where(is_covered).select("short.*", F.lit("covered").alias("reason")),
+    ]
+    secondary = union_all(reasons).where(F.col("layout_type") == "NONCLUSTERED")
+    return secondary.groupBy("layout_id", *LAYOUT).agg(F.min("reason").alias("reason"))
+
+
+def _reads() -> Column:
+    return or_zero(sum(F.col(f"user_{kind}s") for kind in READ_KINDS))
+
+
 def _space() -> list[Column]:
     return [
         (or_zero(F.sum("size_pages")) * MB_PER_PAGE).alias("size_mb"),
@@ -162,14 +221,16 @@ def _space() -> list[Column]:
     ]
 
 
-def _uses(query_log: DataFrame, database: str) -> DataFrame:
-    """Use counts and last read times of every layout that the log names."""
+def _uses(query_log: DataFrame, database: str, wanted: Column | None = None) -> DataFrame:
+    """Use counts and last read times of the `wanted` layouts, or of all that the log names."""
     kind = F.col("access_kind")
     return (
         query_log.where(F.col("database_name") == database)
-        .select("query_id", "start_time", "accesses")
+        .select("query_id", "start_time", F.posexplode("accesses").alias("access_no", "access"))
+        .select("query_id", "start_time", "access_no", "access.*")
+        .where(F.col("layout_name").isNotNull() if wanted is None else wanted)
+        .drop("permission_name")
         .distinct()
-        .select("start_time", F.inline("accesses"))
         .groupBy(*LAYOUT)
         .agg(
             *(F.count_if(kind == k).alias(f"user_{k}s") for k in (*READ_KINDS, "update")),

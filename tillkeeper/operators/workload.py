@@ -28,6 +28,11 @@ def ran_longer_than(seconds: float) -> Column:
     return F.col("elapsed_ms") > seconds * 1000
 
 
+def slow_queries(query_log: DataFrame, seconds: float) -> DataFrame:
+    """The log rows of user queries with a known text that took strictly more than `seconds`."""
+    return user_queries(query_log).where(ran_longer_than(seconds) & F.col("sql_text").isNotNull())
+
+
 def running_statement() -> Column:
     """The statement that a logged query ran, cut out of its batch."""
     return statement_text(F.col("sql_text"), F.col("start_offset"), F.col("end_offset"))
@@ -40,8 +45,7 @@ def long_running_queries(
 ) -> DataFrame:
     """User queries with a known text that ran longer than the threshold, slowest first."""
     return (
-        user_queries(query_log)
-        .where(ran_longer_than(threshold_seconds) & F.col("sql_text").isNotNull())
+        slow_queries(query_log, threshold_seconds)
         .where(~F.col("session_id").eqNullSafe(exclude_session))
         .select(
             "query_id",

@@ -1,10 +1,10 @@
-"""Audit logs, alerts and histories drawn from the change feed."""
+"""Audit logs, alerts and histories drawn from the change feed or a store's own change log."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillkeeper.jobs.auditing import write_alerts, write_audit_log
+from tillkeeper.jobs.auditing import AUDIT_LOG, write_alerts, write_audit_log
 from tillkeeper.operators import audit, replay
-from tillkeeper.operators.changes import changes_to
+from tillkeeper.sources.database import Database
 from tillkeeper.sources.schemas import CUSTOMERS, PRODUCTS
 from tillkeeper.sources.store import Store, replace
 from tillkeeper.sources.tables import read_table, read_tables
@@ -14,16 +14,16 @@ def audit_customer_changes(
     spark: SparkSession, data_dir: str, store: str | None = None, start_over: bool = False
 ) -> DataFrame:
     """Add an audit row for each customer change not yet audited; return all customer rows."""
-    changes = changes_to(read_table(spark, data_dir, "change_feed"), CUSTOMERS)
-    return changes_to(write_audit_log(Store(spark, store), changes, start_over), CUSTOMERS)
+    feed = read_table(spark, data_dir, "change_feed")
+    return write_audit_log(Store(spark, store), feed, CUSTOMERS, start_over=start_over)
 
 
 def audit_product_changes(
     spark: SparkSession, data_dir: str, store: str | None = None, start_over: bool = False
 ) -> DataFrame:
     """Add an audit row for each product change not yet audited; return all product rows."""
-    changes = changes_to(read_table(spark, data_dir, "change_feed"), PRODUCTS)
-    return changes_to(write_audit_log(Store(spark, store), changes, start_over), PRODUCTS)
+    feed = read_table(spark, data_dir, "change_feed")
+    return write_audit_log(Store(spark, store), feed, PRODUCTS, start_over=start_over)
 
 
 def alert_outbox(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -32,29 +32,39 @@ def alert_outbox(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 
 def recent_audit(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """The latest audit rows of customers and products, latest first."""
-    return audit.recent_audit_rows(read_table(spark, data_dir, "change_feed"), count)
+    """The latest audit rows of a store, or of the change feed, latest first."""
+    database = Database(spark, data_dir)
+    if database.is_live:
+        return audit.latest_entries(database.store.read(AUDIT_LOG), count)
+    return audit.recent_audit_rows(database.log(), count)
+
+
+def audit_trail(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The whole audit log of the store `data_dir` by origin, with its latest rows numbered."""
+    ranked = audit.with_recent_rank(Store(spark, data_dir).read(AUDIT_LOG), count)
+    origin = ["origin", "source_no"]
+    return ranked.select(*origin, *ranked.drop(*origin, "description").columns)
 
 
 def classify_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement as an insert, update or delete, with its size and the columns it set."""
-    return audit.classify_statements(read_table(spark, data_dir, "change_feed"))
+    return audit.classify_statements(Database(spark, data_dir).log())
 
 
 def price_alert_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single price moves behind the price alerts, with the sales at stake."""
-    feed, lines = read_tables(spark, data_dir, "change_feed", "order_details")
+    feed, lines = Database(spark, data_dir).log(), read_table(spark, data_dir, "order_details")
     return audit.price_moves_for_review(feed, lines)
 
 
 def customer_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer updates by column, telling values merely assigned from values really changed."""
-    return audit.customer_column_changes(read_table(spark, data_dir, "change_feed"))
+    return audit.customer_column_changes(Database(spark, data_dir).log())
 
 
 def audit_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who changed how much in which table on each day."""
-    return audit.activity_by_user(read_table(spark, data_dir, "change_feed"))
+    return audit.activity_by_user(Database(spark, data_dir).log())
 
 
 def product_price_history(

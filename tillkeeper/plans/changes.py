@@ -1,17 +1,20 @@
-"""Validating and applying changes to customers and prices."""
+"""Validating and applying changes to customers and prices.
+
+`user` defaults to the login and `run_time` to the clock.
+"""
 
 from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillkeeper.functions.dates import Period
-from tillkeeper.functions.text import starts_with
 from tillkeeper.jobs import daily, mutations, price_batches
 from tillkeeper.operators import archival, onboarding, pricing
 from tillkeeper.operators.customers import contact_profiles
 from tillkeeper.operators.rows import in_batches, within_id_range
-from tillkeeper.plans import defaults
+from tillkeeper.plans.defaults import or_login, or_now
 from tillkeeper.sources.store import Store
 from tillkeeper.sources.tables import read_table, read_tables
 
@@ -19,31 +22,30 @@ from tillkeeper.sources.tables import read_table, read_tables
 def validate_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up request's verdict: accepted, or the first check it fails."""
     tables = read_tables(spark, data_dir, "customer_requests", "persons", "lookups")
-    validated = onboarding.validate_requests(*tables)
-    return validated.select("request_id", "outcome", "state_province_id")
+    return onboarding.validate_requests(*tables, keep=["request_id"])
 
 
 def onboard_customers(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
-    run_time: datetime = defaults.RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Create an audited person and account for each acceptable sign-up request, and list them."""
     requests = read_table(spark, data_dir, "customer_requests")
-    return mutations.onboard_customers(Store(spark, store, data_dir), requests, run_time)
+    return mutations.onboard_customers(Store(spark, store, data_dir), requests, or_now(run_time))
 
 
 def new_customer_profiles(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
-    run_time: datetime = defaults.RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Onboard the sign-up requests, and read the new customers back from the stored tables."""
     database = Store(spark, store, data_dir)
     requests = read_table(spark, data_dir, "customer_requests")
-    added = mutations.onboard_customers(database, requests, run_time)
+    added = mutations.onboard_customers(database, requests, or_now(run_time))
     accounts = within_id_range(database.read("customer_accounts"), added, "customer_id")
     persons = within_id_range(database.read("persons"), added, "business_entity_id")
     return contact_profiles(accounts, persons)
@@ -79,55 +81,55 @@ def scale_product_prices(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
-    prefix: str = defaults.PRODUCT_PREFIX,
-    factor: Decimal = Decimal("1.20"),
-    user: str = defaults.USER,
-    run_time: datetime = defaults.RUN_TIME,
+    *,
+    condition: str,
+    factor: Decimal,
+    user: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Multiply the price of all products with a name prefix in one audited statement."""
-    matches = starts_with("product_name", prefix)
-    return mutations.scale_prices(Store(spark, store, data_dir), matches, factor, user, run_time)
+    """Multiply the price of all products that meet a SQL condition, in one audited statement."""
+    database, actor = Store(spark, store, data_dir), (or_login(user), or_now(run_time))
+    return mutations.scale_prices(database, F.expr(condition), factor, *actor)
 
 
 def repricing_revenue_impact(
-    spark: SparkSession, data_dir: str, year: int = defaults.REPORT_YEAR
+    spark: SparkSession, data_dir: str, year: int | None = None
 ) -> DataFrame:
-    """What the pending price requests would do to revenue at a year's volumes."""
+    """What the pending price requests would do to revenue at the volumes of a year, or the last."""
     names = "price_requests", "products", "order_headers", "order_details"
-    return pricing.revenue_impact(*read_tables(spark, data_dir, *names), Period.of_year(year))
+    period = Period.of_year(year or datetime.now().year - 1)
+    return pricing.revenue_impact(*read_tables(spark, data_dir, *names), period)
 
 
 def inactive_customers_preview(
-    spark: SparkSession, data_dir: str, months: int = 36, run_time: datetime = defaults.RUN_TIME
+    spark: SparkSession, data_dir: str, months: int = 36, run_time: datetime | None = None
 ) -> DataFrame:
     """The customers that archival would remove. Nothing is changed."""
     tables = read_tables(spark, data_dir, "customer_accounts", "persons", "order_headers")
-    return archival.inactive_customers(*tables, run_time, months)
+    return archival.inactive_customers(*tables, or_now(run_time), months)
 
 
 def archive_threshold_impact(
     spark: SparkSession,
     data_dir: str,
     limits: tuple[int, ...] = (12, 24, 36, 48),
-    run_time: datetime = defaults.RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Compare inactivity limits by the customers and orders they hit, and by who came back."""
     accounts, orders = read_tables(spark, data_dir, "customer_accounts", "order_headers")
-    return archival.threshold_impact(accounts, orders, run_time, limits)
+    return archival.threshold_impact(accounts, orders, or_now(run_time), limits)
 
 
-def run_archival(
+def archival_counts(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
     months: int = 36,
-    preview: bool = True,
-    user: str = defaults.USER,
-    run_time: datetime = defaults.RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Count the customers that archival archives and deletes; it acts only with preview off."""
+    """Count the customers that archival would archive and delete. Nothing is changed."""
     database = Store(spark, store, data_dir)
-    return mutations.archive_customers(database, user, run_time, months, preview).counts()
+    return mutations.archive_customers(database, or_login(None), or_now(run_time), months).counts()
 
 
 def archive_inactive_customers(
@@ -135,13 +137,20 @@ def archive_inactive_customers(
     data_dir: str,
     store: str | None = None,
     months: int = 36,
-    user: str = defaults.USER,
-    run_time: datetime = defaults.RUN_TIME,
+    preview: bool = True,
+    user: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Move inactive customers to the archive, with audit and alert, and return the archive."""
-    database = Store(spark, store, data_dir)
-    mutations.archive_customers(database, user, run_time, months, preview=False)
-    return database.read(mutations.ARCHIVE)
+    """Move inactive customers to the archive, with audit and alert, and return the archive.
+
+    It acts only with the preview off. A preview returns the archive as it would be.
+    """
+    database, actor = Store(spark, store, data_dir), (or_login(user), or_now(run_time))
+    run = mutations.archive_customers(database, *actor, months, preview)
+    if not preview:
+        return run.archive
+    inactive = run.accounts.join(run.archived, "customer_id", "left_semi")
+    return run.archive.unionByName(mutations.archive_entries(database, inactive, *actor, months))
 
 
 def delete_listed_customers(
@@ -149,12 +158,12 @@ def delete_listed_customers(
     data_dir: str,
     key_list: str,
     store: str | None = None,
-    user: str = defaults.USER,
-    run_time: datetime = defaults.RUN_TIME,
+    user: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Delete the customer_id values in a Parquet file in one statement; return its audit rows."""
-    keys = spark.read.parquet(key_list)
-    return mutations.delete_customers(Store(spark, store, data_dir), keys, user, run_time)
+    database, keys = Store(spark, store, data_dir), spark.read.parquet(key_list)
+    return mutations.delete_customers(database, keys, or_login(user), or_now(run_time))
 
 
 def run_daily_changes(
@@ -162,11 +171,11 @@ def run_daily_changes(
     data_dir: str,
     store: str | None = None,
     months: int = 36,
-    user: str = defaults.USER,
-    run_time: datetime = defaults.RUN_TIME,
+    user: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Run onboarding, repricing and archival as one restartable job, and count what it left."""
     database = Store(spark, store, data_dir)
     requests = read_tables(spark, data_dir, "customer_requests", "price_requests")
-    daily.run_daily_changes(database, *requests, user, run_time, months)
+    daily.run_daily_changes(database, *requests, or_login(user), or_now(run_time), months)
     return daily.store_summary(database)

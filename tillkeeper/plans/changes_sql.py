@@ -161,7 +161,7 @@ ARCHIVE_THRESHOLD_IMPACT = " UNION ALL ".join(
     for months in (12, 24, 36, 48)
 )
 
-RUN_ARCHIVAL = f"""
+ARCHIVAL_COUNTS = f"""
 SELECT count(*) AS customers_archived, count(*) AS customers_deleted, 0::BIGINT AS archive_rows,
        (SELECT count(*) FROM customer_accounts) AS customers_left
 FROM ({_INACTIVE})

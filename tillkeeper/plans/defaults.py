@@ -1,19 +1,20 @@
-"""The standing parameters of the plans: the books as they were closed on 1 July 2014."""
+"""The standing parameters of the plans."""
 
-from datetime import date, datetime
+import getpass
+from datetime import datetime
 from decimal import Decimal
 
-RUN_TIME = datetime(2014, 7, 1)
-USER = "tester"
-
-REPORT_YEAR = 2013
-REPORT_START = date(REPORT_YEAR, 1, 1)
-REPORT_END = date(REPORT_YEAR, 12, 31)
-
 PRODUCT_PREFIX = "Mountain"
 PRICE_FLOOR = Decimal(100)
 
 DATABASE = "shop_main"
 
-# The ends of the first three weeks after the snapshot, at which backups are taken.
-WEEK_ENDS = (datetime(2014, 7, 8), datetime(2014, 7, 15), datetime(2014, 7, 22))
+
+def or_now(run_time: datetime | None) -> datetime:
+    """The given time, or else the clock's."""
+    return run_time or datetime.now()
+
+
+def or_login(user: str | None) -> str:
+    """The given user, or else the one who runs the program."""
+    return user or getpass.getuser()

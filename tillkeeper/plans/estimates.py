@@ -1,9 +1,10 @@
 """Approximate summaries and learned models."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillkeeper.functions.dates import months_before
 from tillkeeper.models import forecast, inactivity, long_queries, segments, unusual_changes
 from tillkeeper.operators import sketches
 from tillkeeper.plans import defaults
@@ -33,35 +34,43 @@ def approx_query_time_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 def predict_customer_inactivity(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = datetime(2013, 7, 1),
+    as_of: datetime | None = None,
     horizon_months: int = 12,
 ) -> DataFrame:
-    """Each customer's chance of not ordering in the coming year, beside what then happened."""
+    """Each customer's chance of not ordering in the coming year, beside what then happened.
+
+    `as_of` defaults to the latest moment whose outcome is known: one horizon ago.
+    """
+    as_of = as_of or months_before(datetime.now(), horizon_months)
     accounts, orders = read_tables(spark, data_dir, "customer_accounts", "order_headers")
     return inactivity.inactivity_scores(accounts, orders, as_of, horizon_months)
 
 
 def forecast_monthly_sales(
-    spark: SparkSession, data_dir: str, first_month: date = date(2014, 1, 1), months: int = 6
+    spark: SparkSession, data_dir: str, first_month: date | None = None, months: int = 6
 ) -> DataFrame:
     """Each territory's revenue forecast from trend and season, beside its actual revenue."""
     tables = read_tables(spark, data_dir, "order_headers", "customer_accounts", "lookups")
-    return forecast.forecast_revenue(*tables, first_month, months)
+    return forecast.forecast_revenue(*tables, first_month or date.today(), months)
 
 
 def predict_long_running_queries(
-    spark: SparkSession, data_dir: str, train_before: datetime = defaults.WEEK_ENDS[2]
+    spark: SparkSession, data_dir: str, train_before: datetime | None = None
 ) -> DataFrame:
-    """Each recent query's chance of running over 30 seconds, as it could be told at its start."""
+    """Each recent query's chance of running over 30 seconds, as it could be told at its start.
+
+    Queries from `train_before` on are scored, by default those of the last week.
+    """
+    train_before = train_before or datetime.now() - timedelta(weeks=1)
     return long_queries.long_query_scores(read_table(spark, data_dir, "query_log"), train_before)
 
 
 def segment_customers(
-    spark: SparkSession, data_dir: str, count: int = 5, run_time: datetime = defaults.RUN_TIME
+    spark: SparkSession, data_dir: str, count: int = 5, run_time: datetime | None = None
 ) -> DataFrame:
     """Customer groups learned from how recently, how often and how much each one bought."""
     accounts, orders = read_tables(spark, data_dir, "customer_accounts", "order_headers")
-    return segments.segment_customers(accounts, orders, run_time.date(), count)
+    return segments.segment_customers(accounts, orders, defaults.or_now(run_time).date(), count)
 
 
 def detect_unusual_changes(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:

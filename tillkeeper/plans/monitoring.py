@@ -91,6 +91,14 @@ def unused_layouts(
     return storage.unused_layouts(files, query_log, database)
 
 
+def redundant_layouts(
+    spark: SparkSession, data_dir: str, database: str = defaults.DATABASE
+) -> DataFrame:
+    """Secondary layouts that add nothing to another, with the space and writes they cost."""
+    tables = read_tables(spark, data_dir, "layout_definitions", "layout_files", "query_log")
+    return storage.redundant_layouts(*tables, database)
+
+
 def recommend_layouts(
     spark: SparkSession, data_dir: str, database: str = defaults.DATABASE
 ) -> DataFrame:

@@ -165,3 +165,38 @@ SELECT 'fragmentation', {_SUBJECT}, 'fragmentation_pct',
 FROM ({files_in_key_order(_SUBJECT, "NOT is_disabled")})
 GROUP BY 2 HAVING pct > 10 AND count(*) > 8
 """
+
+REDUNDANT_LAYOUTS = f"""
+WITH layouts AS (
+    SELECT *, [lower(c) FOR c IN coalesce(key_columns, []) IF c IS NOT NULL] AS ks,
+           [lower(c) FOR c IN coalesce(extra_columns, []) IF c IS NOT NULL] AS xs
+    FROM layout_definitions),
+covering AS (
+    SELECT a.layout_id AS one, b.layout_id AS other
+    FROM layouts a JOIN layouts b USING (schema_name, table_name)
+    WHERE a.layout_id <> b.layout_id AND NOT a.is_disabled AND a.ks[:len(b.ks)] = b.ks
+      AND (a.layout_type = 'CLUSTERED' OR list_has_all(a.ks || a.xs, b.xs))),
+covered AS (
+    SELECT other FROM covering c
+    WHERE one < other OR NOT EXISTS (FROM covering r WHERE r.one = c.other AND r.other = c.one)),
+judged AS (
+    SELECT layout_id, {LAYOUT},
+           CASE WHEN EXISTS (
+                    FROM layouts c
+                    WHERE c.schema_name = l.schema_name AND c.table_name = l.table_name
+                      AND c.layout_type = 'CLUSTERED' AND NOT c.is_disabled AND len(c.ks) > 0
+                      AND l.ks[:len(c.ks)] = c.ks) THEN 'clustered_key'
+                WHEN layout_id IN (FROM covered) THEN 'covered' END AS reason
+    FROM layouts l WHERE layout_type = 'NONCLUSTERED' AND len(ks) > 0),
+sizes AS (SELECT {LAYOUT}, sum(size_pages) AS pages FROM layout_files GROUP BY ALL),
+uses AS (
+    SELECT {LAYOUT}, count(*) FILTER (access_kind IN ('seek', 'scan', 'lookup')) AS n_reads,
+           count(*) FILTER (access_kind = 'update') AS n_updates
+    FROM (SELECT unnest(accesses, recursive := true)
+          FROM (SELECT DISTINCT * FROM query_log WHERE database_name = 'shop_main'))
+    GROUP BY ALL)
+SELECT layout_id, {LAYOUT}, reason, (coalesce(pages, 0) * 8 / 1024)::DOUBLE AS size_mb,
+       coalesce(n_reads, 0) AS user_reads, coalesce(n_updates, 0) AS user_updates
+FROM judged LEFT JOIN sizes USING ({LAYOUT}) LEFT JOIN uses USING ({LAYOUT})
+WHERE reason IS NOT NULL
+"""

@@ -1,6 +1,10 @@
-"""Backups and restores. `backups` is the folder that holds one subfolder per backup."""
+"""Backups and restores of input tables with their change feed, or of a store with its own log.
 
-from collections.abc import Mapping
+`backups` is the folder that holds one subfolder per backup. Without it they go to a scratch folder,
+which makes for a trial run.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +13,61 @@ from pyspark.sql import functions as F
 from tillkeeper.jobs import backups as backup_jobs
 from tillkeeper.operators import replay
 from tillkeeper.operators.changes import action_type
-from tillkeeper.operators.rows import row_counts, union_all
-from tillkeeper.plans import defaults
+from tillkeeper.operators.rows import row_counts, small_table, union_all
 from tillkeeper.session import in_parallel
-from tillkeeper.sources.schemas import CUSTOMERS, PRODUCTS, TRACKED_TABLES, TrackedTable
+from tillkeeper.sources.database import Database
+from tillkeeper.sources.schemas import CUSTOMERS, PRODUCTS, TRACKED_TABLES
 from tillkeeper.sources.scratch import materialize, scratch_folder
 from tillkeeper.sources.store import Store, replace
-from tillkeeper.sources.tables import read_sales_tables, read_table, read_tables
+from tillkeeper.sources.tables import read_table
 
-Snapshots = Mapping[TrackedTable, DataFrame]
+_TRACKED_NAMES = [table.name for table in TRACKED_TABLES]
 
 
 def full_backup(
     spark: SparkSession,
     data_dir: str,
     backups: str | None = None,
-    name: str = f"full_{defaults.RUN_TIME:%Y%m%d}",
+    name: str | None = None,
     overwrite: bool = False,
+    verify: bool = True,
 ) -> DataFrame:
-    """Write a complete, named copy of the sales tables, read it back and compare it."""
-    tables, location = read_sales_tables(spark, data_dir), f"{_folder(spark, backups)}/{name}"
-    backup = backup_jobs.back_up_full(spark, location, tables, overwrite=overwrite)
-    return backup_jobs.verify_backup(backup, tables)
+    """Write a complete copy of all tables, read it back and compare it.
+
+    The name defaults to full_ and today's date. Without `verify`, only the rows are counted.
+    """
+    location = f"{_folder(spark, backups)}/{name or datetime.now().strftime('full_%Y%m%d')}"
+    database = Database(spark, data_dir)
+    backup = backup_jobs.back_up_full(database, location, overwrite)
+    if verify:
+        return _compared(backup, database)
+    counts = [{"table_name": t, "row_count": n} for t, n in backup.notes["row_counts"].items()]
+    return small_table(spark, counts, "table_name string, row_count bigint")
+
+
+def verify_copy(spark: SparkSession, data_dir: str, copy: str) -> DataFrame:
+    """Compare a full backup, or a restored database, with the tables, value by value."""
+    return _compared(Store(spark, copy), Database(spark, data_dir))
 
 
 def differential_backup(
     spark: SparkSession,
     data_dir: str,
     backups: str | None = None,
-    taken_at: datetime = defaults.WEEK_ENDS[1],
+    taken_at: datetime | None = None,
+    full_name: str | None = None,
 ) -> DataFrame:
-    """Back up the customers and products added, changed or removed since the full backup."""
-    folder, feed = _folder(spark, backups), read_table(spark, data_dir, "change_feed")
-    full = _snapshot_backup(spark, folder, _snapshots(spark, data_dir, *TRACKED_TABLES))
-    differential = _differential(full, feed, taken_at)
+    """Back up all that differs from a full backup, and list the customers and products in it.
+
+    The full backup is the one named, else the folder's latest of these tables, else a new one. The
+    differential lies beside it, under its name with _differential and the mark added.
+    """
+    folder, database = _folder(spark, backups), _records_of(spark, data_dir)
+    if full_name is None:
+        full = _current_full(database, folder)
+    else:
+        full = backup_jobs.open_backup(spark, f"{folder}/{full_name}", backup_jobs.FULL)
+    differential = _differential(database, full, taken_at)
     stored = {table: differential.read(table.name) for table in TRACKED_TABLES}
     return replay.stack_records(stored, lead=["change_kind"])
 
@@ -51,15 +76,17 @@ def log_backup(
     spark: SparkSession,
     data_dir: str,
     backups: str | None = None,
-    taken_at: tuple[datetime, ...] = defaults.WEEK_ENDS,
+    taken_at: tuple[datetime, ...] = (),
 ) -> DataFrame:
-    """Export the change log in one instalment per moment and one for the rest, and list them."""
-    folder, feed = _folder(spark, backups), read_table(spark, data_dir, "change_feed")
-    marks = replay.marks_before(feed, [*taken_at, None])
+    """Export every change that the folder's log backups lack, and list all exported changes.
+
+    A change feed can be cut into one instalment per moment in `taken_at` and one for the rest.
+    """
+    database = _records_of(spark, data_dir, tables=[])
+    _check_moments(database, taken_at)
+    exports = backup_jobs.export_log(database, _folder(spark, backups), taken_at)
     return union_all(
-        backup_jobs.export_log(folder, export_no, feed, mark)
-        .read(backup_jobs.CHANGES)
-        .select(
+        export.read(backup_jobs.CHANGES).select(
             "seq",
             F.lit(export_no).alias("export_no"),
             "statement_id",
@@ -68,7 +95,7 @@ def log_backup(
             "action_ts",
             action_type().alias("action_type"),
         )
-        for export_no, mark in enumerate(marks, start=1)
+        for export_no, export in enumerate(exports, start=1)
     )
 
 
@@ -82,7 +109,7 @@ def restore_backups(
     """Restore the full backup at `data_dir`, then a differential and logs; count the rows."""
     target = Store(spark, store)
     backup_jobs.restore(target, data_dir, differential, logs)
-    return row_counts(**{table: target.read(table) for table in target.tables})
+    return row_counts(**{table: target.read(table) for table in sorted(target.tables)})
 
 
 def restore_database(
@@ -90,16 +117,15 @@ def restore_database(
     data_dir: str,
     backups: str | None = None,
     store: str | None = None,
-    differential_at: datetime = defaults.WEEK_ENDS[1],
+    differential_at: datetime | None = None,
 ) -> DataFrame:
     """Take full, differential and log backups of customers and products, and restore from them."""
-    folder, feed = _folder(spark, backups), read_table(spark, data_dir, "change_feed")
-    full = _snapshot_backup(spark, folder, _snapshots(spark, data_dir, *TRACKED_TABLES))
-    differential = _differential(full, feed, differential_at)
-    (end,) = replay.marks_before(feed, [None])
-    tail = backup_jobs.back_up_log(
-        f"{differential.location}_tail", feed, differential.notes["mark"], end, overwrite=True
-    )
+    database = _records_of(spark, data_dir)
+    full = _current_full(database, _folder(spark, backups))
+    differential = _differential(database, full, differential_at)
+    (end,) = replay.marks_before(database.log(), [None])
+    location = f"{differential.location}_tail"
+    tail = backup_jobs.back_up_log(database, differential, location, end, overwrite=True)
 
     target = Store(spark, store)
     backup_jobs.restore(target, full.location, differential.location, [tail.location])
@@ -111,35 +137,34 @@ def restore_differential(
     data_dir: str,
     backups: str | None = None,
     store: str | None = None,
-    taken_at: tuple[datetime, ...] = defaults.WEEK_ENDS[:2],
+    taken_at: tuple[datetime, ...] = (),
 ) -> DataFrame:
     """Take differentials of the customers, and restore from the full backup and the last alone."""
-    folder, feed = _folder(spark, backups), read_table(spark, data_dir, "change_feed")
-    full = _snapshot_backup(spark, folder, _snapshots(spark, data_dir, CUSTOMERS))
-    differentials = in_parallel(spark, lambda at: _differential(full, feed, at), sorted(taken_at))
-
+    database = _records_of(spark, data_dir, [CUSTOMERS.name])
+    full, moments = _current_full(database, _folder(spark, backups)), sorted(set(taken_at))
+    differentials = in_parallel(
+        spark, lambda at: _differential(database, full, at, "customers"), moments or [None]
+    )
     target = Store(spark, store)
     backup_jobs.restore(target, full.location, differentials[-1].location)
     return target.read(CUSTOMERS.name)
 
 
 def point_in_time_restore(
-    spark: SparkSession,
-    data_dir: str,
-    store: str | None = None,
-    moment: datetime = datetime(2014, 7, 17),
+    spark: SparkSession, data_dir: str, moment: datetime, store: str | None = None
 ) -> DataFrame:
     """Recover the product table as it stood at a moment, by replaying the log up to it."""
-    products, feed = read_tables(spark, data_dir, PRODUCTS.name, "change_feed")
-    recovered = replay.replay(products, replay.up_to_moment(feed, moment), PRODUCTS)
+    database = Database(spark, data_dir)
+    changes = replay.up_to_moment(database.log(), moment)
+    recovered = replay.replay(_before_the_log(database)[PRODUCTS], changes, PRODUCTS)
     table = "recovered_products"
     return Store(spark, store).publish(replace(table, recovered))[table]
 
 
 def verify_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places where the change log has lost a change, to be known before relying on it."""
-    feed = read_table(spark, data_dir, "change_feed")
-    return replay.log_breaks(_snapshots(spark, data_dir, *TRACKED_TABLES), feed)
+    database = Database(spark, data_dir)
+    return replay.log_breaks(_before_the_log(database), database.log())
 
 
 def undelete_customers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -147,7 +172,7 @@ def undelete_customers(spark: SparkSession, data_dir: str, store: str | None = N
 
     They are stored with the columns of the customer table, ready to be appended to it.
     """
-    feed, orders = read_tables(spark, data_dir, "change_feed", "order_headers")
+    feed, orders = Database(spark, data_dir).log(), read_table(spark, data_dir, "order_headers")
     deleted = materialize(replay.deleted_customers_with_orders(feed, orders))
     accounts = deleted.select(CUSTOMERS.key, *CUSTOMERS.columns)
     Store(spark, store).publish(replace("recovered_customers", accounts))
@@ -158,25 +183,44 @@ def _folder(spark: SparkSession, backups: str | None) -> str:
     return backups or scratch_folder(spark)
 
 
-def _snapshots(spark: SparkSession, data_dir: str, *tables: TrackedTable) -> Snapshots:
-    return {table: read_table(spark, data_dir, table.name) for table in tables}
+def _records_of(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = _TRACKED_NAMES
+) -> Database:
+    """A whole store, whose jobs write many tables; of input tables, only the named ones."""
+    database = Database(spark, data_dir)
+    return database if database.is_live else Database(spark, data_dir, tables)
+
+
+def _compared(copy: Store, database: Database) -> DataFrame:
+    name = F.lit(copy.location.rstrip("/").rpartition("/")[2]).alias("backup_name")
+    return backup_jobs.compare_tables(copy, database.tables()).select(name, "*")
+
+
+def _current_full(database: Database, folder: str) -> Store:
+    if (full := backup_jobs.latest_full(database, folder)) is not None:
+        return full
+    return backup_jobs.back_up_full(database, f"{folder}/full_{datetime.now():%Y%m%dT%H%M%S%f}")
+
+
+def _differential(
+    database: Database, full: Store, taken_at: datetime | None, kind: str = "differential"
+) -> Store:
+    """Back up how the tables differ from `full` once the changes made before `taken_at` are in."""
+    _check_moments(database, [taken_at])
+    (mark,) = replay.marks_before(database.log(), [taken_at])
+    label = f"{taken_at:%Y%m%dT%H%M%S}" if taken_at else mark or 0
+    location = f"{full.location}_{kind}_{label}"
+    return backup_jobs.back_up_differential(database, full, location, mark, overwrite=True)
 
 
-def _snapshot_backup(spark: SparkSession, folder: str, snapshots: Snapshots) -> Store:
-    """The full backup of the snapshots, which is taken unless an earlier run completed it."""
-    tables = {table.name: rows for table, rows in snapshots.items()}
-    backup = Store(spark, f"{folder}/full_{'_and_'.join(tables)}")
-    return backup if backup.version else backup_jobs.back_up_full(spark, backup.location, tables)
+def _check_moments(database: Database, moments: Sequence[datetime | None]) -> None:
+    if database.is_live and any(moments):
+        raise ValueError("a store can be backed up only as it is now")
 
 
-def _differential(full: Store, feed: DataFrame, taken_at: datetime) -> Store:
-    """Back up how the tables of `full` differ once the changes made before `taken_at` are in."""
-    (mark,) = replay.marks_before(feed, [taken_at])
-    changes = replay.up_to_mark(feed, mark)
-    later = {
-        table.name: replay.replay(full.read(table.name), changes, table).drop("last_seq")
-        for table in TRACKED_TABLES
-        if table.name in full
-    }
-    location = f"{full.location}_differential_{taken_at:%Y%m%dT%H%M%S}"
-    return backup_jobs.back_up_differential(full, location, later, mark, overwrite=True)
+def _before_the_log(database: Database) -> dict:
+    """Customers and products as they were before the first logged change."""
+    tables = {table: database.store.read(table.name) for table in TRACKED_TABLES}
+    if not database.is_live:
+        return tables
+    return {table: replay.rewind(rows, database.log(), table) for table, rows in tables.items()}

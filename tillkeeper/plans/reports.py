@@ -1,31 +1,36 @@
 """Reports on sales, products, salespeople and customers."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillkeeper.functions.dates import Period, moment
+from tillkeeper.functions.dates import Period, midnight, moment
+from tillkeeper.functions.money import money_total
 from tillkeeper.jobs import layouts, sales_totals
 from tillkeeper.operators import customers, sales, salespeople
+from tillkeeper.operators.rows import union_all
 from tillkeeper.plans import defaults
-from tillkeeper.sources.store import Store
+from tillkeeper.session import in_parallel
+from tillkeeper.sources.store import Store, replace
 from tillkeeper.sources.tables import read_table, read_tables
 
 
 def monthly_sales_report(
     spark: SparkSession,
     data_dir: str,
-    start: date | None = defaults.REPORT_START,
-    end: date | None = defaults.REPORT_END,
+    start: date | None = None,
+    end: date | None = None,
     run_time: datetime | None = None,
     grain: str = "line",
 ) -> DataFrame:
     """Orders, customers, money totals and units for each month of a date range.
 
-    A start of None means 1 January of the run year, and an end of None the run day. Amounts count
+    The start defaults to 1 January of the run year, and the end to the run day. Amounts count
     once per order line, as they always have in this report; grain 'order' gives true totals.
     """
     orders, lines = read_tables(spark, data_dir, "order_headers", "order_details")
@@ -33,7 +38,7 @@ def monthly_sales_report(
 
 
 def year_to_date_sales(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2014, 6, 16, 9, 30)
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """True monthly totals, each order counted once, from New Year through the run day."""
     return monthly_sales_report(spark, data_dir, None, None, run_time, grain="order")
@@ -42,8 +47,8 @@ def year_to_date_sales(
 def top_products_report(
     spark: SparkSession,
     data_dir: str,
-    start: date | None = defaults.REPORT_START,
-    end: date | None = defaults.REPORT_END,
+    start: date | None = None,
+    end: date | None = None,
     run_time: datetime | None = None,
     count: int = 10,
 ) -> DataFrame:
@@ -67,8 +72,8 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def salesperson_performance(
     spark: SparkSession,
     data_dir: str,
-    start: date | None = defaults.REPORT_START,
-    end: date | None = defaults.REPORT_END,
+    start: date | None = None,
+    end: date | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Every employed salesperson ranked by sales in a date range, with quota attainment."""
@@ -77,18 +82,18 @@ def salesperson_performance(
 
 
 def salesperson_quota_progress(
-    spark: SparkSession, data_dir: str, year: int = defaults.REPORT_YEAR
+    spark: SparkSession, data_dir: str, year: int | None = None
 ) -> DataFrame:
     """Each salesperson's running sales, quota attainment and rank through the months of a year."""
     persons, orders = read_tables(spark, data_dir, "persons", "order_headers")
-    return salespeople.quota_progress(persons, orders, year)
+    return salespeople.quota_progress(persons, orders, year or date.today().year)
 
 
 def orders_in_range(
     spark: SparkSession,
     data_dir: str,
-    start: date = defaults.REPORT_START,
-    end: date = defaults.REPORT_END,
+    start: date | None = None,
+    end: date | None = None,
     layout_store: str | None = None,
 ) -> DataFrame:
     """All orders from `start` through `end` with account number and buyer, largest first."""
@@ -112,10 +117,14 @@ def product_search(
 def salesperson_revenue(
     spark: SparkSession,
     data_dir: str,
-    since: date = date(2012, 1, 1),
+    since: date | None = None,
     layout_store: str | None = None,
 ) -> DataFrame:
-    """Orders and revenue of each salesperson who sold since a day, beside their stored figures."""
+    """Orders and revenue of each salesperson who sold since a day, beside their stored figures.
+
+    The day defaults to 1 January of this year.
+    """
+    since = since or date(date.today().year, 1, 1)
     orders = _covered(spark, data_dir, layout_store, layouts.ORDERS_BY_SALESPERSON)
     return salespeople.revenue_since(read_table(spark, data_dir, "persons"), orders, since)
 
@@ -129,6 +138,52 @@ def repeat_customers(
     return customers.repeat_customers(orders, accounts, persons, more_than)
 
 
+def measure_layout_gain(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    year: int | None = None,
+    since: date | None = None,
+    prefix: str = defaults.PRODUCT_PREFIX,
+    min_price: Decimal = defaults.PRICE_FLOOR,
+) -> DataFrame:
+    """Write the four tuned reports from their layouts, and count the rows that each had to read.
+
+    Missing layouts are built first. Orders are listed for `year`, by default this one, and
+    salespeople are totalled `since` a day, by default the first of that year.
+    """
+    target, year = Store(spark, store), year or date.today().year
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    since = since or first
+    names = {layout.table for layout in layouts.COVERING_LAYOUTS}
+    layouts.build_missing(target, {name: read_table(spark, data_dir, name) for name in names})
+
+    def measure(
+        plan: Callable, arguments: tuple, layout: layouts.Layout, amount: str, seek: Callable
+    ) -> DataFrame:
+        name, stored = plan.__name__, target.read(layout.name)
+        report = plan(spark, data_dir, *arguments, layout_store=target.location)
+        return target.publish(replace(name, report))[name].agg(
+            F.lit(name).alias("report_name"),
+            F.count("*").alias("report_rows"),
+            money_total(amount).alias("report_total"),
+            F.lit(stored.count()).cast("long").alias("table_rows"),
+            F.lit(layouts.rows_scanned(seek(stored))).cast("long").alias("rows_read"),
+        )
+
+    # Each report's own filter, which is all that its scan can skip by.
+    dated = partial(sales.orders_in, period=Period.of_year(year))
+    named = partial(sales.search_products, prefix=prefix, min_price=min_price)
+    assisted = partial(salespeople.assisted_orders, period=Period(midnight(since)))
+    reports = [
+        (orders_in_range, (first, last), layouts.ORDERS_BY_DATE, "total_due", dated),
+        (product_search, (prefix, min_price), layouts.PRODUCTS_BY_NAME, "list_price", named),
+        (salesperson_revenue, (since,), layouts.ORDERS_BY_SALESPERSON, "total_revenue", assisted),
+        (repeat_customers, (), layouts.ORDERS_BY_CUSTOMER, "total_spent", lambda orders: orders),
+    ]
+    return union_all(in_parallel(spark, lambda report: measure(*report), reports))
+
+
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's name with each combination of their emails, phones and addresses."""
     return customers.contact_profiles(*read_tables(spark, data_dir, "customer_accounts", "persons"))
@@ -143,12 +198,12 @@ def refresh_monthly_sales(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
-    load_ends: tuple[datetime, ...] = (datetime(2013, 7, 1), datetime(2014, 1, 1)),
+    load_ends: tuple[datetime, ...] = (),
 ) -> DataFrame:
     """Keep a stored monthly sales table current load by load, correcting months with late orders.
 
     Each load holds the orders entered before its end; a last one holds the rest, and on later runs
-    takes in the orders entered since.
+    each takes in the orders that it has gained.
     """
     target = Store(spark, store)
     orders, lines = read_tables(spark, data_dir, "order_headers", "order_details")

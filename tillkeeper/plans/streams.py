@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillkeeper.functions.text import match_key
-from tillkeeper.jobs.auditing import ALERT_OUTBOX, AUDIT_LOG
+from tillkeeper.jobs.auditing import ALERT_OUTBOX, AUDIT_LOG, from_feed
 from tillkeeper.jobs.mutations import ONBOARDED
 from tillkeeper.operators.replay import stack_records
 from tillkeeper.sources.schemas import TRACKED_TABLES
@@ -24,7 +24,7 @@ def stream_audit(
     """Audit customer and product changes as they arrive."""
     target, feed = Store(spark, store), stream_table(spark, data_dir, "change_feed")
     watches.audit_changes(feed, target, every).awaitTermination()
-    return target.read(AUDIT_LOG)
+    return from_feed(target, AUDIT_LOG)
 
 
 def stream_alerts(
@@ -33,7 +33,7 @@ def stream_alerts(
     """Raise deletion, security and price alerts as changes arrive, once per statement."""
     target, feed = Store(spark, store), stream_table(spark, data_dir, "change_feed")
     watches.raise_alerts(feed, target, every).awaitTermination()
-    return target.read(ALERT_OUTBOX).drop("body")
+    return from_feed(target, ALERT_OUTBOX).drop("body")
 
 
 def stream_refused_access(
@@ -73,7 +73,7 @@ def stream_price_updates(
     target, requests = Store(spark, store), stream_table(spark, data_dir, "price_requests")
     products = read_table(spark, data_dir, "products")
     tables.keep_prices(requests, products, target, every).awaitTermination()
-    return target.read(tables.LIVE_PRODUCTS).select(
+    return tables.read_live_products(target).select(
         "product_id", "product_name", "list_price", "last_request_id", "valid_requests"
     )
 

@@ -12,6 +12,7 @@ from tillkeeper.operators.rows import in_batches, row_counts, union_all
 from tillkeeper.operators.sales import search_products
 from tillkeeper.plans import defaults
 from tillkeeper.session import in_parallel
+from tillkeeper.sources.database import Database
 from tillkeeper.sources.schemas import PRODUCTS
 from tillkeeper.sources.scratch import scratch_folder
 from tillkeeper.sources.store import Store
@@ -88,16 +89,16 @@ def run_weekly_maintenance(
     data_dir: str,
     store: str | None = None,
     backups: str | None = None,
-    run_time: datetime = defaults.RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Check integrity, compact the covering layouts that the store has, and take a full backup."""
     target = Store(spark, store)
     return weekly.run_weekly_maintenance(
         target,
-        read_sales_tables(spark, data_dir),
+        Database(spark, data_dir),
         [layout for layout in layouts.COVERING_LAYOUTS if layout.name in target],
         f"{backups or scratch_folder(spark)}/weekly_full",
-        run_time.date(),
+        defaults.or_now(run_time).date(),
     )
 
 

@@ -19,6 +19,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def signature(spark: SparkSession, location: str) -> str:
+    """Text that changes when files at the location are added, removed or written anew."""
+    system, path = _locate(spark, location)
+    summary = system.getContentSummary(path)
+    changed = system.getFileStatus(path).getModificationTime()
+    return f"{location} {summary.getFileCount()} {summary.getLength()} {changed}"
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, location)
@@ -30,7 +38,11 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a file that appears whole or not at all. An existing file is never replaced."""
+    """Create a file that appears whole or not at all. An existing file is not replaced.
+
+    Only HDFS makes the check and the rename one step. On local disks and object stores, two
+    callers in the same instant can both succeed.
+    """
     system, path = _locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)

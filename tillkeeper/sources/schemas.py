@@ -68,17 +68,24 @@ INPUT_SCHEMAS = {
         table_name string, layout_name string, layout_type string, is_disabled boolean,
         size_pages bigint, used_pages bigint, record_count bigint, min_key bigint,
         max_key bigint""",
+    "layout_definitions": """
+        layout_id bigint, schema_name string, table_name string, layout_name string,
+        layout_type string, is_disabled boolean, key_columns array<string>,
+        extra_columns array<string>""",
 }
 
+CHANGE_LOG = "change_log"
+
 # Tables that jobs build up over time. They read as empty until the first rows arrive.
 HISTORY_SCHEMAS = {
-    "change_log": INPUT_SCHEMAS["change_feed"],
+    CHANGE_LOG: INPUT_SCHEMAS["change_feed"],
     "audit_log": """
         audit_id bigint, table_name string, action_type string, record_id string,
-        action_user string, action_date_time timestamp_ntz, description string""",
+        action_user string, action_date_time timestamp_ntz, description string, origin string,
+        source_no bigint""",
     "alert_outbox": """
         statement_id bigint, table_name string, subject string, body string,
-        alert_ts timestamp_ntz""",
+        alert_ts timestamp_ntz, origin string""",
     "customer_archive": """
         archive_id bigint, customer_id bigint, person_id bigint, store_id bigint,
         territory_id bigint, account_number string, archived_by string,

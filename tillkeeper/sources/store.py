@@ -2,11 +2,13 @@
 
 Spark writes each batch of rows to a new folder. A numbered JSON file then lists the folders, or
 *segments*, that make up every table. Readers follow the newest list, so they never see the output
-of a job that stopped midway. Nothing is overwritten or deleted. A store has one writer at a
-time; a second one fails when it tries to publish.
+of a job that stopped midway. Nothing is overwritten or deleted. A store must have one writer at a
+time. A second one normally fails when it tries to publish, but that is a guard and not a lock.
 """
 
+import hashlib
 import json
+import re
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -28,11 +30,12 @@ Notes = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Write:
-    """New rows for a table, and the labels of the segments they supersede (None for all)."""
+    """New rows for a table, the segments they supersede (None for all), and Parquet options."""
 
     table: str
     rows: DataFrame
     supersedes: Collection[str] | None
+    options: Mapping[str, Any]
 
     @property
     def is_append(self) -> bool:
@@ -40,14 +43,16 @@ class Write:
         return self.supersedes is not None and not self.supersedes
 
 
-def replace(table: str, rows: DataFrame, segments: Collection[str] | None = None) -> Write:
+def replace(
+    table: str, rows: DataFrame, segments: Collection[str] | None = None, **options: Any
+) -> Write:
     """Put `rows` in place of the whole table, or of just the given segments."""
-    return Write(table, rows, segments)
+    return Write(table, rows, segments, options)
 
 
-def append(table: str, rows: DataFrame) -> Write:
+def append(table: str, rows: DataFrame, **options: Any) -> Write:
     """Add `rows` to the table, creating it if absent."""
-    return Write(table, rows, ())
+    return Write(table, rows, (), options)
 
 
 @dataclass(frozen=True)
@@ -94,6 +99,15 @@ class Store:
         """The location of each of the table's segments, by label."""
         return self._locations(self._tables[table])
 
+    def segment_ids(self, table: str) -> dict[str, str]:
+        """The label of each segment, by an id that no segment with other files will ever have."""
+        ids = {}
+        for label, location in self.segments(table).items():
+            written_once = re.search(r"/tables/[^/]+/[0-9a-f]{32}(/[^/]+)?$", location)
+            origin = written_once[0] if written_once else files.signature(self.spark, location)
+            ids[hashlib.sha256(origin.encode()).hexdigest()[:24]] = label
+        return ids
+
     def read(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its segments, as published now; later changes do not show."""
         if table in self:
@@ -147,15 +161,16 @@ class Store:
         write_id = uuid.uuid4().hex
         folder = f"tables/{write.table}/{write_id}"
         location = f"{self.location}/{folder}"
+        writer = write.rows.write.options(**write.options)
         if SEGMENT in write.rows.columns:
-            write.rows.write.partitionBy(SEGMENT).parquet(location)
+            writer.partitionBy(SEGMENT).parquet(location)
             segments = {
                 name.removeprefix(f"{SEGMENT}="): f"{folder}/{name}"
                 for name in files.list_names(self.spark, location)
                 if name.startswith(f"{SEGMENT}=")
             }
         else:
-            write.rows.write.parquet(location)
+            writer.parquet(location)
             segments = {write_id: folder}
         schema = write.rows.drop(SEGMENT).schema.toNullable().toDDL()
         return {"schema": schema, "segments": segments}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillkeeper.jobs.incremental import fold_appends
+from tillkeeper.jobs.incremental import KeyedTable, fold_appends
 from tillkeeper.sources.scratch import scratch_scope
 from tillkeeper.sources.store import Store, Write
 
@@ -16,8 +16,9 @@ def start(
     store: Store,
     writes_for: Callable[[DataFrame], Sequence[Write]],
     every: str | None = None,
+    keyed_tables: Sequence[KeyedTable] = (),
 ) -> StreamingQuery:
-    """Publish `writes_for(batch)` for each micro-batch.
+    """Publish `writes_for(batch)` for each micro-batch, and fold the `keyed_tables` when due.
 
     With `every`, such as '1 minute', the stream keeps running; without, it stops once it has caught
     up. Its checkpoint lies inside the store and the batch number is published with the writes, so a
@@ -34,6 +35,8 @@ def start(
         for write in writes:
             if write.is_append:
                 fold_appends(store, write.table)
+        for table in keyed_tables:
+            table.fold_if_due(store)
 
     writer = stream.writeStream.foreachBatch(publish).option(
         "checkpointLocation", f"{store.location}/checkpoints/{name}"

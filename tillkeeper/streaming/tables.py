@@ -2,34 +2,28 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillkeeper.functions.money import average, or_zero
+from tillkeeper.functions.money import average
 from tillkeeper.jobs import mutations
-from tillkeeper.jobs.incremental import in_segments, unseen, upsert
+from tillkeeper.jobs.incremental import KeyedTable, unseen
 from tillkeeper.jobs.sales_totals import monthly_total_writes
 from tillkeeper.operators import pricing
 from tillkeeper.operators.lookups import with_customer_territory
 from tillkeeper.operators.replay import net_changes
 from tillkeeper.session import in_parallel
-from tillkeeper.sources.schemas import TrackedTable
+from tillkeeper.sources.schemas import PRODUCTS, TrackedTable
 from tillkeeper.sources.scratch import materialize
-from tillkeeper.sources.store import Store, Write, append, replace
+from tillkeeper.sources.store import Store, Write, append
 from tillkeeper.streaming import sink
 
-LIVE_PRODUCTS = "live_products"
 VALID_PRICE_REQUESTS = "valid_price_requests"
 INVALID_PRICE_REQUESTS = "invalid_price_requests"
 TERRITORY_SALES = "territory_sales"
 
-# Keyed tables are hashed into buckets of about this size; a batch rewrites only those it hits.
-ROWS_PER_BUCKET = 250_000
-MIN_BUCKETS = 8
-
 
 def keep_standby(
     feed: DataFrame,
@@ -43,29 +37,21 @@ def keep_standby(
     repeated change can neither overwrite a newer one nor bring a record back.
     """
 
-    def seed(table: TrackedTable) -> Column:
+    def seed(table: TrackedTable) -> None:
         untouched = {"is_removed": F.lit(False), "last_seq": F.lit(None).cast("long")}
-        return _bucketed(store, _standby(table), snapshots[table].withColumns(untouched), table.key)
-
-    buckets = dict(zip(snapshots, in_parallel(store.spark, seed, snapshots), strict=True))
+        _standby(table).create(store, snapshots[table].withColumns(untouched))
 
-    def write_for(batch: DataFrame, table: TrackedTable) -> Write:
-        changes = net_changes(batch, table)
-        merge = partial(_newest, changes=changes, table=table)
-        return upsert(store, _standby(table), changes, buckets[table], merge)
+    def writes_for(batch: DataFrame) -> list[Write]:
+        return [_standby(table).change(net_changes(batch, table)) for table in snapshots]
 
-    return sink.start(
-        "standby",
-        feed.select("seq", "table_name", "record_id", "new_row"),
-        store,
-        lambda batch: [write_for(batch, table) for table in snapshots],
-        every,
-    )
+    in_parallel(store.spark, seed, snapshots)
+    changes = feed.select("seq", "table_name", "record_id", "new_row")
+    return sink.start("standby", changes, store, writes_for, every, list(map(_standby, snapshots)))
 
 
 def read_standby(store: Store, table: TrackedTable) -> DataFrame:
     """The records that the standby holds now, with the last_seq that touched each."""
-    return store.read(_standby(table)).where(~F.col("is_removed")).drop("is_removed")
+    return _standby(table).read(store).where(~F.col("is_removed")).drop("is_removed")
 
 
 def keep_prices(
@@ -75,20 +61,31 @@ def keep_prices(
     unrequested = products.withColumns(
         {"last_request_id": F.lit(None).cast("long"), "valid_requests": F.lit(0).cast("long")}
     )
-    bucket = _bucketed(store, LIVE_PRODUCTS, unrequested, "product_id")
+    live = _live_products()
+    live.create(store, unrequested)
 
     def writes_for(batch: DataFrame) -> list[Write]:
         new = unseen(store, batch, ["request_id"], VALID_PRICE_REQUESTS, INVALID_PRICE_REQUESTS)
         resolved = materialize(pricing.resolve_requests(new, products).drop("stored_price"))
         is_valid = F.col("fault").isNull()
-        latest = pricing.last_requests(resolved.where(is_valid))
+        latest = pricing.last_requests(resolved.where(is_valid)).select(
+            "product_id",
+            F.col("new_price").alias("list_price"),
+            F.col("request_id").alias("last_request_id"),
+            F.col("requests").alias("valid_requests"),
+        )
         return [
             append(VALID_PRICE_REQUESTS, resolved.where(is_valid).drop("fault")),
             append(INVALID_PRICE_REQUESTS, resolved.where(~is_valid).drop("resolved_product_id")),
-            upsert(store, LIVE_PRODUCTS, latest, bucket, lambda old: _with_requests(old, latest)),
+            live.change(latest),
         ]
 
-    return sink.start("prices", requests, store, writes_for, every)
+    return sink.start("prices", requests, store, writes_for, every, [live])
+
+
+def read_live_products(store: Store) -> DataFrame:
+    """The products that `keep_prices` keeps, with last_request_id and valid_requests."""
+    return _live_products().read(store)
 
 
 def keep_onboarding(
@@ -130,42 +127,19 @@ def read_territory_sales(store: Store) -> DataFrame:
     )
 
 
-def _standby(table: TrackedTable) -> str:
-    return f"standby_{table.name}"
-
-
-def _bucketed(store: Store, table: str, first_rows: DataFrame, key: str) -> Column:
-    """The bucket of a row in a keyed table, which is created from `first_rows` if absent."""
-    note = f"buckets_of_{table}"
-    count = store.notes.get(note) or max(first_rows.count() // ROWS_PER_BUCKET, MIN_BUCKETS)
-    bucket = F.pmod(F.xxhash64(key), F.lit(count))
-    if table not in store:
-        store.publish(replace(table, in_segments(first_rows, bucket)), notes={note: count})
-    return bucket
+def _standby(table: TrackedTable) -> KeyedTable:
+    # In a struct, the null seq of an untouched row counts as lowest instead of being skipped.
+    columns = (*table.columns, "is_removed", "last_seq")
+    newest = F.max_by(F.struct(*columns), F.struct("last_seq"))
+    combine = [newest[column].alias(column) for column in columns]
+    return KeyedTable(f"standby_{table.name}", table.key, combine)
 
 
-def _newest(stored: DataFrame, changes: DataFrame, table: TrackedTable) -> DataFrame:
-    """Per record, the stored row or the change, whichever has the higher last_seq."""
-    old, new = (
-        rows.select(table.key, F.struct(*table.columns, "is_removed", "last_seq").alias(name))
-        for name, rows in (("old", stored), ("new", changes))
-    )
-    is_stale = F.col("new.last_seq") <= F.col("old.last_seq")
-    winner = F.when(is_stale, F.col("old")).otherwise(F.coalesce("new", "old"))
-    return old.join(new, table.key, "full").withColumn("row", winner).select(table.key, "row.*")
-
-
-def _with_requests(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    newest_id = F.greatest("request_id", "last_request_id")
-    price = F.when(F.col("request_id") == newest_id, F.col("new_price"))
-    return (
-        stored.join(latest, "product_id", "left")
-        .withColumns(
-            {
-                "list_price": F.coalesce(price, "list_price"),
-                "last_request_id": newest_id,
-                "valid_requests": F.col("valid_requests") + or_zero("requests"),
-            }
-        )
-        .select(stored.columns)
-    )
+def _live_products() -> KeyedTable:
+    combine = [
+        *(F.max(column).alias(column) for column in PRODUCTS.columns if column != "list_price"),
+        F.max_by("list_price", F.struct("last_request_id")).alias("list_price"),
+        F.max("last_request_id").alias("last_request_id"),
+        F.sum("valid_requests").alias("valid_requests"),
+    ]
+    return KeyedTable("live_products", PRODUCTS.key, combine)
