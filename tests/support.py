@@ -125,8 +125,9 @@ def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
     yield moved
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
 
 
 @contextmanager

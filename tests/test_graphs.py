@@ -46,6 +46,10 @@ def test_shortest_paths_equal_breadth_first_search(spark, tables_written):
     assert sorted(tuples(graphs.shortest_paths(links(spark, pairs)))) == sorted(expected)
     assert tables_written.call_count <= 9
 
+    targets = spark.range(65, 130, 20).toDF("target")
+    found = graphs.shortest_paths_to(links(spark, pairs), targets).select("node", "target", "depth")
+    assert sorted(tuples(found)) == sorted(path for path in expected if path[1] in (65, 105, 125))
+
 
 def test_components_of_paths_stars_and_random_links(spark, cluster_like, tables_written):
     draw = random.Random(3)

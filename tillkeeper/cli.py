@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,34 +30,35 @@ MODULES = (reports, changes, auditing, security, recovery, monitoring, upkeep, s
 ALWAYS_REQUIRED = {"backups"}
 
 
-def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """Every plan by name."""
+def all_plans(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every plan of the modules, by name."""
     return {
         name: plan
-        for module in MODULES
+        for module in modules
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Run one plan, and show its result or write it to a new Parquet folder."""
-    options = vars(_parser().parse_args(arguments))
+    plans = all_plans(modules)
+    options = vars(_parser(plans).parse_args(arguments))
     name, output, rows = map(options.pop, ("plan", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s", datefmt="%Y-%m-%d %H:%M:%S")
     logging.getLogger("tillkeeper").setLevel(logging.INFO)
 
-    result = all_plans()[name](get_session(), **options)
+    result = plans[name](get_session(), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(plans: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillkeeper", description="Run a report or job.")
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
-    for name, plan in all_plans().items():
+    for name, plan in plans.items():
         about = inspect.getdoc(plan)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillkeeper.functions.money import or_zero
 from tillkeeper.operators.changes import action_type, changes_to
-from tillkeeper.operators.graphs import shortest_paths
+from tillkeeper.operators.graphs import shortest_paths, shortest_paths_to
 from tillkeeper.operators.rights import (
     GRANT_CLASSES,
     RIGHT,
@@ -243,7 +243,7 @@ def inherited_permissions(principals: DataFrame, lookups: DataFrame) -> DataFram
     givers = _role_rights(principals, lookups).withColumnRenamed("role_name", "outer_role")
     giver = F.struct((F.col("depth") + 1).alias("depth"), F.col("outer_role").alias("via_role"))
     through_role = (
-        spread_join(_enclosing_roles(principals), givers, "outer_role")
+        spread_join(_enclosing_roles(principals, givers), givers, "outer_role")
         .groupBy("role_name", *RIGHT)
         .agg(F.min(giver).alias("giver"))
     )
@@ -285,13 +285,18 @@ def _role_rights(principals: DataFrame, lookups: DataFrame) -> DataFrame:
     return rights.select(F.col("principal_name").alias("role_name"), *RIGHT).distinct()
 
 
-def _enclosing_roles(principals: DataFrame) -> DataFrame:
+def _enclosing_roles(principals: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """(role_name, outer_role, depth) for each role and all it lies in, itself at depth 0.
 
-    Users are never links in a chain, so only the much smaller graph of roles is searched.
+    Users are never links in a chain, so only the much smaller graph of roles is searched. With
+    `among`, only the chains that lead to one of its outer_role values are.
     """
     names = _roles(principals).select("role_name")
     nested = spread_join(listed_memberships(of_type(principals, "ROLE")), names, "role_name")
-    paths = shortest_paths(nested.select("member_name", "role_name").toDF("node", "target"))
+    links = nested.select("member_name", "role_name").toDF("node", "target")
+    if among is None:
+        paths = shortest_paths(links)
+    else:
+        paths = shortest_paths_to(links, among.select("outer_role").toDF("target").distinct())
     itself = names.withColumns({"outer_role": F.col("role_name"), "depth": F.lit(0)})
     return itself.unionByName(paths.toDF("role_name", "outer_role", "depth"))

@@ -45,26 +45,28 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Nodes are not paired with themselves. A shortest path of up to 2n links is one of exactly n
     followed by one of at most n, so each pass doubles the depth and extends only the longest paths.
     """
-    differs = F.col("node") != F.col("target")
-    paths = longest = materialize(links.where(differs).distinct().withColumn("depth", F.lit(1)))
+    paths = longest = _single_steps(links)
     reach = 1
     while not longest.isEmpty():
-        longer = materialize(
-            spread_join(
-                longest.select("node", F.col("target").alias("via")),
-                paths.withColumnRenamed("node", "via"),
-                "via",
-            )
-            .where(differs)
-            .groupBy("node", "target")
-            .agg((F.min("depth") + reach).alias("depth"))
-            .join(paths, ["node", "target"], "left_anti")
-        )
+        longer = _new_paths(longest, reach, paths)
         reach *= 2
         paths, longest = paths.unionByName(longer), longer.where(F.col("depth") == reach)
     return paths
 
 
+def shortest_paths_to(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """The `shortest_paths` that end at a `target` among `targets`, without building the others.
+
+    Beside them, only the jumps of exactly 1, 2, 4, ... links are kept, one length at a time.
+    """
+    jumps, reach = _single_steps(links), 1
+    paths = materialize(spread_join(jumps, targets, "target", "left_semi").select(jumps.columns))
+    while not (longer := _new_paths(jumps, reach, paths)).isEmpty():
+        paths, reach = paths.unionByName(longer), 2 * reach
+        jumps = materialize(_followed_by(jumps, jumps).select("node", "target").distinct())
+    return paths
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give (node, component) for every node linked to another by undirected (node, target) links.
 
@@ -93,6 +95,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _single_steps(links: DataFrame) -> DataFrame:
+    steps = links.where(F.col("node") != F.col("target")).distinct()
+    return materialize(steps.withColumn("depth", F.lit(1)))
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    starts = first.select("node", F.col("target").alias("via"))
+    joined = spread_join(starts, second.withColumnRenamed("node", "via"), "via")
+    return joined.where(F.col("node") != F.col("target"))
+
+
+def _new_paths(jumps: DataFrame, length: int, paths: DataFrame) -> DataFrame:
+    """The pairs that a jump of `length` links followed by one of the `paths` newly connects."""
+    return materialize(
+        _followed_by(jumps, paths)
+        .groupBy("node", "target")
+        .agg((F.min("depth") + length).alias("depth"))
+        .join(paths, ["node", "target"], "left_anti")
+    )
+
+
 def _as_hops(chains: DataFrame, is_final: bool) -> DataFrame:
     return chains.select(
         F.col("node").alias("end"),

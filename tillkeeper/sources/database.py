@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillkeeper.sources import files
 from tillkeeper.sources.schemas import CHANGE_LOG
 from tillkeeper.sources.store import Store
 from tillkeeper.sources.tables import read_table
@@ -22,7 +21,7 @@ class Database:
         store = Store(spark, location)
         self.spark, self.is_live = spark, store.version > 0
         self.store = store if self.is_live else Store(spark, location, base_dir=location)
-        self.identity = files.qualified(spark, location) if self.is_live else None
+        self.identity = store.identity
         self.table_names = [name for name in self.store.tables if only is None or name in only]
 
     def tables(self) -> dict[str, DataFrame]:

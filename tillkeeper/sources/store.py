@@ -95,6 +95,12 @@ class Store:
         """The names of the published tables."""
         return list(self._tables)
 
+    @property
+    def identity(self) -> str | None:
+        """Tells this store from its copies and from an earlier one at the same location."""
+        first = files.qualified(self.spark, self._version_file(1))
+        return files.signature(self.spark, first) if self.version else None
+
     def segments(self, table: str) -> dict[str, str]:
         """The location of each of the table's segments, by label."""
         return self._locations(self._tables[table])
