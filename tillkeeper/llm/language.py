@@ -43,6 +43,7 @@ ERROR_COST = 2.0
 CONFIDENCE_SLOPE = 4.0
 
 _CHUNK = {"max_bytes": 2**16, "max_rows": 32}
+_WINDOW_CHARS = 2**17
 
 
 @dataclass(frozen=True)
@@ -143,21 +144,28 @@ def _profiles(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its n-gram buckets: a vector of length one."""
     points, offsets = folded_points(texts)
     letters = points * IS_LETTER.take(points)
-    count = len(points) - len(PADDING)
     row_base = np.repeat(np.arange(len(texts), dtype=np.uint32) << BUCKET_BITS, np.diff(offsets))
-    grams = np.zeros(count, np.uint32)
-    cells = np.empty((LONGEST_GRAM, count), np.intp)
-    for extra in range(LONGEST_GRAM):
-        grams = (grams + letters[extra : extra + count]) * np.uint32(0x9E3779B1)
-        cells[extra] = ((grams >> (32 - BUCKET_BITS)) ^ extra) | row_base[:count]
-    counts = np.bincount(cells.ravel(), minlength=len(texts) * BUCKETS).astype(np.float32)
-    counts = counts.reshape(len(texts), BUCKETS)
+    counts = np.zeros((len(texts), BUCKETS), np.float32)
+    for start in range(0, len(letters) - len(PADDING), _WINDOW_CHARS):
+        window = slice(start, start + _WINDOW_CHARS + len(PADDING))
+        cells = _gram_cells(letters[window], row_base[window])
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
     # N-grams without any letter land in the first buckets.
     counts[:, :LONGEST_GRAM] = 0
     counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
     return np.sqrt(counts, out=counts)
 
 
+def _gram_cells(letters: np.ndarray, row_base: np.ndarray) -> np.ndarray:
+    """The text and bucket, as one number, of the n-grams that start before the last few letters."""
+    count = len(letters) - len(PADDING)
+    grams, cells = np.zeros(count, np.uint32), np.empty((LONGEST_GRAM, count), np.intp)
+    for extra in range(LONGEST_GRAM):
+        grams = (grams + letters[extra : extra + count]) * np.uint32(0x9E3779B1)
+        cells[extra] = ((grams >> (32 - BUCKET_BITS)) ^ extra) | row_base[:count]
+    return cells.ravel()
+
+
 def _training_profiles(chunk: pa.RecordBatch) -> list[pa.Array]:
     """The sparse profiles of each text and of one to eight words from its middle."""
     texts = []
