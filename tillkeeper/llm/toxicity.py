@@ -72,9 +72,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        rows, buckets = _features(texts)
-        places = self.weights.index.get_indexer(buckets)
-        rows, places = _distinct_pairs(rows[places >= 0], places[places >= 0])
+        weighed = ((rows, self.weights.index.get_indexer(some)) for rows, some in _features(texts))
+        rows, places = _distinct_pairs((rows[at >= 0], at[at >= 0]) for rows, at in weighed)
         return _sigmoid(np.bincount(rows, self.weights.to_numpy()[places], len(texts)))
 
 
@@ -92,7 +91,7 @@ def train(
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, toxic = [], []
         for chunk in text_chunks(batches):
-            rows, buckets = _distinct_pairs(*_features(chunk["text"]))
+            rows, buckets = _distinct_pairs(_features(chunk["text"]))
             examples += np.split(buckets.astype(np.int32), rows.searchsorted(range(1, len(chunk))))
             toxic += chunk["toxic"].to_pylist()
         if examples:
@@ -135,23 +134,26 @@ def score(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id"
     return annotate(docs, compute, "score double, predicted int", keep)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every occurrence of a feature."""
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the bucket of every occurrence of a feature, one kind of feature at a time."""
+
+    def buckets(features: np.ndarray) -> np.ndarray:
+        return (features >> (64 - BUCKET_BITS)).view(np.int64)
+
     words = Words(texts)
     hashes = words.hashes()
-    features = [hashes, *map(words.hashes, STEM_CHARS)]
-    rows = [words.rows] * len(features)
+    yield np.arange(len(texts)), np.full(len(texts), _BIAS)
+    yield words.rows, buckets(hashes)
+    for length in STEM_CHARS:
+        yield words.rows, buckets(words.hashes(length))
     for gap in GAPS:
         firsts = np.flatnonzero(words.rows[gap + 1 :] == words.rows[: -gap - 1])
-        rows.append(words.rows[firsts])
-        features.append((hashes[firsts] + gap) * GOLDEN + hashes[firsts + gap + 1])
-    buckets = [(kind >> (64 - BUCKET_BITS)).view(np.int64) for kind in features]
-    everywhere = np.arange(len(texts))
-    return np.hstack([*rows, everywhere]), np.hstack([*buckets, np.full(len(texts), _BIAS)])
+        pairs = (hashes[firsts] + gap) * GOLDEN + hashes[firsts + gap + 1]
+        yield words.rows[firsts], buckets(pairs)
 
 
-def _distinct_pairs(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = sorted_distinct(rows << 32 | numbers)
+def _distinct_pairs(parts: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    pairs = sorted_distinct(np.concatenate([rows << 32 | numbers for rows, numbers in parts]))
     return pairs >> 32, pairs & (2**32 - 1)
 
 
