@@ -56,6 +56,7 @@ def near_duplicates(
     and null ids give a row each; a component without any id has a null `component_id`. An empty
     table gives no rows, and columns outside `keep` are ignored.
     """
+    keep = [name for name in keep if name not in ("doc_id", "fingerprint", "component_id")]
     rows = docs.select("text", F.struct("doc_id", *keep).alias("row"))
     grouped = _with_leaders(rows, shingle_words, max_distance)
     return grouped.select("row.*", "fingerprint", F.col("leader.row.doc_id").alias("component_id"))
