@@ -66,9 +66,11 @@ def test_the_cheapest_path_is_the_unigram_encoding(spark):
     assert_encodes_like_the_library(spark, content, [*enumerate(texts), (None, None)])
 
 
-def test_an_endless_word_still_decodes_exactly(spark, model):
-    texts = {1: "an" * 100_000, 2: " " * 3000, 3: ""}
+def test_endless_words_encode_like_the_library_and_decode_exactly(spark, content, model):
+    texts = {1: "an" * 100_000, 2: " " * 3000, 3: "", 4: "x" + "-" * 1000, 5: "é" + "the" * 999}
     encoded = pieces.encode(documents(spark, texts.items()), model)
+    library = SentencePieceProcessor(model_proto=content)
+    assert lookup(encoded, "doc_id", "token_ids") == {n: library.encode(texts[n]) for n in texts}
     assert lookup(pieces.decode(encoded, model), "doc_id", "text") == texts
 
 

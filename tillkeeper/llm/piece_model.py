@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tillkeeper.llm.arrays import offsets_of, ranges
+from tillkeeper.llm.arrays import offsets_of
 from tillkeeper.llm.words import code_points
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -21,6 +21,8 @@ _TRAINER, _NORMALIZER = 2, 3
 _MODEL_TYPE, _USER_SYMBOLS, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 31, 24, 35
 _CHARACTER_MAP, _DUMMY_PREFIX, _TRIMS_SPACES = 2, 3, 4
 _UNIGRAM, _BPE = 1, 2
+# Appended to a model file, this section clears its character map, dummy prefix and space trimming.
+_NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
 _PAIR_BITS = 20
 
@@ -44,6 +46,7 @@ class PieceModel:
         self._prefix = " " if normalizer.get(_DUMMY_PREFIX, True) else ""
         rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_TRIMS_SPACES, True)
         self._normalizer = processor if rewrites else None
+        self._plain = SentencePieceProcessor(model_proto=content + _NO_NORMALIZATION)
 
         ids = list(range(len(processor)))
         is_byte, is_control = np.array(processor.is_byte(ids)), np.array(processor.is_control(ids))
@@ -51,6 +54,9 @@ class PieceModel:
         is_plain = ~(is_byte | is_control | processor.is_unknown(ids) | processor.is_unused(ids))
         table = {"piece": texts, "id": pa.array(ids, pa.int32()), "score": processor.get_score(ids)}
         self.pieces = pa.table(table).filter(is_plain)
+        self.longest_piece = pc.max(pc.utf8_length(self.pieces["piece"])).as_py()
+        if self.longest_piece > MAX_WORD_CHARS:
+            raise ValueError(f"the model has pieces of more than {MAX_WORD_CHARS} characters")
 
         surfaces = [
             bytes.fromhex(text[3:5]) if byte else b"" if control else text.encode()
@@ -73,7 +79,7 @@ class PieceModel:
         """The words of the normalised texts, and the offsets of each text's words.
 
         A word ends wherever no piece contains the two characters that meet, so words can be
-        segmented apart, also in scripts without spaces. It also ends after `MAX_WORD_CHARS`.
+        segmented apart, also in scripts without spaces. None is over `MAX_WORD_CHARS` long.
         """
         normal = self._normalize(texts)
         whole, text_starts = "".join(normal), offsets_of([len(text) for text in normal])
@@ -81,10 +87,9 @@ class PieceModel:
         is_cut[1:-1] = ~self._joins.take(_pair_slots(code_points(whole)))
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        extra = (np.diff(cuts) - 1) // MAX_WORD_CHARS
-        if extra.any():
-            steps = ranges(np.ones_like(extra), extra)
-            is_cut[cuts[:-1].repeat(extra) + MAX_WORD_CHARS * steps] = True
+        if len(too_long := np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS)):
+            for start, stop in zip(cuts[too_long], cuts[too_long + 1]):
+                is_cut[start + self._inner_cuts(whole[start:stop])] = True
             cuts = np.flatnonzero(is_cut)
 
         data = (whole + " ").encode()
@@ -113,6 +118,18 @@ class PieceModel:
         unprefixed = pc.binary_replace_slice(joined, 0, 1, "")
         return pc.if_else(pc.starts_with(joined, self._prefix), unprefixed, joined)
 
+    def _inner_cuts(self, stretch: str) -> np.ndarray:
+        """Where a stretch without any sure boundary, such as a long rule of dashes, can be cut.
+
+        A lattice costs the square of its word's length, so the library is asked for a few of the
+        boundaries between pieces. Cutting there changes none of the pieces.
+        """
+        lengths = [
+            int(piece[3] not in "89AB") if self._plain.is_byte(self._plain[piece]) else len(piece)
+            for piece in self._plain.encode(stretch, out_type=str)
+        ]
+        return offsets_of(lengths)[:: MAX_WORD_CHARS // self.longest_piece]
+
     def _normalize(self, texts: pa.Array) -> list[str]:
         plain = [text or "" for text in texts.to_pylist()]
         if self._normalizer:
