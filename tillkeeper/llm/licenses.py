@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillkeeper.llm.expressions import once
 from tillkeeper.llm.license_texts import RESERVATION, TERMS, KnownText, known_texts
 
 MAX_KNOWN_TEXTS = 200_000
@@ -68,11 +69,9 @@ def scan(docs: DataFrame, known: Sequence[KnownText] | None = None) -> DataFrame
     wordings = set(filter(None, catalogue["wording"].to_pylist()))
     digests = spark.createDataFrame(catalogue).select("license_id", "terms", _digest(wordings))
 
-    stretches = F.transform(
-        F.array(canonical_lines(F.col("text"))), lambda text: _stretches(text, wordings)
-    )
+    stretches = once(canonical_lines(F.col("text")), lambda text: _stretches(text, wordings))
     found = (
-        docs.select("doc_id", F.posexplode(F.flatten(stretches)).alias("position", "wording"))
+        docs.select("doc_id", F.posexplode(stretches).alias("position", "wording"))
         .select("doc_id", "position", _digest(wordings))
         .join(F.broadcast(digests), "digest", "left")
     )

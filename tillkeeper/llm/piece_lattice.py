@@ -16,12 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillkeeper.llm.expressions import once
 from tillkeeper.llm.piece_model import MAX_WORD_CHARS, PieceModel
 
 # What a character without a piece costs in a unigram model, beyond the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
-_END_OF_MERGES = 2**31 - 1
+# A merge is three digits to the base MAX_WORD_CHARS: the rank and position that say when it
+# happens, and the position that it joins. This one happens later than any and joins nothing.
+_END_OF_MERGES = 2**62
 
 
 def segment(words: DataFrame, model: PieceModel, by: Sequence[str] = ()) -> DataFrame:
@@ -30,13 +33,13 @@ def segment(words: DataFrame, model: PieceModel, by: Sequence[str] = ()) -> Data
     The piece table, which `PieceModel` bounds, is broadcast. If `words` is already partitioned by
     some of its columns, the edges are grouped where they are made and never shuffled.
     """
-    pieces = words.sparkSession.createDataFrame(_piece_costs(model))
-    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
+    paths = _MergePaths(model) if model.is_bpe else _UnigramPaths(model)
+    pieces = words.sparkSession.createDataFrame(paths.piece_costs)
     start, size = F.col("start"), F.col("size")
     edges = (
         words.select("word", *by)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("rest", F.substring("word", start + 1, F.lit(longest)))
+        .withColumn("rest", F.substring("word", start + 1, F.lit(model.longest_piece)))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("rest"))))
         .withColumn("piece", F.left("rest", size))
         .join(F.broadcast(pieces), "piece", "left")
@@ -47,39 +50,68 @@ def segment(words: DataFrame, model: PieceModel, by: Sequence[str] = ()) -> Data
         start, (start + size).alias("stop"), F.coalesce("id", -start - 1).alias("id"), "cost"
     )
     lattices = edges.groupBy("word", *by).agg(F.collect_list(edge).alias("edges"))
-    ids = F.aggregate(
-        F.sequence(F.lit(1), F.length("word")),
-        F.array(_path(_no_cost(model), F.array().cast("array<int>"))),
-        lambda best, stop: F.concat(best, F.array(_best_path(best, stop, model))),
-        lambda best: _spell_out_unknown(F.element_at(best, -1).ids, model),
-    )
+
+    def add_best_path(best: Column, stop: Column) -> Column:
+        """`best` holds the cheapest path to each position before `stop`."""
+        arriving = F.filter("edges", lambda edge: edge.stop == stop)
+        extended = F.transform(arriving, lambda edge: paths.extend(best[edge.start], edge))
+        return F.concat(best, F.array(F.array_min(extended)))
+
+    def ids_on_best_path(best: Column) -> Column:
+        ids = once(paths.cuts(F.element_at(best, -1)), _ids_between)
+        return once(ids, lambda ids: _spell_out_unknown(ids, model))
+
+    stops = F.sequence(F.lit(1), F.length("word"))
+    ids = F.aggregate(stops, F.array(paths.empty), add_best_path, ids_on_best_path)
     return lattices.select("word", *by, ids.alias("ids"))
 
 
-def _best_path(best: Column, stop: Column, model: PieceModel) -> Column:
-    """The cheapest path to `stop`, given the cheapest to each position before it."""
+class _UnigramPaths:
+    """A path is its total cost and the positions that it cuts the word at."""
+
+    def __init__(self, model: PieceModel):
+        scores = model.pieces["score"]
+        self.piece_costs = model.pieces.drop("score").append_column("cost", pc.negate(scores))
+        self.empty = F.struct(F.lit(0.0).alias("cost"), F.array(F.lit(0)).alias("cuts"))
+        self._unknown_cost = F.lit(UNKNOWN_PENALTY - pc.min(scores).as_py())
 
-    def extended(edge: Column) -> Column:
-        before = best[edge.start]
-        return _path(_add_cost(before.cost, edge, model), F.concat(before.ids, F.array(edge.id)))
+    def extend(self, path: Column, edge: Column) -> Column:
+        cost = path.cost + F.coalesce(edge.cost, self._unknown_cost)
+        return F.struct(cost.alias("cost"), F.concat(path.cuts, F.array(edge.stop)).alias("cuts"))
 
-    return F.array_min(F.transform(F.filter("edges", lambda edge: edge.stop == stop), extended))
+    def cuts(self, path: Column) -> Column:
+        return path.cuts
 
 
-def _path(cost: Column, ids: Column) -> Column:
-    return F.struct(cost.alias("cost"), ids.alias("ids"))
+class _MergePaths:
+    """A path is just its sorted merges: it cuts the word wherever none of them joins it."""
 
+    def __init__(self, model: PieceModel):
+        ranks = pc.rank(model.pieces["score"], "descending", tiebreaker="dense")
+        rank_of = dict(zip(model.pieces["piece"].to_pylist(), ranks.to_pylist()))
+        merges = [_merges(piece, rank_of) for piece in rank_of]
+        costs = pa.array([steps or None for steps in merges], pa.list_(pa.int64()))
+        can_be_built = [len(steps) == len(piece) - 1 for piece, steps in zip(rank_of, merges)]
+        table = model.pieces.drop("score").append_column("cost", costs)
+        self.piece_costs = table.filter(can_be_built)
+        self.empty = F.array(F.lit(_END_OF_MERGES))
 
-def _no_cost(model: PieceModel) -> Column:
-    return F.array(F.lit(_END_OF_MERGES)) if model.is_bpe else F.lit(0.0)
+    def extend(self, path: Column, edge: Column) -> Column:
+        shift = edge.start * F.lit(MAX_WORD_CHARS + 1).cast("long")
+        merges = F.transform(edge.cost, lambda merge: merge + shift)
+        return F.when(edge.cost.isNull(), path).otherwise(F.sort_array(F.concat(path, merges)))
 
+    def cuts(self, path: Column) -> Column:
+        joined = F.transform(path, lambda merge: (merge % MAX_WORD_CHARS).cast("int"))
+        stops = F.array_except(F.sequence(F.lit(1), F.length("word")), joined)
+        return F.concat(F.array(F.lit(0)), stops)
 
-def _add_cost(cost: Column, edge: Column, model: PieceModel) -> Column:
-    if not model.is_bpe:
-        unknown = UNKNOWN_PENALTY - pc.min(model.pieces["score"]).as_py()
-        return cost + F.coalesce(edge.cost, F.lit(unknown))
-    merges = F.transform(edge.cost, lambda merge: merge + edge.start)
-    return F.when(edge.cost.isNull(), cost).otherwise(F.sort_array(F.concat(cost, merges)))
+
+def _ids_between(cuts: Column) -> Column:
+    def is_taken(edge: Column) -> Column:
+        return F.get(cuts, F.array_position(cuts, edge.start).cast("int")) == edge.stop
+
+    return F.sort_array(F.filter("edges", is_taken)).id
 
 
 def _spell_out_unknown(ids: Column, model: PieceModel) -> Column:
@@ -97,27 +129,15 @@ def _spell_out_unknown(ids: Column, model: PieceModel) -> Column:
     return F.when(F.array_min(ids) >= 0, ids).otherwise(F.flatten(F.transform(ids, spelled)))
 
 
-def _piece_costs(model: PieceModel) -> pa.Table:
-    """(piece, id, cost). A BPE model loses the pieces that no merges lead to."""
-    table = model.pieces.select(["piece", "id"])
-    if not model.is_bpe:
-        return table.append_column("cost", pc.negate(model.pieces["score"]))
-    ranks = pc.rank(model.pieces["score"], "descending", tiebreaker="dense")
-    rank_of = dict(zip(table["piece"].to_pylist(), ranks.to_pylist()))
-    merges = [_merges(piece, rank_of) for piece in rank_of]
-    costs = pa.array([steps or None for steps in merges], pa.list_(pa.int32()))
-    is_built = [len(steps) == len(piece) - 1 for piece, steps in zip(rank_of, merges)]
-    return table.append_column("cost", costs).filter(is_built)
-
-
 def _merges(piece: str, rank_of: dict[str, int]) -> list[int]:
-    """The merges that BPE makes in a piece on its own. None counts as earlier than the last."""
-    cuts, merges = list(range(len(piece) + 1)), [0]
+    """The merges that BPE makes in a piece on its own. None happens before the one it waits for."""
+    cuts, merges, when = list(range(len(piece) + 1)), [], 0
     while possible := [
         rank_of[pair] * MAX_WORD_CHARS + cut
         for start, cut, stop in zip(cuts, cuts[1:], cuts[2:])
         if (pair := piece[start:stop]) in rank_of
     ]:
-        cuts.remove(min(possible) % MAX_WORD_CHARS)
-        merges.append(max(min(possible), merges[-1]))
-    return merges[1:]
+        when, joined = max(when, min(possible)), min(possible) % MAX_WORD_CHARS
+        cuts.remove(joined)
+        merges.append(when * MAX_WORD_CHARS + joined)
+    return merges

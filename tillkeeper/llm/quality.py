@@ -5,11 +5,13 @@ bits, so a new policy, or the question what dropping a rule would change, never
 Only built-in Spark functions are used.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillkeeper.llm.expressions import once
+
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
 
@@ -142,7 +144,7 @@ def _measures(text: Column, words: Column, lines: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 
-    return _once(F.concat_ws("", words), from_characters)
+    return once(F.concat_ws("", words), from_characters)
 
 
 def _may_repeat(words: Column) -> Column:
@@ -154,7 +156,7 @@ def _may_repeat(words: Column) -> Column:
             lambda start: F.xxhash64(*(hashes[start + step] for step in range(WINDOW_WORDS))),
         )
 
-    windows = _once(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    windows = once(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     repeats = F.size(F.array_distinct(windows)) <= F.size(words) - WINDOW_WORDS
     return F.when(F.size(words) > WINDOW_WORDS, repeats).otherwise(False)
 
@@ -182,13 +184,8 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    return _once(F.sort_array(_once(F.sort_array(windows), repeated).start), covered)
+    return once(F.sort_array(once(F.sort_array(windows), repeated).start), covered)
 
 
 def _window_starts(words: Column) -> Column:
     return F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, even where `use` reads it inside a loop."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
