@@ -43,11 +43,10 @@ def encode(
 
     `round_trip` says whether decoding the ids gives the text back. It does not if the model's
     normalisation changed the text, or if the text holds U+2581, which stands for a space. The ids
-    are those of the SentencePiece library, except that a stretch of over 256 characters without
-    any sure piece boundary is cut every 256, which still decodes exactly.
+    are those of the SentencePiece library.
 
     A null or empty text has no tokens. Equal merges apply from the left, and of equally likely
-    unigram paths that with the smaller ids wins. Repeated rows and null ids give a row each, an
+    unigram paths that with the earlier cut wins. Repeated rows and null ids give a row each, an
     empty table gives none, and columns outside `keep` are ignored.
     """
     added = StructType.fromDDL(_ENCODED)
@@ -59,12 +58,7 @@ def encode(
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region, chunks in _blocks(batches):
-            words, offsets = zip(*(model.words(chunk["text"]) for chunk in chunks))
-            distinct, codes = _dictionary(words)
-            ids = _look_up(distinct, f"{lexicons}/region={region}")
-            for chunk, word_offsets in zip(chunks, offsets):
-                own, codes = codes[: word_offsets[-1]], codes[word_offsets[-1] :]
-                tokens = model.join(ids.take(own), word_offsets)
+            for chunk, tokens in zip(chunks, _tokens(chunks, model, f"{lexicons}/region={region}")):
                 texts = chunk["text"].fill_null("").cast(pa.large_binary())
                 same = pc.equal(model.decode(tokens), texts)
                 yield build(chunk["kept"], tokens, pc.list_value_length(tokens), same)
@@ -110,7 +104,8 @@ def _write_lexicons(rows: DataFrame, model: PieceModel, n_regions: int) -> str:
 
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region, chunks in _blocks(batches):
-            words = pa.chunked_array([model.words(chunk["text"])[0] for chunk in chunks]).unique()
+            by_chunk = [model.words(chunk["text"])[0].unique() for chunk in chunks]
+            words = pa.chunked_array(by_chunk).unique()
             yield build(np.full(len(words), region, np.int32), words)
 
     # A word grows into dozens of edges, so these tasks get less than a shuffle's usual share.
@@ -145,12 +140,18 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Re
                 chunks.append(chunk)
     if chunks:
         yield region, chunks
-
-
-def _dictionary(words: Sequence[pa.Array]) -> tuple[pa.Array, pa.Array]:
-    """The distinct words, and the place of every word among them."""
-    encoded = pa.concat_arrays(words).dictionary_encode()
-    return encoded.dictionary, encoded.indices
+    pa.default_memory_pool().release_unused()
+
+
+def _tokens(chunks: list[pa.RecordBatch], model: PieceModel, lexicon: str) -> Iterator[pa.Array]:
+    """The token lists of each chunk of a block, from one reading of the lexicon."""
+    split = (model.words(chunk["text"]) for chunk in chunks)
+    encoded = [(words.dictionary_encode(), offsets) for words, offsets in split]
+    shared = pa.concat_arrays([words.dictionary for words, _ in encoded]).dictionary_encode()
+    ids, places = _look_up(shared.dictionary, lexicon), shared.indices
+    for words, offsets in encoded:
+        yield model.join(ids.take(places.take(words.indices)), offsets)
+        places = places[len(words.dictionary) :]
 
 
 def _look_up(words: pa.Array, lexicon: str) -> pa.Array:
