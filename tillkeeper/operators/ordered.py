@@ -6,8 +6,10 @@ what a group brings along from its other slices is added afterwards. Only a grou
 slice can span several, so that carry table has fewer than two rows per slice and is broadcast.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -101,7 +103,11 @@ def with_row_number(rows: DataFrame, name: str, order: str, after: int = 0) -> D
     sliced = _pin_slices(
         rows.repartitionByRange(order).sortWithinPartitions(order).withColumn(name, in_slice)
     )
-    return _carry_in(sliced, sliced, (), [order], {name: sum_before(F.lit(1))}).drop(_SLICE, _ALL)
+    # One count per slice is fetched now, so that the many writers of these rows need no join.
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    earlier = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    rows_before = F.from_json(F.lit(json.dumps(list(earlier))), "array<long>")[F.col(_SLICE)]
+    return sliced.withColumn(name, F.col(name) + rows_before).drop(_SLICE, _ALL)
 
 
 def _pin_slices(partitioned: DataFrame) -> DataFrame:
@@ -131,11 +137,12 @@ def _carry_in(
     """Complete the per-slice results in `local` with those of the group's other slices."""
     group = F.struct(_ALL, *keys)
     grouped = sliced.withColumn(_GROUP, group)
-    openers = grouped.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
+    if keys:
+        openers = grouped.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
+        grouped = grouped.join(F.broadcast(openers), _GROUP, "left_semi")
     across = Window.partitionBy(_GROUP).orderBy(_SLICE)
     carries = (
-        grouped.join(F.broadcast(openers), _GROUP, "left_semi")
-        .groupBy(_SLICE, _GROUP)
+        grouped.groupBy(_SLICE, _GROUP)
         .agg(*(m.summary(m.value, F.struct(*order)).alias(name) for name, m in measures.items()))
         .select(
             _SLICE,
