@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillkeeper.llm.expressions import once
-from tillkeeper.llm.license_texts import RESERVATION, TERMS, KnownText, known_texts
+from tillkeeper.llm.license_texts import TERMS, KnownText, known_texts
 
 MAX_KNOWN_TEXTS = 200_000
 OPENING_CHARS = 3

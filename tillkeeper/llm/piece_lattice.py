@@ -5,8 +5,8 @@ finds the cheapest path through them. In a unigram model an edge costs its negat
 
 The scores of a BPE model are merge ranks, and adding them up would give other pieces than BPE
 does. There an edge costs the list of merges that build its piece, each as rank and position.
-Lists are added by merging them in order, and compared like words in a dictionary with a list that
-goes on ranking first. The cheapest path then takes every merge as early as it can, which is BPE.
+Lists are added by merging them in order. The cheaper of two has the earlier merge where they first
+differ, or is the longer. The cheapest path then takes every merge as early as it can, which is BPE.
 """
 
 from collections.abc import Sequence

@@ -109,6 +109,7 @@ def _write_lexicons(rows: DataFrame, model: PieceModel, n_regions: int) -> str:
             yield build(np.full(len(words), region, np.int32), words)
 
     # A word grows into dozens of edges, so these tasks get less than a shuffle's usual share.
+    # The words are sorted so that the sort by which Spark groups their edges has nothing to do.
     per_region = math.ceil(2 * int(spark.conf.get("spark.sql.shuffle.partitions")) / n_regions)
     task = F.col("region") * per_region + F.pmod(F.hash("word"), F.lit(per_region))
     words = (
