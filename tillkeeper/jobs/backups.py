@@ -159,7 +159,8 @@ def restore(
     """Restore the backups at these locations, in that order, into `target`.
 
     The whole chain is checked before anything is written, and the tables appear only once the last
-    step is done. A restore that stopped is simply run again.
+    step is done. A restore that stopped is simply run again. A differential of the customers alone
+    restores no products, as these would be from another time.
     """
     base = open_backup(target.spark, full, FULL)
     chain, mark = [base], base.notes["mark"]

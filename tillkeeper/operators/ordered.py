@@ -19,6 +19,7 @@ from tillkeeper.sources.scratch import materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_OPENS_SLICE = "_opens_slice"
 # A stored constant, which lets a whole table be treated as one group like any other.
 _ALL = "_all"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -76,8 +77,8 @@ def scan_groups(
 
     `order` ascends with nulls first and must be unique within a group.
     """
-    sliced = _pin_slices(rows.repartitionByRange(*keys, *order))
-    return _scan(sliced, sliced, keys, order, measures).drop(_SLICE, _ALL)
+    sliced = _pin_slices(_in_order(rows, *keys, *order))
+    return _unsliced(_scan(sliced, sliced, keys, order, measures))
 
 
 def with_rank(
@@ -88,9 +89,7 @@ def with_rank(
     Ties are sliced by `row_id` too, so it does not matter how many rows share a score.
     """
     order = ["_behind", row_id]
-    sliced = _pin_slices(
-        rows.withColumn("_behind", -F.col(score)).repartitionByRange(*keys, *order)
-    )
+    sliced = _pin_slices(_in_order(rows.withColumn("_behind", -F.col(score)), *keys, *order))
     count = sum_before(F.lit(1))
     ranked = _scan(sliced, sliced, keys, order, {"_earlier": count})
     ranked = _scan(ranked, sliced, [*keys, "_behind"], [row_id], {"_tied": count})
@@ -99,20 +98,30 @@ def with_rank(
 
 def with_row_number(rows: DataFrame, name: str, order: str, after: int = 0) -> DataFrame:
     """Number all rows by `order` without gaps, from `after` + 1. The numbers are stable."""
-    in_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION + after + 1
-    sliced = _pin_slices(
-        rows.repartitionByRange(order).sortWithinPartitions(order).withColumn(name, in_slice)
-    )
+    sliced = _pin_slices(_in_order(rows, order).withColumn(name, _place_in_slice() + after + 1))
     # One count per slice is fetched now, so that the many writers of these rows need no join.
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     earlier = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     rows_before = F.from_json(F.lit(json.dumps(list(earlier))), "array<long>")[F.col(_SLICE)]
-    return sliced.withColumn(name, F.col(name) + rows_before).drop(_SLICE, _ALL)
+    return _unsliced(sliced.withColumn(name, F.col(name) + rows_before))
+
+
+def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def _pin_slices(partitioned: DataFrame) -> DataFrame:
+def _place_in_slice() -> Column:
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION
+
+
+def _pin_slices(in_order: DataFrame) -> DataFrame:
     # Range bounds come from a sample, so they must be fixed before the slices are read twice.
-    return materialize(partitioned.withColumns({_SLICE: F.spark_partition_id(), _ALL: F.lit(0)}))
+    marks = {_SLICE: F.spark_partition_id(), _OPENS_SLICE: _place_in_slice() == 0, _ALL: F.lit(0)}
+    return materialize(in_order.withColumns(marks))
+
+
+def _unsliced(rows: DataFrame) -> DataFrame:
+    return rows.drop(_SLICE, _OPENS_SLICE, _ALL)
 
 
 def _scan(
@@ -138,12 +147,13 @@ def _carry_in(
     group = F.struct(_ALL, *keys)
     grouped = sliced.withColumn(_GROUP, group)
     if keys:
-        openers = grouped.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
+        openers = grouped.where(_OPENS_SLICE).select(_GROUP)
         grouped = grouped.join(F.broadcast(openers), _GROUP, "left_semi")
     across = Window.partitionBy(_GROUP).orderBy(_SLICE)
     carries = (
         grouped.groupBy(_SLICE, _GROUP)
         .agg(*(m.summary(m.value, F.struct(*order)).alias(name) for name, m in measures.items()))
+        .coalesce(1)
         .select(
             _SLICE,
             _GROUP,
