@@ -20,7 +20,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the languages from `lang`, and drop documents that are in none of them with confidence.
 
     Null, empty and letterless texts go. A null `lang` or id, or a repeated row, is no reason to go.
-    If no document has a `lang` to learn from, all that have a letter stay.
+    A score exactly at the limit stays. If no document has a `lang` to learn from, all that have a
+    letter stay.
     """
     model = language.train(docs.where(~in_fold(2, 4)))
     if not model.families:
@@ -32,7 +33,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that three or more documents share in the last of them, and renew `n_chars`.
 
-    Every row stays, even if nothing is left of its text. A null text becomes empty.
+    Every row stays, even if nothing is left of its text. A null text becomes empty. Repeated rows
+    count as one document, and rows without an id as none.
     """
     cleaned = lines.drop_shared_lines(docs, lines.build_index(docs), keep=DOCUMENT_COLUMNS)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
@@ -47,14 +49,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose text holds an item of the benchmark table. Null and empty texts stay."""
+    """Drop each row whose text holds an item of the benchmark table, or an excerpt of one.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged one by one.
+    """
     items = decontamination.split_items(read_corpus_table(spark, sf_dir, "benchmark"))
     judged = decontamination.find_leaks(docs, items, DOCUMENT_COLUMNS)
     return judged.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's SentencePiece ids and whether they decode to its text. Null has no ids."""
+    """Give each row's id, language and source, its SentencePiece ids and whether they decode back.
+
+    A null or empty text has no ids. Repeated rows and rows without an id give a row each.
+    """
     return pieces.encode(docs, PieceModel.load(), ["doc_id", "lang", "source"])
 
 

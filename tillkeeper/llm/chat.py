@@ -114,8 +114,9 @@ def format_transcripts(
     `rendered` is ChatML. The spans give, in characters from 0 with the end excluded, what the
     assistant says and its end token, for masking the loss. Control tokens inside a turn are broken
     up, so that no text can forge a turn. A null or blank text has no turns and renders as empty.
-    Texts of any length are read whole. Repeated rows and null ids give a row each, an empty table
-    gives none, and columns outside `keep` are ignored.
+    Texts of any length are read whole, and of equally likely roles the first in `ROLES` wins.
+    Repeated rows and null ids give a row each, an empty table gives none, and columns outside
+    `keep` are ignored.
     """
     model = model or RoleModel.from_counts()
 

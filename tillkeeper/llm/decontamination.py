@@ -65,10 +65,11 @@ def find_leaks(
     excerpt and every whole item is retrieved, wherever it lies in a text of whatever length. The
     documents are never shuffled; they are read once per `max_index_bytes` of benchmark text.
 
-    A null or empty document is clean. A null or empty question or answer counts as covered, and
-    an item of fewer than five words, which chance would match, is never found. Repeated items count
-    once. Repeated documents and null ids give a row each. An empty benchmark leaves all clean, no
-    documents give no rows, and columns outside `keep` are ignored.
+    An overlap of exactly `min_overlap` counts. A null or empty document is clean. A null or empty
+    question or answer counts as covered, and an item of fewer than five words, which chance would
+    match, is never found. Repeated items count once. Repeated documents and null ids give a row
+    each. An empty benchmark leaves all clean, no documents give no rows, and columns outside `keep`
+    are ignored.
     """
     if excerpt_words < GRAM_WORDS or not 0 < min_overlap <= 1:
         raise ValueError(f"excerpt_words must be at least {GRAM_WORDS}, and min_overlap a share")

@@ -53,8 +53,9 @@ def scan(docs: DataFrame, known: Sequence[KnownText] | None = None) -> DataFrame
     The entire text is looked up, which sets `is_license_text`, and so is every entire line and
     every run of entire paragraphs, which finds licences inside other text. `terms` is `reserved`
     if rights are reserved and no licence is granted, and `unknown` if nothing is found, as with a
-    null or empty text. Rows with the same id, or with none, are one document. An empty table
-    gives no rows, and other columns are ignored.
+    null or empty text. Texts of any length are read whole, and a wording that two licences share
+    gives both. Rows with the same id, or with none, are one document. An empty table gives no
+    rows, and other columns are ignored.
     """
     known = known_texts() if known is None else known
     if not 0 < len(known) <= MAX_KNOWN_TEXTS:

@@ -41,8 +41,8 @@ def write_pages(
 
     Null html is an empty payload, a null url is `about:blank`, and white space and non-ASCII
     characters in urls are percent-encoded. Repeated rows give a record each, all of the same type.
-    A page without an id is never the one referred to. An empty table writes no file, and other
-    columns are ignored.
+    A page without an id is never the one referred to. A page of any length is one record. An empty
+    table writes no file, and other columns are ignored.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
