@@ -5,7 +5,7 @@ tells it from all others. Within the winning family, one machine per pair of lan
 that each can spend all its weight on what separates two close relatives.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillkeeper.llm.arrays import offsets_of
-from tillkeeper.llm.batches import annotate
+from tillkeeper.llm.batches import annotate, batch_builder, text_chunks, valid_text
 from tillkeeper.llm.corpus import balanced_sample
 from tillkeeper.llm.words import IS_LETTER, PADDING, folded_points
 
@@ -44,6 +43,10 @@ CONFIDENCE_SLOPE = 4.0
 
 _CHUNK = {"max_bytes": 2**16, "max_rows": 32}
 _WINDOW_CHARS = 2**17
+_FITTED = "languages array<string>, weights binary"
+
+# A sparse profile: its buckets and their values.
+Example = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -94,38 +97,31 @@ def train(
 
     Rows with a null in either column are skipped, and repeated rows count once. Each document
     gives two examples, its whole text and a few words from its middle, so that short texts are
-    learned too. Executors reduce every example to at most `BUCKETS` numbers before it is fetched.
+    learned too. One task fits the sample and returns only the weights.
     """
-    sample = annotate(
-        balanced_sample(docs, "lang", "text", max_documents),
-        _training_profiles,
-        "buckets array<array<short>>, shares array<array<float>>",
-        ["lang"],
-        **_CHUNK,
-    ).toArrow()
-    labels = np.repeat(np.array(sample["lang"].to_pylist(), object), 2)
-    examples = [
-        (buckets.values.to_numpy(), shares.values.to_numpy())
-        for row in zip(sample["buckets"], sample["shares"])
-        for buckets, shares in zip(*row)
-    ]
-
+    build = batch_builder(_FITTED)
     family_of = {code: name for name, codes in families.items() for code in codes}
-    members: dict[str, list[str]] = {}
-    for language in sorted(set(labels)):
-        members.setdefault(family_of.get(language, language), []).append(language)
-
-    def machines(sides: list[np.ndarray]) -> np.ndarray:
-        fitted = [_fit_machine(examples, side) for side in sides]
-        return np.array(fitted, np.float32).reshape(len(sides), BUCKETS)
-
-    def family(codes: list[str]) -> Family:
-        sides = [1.0 * (labels == one) - (labels == other) for one, other in combinations(codes, 2)]
-        return Family(tuple(codes), machines(sides))
 
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labelled = [pair for chunk in text_chunks(batches, **_CHUNK) for pair in _examples(chunk)]
+        labels, examples = np.array([code for code, _ in labelled]), [row for _, row in labelled]
+        members: dict[str, list[str]] = {}
+        for code in np.unique(labels).tolist():
+            members.setdefault(family_of.get(code, code), []).append(code)
+        for codes in members.values():
+            sides = [np.where(np.isin(labels, codes), 1.0, -1.0)]
+            sides += [1.0 * (labels == a) - (labels == b) for a, b in combinations(codes, 2)]
+            weights = np.array([_fit_machine(examples, side) for side in sides], "<f4")
+            yield build([codes], [weights.tobytes()])
+
+    sample = balanced_sample(docs, "lang", "text", max_documents).select("lang", valid_text())
+    fitted = {
+        tuple(codes): np.frombuffer(weights, "<f4").reshape(-1, BUCKETS)
+        for codes, weights in sorted(sample.coalesce(1).mapInArrow(fit, _FITTED).collect())
+    }
     return LanguageModel(
-        tuple(family(codes) for codes in members.values()),
-        machines([np.where(np.isin(labels, codes), 1.0, -1.0) for codes in members.values()]),
+        tuple(Family(codes, weights[1:]) for codes, weights in fitted.items()),
+        np.array([weights[0] for weights in fitted.values()]),
     )
 
 
@@ -166,24 +162,18 @@ def _gram_cells(letters: np.ndarray, row_base: np.ndarray) -> np.ndarray:
     return cells.ravel()
 
 
-def _training_profiles(chunk: pa.RecordBatch) -> list[pa.Array]:
-    """The sparse profiles of each text and of one to eight words from its middle."""
-    texts = []
-    for text in chunk["text"].to_pylist():
-        words = text.split()
+def _examples(chunk: pa.RecordBatch) -> Iterator[tuple[str, Example]]:
+    """The language and profile of each text, and of one to eight words from its middle."""
+    for row in chunk.to_pylist():
+        words = row["text"].split()
         middle = len(words) // 2
-        texts += [text, " ".join(words[middle : middle + 1 + len(words) % 8])]
-    profiles = _profiles(pa.array(texts))
-    rows, buckets = np.nonzero(profiles)
-    by_example = pa.array(offsets_of(np.bincount(rows, minlength=len(texts))), pa.int32())
-    by_document = pa.array(range(0, len(texts) + 1, 2), pa.int32())
-    return [
-        pa.ListArray.from_arrays(by_document, pa.ListArray.from_arrays(by_example, values))
-        for values in (buckets.astype(np.int16), profiles[rows, buckets])
-    ]
-
-
-def _fit_machine(examples: list[tuple[np.ndarray, np.ndarray]], sides: np.ndarray) -> np.ndarray:
+        snippet = " ".join(words[middle : middle + 1 + len(words) % 8])
+        for profile in _profiles(pa.array([row["text"], snippet])):
+            buckets = np.flatnonzero(profile > 0).astype(np.int16)
+            yield row["lang"], (buckets, profile[buckets])
+
+
+def _fit_machine(examples: Sequence[Example], sides: np.ndarray) -> np.ndarray:
     """A linear SVM that parts the examples of side 1 from those of side -1; side 0 is left out.
 
     This is dual coordinate descent for the squared hinge loss (Hsieh et al., 2008).
