@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tillkeeper.sources.scratch import materialize, scratch_folder
 
 REGION_BYTES = 2**30
 BLOCK_BYTES = 32 * 2**20
+LEXICON_ROWS_PER_STEP = 2**18
 
 _ENCODED = "token_ids array<int>, n_tokens long, round_trip boolean"
 
@@ -159,11 +161,25 @@ def _look_up(words: pa.Array, lexicon: str) -> pa.Array:
     """The ids of each word. The lexicon streams by, and only the wanted rows are held."""
     if not len(words):
         return pa.array([], pa.list_(pa.int32()))
-    system, path = locate(lexicon)
-    found = ds.dataset(path, filesystem=system).to_table(
-        filter=pc.is_in(pc.field("word"), words), use_threads=False, fragment_readahead=1
-    )
-    places = pc.index_in(words, found["word"])
-    if places.null_count:
+    found = []
+    for entries in _stream_lexicon(lexicon):
+        places = pc.index_in(entries["word"], words)
+        found.append(pa.table({"place": places, "ids": entries["ids"]}).filter(places.is_valid()))
+    if sum(map(len, found)) != len(words):
         raise RuntimeError("the documents changed while they were being encoded")
-    return found["ids"].combine_chunks().take(places)
+    return pa.concat_tables(found).sort_by("place")["ids"].combine_chunks()
+
+
+def _stream_lexicon(lexicon: str) -> Iterator[pa.Table]:
+    """Read in steps of bounded size, without the threads and read-ahead of a dataset scan."""
+    system, path = locate(lexicon)
+    batches = []
+    for name in ds.dataset(path, filesystem=system).files:
+        with pq.ParquetFile(name, filesystem=system) as file:
+            for batch in file.iter_batches(use_threads=False):
+                batches.append(batch)
+                if sum(map(len, batches)) >= LEXICON_ROWS_PER_STEP:
+                    yield pa.Table.from_batches(batches)
+                    batches = []
+    if batches:
+        yield pa.Table.from_batches(batches)
