@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.texts import documents, odd_rows, prose, table
@@ -99,6 +100,16 @@ def test_every_region_has_its_own_lexicon_and_only_words_are_shuffled(spark, mod
     assert tuples(encoded, "region", "round_trip") == [("clash", True)] * len(rows)
 
 
+def test_a_task_of_several_blocks_encodes_every_text(spark, content, model):
+    texts = {n: prose(n, 50) + " " for n in range(20)}
+    times = pieces.BLOCK_BYTES * 3 // 2 // sum(map(len, texts.values()))
+    docs = documents(spark, texts.items()).withColumn("text", F.repeat("text", times)).coalesce(1)
+    library = SentencePieceProcessor(model_proto=content)
+    assert lookup(pieces.encode(docs, model), "doc_id", "n_tokens", "round_trip") == {
+        n: (len(library.encode(text.strip())) * times + 1, True) for n, text in texts.items()
+    }
+
+
 def test_the_query_equals_the_library(spark, content, tiny_dir):
     library = SentencePieceProcessor(model_proto=content)
     texts = lookup(read_corpus_table(spark, tiny_dir, "documents"), "doc_id", "text")

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2**19
 CHUNK_ROWS = 4096
+BATCH_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def valid_text() -> Column:
@@ -48,6 +50,27 @@ def batch_builder(schema: str | StructType) -> Callable[..., pa.RecordBatch]:
     return build
 
 
+def map_batches(
+    rows: DataFrame,
+    run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """`mapInArrow` for whole texts: batches are small, and a finished task gives its memory back.
+
+    Spark's usual batches of 64 MB are held several times over outside the heap. So unless the
+    session has a limit of its own, it gets `BATCH_BYTES` and keeps it, as plans run later.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -71,4 +94,4 @@ def annotate(
         for chunk in text_chunks(batches, max_bytes, max_rows):
             yield build(*(chunk[name] for name in kept), *compute(chunk))
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)

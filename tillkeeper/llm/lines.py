@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillkeeper.llm.batches import annotate, batch_builder, text_chunks, valid_text
+from tillkeeper.llm.batches import annotate, batch_builder, map_batches, text_chunks, valid_text
 from tillkeeper.llm.perfect_hash import PerfectHash
 from tillkeeper.operators.skew import spread_join
 from tillkeeper.sources.scratch import materialize
@@ -204,7 +204,7 @@ def _probes(docs: DataFrame, min_chars: int) -> DataFrame:
             yield build(*owners.columns, numbers, *keys.astype(np.int64).T)
 
     narrow = docs.select(F.col("doc_id").cast("long"), _text_hash(), valid_text())
-    return narrow.mapInArrow(run, _PROBES)
+    return map_batches(narrow, run, _PROBES)
 
 
 def _text_hash():

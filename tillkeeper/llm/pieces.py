@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillkeeper.llm.arrays import run_starts
-from tillkeeper.llm.batches import batch_builder, text_chunks, valid_text
+from tillkeeper.llm.batches import batch_builder, map_batches, text_chunks, valid_text
 from tillkeeper.llm.piece_lattice import segment
 from tillkeeper.llm.piece_model import PieceModel
 from tillkeeper.llm.task_files import locate
@@ -29,7 +29,7 @@ from tillkeeper.sources.files import qualified
 from tillkeeper.sources.scratch import materialize, scratch_folder
 
 REGION_BYTES = 2**30
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 16 * 2**20
 LEXICON_ROWS_PER_STEP = 2**18
 
 _ENCODED = "token_ids array<int>, n_tokens long, round_trip boolean"
@@ -65,7 +65,7 @@ def encode(
                 same = pc.equal(model.decode(tokens), texts)
                 yield build(chunk["kept"], tokens, pc.list_value_length(tokens), same)
 
-    return rows.mapInArrow(assemble, schema).select("kept.*", *added.names)
+    return map_batches(rows, assemble, schema).select("kept.*", *added.names)
 
 
 def decode(tokens: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -82,7 +82,7 @@ def decode(tokens: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id"
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (build(batch["kept"], model.decode(batch["token_ids"])) for batch in batches)
 
-    return rows.mapInArrow(run, schema).select("kept.*", valid_text())
+    return map_batches(rows, run, schema).select("kept.*", valid_text())
 
 
 def _with_regions(docs: DataFrame, keep: list[str], region_bytes: int) -> tuple[DataFrame, int]:
@@ -115,8 +115,7 @@ def _write_lexicons(rows: DataFrame, model: PieceModel, n_regions: int) -> str:
     per_region = math.ceil(2 * int(spark.conf.get("spark.sql.shuffle.partitions")) / n_regions)
     task = F.col("region") * per_region + F.pmod(F.hash("word"), F.lit(per_region))
     words = (
-        rows.drop("kept")
-        .mapInArrow(list_words, "region int, word string")
+        map_batches(rows.drop("kept"), list_words, "region int, word string")
         .select("word", task.alias("task"))
         .repartitionById(n_regions * per_region, "task")
         .distinct()
@@ -143,18 +142,28 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Re
                 chunks.append(chunk)
     if chunks:
         yield region, chunks
-    pa.default_memory_pool().release_unused()
 
 
 def _tokens(chunks: list[pa.RecordBatch], model: PieceModel, lexicon: str) -> Iterator[pa.Array]:
     """The token lists of each chunk of a block, from one reading of the lexicon."""
+    words, numbered = _number_words(chunks, model)
+    pa.default_memory_pool().release_unused()
+    ids = _look_up(words, lexicon)
+    for places, offsets in numbered:
+        yield model.join(ids.take(places), offsets)
+
+
+def _number_words(chunks: list[pa.RecordBatch], model: PieceModel) -> tuple[pa.Array, list[tuple]]:
+    """A block's distinct words; and per chunk, its words' places in them and its texts' offsets."""
     split = (model.words(chunk["text"]) for chunk in chunks)
     encoded = [(words.dictionary_encode(), offsets) for words, offsets in split]
     shared = pa.concat_arrays([words.dictionary for words, _ in encoded]).dictionary_encode()
-    ids, places = _look_up(shared.dictionary, lexicon), shared.indices
-    for words, offsets in encoded:
-        yield model.join(ids.take(places.take(words.indices)), offsets)
+    numbered, places = [], shared.indices
+    while encoded:
+        words, offsets = encoded.pop(0)
+        numbered.append((places.take(words.indices), offsets))
         places = places[len(words.dictionary) :]
+    return shared.dictionary, numbered
 
 
 def _look_up(words: pa.Array, lexicon: str) -> pa.Array:
