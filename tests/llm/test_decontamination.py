@@ -92,6 +92,56 @@ def test_question_and_answer_must_both_overlap(spark, max_index_bytes):
     }
 
 
+@pytest.mark.parametrize("sizes", [(6, 6), (4, 3), (3, 2), (1, 4), (20, 10), (15, 0), (0, 15)])
+def test_an_item_is_found_when_its_pieces_lie_fifty_words_apart(spark, sizes):
+    # A made-up item, cut into its two parts and into runs of five words where they are long.
+    parts = [[f"{letter}{n}" for n in range(size)] for letter, size in zip("qa", sizes)]
+    step = 5 if max(sizes) >= 10 else max(sizes)
+    pieces = [" ".join(part[at : at + step]) for part in parts for at in range(0, len(part), step)]
+    gap = f" {prose(1, 50)} "
+    rows = [(at, f"{prose(2, at)} {gap.join(pieces)}") for at in range(45)]
+    rows.append((-1, pieces[0] + gap))
+    items = table(spark, ITEMS, [(1, *map(" ".join, parts)), (2, QUESTION, ANSWER)])
+    found = decontamination.find_leaks(documents(spark, rows), items)
+    assert {
+        doc_id: [(leak.item_id, *leak[2:]) for leak in leaks]
+        for doc_id, leaks in lookup(found, "doc_id", "leaks").items()
+    } == {n: [(1, 1, 1, False)] if n >= 0 else [] for n, _ in rows}
+
+
+@pytest.mark.parametrize("excerpt_words, min_overlap", [(13, 0.6), (5, 1.0), (30, 0.3)])
+def test_the_leaks_are_those_of_comparing_every_pair(spark, excerpt_words, min_overlap):
+    draw = random.Random(excerpt_words)
+
+    def words(most):
+        return prose(draw.getrandbits(32), draw.randint(0, most)).split()
+
+    def covered(part, text, size):
+        starts = range(len(part) - size + 1)
+        found = (at for at in starts if f" {' '.join(part[at : at + size])} " in f" {text} ")
+        return len({at + step for at in found for step in range(size)})
+
+    def leaks(parts, text):
+        shares = (covered(part, text, min(5, len(part))) / len(part) for part in parts if part)
+        whole = sum(parts, [])
+        if len(whole) < 5:
+            return False
+        return covered(whole, text, excerpt_words) or min(shares) >= min_overlap
+
+    def scattered(part):
+        cut = draw.randint(0, len(part) + 8)
+        return words(60) + part[:cut] + words(60) + part[cut + draw.randint(0, 2) :]
+
+    items = [(words(draw.choice([5, 25])), words(8)) for _ in range(40)]
+    texts = [" ".join(sum(map(scattered, draw.choice(items)), [])) for _ in range(300)]
+    expected = [[n for n, parts in enumerate(items) if leaks(parts, text)] for text in texts]
+    assert any(expected) and not all(expected)
+    benchmark = table(spark, ITEMS, [(n, *map(" ".join, parts)) for n, parts in enumerate(items)])
+    docs = documents(spark, enumerate(texts))
+    found = decontamination.find_leaks(docs, benchmark, ["doc_id"], excerpt_words, min_overlap)
+    assert lookup(found, "doc_id", "leaks.item_id") == dict(enumerate(expected))
+
+
 def test_items_are_split_at_the_answer_or_the_last_sentence(spark):
     texts = ["One. Two? ANSWER: three. Four", "One. Two?\nThree.", "One two.", None]
     items = decontamination.split_items(table(spark, "item_id long, text string", enumerate(texts)))

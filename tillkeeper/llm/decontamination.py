@@ -1,7 +1,8 @@
 """Finding the items of a benchmark inside training documents.
 
-Each document is cut into overlapping passages, and every passage is a query against a BM25 index
-of the items. The items that are retrieved are then compared with the document word by word.
+Each document is cut into overlapping passages, and every passage that shares a run of words with
+the benchmark is a query against a BM25 index of the items. The items that are retrieved are then
+compared with the whole document word by word.
 Words are runs of letters and digits, so case, spacing and punctuation hide nothing.
 """
 
@@ -9,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +63,10 @@ def find_leaks(
     """The `keep` columns, `contaminated`, and the `leaks` of (item_id, question, answer) items.
 
     A retrieved item leaks if the document holds `excerpt_words` consecutive words of it, or if
-    runs of five shared words cover `min_overlap` of both its question and its answer. Every such
-    excerpt and every whole item is retrieved, wherever it lies in a text of whatever length. The
-    documents are never shuffled; they are read once per `max_index_bytes` of benchmark text.
+    runs of five shared words cover `min_overlap` of both its question and its answer. A shorter
+    question or answer is one run. Every item that leaks by this rule is retrieved, however far
+    apart its runs lie in a text of whatever length. The documents are never shuffled; they are read
+    once per `max_index_bytes` of benchmark text.
 
     An overlap of exactly `min_overlap` counts. A null or empty document is clean. A null or empty
     question or answer counts as covered, and an item of fewer than five words, which chance would
@@ -106,9 +109,13 @@ class _LeakFinder:
         self.question_sizes = part_sizes[usable, 0]
         self.hashes = parts.hashes()[usable[parts.rows // 2]]
         self.offsets = offsets_of(part_sizes[usable].sum(axis=1))
-        self.grams = gram_hashes(self.hashes, GRAM_WORDS)
-        # The least that can make a leak: an excerpt, or the overlapping share of a short item.
-        run_sizes = np.ceil(min_overlap * np.diff(self.offsets)).astype(int).clip(1, excerpt_words)
+        # A leak can be scattered, so one passage is only sure to hold a single run of it: five
+        # words, or the longer of question and answer if both have fewer.
+        run_sizes = part_sizes[usable].max(axis=1).clip(max=GRAM_WORDS)
+        runs = list(map(gram_hashes, np.split(self.hashes, self.offsets[1:-1]), run_sizes))
+        self.runs = np.concatenate([self.hashes[:0], *runs])
+        self.run_offsets = offsets_of(np.diff(self.offsets) - run_sizes + 1)
+        self.known_runs, self.run_sizes = pd.Index(self.runs).unique(), np.unique(run_sizes)
         self.index = Bm25Index(self.hashes, self.offsets, run_sizes) if usable.any() else None
 
     def __call__(self, chunk: pa.RecordBatch) -> list[list]:
@@ -117,8 +124,9 @@ class _LeakFinder:
             return [leaks]
         words = Words(chunk["text"])
         hashes = words.hashes()
-        rows, items, scores = self._retrieve(words, hashes)
-        for hit in self._sharing_a_gram(words, hashes, rows, items):
+        starts, runs = self._shared_runs(hashes)
+        rows, items, scores = self._retrieve(words, hashes, starts)
+        for hit in self._sharing_a_run(runs, words.rows[starts], rows, items):
             text = hashes[words.offsets[rows[hit]] : words.offsets[rows[hit] + 1]]
             question, answer, has_excerpt = self._compare(text, items[hit])
             if has_excerpt or min(question, answer) >= self.min_overlap:
@@ -126,18 +134,33 @@ class _LeakFinder:
                 leaks[rows[hit]].append((item_id, score, question, answer, has_excerpt))
         return [leaks]
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, item and best score of all that any passage retrieves."""
+    def _shared_runs(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """The first word and the hash of every run of the texts that some item has too."""
+        found = []
+        for size in self.run_sizes:
+            runs = gram_hashes(hashes, size)
+            starts = np.flatnonzero(self.known_runs.get_indexer(runs) >= 0)
+            found.append((starts, runs[starts]))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    def _retrieve(
+        self, words: Words, hashes: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The text, item and best score of all that a passage with one of `starts` retrieves."""
         overlap = self.excerpt_words - 1
         stride = max(PASSAGE_STRIDE, overlap)
         first_passages = offsets_of(-(-np.diff(words.offsets) // stride))
+        passages, places = np.divmod(words.positions(), stride)
+        in_previous = (passages > 0) & (places < overlap)
+        passages += first_passages[words.rows]
+        is_query = np.zeros(first_passages[-1], bool)
+        is_query[passages[starts]] = is_query[passages[starts] - in_previous[starts]] = True
+
         terms = self.index.terms_of(hashes)
         known = np.flatnonzero(terms >= 0)
-        passages, places = np.divmod(words.positions()[known], stride)
-
-        pairs = (first_passages[words.rows[known]] + passages) << 32 | terms[known]
-        in_previous = pairs[(passages > 0) & (places < overlap)] - 2**32
-        pairs = sorted_distinct(np.concatenate([pairs, in_previous]))
+        pairs = passages[known] << 32 | terms[known]
+        pairs = np.concatenate([pairs, pairs[in_previous[known]] - 2**32])
+        pairs = sorted_distinct(pairs[is_query[pairs >> 32]])
         queries, items, scores = self.index.search(pairs >> 32, pairs & (2**32 - 1))
 
         rows = np.searchsorted(first_passages, queries, "right") - 1
@@ -145,16 +168,15 @@ class _LeakFinder:
         best = order[run_starts(rows[order], items[order])]
         return rows[best], items[best], scores[best]
 
-    def _sharing_a_gram(
-        self, words: Words, hashes: np.ndarray, rows: np.ndarray, items: np.ndarray
+    def _sharing_a_run(
+        self, runs: np.ndarray, run_rows: np.ndarray, rows: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
-        """Which (text, item) pairs share five consecutive words; the others cannot leak."""
-        sizes = np.diff(self.offsets)[items] - GRAM_WORDS + 1
+        """Which (text, item) pairs share one of the item's runs; the others cannot leak."""
+        sizes = np.diff(self.run_offsets)[items]
         hits = np.repeat(np.arange(len(items)), sizes)
-        item_grams = self.grams[ranges(self.offsets[items], sizes)]
-        wanted = item_grams * GOLDEN + rows[hits].view(np.uint64)
-        grams = gram_hashes(hashes, GRAM_WORDS)
-        present = grams * GOLDEN + words.rows[: len(grams)].view(np.uint64)
+        item_runs = self.runs[ranges(self.run_offsets[items], sizes)]
+        wanted = item_runs * GOLDEN + rows[hits].view(np.uint64)
+        present = runs * GOLDEN + run_rows.view(np.uint64)
         return sorted_distinct(hits[_are_in(wanted, present)])
 
     def _compare(self, text: np.ndarray, item: int) -> tuple[float, float, bool]:
