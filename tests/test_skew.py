@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, physical_plan, settings, tuples
 from tillkeeper.operators import ordered
 from tillkeeper.operators.rows import in_batches, not_yet_in
-from tillkeeper.operators.skew import spread_join
+from tillkeeper.operators.skew import spread_groups, spread_join
 from tillkeeper.sources.scratch import materialize
 
 ROWS = 24_000
@@ -46,6 +46,25 @@ def test_spread_join_balances_hot_and_null_keys_and_exact_copies(spark, cluster_
         assert largest_share(spread_join(copies, other, "key", "left"), "label") < 0.25
 
 
+@pytest.mark.parametrize("key", ["id", "key"])
+def test_spread_join_keeps_tasks_small_with_even_and_hot_keys(spark, skewed, key):
+    other = spark.range(ROWS).selectExpr(f"id AS {key}", "id AS label")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spread_join(skewed, other, key, "left", rows_per_task=1000)
+        assert largest_share(joined, "label") * ROWS < 2000
+        assert bag(joined) == bag(skewed.join(other, key, "left"))
+
+
+@pytest.mark.parametrize("key", ["id", "key"])
+def test_spread_groups_equals_the_plain_grouping_in_small_tasks(spark, skewed, key):
+    totals = F.sum("id").alias("total"), F.count_distinct(F.col("id") % 10).alias("digits")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        groups = spread_groups(skewed, key, ["value"], totals, skewed, rows_per_task=1000)
+        assert ("Union" in physical_plan(groups)) == (key == "key")
+        assert largest_share(groups, "total", "digits") < 0.1
+        assert bag(groups) == bag(skewed.groupBy("value", key).agg(*totals))
+
+
 def test_a_small_batch_does_not_shuffle_the_large_table(spark, skewed):
     batch = spark.range(-2, 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

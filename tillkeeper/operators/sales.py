@@ -11,13 +11,18 @@ from tillkeeper.functions.money import average, money_total
 from tillkeeper.functions.text import starts_with
 from tillkeeper.operators.lookups import with_categories, with_customer_territory
 from tillkeeper.operators.rows import within_id_range
-from tillkeeper.operators.skew import spread_join
+from tillkeeper.operators.skew import spread_groups, spread_join
 
 # Parquet cannot skip row groups on a zone-less timestamp, so sorted copies also carry its date.
 ORDER_DAY = "order_day"
 # Nor can it skip on a name that is first put in lower case, so they carry that form too.
 LOWER_NAME = "lower_name"
 
+# A task that counts distinct orders holds up to a kilobyte for each of its order lines.
+LINES_PER_TASK = 250_000
+# One that counts distinct customers holds an entry for each category and subcategory of an order.
+ORDERS_PER_TASK = 50_000
+
 # The report's money columns, and the order amounts that they add up.
 MONTHLY_TOTALS = {
     "total_sub_total": "sub_total",
@@ -190,8 +195,13 @@ def category_rollup(
     names = ["category_name", "subcategory_name"]
     catalogue = with_categories(products, lookups).select("product_id", *names)
     lines = lines.drop("unit_price")
-    categorised = spread_join(lines, catalogue.fillna("Uncategorised"), "product_id")
-    sold = spread_join(categorised, _by_year(orders), "sales_order_id", keys_like=lines)
+    categorised = spread_join(
+        lines, catalogue.fillna("Uncategorised"), "product_id", rows_per_task=LINES_PER_TASK
+    )
+    dated = _by_year(orders)
+    sold = spread_join(
+        categorised, dated, "sales_order_id", keys_like=lines, rows_per_task=LINES_PER_TASK
+    )
 
     # Distinct counts need every line at each grain; unlike a rollup, exploding keeps the rows
     # partitioned by order. Amounts are added at the finest grain only, and rolled up at the end.
@@ -207,11 +217,10 @@ def category_rollup(
         totals = [F.sum(amount).over(Window.partitionBy("sales_year", *names[:n])) for n in (0, 1)]
         return F.array(*totals, amount)[depth]
 
+    per_order = at_each_grain.groupBy(*group, "customer_id", "sales_order_id").agg(*amounts)
+    per_customer = [*amounts, F.count("*").alias("orders")]
     return (
-        at_each_grain.groupBy(*group, "customer_id", "sales_order_id")
-        .agg(*amounts)
-        .groupBy(*group, "customer_id")
-        .agg(*amounts, F.count("*").alias("orders"))
+        spread_groups(per_order, "customer_id", group, per_customer, dated, ORDERS_PER_TASK)
         .groupBy(*group)
         .agg(*amounts, F.sum("orders").alias("orders"), F.count("*").alias("customers"))
         .select(

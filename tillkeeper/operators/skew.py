@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold a large share of the rows.
+"""A join and a grouping that stay balanced when a few keys hold a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
 rules out the common join to an aggregate. Salting works whatever the plan looks like.
@@ -21,6 +21,7 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """`rows.join(other, on, how)` for inner, left, semi and anti joins where `rows` may be skewed.
 
@@ -29,6 +30,10 @@ def spread_join(
     of the matching rows of `other`. The sample only steers the work; the result is always whole.
 
     To avoid computing `rows` twice, pass `keys_like`: a cheaper table that has all of its keys.
+
+    Spark sizes a join's tasks by their compressed input, whatever they go on to hold. Where that
+    is much more, pass `rows_per_task`: a shuffled join then gets enough tasks for each to have
+    about so many of `rows` at most, and adaptive execution does not merge them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = rows if keys_like is None else keys_like
@@ -40,10 +45,17 @@ def spread_join(
             other = other.join(probe.select(keys), keys, "left_semi")
         return rows.join(other, keys, how)
 
+    partitions = _partition_count(probe, rows_per_task)
+
+    def shuffled_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if rows_per_task:
+            left, right = (side.repartition(partitions, *columns) for side in (left, right))
+        return left.join(right, columns, how)
+
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = _salts_by_hot_key(probe, key_hash)
+    hot = _salts_by_hot_key(probe, key_hash, partitions)
     if not hot:
-        return rows.join(other, keys, how)
+        return shuffled_join(rows, other, keys)
 
     salt_counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.when(key_hash.isin(list(hot)), salt_counts[key_hash]).otherwise(1)
@@ -51,7 +63,44 @@ def spread_join(
     spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     salted = rows.withColumn("_salt", F.when(salts > 1, spread).otherwise(0))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return shuffled_join(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
+def spread_groups(
+    rows: DataFrame,
+    key: str,
+    within: Sequence[str],
+    aggregates: Sequence[Column],
+    keys_like: DataFrame,
+    rows_per_task: int,
+) -> DataFrame:
+    """`rows.groupBy(*within, key).agg(*aggregates)` where groups are nearly as many as rows.
+
+    `keys_like` is the table that `key` comes from. Unless it is within the broadcast limit, the
+    grouping gets a task for every `rows_per_task` of its rows. A shuffle of chosen size moves rows
+    before combining them, so hot keys take Spark's own way, which combines them first.
+    """
+
+    def grouped(part: DataFrame) -> DataFrame:
+        return part.groupBy(*within, key).agg(*aggregates)
+
+    if _fits_broadcast(keys_like) or _has_small_input(keys_like):
+        return grouped(rows)
+
+    partitions, key_hash = _partition_count(keys_like, rows_per_task), F.xxhash64(key)
+    hot = _salts_by_hot_key(keys_like, key_hash, partitions)
+    if not hot:
+        return grouped(rows.repartition(partitions, key))
+
+    is_hot = key_hash.isin(list(hot))
+    ordinary = rows.where(~is_hot).repartition(partitions, key)
+    return grouped(ordinary).unionByName(grouped(rows.where(is_hot)))
+
+
+def _partition_count(rows: DataFrame, rows_per_task: int | None) -> int:
+    """The session's shuffle partitions, or more if each would get over `rows_per_task` rows."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(rows.count() / rows_per_task)) if rows_per_task else usual
 
 
 def _has_small_input(rows: DataFrame) -> bool:
@@ -71,12 +120,11 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salts_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def _salts_by_hot_key(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:
     """How many ways to split each key, by its hash, that would fill half a partition or more.
 
     At most two keys per partition can be that large, which bounds what is fetched.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = dict(
         rows.sample(SAMPLE_FRACTION, seed=0)
         .select(key_hash.alias("key_hash"))
