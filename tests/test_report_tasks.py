@@ -1,6 +1,7 @@
 """Reports that count distinct orders meet more lines with more tasks, not with larger ones."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -39,3 +40,14 @@ def test_category_rollup_tasks_follow_the_lines_and_orders(tables, line_count, t
     report = sales.category_rollup(**tables)
     assert fixed_tasks(report, "sales_order_id") == fixed_tasks(report, "product_id") == {tasks}
     assert fixed_tasks(report, "customer_id") == {line_count // 4 // 50_000}
+
+
+def test_territory_ranking_tasks_follow_the_lines(spark, tables, tasks):
+    accounts = spark.range(1000).selectExpr("id AS customer_id", "id % 10 AS territory_id")
+    report = sales.top_products_by_territory(accounts=accounts, **tables)
+    assert fixed_tasks(report, "sales_order_id") == fixed_tasks(report, "product_id") == {tasks}
+
+
+def test_top_products_tasks_follow_the_lines(tables, tasks):
+    report = sales.top_products(start=date(2013, 1, 1), end=date(2013, 12, 31), **tables)
+    assert fixed_tasks(report, "sales_order_id") == {tasks}

@@ -42,11 +42,11 @@ def orders_in(orders: DataFrame, period: Period) -> DataFrame:
     return orders.where(exact & by_day if ORDER_DAY in orders.columns else exact)
 
 
-def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines that belong to the given orders."""
+def lines_of(orders: DataFrame, lines: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """The lines that belong to the given orders. For `rows_per_task`, see `spread_join`."""
     ids = orders.select("sales_order_id")
     nearby = within_id_range(lines, ids, "sales_order_id")
-    return spread_join(nearby, ids, "sales_order_id", "left_semi")
+    return spread_join(nearby, ids, "sales_order_id", "left_semi", rows_per_task=rows_per_task)
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def top_products(
     The range defaults to the run year so far. The selling price is the plain mean over lines.
     """
     sales = (
-        lines_of(orders_in(orders, Period.of_days(start, end, run_time)), lines)
+        lines_of(orders_in(orders, Period.of_days(start, end, run_time)), lines, LINES_PER_TASK)
         .groupBy("product_id")
         .agg(
             *_product_totals(),
@@ -165,15 +165,14 @@ def top_products_by_territory(
 ) -> DataFrame:
     """The products that sold most units in each year and territory; ties go to the lower id."""
     placed = with_customer_territory(_by_year(orders), accounts, lookups).drop("customer_id")
+    lines, names = lines.drop("unit_price"), products.select("product_id", "product_name")
+    group = ["sales_year", "territory_name"]
+    sold = spread_join(lines, placed, "sales_order_id", rows_per_task=LINES_PER_TASK)
+    totals = spread_groups(sold, "product_id", group, _product_totals(), lines, LINES_PER_TASK)
     # Spark applies the limit on the rank before the window's shuffle, so no task ranks a territory.
-    ranking = Window.partitionBy("sales_year", "territory_name").orderBy(
-        F.desc("total_units_sold"), "product_id"
-    )
+    ranking = Window.partitionBy(*group).orderBy(F.desc("total_units_sold"), "product_id")
     return (
-        spread_join(lines.drop("unit_price"), placed, "sales_order_id")
-        .groupBy("sales_year", "territory_name", "product_id")
-        .agg(*_product_totals())
-        .join(products, "product_id")
+        spread_join(totals, names, "product_id", keys_like=lines, rows_per_task=LINES_PER_TASK)
         .select(
             "sales_year",
             "territory_name",
