@@ -3,7 +3,7 @@
 import importlib.util
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -117,17 +117,25 @@ def written_plans() -> Iterator[dict[SparkSession, list[str]]]:
         yield plans
 
 
-@contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+def rows_moved(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that on exit holds the rows shuffled or written by each stage run inside."""
+    return _by_stage(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that on exit holds the rows that each stage run inside took from its scans."""
+    return _by_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _by_stage(spark: SparkSession, measure: Callable) -> Iterator[list[int]]:
     context = spark.sparkContext._jsc.sc()
-    first, moved = context.dagScheduler().nextStageId(), []
-    yield moved
+    first, measured = context.dagScheduler().nextStageId(), []
+    yield measured
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(number):
-            stage = context.statusStore().lastStageAttempt(number)
-            moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+            measured.append(measure(context.statusStore().lastStageAttempt(number)))
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from tests.support import (
     bag,
     in_2014,
     lookup,
+    rows_read,
     sql_of,
     stopped_in,
     tuples,
@@ -57,6 +58,24 @@ def test_a_backup_counts_only_when_complete_and_is_replaced_only_when_asked(spar
     assert (target.tables, target.read("t").count()) == (["t"], 3)
 
 
+def test_a_backup_counts_its_rows_without_reading_them_again(spark, tmp_path):
+    database = holding(spark, t=spark.range(5000), u=spark.range(3000))
+    settings_before = spark.conf.getAll
+    with rows_read(spark) as read:
+        backup = backups.back_up_full(database, str(tmp_path))
+    assert backup.notes["row_counts"] == {"t": 5000, "u": 3000}
+    assert 8000 <= sum(read) < 9000
+    assert spark.conf.getAll == settings_before
+
+
+def test_a_backup_counts_null_rows_repeats_and_empty_segments(spark, tmp_path):
+    odd = spark.sql("SELECT * FROM VALUES (1), (1), (NULL) AS t(id)")
+    store = holding(spark, none=odd.limit(0), once=odd, twice=odd).store
+    store.publish(append("none", odd.limit(0)), append("twice", odd))
+    backup = backups.back_up_full(Database(spark, store.location), f"{tmp_path}/día 1+2 %20")
+    assert backup.notes["row_counts"] == {"none": 0, "once": 3, "twice": 6}
+
+
 def test_comparing_a_copy_notices_lost_repeats_and_moved_nulls(spark):
     # The copy is damaged on purpose.
     source = spark.sql("VALUES (1, array('a', NULL)), (2, NULL), (2, NULL), (3, array())")

@@ -22,6 +22,7 @@ from tillkeeper.operators.integrity import compare_copy
 from tillkeeper.operators.rows import row_counts, union_all
 from tillkeeper.sources import files
 from tillkeeper.sources.database import Database
+from tillkeeper.sources.footers import for_counting
 from tillkeeper.sources.schemas import CHANGE_LOG, TRACKED_TABLES
 from tillkeeper.sources.store import SEGMENT, Store, Written, append, replace
 
@@ -282,7 +283,8 @@ def _write(
     }
 
     def describe(written: Written) -> dict:
-        counts = row_counts(**{name: written[name] for name in tables}).first().asDict()
+        copies = for_counting(backup.spark, {name: written[name] for name in tables})
+        counts = row_counts(**copies).first().asDict()
         return details | {"row_counts": counts, "finished_at": datetime.now(UTC).isoformat()}
 
     backup.publish(*(replace(*table) for table in tables.items()), notes=describe)

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillkeeper.functions.money import or_zero
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
@@ -15,8 +17,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(**tables: DataFrame) -> DataFrame:
     """One row with the size of each table, in a column of its name."""
-    origins = union_all(rows.select(F.lit(name).alias("origin")) for name, rows in tables.items())
-    return origins.agg(*(F.count_if(F.col("origin") == name).alias(name) for name in tables))
+    # Each table is counted by itself, so that file footers can answer. Empty ones give null.
+    sizes = union_all(
+        rows.agg(F.count("*").alias("size")).withColumn("origin", F.lit(name))
+        for name, rows in tables.items()
+    )
+    origin, size = F.col("origin"), F.col("size")
+    return sizes.agg(*(or_zero(F.sum(F.when(origin == name, size))).alias(name) for name in tables))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], fields: str) -> DataFrame:
