@@ -11,13 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import LOOKUPS
-from tests.support import assert_matches_sql, bag, in_2014, lookup, sql_of, stopped_in, tuples
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    in_2014,
+    lookup,
+    sql_of,
+    stopped_in,
+    tuples,
+    written_plans,
+)
 from tillkeeper.jobs import mutations
 from tillkeeper.jobs.auditing import OWN_AUDIT_IDS_AFTER
-from tillkeeper.operators import replay
+from tillkeeper.operators import archival, replay
 from tillkeeper.plans import changes, upkeep
 from tillkeeper.sources import files
 from tillkeeper.sources.schemas import TRACKED_TABLES
+from tillkeeper.sources.scratch import materialize
 from tillkeeper.sources.store import Store, append
 from tillkeeper.sources.tables import read_table
 
@@ -184,6 +194,25 @@ def test_archival_previews_by_default_and_purges_every_archived_id(spark, shop):
     assert (store.read("alert_outbox").count(), store.read("order_headers").count()) == (2, 2)
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_archivals_can_share_one_scan_of_orders_with_null_and_repeated_ids(spark, shop, shared):
+    placed = [(1, "2014-01-01"), (2, "2011-01-01"), (2, None), (3, None), (None, "2014-01-01")]
+    data = shop(
+        customer_accounts=[dict(customer_id=n) for n in (1, 2, 2, 3, 4, None)],
+        order_headers=[dict(sales_order_id=1, customer_id=n, order_date=day) for n, day in placed],
+    )
+    store = Store(spark, base_dir=data)
+    last = materialize(archival.last_orders(store.read("order_headers"))) if shared else None
+    with written_plans() as plans:
+        first, second = (
+            mutations.archive_customers(store, "ops", NOW, months, preview=False, last_orders=last)
+            for months in (48, 36)
+        )
+    assert tuples(first.counts().union(second.counts())) == [(3, 2, 3, 4), (3, 2, 6, 2)]
+    assert set(tuples(second.accounts, "customer_id")) == {(1,), (None,)}
+    assert sum("order_headers.parquet" in plan for plan in plans[spark]) == (0 if shared else 2)
+
+
 @pytest.mark.parametrize("arguments", [dict(months=0), dict(months=None), dict(preview=None)])
 def test_archival_refuses_bad_arguments(spark, empty_dir, arguments):
     with pytest.raises(ValueError):

@@ -154,16 +154,21 @@ def archive_customers(
     months: int = 36,
     preview: bool = True,
     spare: DataFrame | None = None,
+    last_orders: DataFrame | None = None,
 ) -> ArchiveRun:
     """Move accounts without an order in `months` to the archive. A preview writes nothing.
 
     Every account whose id is anywhere in the archive is deleted, also one archived by an earlier
     run, so the two counts can differ. Accounts with a customer_id in `spare` are not archived.
+
+    Runs between which the store's orders do not change can share one scan of them: pass their
+    stored `archival.last_orders` as `last_orders`.
     """
     if None in (user, run_time, preview):
         raise ValueError("user, run_time and preview must not be None")
     accounts, archive = store.read(CUSTOMERS.name), store.read(ARCHIVE)
-    inactive = archival.inactive_accounts(accounts, store.read("order_headers"), run_time, months)
+    orders = store.read("order_headers") if last_orders is None else last_orders
+    inactive = archival.inactive_accounts(accounts, orders, run_time, months)
     if spare is not None:
         inactive = inactive.join(spare, "customer_id", "left_anti")
     if preview:

@@ -20,12 +20,20 @@ def check_months(months: int) -> None:
         raise ValueError(f"months must be a whole number of at least 1, not {months!r}")
 
 
+def last_orders(orders: DataFrame) -> DataFrame:
+    """(customer_id, last_order_date): all that archival needs to know of the orders."""
+    return purchase_history(orders).select("customer_id", "last_order_date")
+
+
 def inactive_accounts(
     accounts: DataFrame, orders: DataFrame, run_time: datetime, months: int = 36
 ) -> DataFrame:
-    """Accounts without an order in the `months` before `run_time`, with their last_order_date."""
-    last_orders = purchase_history(orders).select("customer_id", "last_order_date")
-    return accounts.join(last_orders, "customer_id", "left").where(_is_inactive(run_time, months))
+    """Accounts without an order in the `months` before `run_time`, with their last_order_date.
+
+    `orders` may be the orders themselves or their `last_orders`.
+    """
+    latest = last_orders(orders) if "order_date" in orders.columns else orders
+    return accounts.join(latest, "customer_id", "left").where(_is_inactive(run_time, months))
 
 
 def inactive_customers(
