@@ -224,6 +224,23 @@ def test_a_chain_of_backups_restores_a_store_that_its_jobs_changed(spark, shop,
         recovery.log_backup(spark, copy, folder)
 
 
+def test_a_log_is_shuffled_to_drop_copies_only_where_it_can_hold_some(spark, shop, tmp_path):
+    data, live = shop(products=[dict(product_id=n) for n in (1, 1, None)]), f"{tmp_path}/live"
+    changes.scale_product_prices(spark, data, live, condition="true", factor=2)
+    full = backups.back_up_full(Database(spark, live), f"{tmp_path}/full")
+    changes.scale_product_prices(spark, data, live, condition="true", factor=3)
+    with written_plans() as plans:
+        (own,) = backups.export_log(Database(spark, live), str(tmp_path))
+    assert "Exchange" not in "".join(plans[spark])
+    assert sorted(tuples(own.read("changes"), "seq", "record_id")) == [(4, None), (5, 1), (6, 1)]
+
+    restored = Store(spark)
+    backups.restore(restored, full.location, logs=[own.location] * 2)
+    assert restored.read("change_log").count() == 9
+    (again,) = backups.export_log(Database(spark, restored.location), f"{tmp_path}/restored")
+    assert sorted(tuples(again.read("changes"), "seq")) == [(seq,) for seq in range(1, 7)]
+
+
 def test_logs_follow_tables_whose_segments_are_added_and_folded(spark, tmp_path):
     store = holding(spark, t=spark.range(1)).store
     full = backups.back_up_full(Database(spark, store.location), f"{tmp_path}/full")

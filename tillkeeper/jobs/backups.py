@@ -105,7 +105,10 @@ def back_up_log(
     if previous is not None:
         _check_same_database(previous, database.identity)
     after = None if previous is None else previous.notes["mark"]
-    changes = replay.up_to_mark(replay.after_mark(database.log(), after), mark).distinct()
+    changes = replay.up_to_mark(replay.after_mark(database.log(), after), mark)
+    # Unshuffled, the changes stay together by table and seq, and a restore skips files by both.
+    if _may_hold_copies(database, after):
+        changes = changes.distinct()
     logged = [*_TRACKED, CHANGE_LOG] if database.is_live else database.table_names
     details |= {"kind": LOG, "after": after, "mark": max(after, mark, key=_position)}
     segments = _new_segments(database, previous, skip=logged)
@@ -242,6 +245,12 @@ def _add_late_changes(exports: Sequence[Store], feed: DataFrame) -> None:
             export.publish(append(CHANGES, own.distinct()), notes={"row_counts": counts})
 
 
+def _may_hold_copies(database: Database, after: int | None) -> bool:
+    """Whether the log past a mark has shipped or restored changes. Jobs log each change once."""
+    restored_to = database.store.notes.get("restored_to")
+    return not database.is_live or _position(after) < _position(restored_to)
+
+
 def _is_behind(export: Store, database: Database, mark: int | None) -> bool:
     has_new_rows = database.store.version > export.notes["database_version"]
     return has_new_rows or _position(mark) > _position(export.notes["mark"])
