category_sales_rollup: copy rows to each grain after the shuffle

Symptom: The report wrote 294 MB of shuffle for 0.05 GB of input.
Evidence: Half of it, 144 MB in 5,671,354 rows, was the shuffle by customer, which moved every order once for its year, once per category and once per subcategory.
Fix: Only the rows per order and subcategory move. Each is marked with the grains at which it counts its order, and spread_groups makes the copies after its shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 539 -> 587 s, shuffle 3.08 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.48 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 245 -> 199 MB; at 6 GB of input CPU 2311 -> 2266 s, shuffle 19.29 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.91 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 627 -> 655 s, shuffle 4.56 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.48 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -202,24 +202,35 @@ def category_rollup(
         categorised, dated, "sales_order_id", keys_like=lines, rows_per_task=LINES_PER_TASK
     )
 
-    # Distinct counts need every line at each grain; unlike a rollup, exploding keeps the rows
-    # partitioned by order. Amounts are added at the finest grain only, and rolled up at the end.
-    depth = F.col("depth")
-    kept_from = {"category_name": 1, "subcategory_name": 2, "order_qty": 2, "line_total": 2}
-    at_each_grain = sold.withColumn("depth", F.explode(F.lit([0, 1, 2]))).withColumns(
-        {column: F.when(depth >= least, F.col(column)) for column, least in kept_from.items()}
-    )
-    group = ["sales_year", "depth", *names]
+    # Of an order's rows, only the first counts it for the year, and the first of each category for
+    # that category. So orders can be added up later without their ids.
     amounts = [F.sum(column).alias(column) for column in ("order_qty", "line_total")]
+    before = F.lag("category_name").over(Window.partitionBy(dated.columns).orderBy(names))
+    counts_from = F.when(before.isNull(), 0).when(before != F.col("category_name"), 1).otherwise(2)
+    per_order = (
+        sold.groupBy(*dated.columns, *names)
+        .agg(*amounts)
+        .withColumn("counts_from", counts_from)
+        .drop("sales_order_id")
+    )
+
+    depth, group = F.col("depth"), ["sales_year", "depth", *names]
+    kept_from = {"category_name": 1, "subcategory_name": 2, "order_qty": 2, "line_total": 2}
+
+    # Distinct counts need every row at each grain; unlike a rollup, exploding keeps the rows
+    # partitioned by customer. Amounts are added at the finest grain only, and rolled up at the end.
+    def at_each_grain(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("depth", F.explode(F.lit([0, 1, 2]))).withColumns(
+            {column: F.when(depth >= least, F.col(column)) for column, least in kept_from.items()}
+        )
 
     def rolled_up(amount: str) -> Column:
         totals = [F.sum(amount).over(Window.partitionBy("sales_year", *names[:n])) for n in (0, 1)]
         return F.array(*totals, amount)[depth]
 
-    per_order = at_each_grain.groupBy(*group, "customer_id", "sales_order_id").agg(*amounts)
-    per_customer = [*amounts, F.count("*").alias("orders")]
+    sums = [*amounts, F.count_if(depth >= F.col("counts_from")).alias("orders")]
     return (
-        spread_groups(per_order, "customer_id", group, per_customer, dated, ORDERS_PER_TASK)
+        spread_groups(per_order, "customer_id", group, sums, dated, ORDERS_PER_TASK, at_each_grain)
         .groupBy(*group)
         .agg(*amounts, F.sum("orders").alias("orders"), F.count("*").alias("customers"))
         .select(

@@ -5,7 +5,7 @@ rules out the common join to an aggregate. Salting works whatever the plan looks
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,16 +73,20 @@ def spread_groups(
     aggregates: Sequence[Column],
     keys_like: DataFrame,
     rows_per_task: int,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """`rows.groupBy(*within, key).agg(*aggregates)` where groups are nearly as many as rows.
 
     `keys_like` is the table that `key` comes from. Unless it is within the broadcast limit, the
     grouping gets a task for every `rows_per_task` of its rows. A shuffle of chosen size moves rows
     before combining them, so hot keys take Spark's own way, which combines them first.
+
+    Where a row counts in several groups, let `expand` make the copies. It runs after that shuffle,
+    so each row moves once. It must work row by row and leave `key` as it is.
     """
 
     def grouped(part: DataFrame) -> DataFrame:
-        return part.groupBy(*within, key).agg(*aggregates)
+        return expand(part).groupBy(*within, key).agg(*aggregates)
 
     if _fits_broadcast(keys_like) or _has_small_input(keys_like):
         return grouped(rows)
