@@ -74,6 +74,18 @@ def test_no_shuffle_moves_more_rows_than_there_are_lines(spark, cluster_like, ta
     assert max(moved) <= LINES
 
 
+def test_order_lines_are_shuffled_without_names(cluster_like, tables):
+    plan = sales.category_rollup(**tables)._jdf.queryExecution().optimizedPlan()
+    nodes = (plan.p(number) for number in range(len(plan.treeString().splitlines())))
+    shuffled = [n.schema().toDDL() for n in nodes if n.nodeName() == "RepartitionByExpression"]
+    assert shuffled and "STRING" not in "".join(shuffled)
+
+
+@pytest.mark.parametrize("name", ["Uncategorised", "All", "", "bikes", "Hill"])
+def test_a_category_can_have_any_name(tables, name):
+    assert_exact(tables | {"lookups": tables["lookups"].replace("Parts", name)})
+
+
 def test_nulls_and_repeated_ids_count_as_in_a_plain_rollup(cluster_like, tables):
     for name, rows in tables.items():
         with_nulls = rows

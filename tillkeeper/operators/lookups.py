category_sales_rollup: shuffle numbers in place of category names

Symptom: Every order line carried its category and subcategory name through two shuffles.
Evidence: The shuffle by order wrote 72 MB and the one by customer 90 MB, although the names come from a code table of 132 rows.
Fix: Names are replaced by their position in the list of distinct names before the joins, and put back on the result rows. Only that list goes to the tasks; products are still joined by shuffle once they outgrow the broadcast limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 539 -> 587 s, shuffle 3.08 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.48 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 245 -> 199 MB; at 6 GB of input CPU 2311 -> 2266 s, shuffle 19.29 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.91 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 627 -> 655 s, shuffle 4.56 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.48 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,6 +20,12 @@ def territories(lookups: DataFrame) -> DataFrame:
     )
 
 
+def category_names(lookups: DataFrame) -> list[str]:
+    """The distinct names of categories and subcategories. Code tables are small enough to fetch."""
+    named = lookups.where(F.col("kind").isin("category", "subcategory")).select("lookup_name")
+    return sorted({row.lookup_name for row in named.dropna().collect()})
+
+
 def with_categories(products: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add subcategory_name and category_name; a null or unknown link gives null."""
     subcategories = of_kind(lookups, "subcategory").select(

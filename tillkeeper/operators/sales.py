@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillkeeper.functions.dates import Period, moment, month_name
 from tillkeeper.functions.money import average, money_total
 from tillkeeper.functions.text import starts_with
-from tillkeeper.operators.lookups import with_categories, with_customer_territory
+from tillkeeper.operators.lookups import category_names, with_categories, with_customer_territory
 from tillkeeper.operators.rows import within_id_range
 from tillkeeper.operators.skew import spread_groups, spread_join
 
@@ -192,11 +192,12 @@ def category_rollup(
 ) -> DataFrame:
     """Units, revenue, orders and customers per year by subcategory, by category and overall."""
     names = ["category_name", "subcategory_name"]
-    catalogue = with_categories(products, lookups).select("product_id", *names)
+    # Names go through the shuffles as their first position in this list, counted from 1.
+    labels = F.lit(["Uncategorised", *category_names(lookups)])
+    numbered = lookups.withColumn("lookup_name", F.array_position(labels, F.col("lookup_name")))
+    catalogue = with_categories(products, numbered).select("product_id", *names).fillna(1, names)
     lines = lines.drop("unit_price")
-    categorised = spread_join(
-        lines, catalogue.fillna("Uncategorised"), "product_id", rows_per_task=LINES_PER_TASK
-    )
+    categorised = spread_join(lines, catalogue, "product_id", rows_per_task=LINES_PER_TASK)
     dated = _by_year(orders)
     sold = spread_join(
         categorised, dated, "sales_order_id", keys_like=lines, rows_per_task=LINES_PER_TASK
@@ -228,6 +229,9 @@ def category_rollup(
         totals = [F.sum(amount).over(Window.partitionBy("sales_year", *names[:n])) for n in (0, 1)]
         return F.array(*totals, amount)[depth]
 
+    def label(position: Column) -> Column:
+        return F.when(position.isNull(), "All").otherwise(labels[position - 1])
+
     sums = [*amounts, F.count_if(depth >= F.col("counts_from")).alias("orders")]
     return (
         spread_groups(per_order, "customer_id", group, sums, dated, ORDERS_PER_TASK, at_each_grain)
@@ -236,7 +240,7 @@ def category_rollup(
         .select(
             "sales_year",
             F.lit(["year", "category", "subcategory"])[depth].alias("grain"),
-            *(F.coalesce(name, F.lit("All")).alias(name) for name in names),
+            *(label(F.col(name)).alias(name) for name in names),
             rolled_up("order_qty").alias("total_units_sold"),
             rolled_up("line_total").alias("total_revenue"),
             F.col("orders").alias("total_orders"),
