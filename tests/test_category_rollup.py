@@ -1,9 +1,11 @@
 """The category rollup moves few rows, and stays exact on hot keys and on odd rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows_moved
+from tests.support import bag, physical_plan, rows_moved
 from tillkeeper.operators import sales
 from tillkeeper.operators.lookups import with_categories
 
@@ -101,3 +103,12 @@ def test_nulls_and_repeated_ids_count_as_in_a_plain_rollup(cluster_like, tables)
 )
 def test_a_hot_key_is_counted_once(cluster_like, tables, table, key):
     assert_exact(tables | {table: in_a_third(tables[table], key, 7)})
+
+
+@pytest.mark.parametrize("customer", [7, None])
+def test_a_hot_customer_is_split_without_a_second_pass(cluster_like, tables, customer):
+    tables["orders"] = in_a_third(tables["orders"], "customer_id", customer)
+    plan = physical_plan(sales.category_rollup(**tables))
+    assert "Union" not in plan
+    assert re.search(r"hashpartitioning\(customer_id#\w+, part#", plan)
+    assert_exact(tables)

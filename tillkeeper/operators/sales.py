category_sales_rollup: total hot customers without a second join

Symptom: With one very frequent customer, the report read more shuffle than it wrote: 261 against 201 MB.
Evidence: Hot customers were totalled in a branch of their own, which read and joined all 3,126,170 categorised lines again for 35,922 orders.
Fix: spread_groups can salt hot keys in its one shuffle and mark the parts of their groups. The report adds up the parts and counts each such customer once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 539 -> 587 s, shuffle 3.08 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.48 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 245 -> 199 MB; at 6 GB of input CPU 2311 -> 2266 s, shuffle 19.29 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.91 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 627 -> 655 s, shuffle 4.56 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.48 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -233,10 +233,15 @@ def category_rollup(
         return F.when(position.isNull(), "All").otherwise(labels[position - 1])
 
     sums = [*amounts, F.count_if(depth >= F.col("counts_from")).alias("orders")]
+    per_customer = spread_groups(
+        per_order, "customer_id", group, sums, dated, ORDERS_PER_TASK, at_each_grain, part="part"
+    )
+    # Only hot customers come in several parts. The struct makes a null id count like any other.
+    is_whole = F.col("part").isNull()
+    customers = F.count_if(is_whole) + F.count_distinct(F.when(~is_whole, F.struct("customer_id")))
     return (
-        spread_groups(per_order, "customer_id", group, sums, dated, ORDERS_PER_TASK, at_each_grain)
-        .groupBy(*group)
-        .agg(*amounts, F.sum("orders").alias("orders"), F.count("*").alias("customers"))
+        per_customer.groupBy(*group)
+        .agg(*amounts, F.sum("orders").alias("orders"), customers.alias("customers"))
         .select(
             "sales_year",
             F.lit(["year", "category", "subcategory"])[depth].alias("grain"),

@@ -74,6 +74,7 @@ def spread_groups(
     keys_like: DataFrame,
     rows_per_task: int,
     expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    part: str | None = None,
 ) -> DataFrame:
     """`rows.groupBy(*within, key).agg(*aggregates)` where groups are nearly as many as rows.
 
@@ -83,10 +84,17 @@ def spread_groups(
 
     Where a row counts in several groups, let `expand` make the copies. It runs after that shuffle,
     so each row moves once. It must work row by row and leave `key` as it is.
+
+    The separate way for hot keys computes `rows` twice. A caller that can merge parts of a group
+    avoids that by naming a `part` column: hot keys are then salted in the one shuffle, and the
+    column numbers the parts of their groups. It is null for a whole group.
     """
+    keys = [key]
+    if part:
+        rows, keys = rows.withColumn(part, F.lit(None).cast("int")), [key, part]
 
-    def grouped(part: DataFrame) -> DataFrame:
-        return expand(part).groupBy(*within, key).agg(*aggregates)
+    def grouped(some: DataFrame) -> DataFrame:
+        return expand(some).groupBy(*within, *keys).agg(*aggregates)
 
     if _fits_broadcast(keys_like) or _has_small_input(keys_like):
         return grouped(rows)
@@ -97,6 +105,11 @@ def spread_groups(
         return grouped(rows.repartition(partitions, key))
 
     is_hot = key_hash.isin(list(hot))
+    if part:
+        salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key_hash]
+        salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+        return grouped(rows.withColumn(part, salt).repartition(partitions, *keys))
+
     ordinary = rows.where(~is_hot).repartition(partitions, key)
     return grouped(ordinary).unionByName(grouped(rows.where(is_hot)))
 
